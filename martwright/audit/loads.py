@@ -59,7 +59,11 @@ def redeliveries(raw_rows: DataFrame, feed: feeds.Feed) -> DataFrame:
     batches = materialize(
         raw_rows.groupBy("_batch_id").agg(F.min("_ingested_at").alias("started_at"), F.count("*").alias("row_count"))
     )
-    copies = raw_rows.groupBy(*feed.columns, "_batch_id").agg(F.count("*").alias("copies"))
+    # The loader lets an id into a batch only once, so only a feed without a key has copies to count.
+    if feed.key:
+        copies = raw_rows.withColumn("copies", F.lit(1))
+    else:
+        copies = raw_rows.groupBy(*feed.columns, "_batch_id").agg(F.count("*").alias("copies"))
     dated = lookup(copies, batches.drop("row_count"), "_batch_id", "inner")
     originals = least_per_key(dated, list(feed.columns), ["started_at", "_batch_id"])
     new_rows = originals.groupBy("_batch_id").agg(F.sum("copies").alias("new_rows"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from martwright.functions.casts import Text
 from martwright.functions.dates import day_of
 from martwright.functions.text import strip_padding
 from martwright.models.calendar import CALENDAR, Calendar
@@ -17,40 +19,45 @@ from martwright.sources.raw import RawTables
 
 
 def column_profile(raw: RawTables) -> DataFrame:
-    """Nulls, exact distinct counts and padding of every feed column, in one scan per table."""
-    column = ["table_name", "column_name"]
-    cells = union_all(
-        raw[feed]
-        .select(F.lit(feed.raw_table).alias("table_name"), *(F.col(name).cast("string") for name in feed.columns))
-        .unpivot("table_name", list(feed.columns), "column_name", "value")
-        for feed in FEEDS
-    )
-    value, rows = F.col("value"), F.col("rows")
-    measured = (
-        cells.groupBy(*column, value)
-        .agg(F.count("*").alias("rows"))
-        .groupBy(*column)
-        .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            F.sum(F.when(value != strip_padding(value), rows)).alias("padded_count"),
-            F.max(F.length(value)).alias("max_length"),
-        )
-    )
+    """Nulls, exact distinct counts and padding of every feed column. Each column is read once."""
+    alike = defaultdict(list)
+    for feed in FEEDS:
+        for name, kind in feed.columns.items():
+            alike[feed, kind.spark_type].append(name)
+    measured = union_all(_profile_alike(raw[feed], feed.raw_table, names) for (feed, _), names in alike.items())
+    # The columns of an empty table are measured nowhere, but are reported all the same.
     declared = local_table(
-        cells.sparkSession,
-        [(feed.raw_table, name, isinstance(kind, Text)) for feed in FEEDS for name, kind in feed.columns.items()],
+        measured.sparkSession,
+        [(feed.raw_table, name, kind == "string") for (feed, kind), names in alike.items() for name in names],
         "table_name string, column_name string, is_text boolean",
     )
     return (
-        declared.join(measured, column, "left")
+        declared.join(measured, ["table_name", "column_name"], "left")
         .fillna(0, ["row_count", "null_count", "distinct_count", "padded_count"])
-        .withColumns({name: F.when(F.col("is_text"), F.col(name)) for name in ("padded_count", "max_length")})
+        .withColumn("padded_count", F.when(F.col("is_text"), F.col("padded_count")))
         .drop("is_text")
     )
 
 
+def _profile_alike(table: DataFrame, table_name: str, names: list[str]) -> DataFrame:
+    """Profile columns of one type together, so that no value has to be turned into text."""
+    value, rows = F.col("value"), F.col("count")
+    text = value if table.schema[names[0]].dataType == StringType() else F.lit(None).cast("string")
+    return (
+        table.unpivot([], names, "column_name", "value")
+        .groupBy("column_name", value)
+        .count()
+        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(value.isNull(), rows)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
+            F.sum(F.when(text != strip_padding(text), rows)).alias("padded_count"),
+            F.max(F.length(text)).alias("max_length"),
+        )
+    )
+
+
 def volume_anomalies(orders: DataFrame, calendar: Calendar = CALENDAR, threshold: float = 5) -> DataFrame:
     """Score each store day against the same weekday's median. A low outlier is often a broken feed.
 

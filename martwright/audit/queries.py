@@ -86,6 +86,7 @@ def pii_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the customer extracts as CSV, a folder per batch, and return what the files hold."""
     folder = f"{scratch_folder(spark, 'export')}/{feeds.CUSTOMERS.name}"
-    extracts = open_raw(spark, data_dir).customers.select(F.col("_batch_id").alias("batch_id"), *feeds.CUSTOMERS.columns)
+    customers = open_raw(spark, data_dir).customers
+    extracts = customers.select(F.col("_batch_id").alias("batch_id"), *feeds.CUSTOMERS.columns)
     write_csv(extracts, folder, folder_per="batch_id")
     return read_exported_csv(spark, folder, f"{feeds.CUSTOMERS.schema}, batch_id string").select(*extracts.columns)

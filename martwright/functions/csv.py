@@ -66,5 +66,17 @@ def split_fields(record: Column) -> Column:
     return F.when(is_plain, F.split(record, ",")).otherwise(fields)
 
 
-def null_words_to_null(field: Column) -> Column:
-    return F.when(~field.isin(*NULL_WORDS), field)
+def filled_width(fields: Column) -> Column:
+    """The number of fields up to the last one that is not empty."""
+    last_filled = F.try_element_at(F.array_remove(fields, ""), F.lit(-1))
+    width = F.size(fields) + 1 - F.array_position(F.reverse(fields), last_filled)
+    return F.when(F.element_at(fields, -1) != "", F.size(fields)).otherwise(F.coalesce(width, F.lit(0)))
+
+
+def without_null_words(fields: Column) -> Column:
+    return F.transform(fields, lambda field: F.when(~field.isin(*NULL_WORDS), field))
+
+
+def values_under(fields: Column, header: Column) -> Column:
+    """A record's value for each name of the header; null where the record is too short."""
+    return F.transform(header, lambda _, place: F.get(fields, place))

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.csv import values_under
 from martwright.functions.dates import utc_now
 from martwright.functions.text import record_to_json
 from martwright.ingest.deliveries import ReceivedFile
@@ -54,7 +55,7 @@ def quarantine(warehouse: Warehouse, files: Sequence[ReceivedFile], rejected: Se
         [(file.file_no, first, file.delivery.feed.target_table) for file, first in zip(files, first_ids)],
         "file_no int, id_before bigint, target_table string",
     )
-    shared_columns = ["file_no", "batch_id", "source_file", "loaded_at", "record_no", "header", "field_values", ERROR]
+    shared_columns = ["file_no", "batch_id", "source_file", "loaded_at", "record_no", "header", "fields", ERROR]
     records = lookup(union_all(rows.select(*shared_columns) for rows in rejected), reserved, "file_no", "inner")
     warehouse.quarantine.replace_partitions(
         records.select(
@@ -62,7 +63,7 @@ def quarantine(warehouse: Warehouse, files: Sequence[ReceivedFile], rejected: Se
             "batch_id",
             "source_file",
             "target_table",
-            record_to_json("header", "field_values").alias("raw_record"),
+            record_to_json("header", values_under(F.col("fields"), F.col("header"))).alias("raw_record"),
             F.col(ERROR).alias("validation_error"),
             F.col("loaded_at").alias("rejected_at"),
             "record_no",

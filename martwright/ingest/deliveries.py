@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import utc_now
@@ -106,26 +106,11 @@ class ReceivedFiles:
     def validated(self, feed: Feed) -> Validated:
         """Validate a feed's records, which gain a text column for each column of the feed."""
         records = self.records([file for file in self.of(feed) if file.can_be_validated])
-        named = {name: F.get("field_values", F.col("places")[index]) for index, name in enumerate(feed.columns)}
+        fields, places = F.col("fields"), F.col("places")
+        named = {name: F.get(fields, F.get(places, index)) for index, name in enumerate(feed.columns)}
         return validate(records.withColumns(named), feed.required, feed.key, "record_no", within=["file_no"])
 
 
-def type_errors(feed: Feed) -> list[Column]:
-    """Per column of the feed: what is wrong with a record's text, or null if it can be loaded."""
-    return [
-        F.when(
-            kind.refuses(F.col(name)),
-            F.struct(
-                "record_no",
-                F.lit(name).alias("column_name"),
-                F.lit(kind.problem).alias("problem"),
-                F.col(name).alias("bad_value"),
-            ),
-        )
-        for name, kind in feed.columns.items()
-    ]
-
-
 def to_raw_rows(records: DataFrame, feed: Feed) -> DataFrame:
     """Give valid records the raw table's types and stamp them with their lineage."""
     return records.select(

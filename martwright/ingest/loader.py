@@ -25,15 +25,7 @@ from pyspark.sql import functions as F
 from martwright.errors import LoadFailedError
 from martwright.functions.dates import utc_now
 from martwright.ingest.audit_trail import FAILED, PARTIAL, SUCCESS, Outcome, log_outcomes, logged_outcomes, quarantine
-from martwright.ingest.deliveries import (
-    Batch,
-    Delivery,
-    ReceivedFile,
-    ReceivedFiles,
-    fresh_batch_id,
-    to_raw_rows,
-    type_errors,
-)
+from martwright.ingest.deliveries import Batch, Delivery, ReceivedFile, ReceivedFiles, fresh_batch_id, to_raw_rows
 from martwright.operators.validation import is_rejected
 from martwright.runtime.scratch import scratch_scope
 from martwright.runtime.session import run_concurrently
@@ -114,9 +106,11 @@ def store_deliveries(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> li
 def _store_feed(warehouse: Warehouse, received: ReceivedFiles, feed: Feed) -> tuple[list[Outcome], DataFrame]:
     """Judge a feed's files in one pass, write the sound ones, and hand back the rejected records."""
     validated = received.validated(feed)
-    first_type_error = F.min(F.when(~is_rejected(), F.coalesce(*type_errors(feed)).dropFields("bad_value")))
-    counted = validated.counts(by=["file_no"], also=[first_type_error.alias("type_error")])
-    counts = {row.file_no: row for row in counted.collect()}
+    valid_record_no = F.when(~is_rejected(), F.col("record_no"))
+    first_unfit = [
+        F.min(F.when(kind.refuses(F.col(name)), valid_record_no)).alias(name) for name, kind in feed.columns.items()
+    ]
+    counts = {row.file_no: row for row in validated.counts(by=["file_no"], also=first_unfit).collect()}
     outcomes = {file.file_no: _judge(file, counts.get(file.file_no)) for file in received.of(feed)}
 
     sound = [file_no for file_no, outcome in outcomes.items() if outcome.status != FAILED]
@@ -129,7 +123,7 @@ def _store_feed(warehouse: Warehouse, received: ReceivedFiles, feed: Feed) -> tu
 
 
 def _judge(file: ReceivedFile, counts: Row | None) -> Outcome:
-    """`counts` is absent for a file that had no records to validate."""
+    """`counts` also names each column's first unfit record. A file with nothing to validate has none."""
     outcome = partial(Outcome, *file.delivery.identity, file.delivery.feed.target_table)
     read = file.content.record_count
     if file.content.problem:
@@ -140,7 +134,8 @@ def _judge(file: ReceivedFile, counts: Row | None) -> Outcome:
         return outcome(SUCCESS, 0, 0, 0, None)
     if counts.rows_valid and file.unknown_columns:
         return outcome(FAILED, read, 0, counts.rows_rejected, f"unknown columns: {', '.join(file.unknown_columns)}")
-    if error := counts.type_error:
-        message = f"{error.problem} in column {error.column_name} of record {error.record_no}"
-        return outcome(FAILED, read, 0, counts.rows_rejected, message)
+    for name, kind in file.delivery.feed.columns.items():
+        if counts[name] is not None:
+            message = f"{kind.problem} in column {name} of record {counts[name]}"
+            return outcome(FAILED, read, 0, counts.rows_rejected, message)
     return outcome(PARTIAL if counts.rows_rejected else SUCCESS, read, counts.rows_valid, counts.rows_rejected, None)

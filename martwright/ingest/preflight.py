@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.csv import split_fields
-from martwright.ingest.deliveries import ReceivedFiles, type_errors
+from martwright.ingest.deliveries import ReceivedFiles
 from martwright.ingest.inbox import Inbox
 from martwright.operators.joins import lookup
 from martwright.runtime.frames import local_table, union_all
@@ -55,8 +55,13 @@ def find_type_errors(received: ReceivedFiles) -> DataFrame:
     """List each value of a valid record that its raw column refuses. One is enough to fail a file."""
 
     def errors_of(feed: Feed) -> DataFrame:
-        errors = type_errors(feed)
-        unfit = received.validated(feed).valid.where(F.coalesce(*errors).isNotNull())
-        return unfit.select("batch_id", "source_file", F.inline(F.array_compact(F.array(*errors))))
+        verdicts = [
+            F.when(kind.refuses(F.col(name)), F.array(F.lit(name), F.lit(kind.problem), name))
+            for name, kind in feed.columns.items()
+        ]
+        error = F.col("error")
+        details = [error[place].alias(name) for place, name in enumerate(["column_name", "problem", "bad_value"])]
+        values = received.validated(feed).valid.withColumn("error", F.explode(F.array(*verdicts)))
+        return values.where(error.isNotNull()).select("batch_id", "source_file", "record_no", *details)
 
     return union_all(run_concurrently(received.spark, [partial(errors_of, feed) for feed in FEEDS]))

@@ -6,13 +6,17 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.functions.csv import values_under
+from martwright.functions.dates import utc_now
 from martwright.ingest import preflight
-from martwright.ingest.audit_trail import RUN_LOG_SCHEMA, Outcome, stored_rows_by_file
+from martwright.ingest.audit_trail import RUN_LOG_SCHEMA, Outcome, log_outcomes, stored_rows_by_file
 from martwright.ingest.deliveries import Delivery, ReceivedFiles
 from martwright.ingest.inbox import Inbox
-from martwright.ingest.loader import load_batches, load_deliveries, store_deliveries
+from martwright.ingest.loader import load_batches, store_deliveries
 from martwright.runtime.frames import union_all
+from martwright.runtime.scratch import scratch_scope
 from martwright.runtime.session import run_concurrently
 from martwright.sources import feeds
 from martwright.sources.feeds import FEED_BY_FILE_NAME, FEEDS, Feed
@@ -66,20 +70,23 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The stop comes after the first batch's order lines reached raw and quarantine, but not the log.
     """
     warehouse = Warehouse.scratch(spark)
-    batches = Inbox.from_folder(spark, data_dir).unpack(FEED_BY_FILE_NAME)
-    if batches:
-        finished = FEEDS[: FEEDS.index(feeds.ORDER_ITEMS)]
-        load_deliveries(warehouse, [Delivery(batches[0], feed) for feed in finished])
-        store_deliveries(warehouse, [Delivery(batches[0], feeds.ORDER_ITEMS)])
-    load_batches(warehouse, batches)
-    load_batches(warehouse, batches)
+    with scratch_scope(spark):
+        batches = Inbox.from_folder(spark, data_dir).unpack(FEED_BY_FILE_NAME)
+        if batches:
+            started_at = utc_now()
+            reached = FEEDS[: FEEDS.index(feeds.ORDER_ITEMS) + 1]
+            *finished, _ = store_deliveries(warehouse, [Delivery(batches[0], feed) for feed in reached])
+            log_outcomes(warehouse, finished, started_at)
+        load_batches(warehouse, batches)
+        load_batches(warehouse, batches)
     return stored_rows_by_file(warehouse).drop("rows_read")
 
 
 def csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the waiting files as text under their own headers: a row per record, numbered in order."""
     received = _read_inbox(spark, data_dir)
-    return received.records(received.files).select("batch_id", "source_file", "record_no", "field_values")
+    values = values_under(F.col("fields"), F.col("header")).alias("field_values")
+    return received.records(received.files).select("batch_id", "source_file", "record_no", values)
 
 
 def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +113,8 @@ def _read_inbox(spark: SparkSession, data_dir: str) -> ReceivedFiles:
 
 def _load_inbox(spark: SparkSession, data_dir: str, only: Sequence[str] = tuple(FEED_BY_FILE_NAME)) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    load_batches(warehouse, Inbox.from_folder(spark, data_dir).unpack(only), only)
+    with scratch_scope(spark):
+        load_batches(warehouse, Inbox.from_folder(spark, data_dir).unpack(only), only)
     return warehouse
 
 

@@ -24,7 +24,9 @@ def basket_contents(sales: DataFrame) -> DataFrame:
 def pair_affinity(contents: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Confidence and lift of every pair of products that shares at least `min_baskets` baskets."""
     pairs = frequent_itemsets(contents, min_baskets, max_size=2).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), F.col("baskets").alias("baskets_both")
+        F.col("items")[0].alias("product_a"),
+        F.col("items")[1].alias("product_b"),
+        F.col("baskets").alias("baskets_both"),
     )
     singles = contents.groupBy("item").count()
     for side in "ab":

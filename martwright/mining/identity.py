@@ -6,18 +6,34 @@ with the same key. A key that a million accounts share thus costs a million link
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.text import fold_letters, one_deletion_variants, similarity, strip_padding
+from martwright.operators.dedupe import repeated_keys
 from martwright.operators.graph import connected_components
 from martwright.operators.joins import lookup
 from martwright.runtime.scratch import materialize
 
 MIN_PHONE_DIGITS = 7
 
-# How much each field counts towards the score of a probable match.
-FIELD_WEIGHTS = {"name": 0.4, "address": 0.25, "email": 0.2, "phone": 0.15}
+# The odds, before any evidence, that an account has a twin; and that twins spell their name differently.
+TWIN_ODDS = 0.05
+MISSPELLING_ODDS = 0.1
+
+
+class Clue(NamedTuple):
+    """By what factor the odds of a match change if a field is at least that similar, or is not."""
+
+    min_similarity: float
+    if_alike: float
+    if_unlike: float
+
+
+# People move and change numbers, so a difference says little. A mailbox mostly repeats the name.
+CLUES = {"address": Clue(0.85, 10_000, 0.5), "phone": Clue(0.8, 1_000, 0.9), "mailbox": Clue(1, 10, 0.9)}
 
 
 def comparable_email() -> Column:
@@ -36,7 +52,8 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
         accounts.select("customer_id", comparable_email().alias("email"), comparable_phone().alias("phone"))
     )
     links = _link_to_lowest(contacts.unpivot("customer_id", ["email", "phone"], "rule", "key"))
-    components = connected_components(links.select("customer_id", "matched_customer_id")).toDF("customer_id", "cluster_id")
+    edges = links.select("customer_id", "matched_customer_id")
+    components = connected_components(edges).toDF("customer_id", "cluster_id")
     sizes = components.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     return contacts.join(lookup(components, sizes, "cluster_id", "inner"), "customer_id", "left").select(
         "customer_id",
@@ -45,51 +62,65 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     )
 
 
-def probable_matches(accounts: DataFrame, min_score: float = 0.7) -> DataFrame:
+def probable_matches(accounts: DataFrame, min_probability: float = 0.5) -> DataFrame:
     """Links between accounts that look like one person although they share no email or phone.
 
     A candidate needs a like name and one more like detail, with a typing error allowed in one of the
-    two; `evidence` names the rules that found it. Its `score` is the weighted similarity of the
-    fields that both accounts fill.
+    two; `evidence` names the rules that found it. It is weighed after Fellegi and Sunter (1969): a
+    rare name counts for much and a common one for little, and each further field shifts the odds.
     """
     profiles = materialize(
         accounts.select(
             "customer_id",
-            fold_letters(F.concat("first_name", "last_name")).alias("name"),
+            *(fold_letters(part).alias(part) for part in ("first_name", "last_name")),
             fold_letters(F.concat("address_line1", F.coalesce("postal_code", F.lit("")))).alias("address"),
             comparable_email().alias("email"),
             comparable_phone().alias("phone"),
-        )
+            F.regexp_replace(comparable_email(), r"[+@].*|\.", "").alias("mailbox"),
+        ).withColumn("name", F.concat("first_name", "last_name"))
     )
-    keys = profiles.select("customer_id", F.inline(_match_keys()))
     candidates = (
-        _link_to_lowest(keys)
+        _link_to_lowest(profiles.select("customer_id", F.inline(_match_keys())))
         .groupBy("customer_id", "matched_customer_id")
         .agg(F.sort_array(F.collect_set("rule")).alias("evidence"))
     )
-    others = profiles.toDF(*(f"matched_{name}" for name in profiles.columns))
-    compared = lookup(lookup(candidates, profiles, "customer_id", "inner"), others, "matched_customer_id", "inner")
-
-    likeness = {field: F.col(f"{field}_similarity") for field in FIELD_WEIGHTS}
-    earned = sum(F.coalesce(likeness[field] * weight, F.lit(0.0)) for field, weight in FIELD_WEIGHTS.items())
-    possible = sum(likeness[field].isNotNull().cast("int") * weight for field, weight in FIELD_WEIGHTS.items())
+    own = _with_namesakes(profiles)
+    others = own.toDF(*(f"matched_{name}" for name in own.columns))
+    pairs = lookup(lookup(candidates, own, "customer_id", "inner"), others, "matched_customer_id", "inner")
+    shares_contact = (F.col("email") == F.col("matched_email")) | (F.col("phone") == F.col("matched_phone"))
+    likeness = {f"{field}_similarity": similarity(field, f"matched_{field}") for field in ("name", *CLUES)}
     return (
-        compared.select(
-            *candidates.columns,
-            *(similarity(field, f"matched_{field}").alias(f"{field}_similarity") for field in FIELD_WEIGHTS),
-        )
-        .where(~likeness["email"].eqNullSafe(1) & ~likeness["phone"].eqNullSafe(1))
-        .withColumn("score", earned / possible)
-        .where(F.col("score") >= min_score)
+        pairs.where(~shares_contact.eqNullSafe(True))
+        .withColumns(likeness)
+        .select(*candidates.columns, *likeness, _match_probability().alias("probability"))
+        .where(F.col("probability") >= min_probability)
     )
 
 
+def _with_namesakes(profiles: DataFrame) -> DataFrame:
+    """Add how many strangers would bear each full name if first and last names paired by chance."""
+    counted = profiles
+    for part in ("first_name", "last_name"):
+        bearers = profiles.groupBy(part).agg(F.greatest(F.count("*") - 1, F.lit(1)).alias(f"same_{part}"))
+        counted = lookup(counted, bearers, part, "inner")
+    return counted.withColumn("namesakes", F.col("same_first_name") / profiles.count() * F.col("same_last_name"))
+
+
+def _match_probability() -> Column:
+    odds = TWIN_ODDS / F.greatest("namesakes", "matched_namesakes")
+    odds *= F.when(F.col("name_similarity") < 1, MISSPELLING_ODDS).otherwise(1)
+    for field, clue in CLUES.items():
+        is_alike = F.col(f"{field}_similarity") >= clue.min_similarity
+        odds *= F.when(is_alike, clue.if_alike).when(~is_alike, clue.if_unlike).otherwise(1)
+    return 1 - 1 / (1 + odds)
+
+
 def _match_keys() -> Column:
     """For each rule, a key per way of leaving out one character of its loose field.
 
     Two texts that are one insertion, deletion, substitution or swap apart share such a key.
     """
-    mailbox = F.nullif(F.regexp_replace("email", r"[+@].*|\P{L}", ""), F.lit(""))
+    mailbox = F.nullif(F.regexp_replace("mailbox", r"\P{L}", ""), F.lit(""))
     name, address, phone = F.col("name"), F.col("address"), F.col("phone")
     exact_and_loose = {
         "SAME_ADDRESS_LIKE_NAME": (address, name),
@@ -110,10 +141,7 @@ def _match_keys() -> Column:
 
 def _link_to_lowest(keys: DataFrame) -> DataFrame:
     """Link each account to the lowest one with the same `rule` and `key`. Null keys link nothing."""
-    keys = keys.where(F.col("key").isNotNull())
-    shared = (
-        keys.groupBy("rule", "key")
-        .agg(F.min("customer_id").alias("matched_customer_id"), F.count("*").alias("accounts"))
-        .where(F.col("accounts") > 1)
-    )
-    return lookup(keys, shared, ["rule", "key"], "inner", where=F.col("customer_id") != F.col("matched_customer_id"))
+    scope = ["rule", "key"]
+    shared = materialize(lookup(keys, repeated_keys(keys, scope), scope, "left_semi"))
+    lowest = shared.groupBy(*scope).agg(F.min("customer_id").alias("matched_customer_id"))
+    return lookup(shared, lowest, scope, "inner", where=F.col("customer_id") != F.col("matched_customer_id"))

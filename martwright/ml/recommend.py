@@ -83,7 +83,7 @@ def _first_unbought(pages: DataFrame, picks: int) -> DataFrame:
     is_crowded = F.bit_count("bought") > PAGE_SIZE - picks
     visit = F.struct("page", "bought", F.lit(False).alias("is_wanted"))
     wanted = [
-        F.struct(page.cast("bigint").alias("page"), F.lit(0).cast("bigint").alias("bought"), F.lit(True).alias("is_wanted"))
+        F.struct(page.alias("page"), F.lit(0).alias("bought"), F.lit(True).alias("is_wanted"))
         for page in (F.lit(0), F.when(is_crowded, F.col("page") + 1).otherwise(0))
     ]
     slots = F.sequence(F.lit(0), F.least(F.bit_count("bought") + picks, F.lit(PAGE_SIZE)) - 1)

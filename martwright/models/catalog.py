@@ -12,7 +12,6 @@ from martwright.functions.dates import wall_clock
 from martwright.models import dimensions, facts, intermediate, staging
 from martwright.models.calendar import CALENDAR, Calendar, date_dimension
 from martwright.operators.history import apply_extracts, list_extracts
-from martwright.runtime.scratch import materialize
 from martwright.sources import feeds
 from martwright.sources.raw import RawTables
 from martwright.sources.warehouse import Warehouse, open_raw
@@ -77,9 +76,8 @@ class Models:
 
     @cached_property
     def customers_snapshot(self) -> DataFrame:
-        """Computed once, as it is far smaller than the extracts and most users read it twice."""
         extracts = staging.cleaned(self.raw.customers, feeds.CUSTOMERS)
-        return materialize(apply_extracts(extracts, "customer_id", list_extracts(extracts)))
+        return apply_extracts(extracts, feeds.CUSTOMERS.key, list_extracts(extracts))
 
     @property
     def dim_customer(self) -> DataFrame:

@@ -76,7 +76,7 @@ def _not_yet_counted(pairs: DataFrame, class_of: DataFrame, touching: DataFrame)
     for side in ("first", "second"):
         pairs = lookup(pairs, class_of.toDF(side, f"{side}_class"), side)
     apart = pairs.where(F.col("first_class").isNull() | ~F.col("first_class").eqNullSafe(F.col("second_class")))
-    met = _both_ways(touching).select(F.col("item.class").alias("first_class"), F.col("other.class").alias("second_class"))
+    met = _both_ways(touching).select("item.class", "other.class").toDF("first_class", "second_class")
     return not_matching(apart, met, ["first_class", "second_class"]).select("first", "second")
 
 

@@ -30,7 +30,7 @@ def least_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> Dat
     return top_per_key(rows, key, [F.asc_nulls_first(name) for name in by], 1, "_rank").drop("_rank")
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that occur more than once, with their `occurrences`. Keys with a null part pass."""
-    counted = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("occurrences"))
-    return counted.where(F.col("occurrences") > 1)
+def repeated_keys(rows: DataFrame, key: Sequence[str], nulls_match: bool = False) -> DataFrame:
+    """The keys that occur more than once, with their `occurrences`. By default those with a null pass."""
+    comparable = rows if nulls_match else rows.dropna(subset=list(key))
+    return comparable.groupBy(*key).agg(F.count("*").alias("occurrences")).where(F.col("occurrences") > 1)

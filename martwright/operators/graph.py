@@ -80,9 +80,8 @@ def basket_pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: fl
         pooled = offered.groupBy("basket").agg(F.sum("flow").alias("flow"))
         returned = lookup(shared, pooled, "basket", "inner").groupBy("item").agg(F.sum("flow").alias("flow"))
         updated = free_share + damping * (F.col("flow") - F.col("baskets") * per_link)
-        scores = materialize(
-            scores.join(returned, "item").withColumns({"score": updated, "move": F.abs(updated - F.col("score"))}).drop("flow")
-        )
+        step = {"score": updated, "move": F.abs(updated - F.col("score"))}
+        scores = materialize(scores.join(returned, "item").withColumns(step).drop("flow"))
         if scores.agg(F.max("move")).first()[0] <= tolerance * free_share:
             return scores.select("item", "score")
     raise MartwrightError(f"scores did not settle within {MAX_PAGERANK_STEPS} steps")

@@ -27,9 +27,9 @@ class Partitioning(NamedTuple):
         return F.coalesce(self.naming(F.col(self.column)).cast("string"), F.lit("other"))
 
 
-def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
-    """Raise `DuplicateKeyError` if a key without null parts occurs twice."""
-    example = repeated_keys(rows, key).first()
+def require_unique(rows: DataFrame, key: Sequence[str], nulls_match: bool = False) -> None:
+    """Raise `DuplicateKeyError` if two rows match each other on `key`."""
+    example = repeated_keys(rows, key, nulls_match).first()
     if example is not None:
         raise DuplicateKeyError(f"several incoming rows have one key, for example {example.asDict()}")
 
@@ -86,7 +86,9 @@ def merge_into(
             # A change may move its row, so the partition that the row is leaving is rewritten too.
             replaced = lookup(stored, changes.select(*key), key, "left_semi", nulls_match=nulls_match)
             places = places.union(replaced.select(partitioning.expression))
-        _, found = run_concurrently(table.spark, [lambda: require_unique(changes, key), places.distinct().collect])
+        _, found = run_concurrently(
+            table.spark, [lambda: require_unique(changes, key, nulls_match), places.distinct().collect]
+        )
         touched = {name for (name,) in found}
 
         affected = table.read(touched) if table.exists() else stored

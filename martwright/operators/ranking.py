@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise, repeat
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup
+from martwright.runtime.frames import local_table
 from martwright.runtime.scratch import materialize
 
 
@@ -17,22 +19,27 @@ def with_running_totals(
     """Add, for each entry of `totals`, the sum of its expression up to and including the row.
 
     A total of `lit(1)` is a rank. `order` must break all ties, and the sums start over for each
-    value of `within`. Rows are cut into ordered slices that are summed in parallel; only one
-    subtotal per slice is brought together to work out what precedes each slice.
+    value of `within`. Rows are cut into ordered slices that are summed in parallel; one subtotal per
+    slice is enough to tell each slice what precedes it.
     """
     # Range boundaries are sampled, so the slices are stored to keep both passes in agreement.
     sliced = materialize(rows.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id()))
-    slice_key = [*within, "_slice"]
-
-    earlier_slices = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = sliced.groupBy(*slice_key).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-    carried = subtotals.select(
-        *slice_key, *(F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(name) for name in totals)
-    )
-
+    slice_key = ["_slice", *within]
     so_far = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        lookup(sliced, carried, slice_key, "inner", nulls_match=True)
-        .withColumns({name: F.col(name) + F.sum(value).over(so_far) for name, value in totals.items()})
+        lookup(sliced, _carried_over(sliced, totals, within), slice_key, nulls_match=True)
+        .withColumns({name: F.coalesce(name, F.lit(0)) + F.sum(value).over(so_far) for name, value in totals.items()})
         .drop("_slice")
     )
+
+
+def _carried_over(sliced: DataFrame, totals: Mapping[str, Column], within: Sequence[str]) -> DataFrame:
+    """The sums that each slice inherits. Only the last group of a slice can go on in the next."""
+    subtotals = sliced.groupBy("_slice", *within).agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+    last_groups = sorted(subtotals.groupBy("_slice").agg(F.max(F.struct(*within, *totals))).collect())
+    carried, running = [], {}
+    for (_, subtotal), (next_slice, _) in pairwise(last_groups):
+        group, sums = subtotal[: len(within)], subtotal[len(within) :]
+        running[group] = [earlier + (own or 0) for earlier, own in zip(running.get(group, repeat(0)), sums)]
+        carried.append((next_slice, *group, *running[group]))
+    return local_table(sliced.sparkSession, carried, subtotals.schema.toDDL())

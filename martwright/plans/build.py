@@ -13,7 +13,7 @@ from martwright.models.calendar import CALENDAR, Calendar, date_dimension
 from martwright.models.catalog import LAYERS, Models, PublishedModels
 from martwright.operators.history import update_history
 from martwright.operators.merge import merge_into
-from martwright.plans.fact_loads import BY_MONTH, changed_since, load_fact, repair_sales_keys
+from martwright.plans.fact_loads import changed_since, load_fact, partitioning_of, repair_sales_keys
 from martwright.runtime.frames import union_all
 from martwright.runtime.session import run_concurrently
 from martwright.sources import feeds
@@ -51,6 +51,12 @@ def build_dim_date(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> None:
     warehouse.dim_date.replace(date_dimension(calendar.spine(warehouse.spark)))
 
 
+def build_dimensions(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> None:
+    """Update the customer history and replace all four dimensions."""
+    steps = [build_dim_customer, build_dim_product, build_dim_store, partial(build_dim_date, calendar=calendar)]
+    run_concurrently(warehouse.spark, [partial(step, warehouse) for step in steps])
+
+
 def build_enriched_lines(warehouse: Warehouse) -> None:
     warehouse.int_order_items_enriched.replace(_derived(warehouse).int_order_items_enriched)
 
@@ -64,6 +70,7 @@ def build_star_schema(
     *,
     full_refresh: bool = False,
     intermediates: bool = True,
+    partition_by: str | None = None,
     calendar: Calendar = CALENDAR,
     run_id: str | None = None,
 ) -> PublishedModels:
@@ -71,37 +78,37 @@ def build_star_schema(
 
     Dimensions are replaced and facts are merged past their marks, or rebuilt on `full_refresh`.
     The intermediate tables serve analysts and reports, not the facts. They are rewritten in full,
-    so a very large warehouse may prefer never to store them: pass `intermediates=False`.
+    so a very large warehouse may prefer never to store them: pass `intermediates=False`. Once
+    stored they are always kept up to date, or reports would go stale.
     """
     for feed in feeds.FEEDS:
         publish_staging_view(warehouse.raw(), feed)
-    steps = [build_dim_customer, build_dim_product, build_dim_store, partial(build_dim_date, calendar=calendar)]
-    if intermediates:
-        steps += [build_enriched_lines, build_enriched_counts]
-    run_concurrently(warehouse.spark, [partial(step, warehouse) for step in steps])
+    build_dimensions(warehouse, calendar)
 
     models = PublishedModels(warehouse, calendar)
-    load = partial(load_fact, full_refresh=full_refresh, calendar=calendar, run_id=run_id)
-    run_concurrently(
-        warehouse.spark,
-        [
-            partial(load, warehouse.fct_sales, facts.SALES_KEY, models.sales_after),
-            partial(load, warehouse.fct_inventory_daily, facts.INVENTORY_KEY, models.inventory_after),
-        ],
-    )
+    load = partial(load_fact, full_refresh=full_refresh, partition_by=partition_by, calendar=calendar, run_id=run_id)
+    steps = [
+        partial(load, warehouse.fct_sales, facts.SALES_KEY, models.sales_after),
+        partial(load, warehouse.fct_inventory_daily, facts.INVENTORY_KEY, models.inventory_after),
+    ]
+    if intermediates or warehouse.int_order_items_enriched.exists():
+        steps += [partial(build_enriched_lines, warehouse), partial(build_enriched_counts, warehouse)]
+    run_concurrently(warehouse.spark, steps)
     return models
 
 
-def catch_up(warehouse: Warehouse, since: date | datetime) -> None:
+def catch_up(warehouse: Warehouse, since: date | datetime, calendar: Calendar = CALENDAR) -> None:
     """Merge everything delivered since a time into both facts, and fill keys that can now be found.
 
     This brings in the late lines, status changes and recounts that the high-water mark skips.
     Stock rows are matched on `inventory_key`, so those with an unknown store or product are not doubled.
     """
-    changes = PublishedModels(Warehouse(warehouse.spark, warehouse.root, changed_since(warehouse.raw(), since)))
-    merge_into(warehouse.fct_sales, changes.sales_after(None), facts.SALES_KEY, BY_MONTH)
-    merge_into(warehouse.fct_inventory_daily, changes.inventory_after(None), ["date_key", "inventory_key"], BY_MONTH)
-    repair_sales_keys(warehouse.fct_sales, changes)
+    build_dimensions(warehouse, calendar)
+    changes = PublishedModels(warehouse.over(changed_since(warehouse.raw(), since)), calendar)
+    sales, stock = warehouse.fct_sales, warehouse.fct_inventory_daily
+    merge_into(sales, changes.sales_after(None), facts.SALES_KEY, partitioning_of(sales))
+    merge_into(stock, changes.inventory_after(None), ["date_key", "inventory_key"], partitioning_of(stock))
+    repair_sales_keys(sales, changes)
 
 
 def measure_models(models: Models) -> DataFrame:

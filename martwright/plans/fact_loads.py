@@ -23,48 +23,64 @@ from martwright.sources import feeds
 from martwright.sources.raw import RawTables
 from martwright.sources.table import Table
 
-BY_MONTH = Partitioning("date_key", lambda key: F.floor(key / 100))
+# A merge rewrites whole partitions, so a fact of many terabytes a month is better divided by day.
+# Either way a partition is named by a date key: its own day, or day 0 of its month.
+BY_MONTH = Partitioning("date_key", lambda key: key - key % 100)
+BY_DAY = Partitioning("date_key", lambda key: key)
+PARTITIONINGS = {"month": BY_MONTH, "day": BY_DAY}
 
 # The mark of a fact that exists but holds no day of the calendar.
 FALLBACK_MARK = date(2026, 1, 1)
 RUN_NOTE = "last_run"
+PARTITIONING_NOTE = "partitioned_by"
 
 
 def high_water_mark(fact: Table, calendar: Calendar = CALENDAR, fallback: date = FALLBACK_MARK) -> date:
-    """The latest calendar day that the fact holds. Only its last two months are read."""
+    """The latest calendar day that the fact holds.
+
+    Only two partitions are read: the last may lie wholly beyond a calendar that ends in mid-month.
+    """
     first_key, last_key = to_date_key(calendar.first_day), to_date_key(calendar.last_day)
-    months = [name for name in fact.partitions() if name.isdigit() and first_key // 100 <= int(name) <= last_key // 100]
-    in_calendar = fact.read(months[-2:]).where(F.col("date_key").between(first_key, last_key))
+    begun = sorted((name for name in fact.partitions() if name.isdigit() and int(name) <= last_key), key=int)
+    in_calendar = fact.read(begun[-2:]).where(F.col("date_key").between(first_key, last_key))
     (latest,) = in_calendar.agg(F.max("date_key")).first()
     return fallback if latest is None else from_date_key(latest)
 
 
+def partitioning_of(fact: Table) -> Partitioning:
+    """How the fact was divided at its last full build."""
+    return PARTITIONINGS[fact.note(PARTITIONING_NOTE, "month")]
+
+
 def load_fact(
     fact: Table,
     key: Sequence[str],
     rows_after: Callable[[date | None], DataFrame],
     *,
     full_refresh: bool = False,
+    partition_by: str | None = None,
     calendar: Calendar = CALENDAR,
     run_id: str | None = None,
 ) -> None:
     """Build a fact in full if it is new or that is asked for; else merge the rows past its mark.
 
+    `partition_by`, "month" or "day", takes effect at a full build and is remembered from then on.
     A run that names itself is applied once. That matters for rows dated beyond the calendar with a
     null in their key, which every run takes again and none can match.
     """
-    notes = {RUN_NOTE: run_id}
     if full_refresh or not fact.exists():
-        fact.replace(rows_after(None), BY_MONTH.expression, notes)
+        period = partition_by or fact.note(PARTITIONING_NOTE, "month")
+        fact.replace(rows_after(None), PARTITIONINGS[period].expression, {RUN_NOTE: run_id, PARTITIONING_NOTE: period})
     elif run_id is None or run_id != fact.note(RUN_NOTE):
-        merge_into(fact, rows_after(high_water_mark(fact, calendar)), key, BY_MONTH, notes=notes)
+        changes = rows_after(high_water_mark(fact, calendar))
+        merge_into(fact, changes, key, partitioning_of(fact), notes={RUN_NOTE: run_id})
 
 
 def affected_by(raw: RawTables, recent: RawTables) -> RawTables:
     """Narrow `raw` so that models built on it hold just what its `recent` rows change, of any date.
 
-    A line is affected if it or its order was delivered recently. Both are still judged by all their
-    deliveries, since the recent one may be a stale copy. Stock counts are simply the recent ones.
+    A line is affected if it or its order was delivered recently, and a day's stock if it was counted
+    recently. All are still judged by every delivery, since the recent one may be a stale copy.
     """
 
     def affected_items() -> DataFrame:
@@ -86,7 +102,9 @@ def affected_by(raw: RawTables, recent: RawTables) -> RawTables:
             return materialize(affected_items())
         if feed is feeds.ORDERS:
             return matching(raw.orders, narrowed.order_items, "order_id")
-        return recent[feed] if feed is feeds.INVENTORY_SNAPSHOTS else raw[feed]
+        if feed is feeds.INVENTORY_SNAPSHOTS:
+            return matching(raw[feed], recent[feed], staging.COUNT_GRAIN)
+        return raw[feed]
 
     narrowed = RawTables(narrow)
     return narrowed
@@ -103,5 +121,5 @@ def repair_sales_keys(fact: Table, models: Models) -> DataFrame:
     Returns the repaired rows with `keys_filled`. A second repair finds nothing to do.
     """
     repaired = materialize(facts.repaired_sales(fact.read(), models.dim_customer, models.dim_product, models.dim_store))
-    merge_into(fact, repaired.drop("keys_filled"), facts.SALES_KEY, BY_MONTH)
+    merge_into(fact, repaired.drop("keys_filled"), facts.SALES_KEY, partitioning_of(fact))
     return repaired

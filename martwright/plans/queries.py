@@ -10,7 +10,6 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key
 from martwright.ingest.inbox import Inbox
@@ -19,13 +18,12 @@ from martwright.models.facts import INVENTORY_KEY, SALES_COLUMNS, SALES_KEY
 from martwright.operators.merge import merge_into
 from martwright.plans import build
 from martwright.plans.daily import facts_by_day, run_daily
-from martwright.plans.fact_loads import BY_MONTH, changed_since, load_fact, repair_sales_keys
+from martwright.plans.fact_loads import changed_since, load_fact, partitioning_of, repair_sales_keys
 from martwright.quality.reconciliation import missed_by_day
 from martwright.runtime.session import run_concurrently
 from martwright.sources import feeds
-from martwright.sources.raw import RawTables
 from martwright.sources.table import Table
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.warehouse import Warehouse, open_raw
 
 # When the first two replayed runs start. A third run sees everything.
 FIRST_RUN = date(2026, 7, 2)
@@ -175,11 +173,13 @@ def merge_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_inventory_recounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late counts and recounts on date, store and product, labelling what each row went through."""
     fact = Warehouse.scratch(spark).fct_inventory_daily
-    before, now = _runs(spark, data_dir, FIRST_RUN)
-    early_counts = RawTables(lambda feed: (before if feed is feeds.INVENTORY_SNAPSHOTS else now).raw[feed])
-    load_fact(fact, INVENTORY_KEY, Models(spark, early_counts).inventory_after)
-    changes = Models(spark, changed_since(now.raw, FIRST_RUN)).fct_inventory_daily
-    return _merge_with_labels(fact, changes, INVENTORY_KEY)
+    raw = open_raw(spark, data_dir)
+    early, late = (
+        Models(spark, raw.replacing(feeds.INVENTORY_SNAPSHOTS, part.inventory_snapshots))
+        for part in (raw.loaded_before(FIRST_RUN), raw.loaded_since(FIRST_RUN))
+    )
+    load_fact(fact, INVENTORY_KEY, early.inventory_after)
+    return _merge_with_labels(fact, late.fct_inventory_daily, INVENTORY_KEY)
 
 
 def repair_late_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +192,16 @@ def repair_late_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_sales_keys(fact, now).select(*keys, *margins, "keys_filled")
 
 
+def catch_up_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both facts by day after a catch-up has merged all that arrived since they were built."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    build.build_star_schema(warehouse.over(warehouse.raw().loaded_before(SECOND_RUN)), intermediates=False)
+    build.catch_up(warehouse, SECOND_RUN)
+    return facts_by_day(PublishedModels(warehouse))
+
+
 def _staging_view(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
-    return build.publish_staging_view(RawTables.from_folder(spark, data_dir), feed)
+    return build.publish_staging_view(open_raw(spark, data_dir), feed)
 
 
 def _built(spark: SparkSession, data_dir: str, *steps: Callable[[Warehouse], None]) -> PublishedModels:
@@ -204,7 +212,7 @@ def _built(spark: SparkSession, data_dir: str, *steps: Callable[[Warehouse], Non
 
 def _runs(spark: SparkSession, data_dir: str, *starts: date) -> list[Models]:
     """The models as runs starting at those times saw them, and then as they are now."""
-    raw = RawTables.from_folder(spark, data_dir)
+    raw = open_raw(spark, data_dir)
     return [*(Models(spark, raw.loaded_before(start)) for start in starts), Models(spark, raw)]
 
 
@@ -214,5 +222,5 @@ def _slim_sales(models: Models, columns: list[str], mark: date | None = None) ->
 
 
 def _merge_with_labels(fact: Table, changes: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    merge_into(fact, changes, key, BY_MONTH, action_column="merge_action")
+    merge_into(fact, changes, key, partitioning_of(fact), action_column="merge_action")
     return fact.read().fillna({"merge_action": "KEPT"})

@@ -6,8 +6,6 @@ must stop on a failure calls `QualityReport.raise_if_failed` or `Check.enforce`.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from martwright.plans.fact_loads import load_fact
 from martwright.quality import reconciliation, suite
 from martwright.quality.gate import run_checks
 from martwright.runtime.frames import union_all
-from martwright.runtime.session import run_concurrently
 from martwright.sources.warehouse import Warehouse, open_quarantine, open_raw
 
 
@@ -39,8 +36,7 @@ def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimensions and the sales fact, and run the 25 checks on them."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    steps = [build.build_dim_customer, build.build_dim_product, build.build_dim_store, build.build_dim_date]
-    run_concurrently(spark, [partial(step, warehouse) for step in steps])
+    build.build_dimensions(warehouse)
     models = PublishedModels(warehouse)
     load_fact(warehouse.fct_sales, SALES_KEY, models.sales_after)
     return run_checks(suite.MART_CHECKS, models, warehouse.check_results).results

@@ -82,8 +82,9 @@ def sales_by_tier(sales: DataFrame, history: DataFrame) -> DataFrame:
     orders = sales.groupBy("order_id", "customer_id", "order_date").agg(
         F.count("*").alias("line_count"), F.sum("line_total").alias("revenue")
     )
-    then = history.select("customer_id", F.col("loyalty_tier").alias("tier_then"), "valid_from", "valid_to", *RUN_ORDER)
-    now = history.where(F.col("valid_to").isNull()).select("customer_id", F.col("loyalty_tier").alias("tier_now"))
+    tiers = materialize(history.select("customer_id", "loyalty_tier", "valid_from", "valid_to", *RUN_ORDER))
+    then = tiers.withColumnRenamed("loyalty_tier", "tier_then")
+    now = tiers.where(F.col("valid_to").isNull()).select("customer_id", F.col("loyalty_tier").alias("tier_now"))
     covered = greatest_per_key(lookup_as_of(orders, then, "customer_id", at="order_date"), ["order_id"], RUN_ORDER)
     return (
         lookup(covered, now, "customer_id")

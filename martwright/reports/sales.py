@@ -24,7 +24,9 @@ from martwright.runtime.scratch import materialize
 DAYS_TO_PRIOR_YEAR = 364
 
 
-def revenue_and_margin(sales: DataFrame, dim_date: DataFrame, dim_store: DataFrame, dim_product: DataFrame) -> DataFrame:
+def revenue_and_margin(
+    sales: DataFrame, dim_date: DataFrame, dim_store: DataFrame, dim_product: DataFrame
+) -> DataFrame:
     """Revenue and margin by fiscal period, region and category.
 
     The margin ratio leaves out the revenue of lines without a cost, which would drag it down.
@@ -48,25 +50,36 @@ def revenue_and_margin(sales: DataFrame, dim_date: DataFrame, dim_store: DataFra
 
 
 def product_rollup(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Monthly sales with subtotals; `depth` says how far down the product hierarchy a row is."""
+    """Monthly sales with subtotals; `depth` says how far down the product hierarchy a row is.
+
+    A distinct count under a rollup would shuffle every line once per level. Instead each order marks
+    its first leaf within every node, which turns order counts into plain sums of the leaves.
+    """
     hierarchy = ["category", "subcategory", "brand"]
     levels = [["month_start", *hierarchy[:depth]] for depth in range(len(hierarchy) + 1)]
-    measures = {
-        "order_count": F.count_distinct("order_id"),
-        "units": sum_units("quantity"),
-        "discounts": sum_money("discount_amount"),
-        "revenue": sum_money("line_total"),
-        "gross_margin": sum_money("gross_margin_amount"),
+    leaf = levels[-1]
+    amounts = {"discount_amount": "discounts", "line_total": "revenue", "gross_margin_amount": "gross_margin"}
+    sums = [sum_units("units").alias("units"), *(sum_money(name).alias(name) for name in amounts.values())]
+
+    leaves_of_order = Window.partitionBy("order_id").orderBy(*hierarchy)
+    enters = {
+        f"orders_{depth}": ~F.lag(F.struct(*level)).over(leaves_of_order).eqNullSafe(F.struct(*level))
+        for depth, level in enumerate(levels)
     }
-    return (
+    leaves = (
         _with_product(sales, dim_product, *hierarchy)
-        .withColumn("month_start", month_start("order_date"))
-        .groupingSets(levels, "month_start", *hierarchy)
-        .agg(
-            (len(hierarchy) - F.bit_count(F.grouping_id())).alias("depth"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-        .select("month_start", "depth", *hierarchy, *measures)
+        .withColumnsRenamed({"quantity": "units", **amounts})
+        .groupBy("order_id", month_start("order_date").alias("month_start"), *hierarchy)
+        .agg(*(F.sum(name).alias(name) for name in ["units", *amounts.values()]))
+        .withColumns(enters)
+        .groupBy(*leaf)
+        .agg(*sums, *(F.count_if(name).alias(name) for name in enters))
+    )
+    depth = len(hierarchy) - F.bit_count(F.grouping_id())
+    return (
+        leaves.groupingSets(levels, *leaf)
+        .agg(depth.alias("depth"), F.get(F.array(*map(F.sum, enters)), depth).alias("order_count"), *sums)
+        .select("month_start", "depth", *hierarchy, "order_count", "units", *amounts.values())
     )
 
 
@@ -120,8 +133,8 @@ def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> D
         .when(percent_before < total * b_percent, "B")
         .otherwise("C")
     )
-    share = F.when(revenue > 0, safe_divide(running, total))
-    return ranked.select("product_id", revenue, "sales_rank", share.alias("cumulative_share"), abc_class.alias("abc_class"))
+    share = F.when(revenue > 0, safe_divide(running, total)).alias("cumulative_share")
+    return ranked.select("product_id", revenue, "sales_rank", share, abc_class.alias("abc_class"))
 
 
 def outcome_rates(orders: DataFrame, dim_store: DataFrame) -> DataFrame:
@@ -169,7 +182,8 @@ def discount_response(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     depth = safe_divide(F.col("discount_amount") * 100, F.col("unit_price") * F.col("quantity") * 100)
     varies = F.min("depth") < F.max("depth")
     return (
-        lookup(priced.withColumn("depth", depth), dim_product.select("product_id", "category", "subcategory"), "product_id")
+        lookup(priced, dim_product.select("product_id", "category", "subcategory"), "product_id")
+        .withColumn("depth", depth)
         .groupBy("category", "subcategory")
         .agg(
             F.count("*").alias("line_count"),

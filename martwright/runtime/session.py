@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Parquet is several times larger in memory than on disk; broadcasts should be judged by that.
+    "spark.sql.sources.fileCompressionFactor": "4",
+    # Recording the Python call site of every column expression takes longer than many of the jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

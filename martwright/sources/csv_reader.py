@@ -54,7 +54,7 @@ class CsvScan(NamedTuple):
     """`files` follows the paths given. `records` holds the records of the readable ones.
 
     Its columns are `file_no` (the index into `files`), `record_no` (from 1 within the file) and
-    `field_values` (in header order, padded with nulls, and with the null words made null).
+    `fields`: as many as the record has, with the null words made null.
     """
 
     files: list[CsvFile]
@@ -72,13 +72,8 @@ def scan_csv(spark: SparkSession, paths: Sequence[str]) -> CsvScan:
     records = materialize(_assemble_records(lines.where(~F.col("file_no").isin(*problems)), splits))
     described = _describe_files(records) | {file_no: CsvFile(problem=text) for file_no, text in problems.items()}
     found = [described.get(file_no, CsvFile(problem=NO_HEADER)) for file_no in range(len(paths))]
-
-    readable = [(file_no, len(file.header)) for file_no, file in enumerate(found) if not file.problem]
-    widths = local_table(spark, readable, "file_no int, width int")
-    padded = F.concat("fields", F.array_repeat(F.lit(""), F.col("width") - F.size("fields")))
-    values = F.transform(F.slice(padded, 1, F.col("width")), csv.null_words_to_null)
-    data = lookup(records.where(~F.col("is_header")), widths, "file_no", "inner")
-    return CsvScan(found, data.select("file_no", "record_no", values.alias("field_values")))
+    readable = F.col("file_no").isin([file_no for file_no, file in enumerate(found) if not file.problem])
+    return CsvScan(found, records.where(readable & ~F.col("is_header")).select("file_no", "record_no", "fields"))
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -86,7 +81,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     (file,), records = scan_csv(spark, [path])
     if file.problem:
         raise UnreadableFileError(f"{path}: {file.problem}")
-    columns = [F.col("field_values")[place].alias(name) for place, name in enumerate(file.header)]
+    columns = [F.get("fields", place).alias(name) for place, name in enumerate(file.header)]
     return records.select(*columns, "record_no")
 
 
@@ -205,27 +200,29 @@ def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
     whole = placed.where(~F.col("is_fragment") & ~F.col("is_empty")).select(*identity, "line")
     fragments = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))
     rejoined = placed.where("is_fragment").groupBy(*identity).agg(F.array_join(fragments["line"], "\n").alias("line"))
-    return whole.unionByName(rejoined).select(*identity, csv.split_fields(F.col("line")).alias("fields"))
+    records = whole.unionByName(rejoined).select(*identity, csv.split_fields(F.col("line")).alias("fields"))
+    fields = F.col("fields")
+    values = F.when(F.col("is_header"), fields).otherwise(csv.without_null_words(fields))
+    return records.withColumns({"fields": values, "width": csv.filled_width(fields)})
 
 
 def _describe_files(records: DataFrame) -> dict[int, CsvFile]:
     headers = records.where("is_header").groupBy("file_no").agg(F.collect_set("fields").alias("headers"))
-    width = F.size(F.col("headers")[0])
-    overflows = F.array_join(F.slice("fields", width + 1, F.size("fields")), "") != ""
-    counts = (
-        lookup(records.where(~F.col("is_header")), headers, "file_no", "inner")
-        .groupBy("file_no")
-        .agg(F.count("*").alias("record_count"), F.min(F.when(overflows, F.col("record_no"))).alias("overflow_at"))
+    sizes = records.groupBy("file_no").agg(
+        F.max("record_no").alias("record_count"),
+        F.max("width").alias("width"),
+        F.max_by("record_no", "width").alias("widest_record"),
     )
-    return {file.file_no: _describe(file) for file in headers.join(counts, "file_no", "left").collect()}
+    return {file.file_no: _describe(file) for file in headers.join(sizes, "file_no").collect()}
 
 
 def _describe(file: Row) -> CsvFile:
-    if len(file.headers) > 1:
+    header, *other_headers = file.headers
+    if other_headers:
         return CsvFile(problem="the parts of the file have different headers")
-    if file.overflow_at is not None:
-        return CsvFile(problem=f"record {file.overflow_at} has more fields than the header")
-    return CsvFile(_distinct_names(file.headers[0]), file.record_count or 0)
+    if file.width > len(header):
+        return CsvFile(problem=f"record {file.widest_record} has more fields than the header")
+    return CsvFile(_distinct_names(header), file.record_count)
 
 
 def _distinct_names(header: Sequence[str]) -> tuple[str, ...]:

@@ -38,6 +38,10 @@ class RawTables:
         """The rows that `loaded_before` leaves out."""
         return RawTables(lambda feed: self[feed].where(F.col("_ingested_at") >= wall_clock(cutoff)))
 
+    def replacing(self, replaced: Feed, rows: DataFrame) -> RawTables:
+        """The same tables, but with other rows for one feed."""
+        return RawTables(lambda feed: rows if feed is replaced else self[feed])
+
     @property
     def customers(self) -> DataFrame:
         return self[feeds.CUSTOMERS]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -26,6 +27,7 @@ from pyspark.sql.types import StructType
 from martwright.errors import ConcurrentWriteError, TableNotFoundError
 from martwright.runtime.files import Files, without_globbing
 
+DATA = "data"
 PARTITION = "_partition"
 
 Notes = Mapping[str, Any]
@@ -69,7 +71,7 @@ class Table:
             raise TableNotFoundError(f"no table has been published at {self.path}")
         schema = StructType.fromJson({"fields": version.columns})
         wanted = [name for name in version.folders if partitions is None or name in partitions]
-        folders = [without_globbing(version.folders[name]) for name in wanted]
+        folders = [without_globbing(self._locate(version.folders[name])) for name in wanted]
         return self.spark.read.schema(schema).parquet(*folders)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
@@ -81,11 +83,16 @@ class Table:
         blank = Version(self._latest().number)
         self._publish(blank, rows.schema, self._write(rows, partition_by), notes)
 
-    def append(self, rows: DataFrame, partition: str | None = None, notes: Notes | None = None) -> None:
-        """Add `rows`. Naming their partition makes this repeatable: a second time replaces the first."""
+    def append(
+        self, rows: DataFrame, partition: str | None = None, cleared: Collection[str] = (), notes: Notes | None = None
+    ) -> None:
+        """Add `rows` as one partition, in place of any named in `cleared`.
+
+        Naming the partition makes this repeatable: a second time replaces the first.
+        """
         base = self._latest()
         ((write_id, folder),) = self._write(rows, None).items()
-        self._publish(base, rows.schema, {partition or write_id: folder}, notes)
+        self._publish(base, rows.schema, {partition or write_id: folder}, notes, cleared)
 
     def replace_partitions(
         self, rows: DataFrame, partition_by: Column, cleared: Collection[str] = (), notes: Notes | None = None
@@ -98,29 +105,47 @@ class Table:
 
     def adopt(self, parquet_path: str, schema: str) -> None:
         """Add Parquet data kept elsewhere to the table, without copying or changing it."""
-        self._publish(self._latest(), StructType.fromDDL(schema), {parquet_path: parquet_path}, None)
+        if not self._files.exists(parquet_path):
+            raise TableNotFoundError(f"there is nothing to adopt at {parquet_path}")
+        location = self._files.qualified(parquet_path)
+        self._publish(self._latest(), StructType.fromDDL(schema), {location: location}, None)
 
     def superseded_folders(self) -> list[str]:
-        """The table's own data folders of which the latest version uses nothing."""
+        """The table's own write folders of which the latest version uses nothing."""
         in_use = {step for folder in self._latest().folders.values() for step in folder.split("/")}
-        return [entry.path for entry in self._files.entries(f"{self.path}/data") if entry.name not in in_use]
+        return [entry.path for entry in self._files.entries(f"{self.path}/{DATA}") if entry.name not in in_use]
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010}.json"
 
     def _latest(self) -> Version:
-        published = self._files.data_files(f"{self.path}/versions")
-        return Version(**json.loads(self._files.read_text(published[-1]))) if published else Version()
+        """Versions have no gaps, so the last is found by bisection. A stream makes too many to list."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+        return Version(**json.loads(self._files.read_text(self._version_file(number)))) if number else Version()
+
+    def _locate(self, folder: str) -> str:
+        """The table's own folders are recorded relative to it, so that it can be moved or copied."""
+        return f"{self.path}/{folder}" if folder.startswith(f"{DATA}/") else folder
 
     def _write(self, rows: DataFrame, partition_by: Column | None) -> dict[str, str]:
         """Write to a fresh folder and return the place of each partition written."""
         write_id = uuid.uuid4().hex
-        folder = f"{self.path}/data/{write_id}"
+        folder = f"{DATA}/{write_id}"
         if partition_by is None:
-            rows.write.parquet(folder)
+            rows.write.parquet(self._locate(folder))
             return {write_id: folder}
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         balanced = rows.withColumn(PARTITION, partition_by).hint("rebalance", PARTITION)
-        balanced.write.parquet(folder, partitionBy=PARTITION)
-        written = [entry for entry in self._files.entries(folder) if entry.is_folder]
-        return {unquote(entry.name.removeprefix(f"{PARTITION}=")): entry.path for entry in written}
+        balanced.write.parquet(self._locate(folder), partitionBy=PARTITION)
+        names = [entry.name for entry in self._files.entries(self._locate(folder)) if entry.is_folder]
+        return {unquote(name.removeprefix(f"{PARTITION}=")): f"{folder}/{name}" for name in names}
 
     def _publish(
         self,
@@ -139,6 +164,6 @@ class Table:
             notes={**base.notes, **(notes or {})},
         )
         try:
-            self._files.publish_text(f"{self.path}/versions/{version.number:010}.json", json.dumps(asdict(version)))
+            self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed while this write was running") from error

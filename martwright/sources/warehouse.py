@@ -48,6 +48,10 @@ class Warehouse:
         outside_raw = open_raw(spark, data_dir) if data_dir else None
         return cls(spark, scratch_folder(spark, "warehouse"), outside_raw)
 
+    def over(self, raw: RawTables) -> Warehouse:
+        """The same stored models, to be built from other raw rows."""
+        return Warehouse(self.spark, self.root, raw)
+
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}")
 

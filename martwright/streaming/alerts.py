@@ -18,7 +18,7 @@ from martwright.operators.dedupe import greatest_per_key
 from martwright.operators.joins import lookup, matching
 from martwright.runtime.scratch import materialize
 from martwright.sources.feeds import INVENTORY_SNAPSHOTS, ORDER_ITEMS, ORDERS
-from martwright.streaming.job import EPOCH_NOTE, StreamingJob, has_applied, rows_of
+from martwright.streaming.job import EPOCH_NOTE, StreamingJob, append_epoch, has_applied, rows_of
 
 CLOCK_NOTE = "clock"
 
@@ -45,7 +45,7 @@ class ReorderAlerts(StreamingJob):
             F.col("quantity_available").cast("bigint"),
             F.col("reorder_point").cast("bigint"),
         )
-        self.output.append(alerts, partition=str(epoch))
+        append_epoch(self.output, alerts, epoch)
         standing = timeline.where("is_latest").select(*SHELF, "snapshot_date", *COUNT_RECENCY, "is_alerted")
         shelves.replace(standing, notes={EPOCH_NOTE: epoch})
 
@@ -95,7 +95,7 @@ class OrphanLineAlerts(StreamingJob):
         waiting, orders = self.state("waiting"), self.state("orders")
         if has_applied(waiting, epoch):
             return
-        orders.append(rows_of(batch, ORDERS).select("order_id", "_ingested_at"), partition=str(epoch))
+        append_epoch(orders, rows_of(batch, ORDERS).select("order_id", "_ingested_at"), epoch)
         (latest,) = batch.agg(F.max(F.coalesce(*(f"{feed.name}._ingested_at" for feed in self.feeds)))).first()
         clock = max(latest or datetime.min, datetime.fromisoformat(waiting.note(CLOCK_NOTE, datetime.min.isoformat())))
 
@@ -107,10 +107,11 @@ class OrphanLineAlerts(StreamingJob):
             "line_total",
         )
         lines = materialize(waiting.read_or_empty(arrived.schema).unionByName(arrived))
-        first_seen = matching(orders.read(), lines, "order_id").groupBy("order_id").agg(F.min("_ingested_at").alias("seen"))
+        awaited = matching(orders.read(), lines, "order_id")
+        first_seen = awaited.groupBy("order_id").agg(F.min("_ingested_at").alias("seen"))
         in_time = F.col("seen") <= F.col("deadline")
         unmatched = materialize(lookup(lines, first_seen, "order_id", "left_anti", where=in_time))
 
         is_overdue = F.col("deadline") < wall_clock(clock)
-        self.output.append(unmatched.where(is_overdue), partition=str(epoch))
+        append_epoch(self.output, unmatched.where(is_overdue), epoch)
         waiting.replace(unmatched.where(~is_overdue), notes={EPOCH_NOTE: epoch, CLOCK_NOTE: clock.isoformat()})

@@ -45,7 +45,5 @@ class FeedLoader(StreamingJob):
         paths = [path for (path,) in batch.collect()] + storage.empty_files(self._pattern)
         landing = storage.qualified(self.landing)
         landed = sorted({tuple(path.removeprefix(f"{landing}/").split("/")[:2]) for path in paths})
-        load_deliveries(
-            self.warehouse,
-            [Delivery(Batch(f"{landing}/{folder}", unquote(folder)), FEED_BY_FILE_NAME[name]) for folder, name in landed],
-        )
+        batches = {folder: Batch(f"{landing}/{folder}", batch_id=unquote(folder)) for folder, _ in landed}
+        load_deliveries(self.warehouse, [Delivery(batches[folder], FEED_BY_FILE_NAME[name]) for folder, name in landed])

@@ -17,6 +17,7 @@ from martwright.sources.table import Table
 from martwright.sources.warehouse import Warehouse
 
 EPOCH_NOTE = "last_epoch"
+EPOCHS_PER_FOLD = 100
 
 
 class StreamingJob(ABC):
@@ -77,6 +78,17 @@ def rows_of(batch: DataFrame, feed: Feed) -> DataFrame:
     return batch.where(F.col(feed.name).isNotNull()).select(f"{feed.name}.*")
 
 
+def append_epoch(table: Table, rows: DataFrame, epoch: int, fold_every: int = EPOCHS_PER_FOLD) -> None:
+    """Append an epoch's rows under its number, so that a replay replaces them.
+
+    Earlier epochs are never sent again, so now and then their small files are folded into large ones.
+    """
+    settled = [name for name in table.partitions() if name.isdigit() and int(name) < epoch]
+    if len(settled) >= fold_every:
+        table.append(table.read(settled).hint("rebalance"), partition=f"before-{epoch}", cleared=settled)
+    table.append(rows, partition=str(epoch))
+
+
 def has_applied(table: Table, epoch: int) -> bool:
     """Whether an epoch that Spark sends again had already been published to the table."""
     return table.note(EPOCH_NOTE, -1) >= epoch

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.ingest.audit_trail import stored_rows_by_file
 from martwright.ingest.inbox import Inbox
-from martwright.runtime.scratch import scratch_folder
+from martwright.runtime.scratch import scratch_folder, scratch_scope
 from martwright.sources.warehouse import Warehouse, open_raw
 from martwright.streaming.alerts import OrphanLineAlerts, ReorderAlerts
 from martwright.streaming.backfill import backfill, land_batches
@@ -19,12 +19,14 @@ from martwright.streaming.sales import HourlyOrderCounts, SalesLines, StoreDaily
 
 def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting files as they land, and count what is stored for each."""
-    job = FeedLoader(Warehouse.scratch(spark), scratch_folder(spark, "landing"))
-    batches = Inbox.from_folder(spark, data_dir).unpack()
-    half = len(batches) // 2
-    land_batches(job, batches[:half])
-    land_batches(job, batches[half:])
-    return stored_rows_by_file(job.warehouse).drop("log_rows")
+    warehouse = Warehouse.scratch(spark)
+    with scratch_scope(spark):
+        job = FeedLoader(warehouse, scratch_folder(spark, "landing"))
+        batches = Inbox.from_folder(spark, data_dir).unpack()
+        half = len(batches) // 2
+        land_batches(job, batches[:half])
+        land_batches(job, batches[half:])
+    return stored_rows_by_file(warehouse).drop("log_rows")
 
 
 def stream_sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,8 @@ def stream_orphan_line_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfilled(spark: SparkSession, data_dir: str, kind: type[StreamingJob]) -> DataFrame:
-    job = kind(Warehouse.scratch(spark), scratch_folder(spark, "landing"))
-    backfill(job, open_raw(spark, data_dir))
+    warehouse = Warehouse.scratch(spark)
+    with scratch_scope(spark):
+        job = kind(warehouse, scratch_folder(spark, "landing"))
+        backfill(job, open_raw(spark, data_dir))
     return job.output.read()

@@ -25,7 +25,7 @@ from martwright.runtime.frames import union_all
 from martwright.runtime.session import run_concurrently
 from martwright.sources.feeds import ORDER_ITEMS, ORDERS, Feed
 from martwright.sources.raw import RawTables
-from martwright.streaming.job import EPOCH_NOTE, StreamingJob, has_applied, rows_of
+from martwright.streaming.job import EPOCH_NOTE, StreamingJob, append_epoch, has_applied, rows_of
 
 
 class OrderLineJob(StreamingJob):
@@ -36,7 +36,7 @@ class OrderLineJob(StreamingJob):
     def apply(self, batch: DataFrame, epoch: int) -> None:
         def log(feed: Feed) -> None:
             rows = rows_of(batch, feed).withColumn("_epoch", F.lit(epoch).cast("bigint"))
-            self.state(feed.name).append(rows, partition=str(epoch))
+            append_epoch(self.state(feed.name), rows, epoch)
 
         run_concurrently(self.spark, [partial(log, feed) for feed in self.feeds])
         received = RawTables(lambda feed: self.state(feed.name).read())
@@ -127,7 +127,8 @@ class HourlyOrderCounts(StreamingJob):
     output_mode = "update"
 
     def source(self) -> DataFrame:
-        deliveries = self.arrivals(ORDERS).select("store_id", hour_start("order_date").alias("window_start"), "order_id")
+        hour = hour_start("order_date").alias("window_start")
+        deliveries = self.arrivals(ORDERS).select("store_id", hour, "order_id")
         first_deliveries = deliveries.dropDuplicates().withColumn("is_first", F.lit(True))
         return (
             first_deliveries.unionByName(deliveries.withColumn("is_first", F.lit(False)))
