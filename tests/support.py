@@ -1,4 +1,4 @@
-"""Helpers for comparing results and for building small inputs."""
+"""Helpers for finding the sample tables and for comparing results."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.runtime.files import Files
 from martwright.sources.feeds import FEEDS
 from martwright.sql_specs import spec_sql
 
@@ -36,6 +38,14 @@ def specified(name: str, data_dir: str, **conditions: str) -> pa.Table:
     return duckdb_over(data_dir, **conditions).sql(spec_sql(name)).to_arrow_table()
 
 
+def rewritten_copy(data_dir: str, folder: Path, **statements: str) -> str:
+    """Copy the input tables, replacing some by the result of the statement given under their name."""
+    connection = duckdb_over(data_dir)
+    for table in INPUT_TABLES:
+        connection.sql(statements.get(table, f"FROM {table}")).write_parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | list[dict]) -> None:
     """Compare as multisets. Only floating-point values may differ, by a hair."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
@@ -80,3 +90,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_publishing(table_name: str) -> Iterator[None]:
+    """Stop a job when it has written new rows for the table but not yet published them."""
+    publish = Files.publish_text
+
+    def publish_or_stop(files: Files, path: str, text: str) -> None:
+        if f"/{table_name}/versions/" in path:
+            raise Stopped
+        publish(files, path, text)
+
+    with patch.object(Files, "publish_text", publish_or_stop):
+        yield
