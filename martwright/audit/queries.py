@@ -63,7 +63,8 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store day with a score for how unusual its number of orders is."""
-    return profile.volume_anomalies(open_models(spark, data_dir).orders)
+    models = open_models(spark, data_dir)
+    return profile.volume_anomalies(models.orders, models.calendar)
 
 
 def line_pricing(spark: SparkSession, data_dir: str) -> DataFrame:

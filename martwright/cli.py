@@ -9,7 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,19 +19,23 @@ from martwright.ingest.deliveries import Batch, fresh_batch_id
 from martwright.ingest.loader import load_folder
 from martwright.mining import queries as mining_queries
 from martwright.ml import queries as ml_queries
-from martwright.models.catalog import PublishedModels
+from martwright.models.calendar import Calendar
+from martwright.models.catalog import PublishedModels, open_models
 from martwright.plans import queries as plan_queries
 from martwright.plans.build import build_star_schema, catch_up
 from martwright.plans.daily import run_daily
 from martwright.plans.fact_loads import PARTITIONINGS
 from martwright.quality import queries as quality_queries
 from martwright.quality.gate import run_checks
-from martwright.quality.suite import ALL_CHECKS
+from martwright.quality.suite import SELECTORS, select_checks
 from martwright.reports import queries as report_queries
 from martwright.runtime.session import build_session
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming import queries as streaming_queries
+from martwright.streaming.alerts import OrphanLineAlerts, ReorderAlerts
+from martwright.streaming.customers import CustomerHistory
 from martwright.streaming.files import FeedLoader
+from martwright.streaming.sales import HourlyOrderCounts, SalesLines, StoreDailyRevenue
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +50,19 @@ QUERY_MODULES = (
     ml_queries,
 )
 
+STREAMING_JOBS = {
+    job.name: job
+    for job in (
+        FeedLoader,
+        CustomerHistory,
+        SalesLines,
+        StoreDailyRevenue,
+        HourlyOrderCounts,
+        ReorderAlerts,
+        OrphanLineAlerts,
+    )
+}
+
 Failures = Sequence[str]
 
 
@@ -76,8 +93,9 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> Failures:
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Load CSV feeds as they land in <landing>/<batch id>/."""
-    FeedLoader(Warehouse(spark, arguments.warehouse), arguments.landing).start(arguments.every).awaitTermination()
+    """Follow a landing folder with a streaming job; by default, load the CSV feeds that land in it."""
+    job = STREAMING_JOBS[arguments.job](Warehouse(spark, arguments.warehouse), arguments.landing)
+    job.start(arguments.every).awaitTermination()
 
 
 def _adopt(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -92,20 +110,24 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
         full_refresh=arguments.full_refresh,
         intermediates=arguments.intermediates,
         partition_by=arguments.partition_by,
+        calendar=Calendar(*arguments.calendar) if arguments.calendar else None,
     )
 
 
 def _check(spark: SparkSession, arguments: argparse.Namespace) -> Failures:
     """Run the data-quality checks and store their results."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    checks = [check for check in ALL_CHECKS if not arguments.only or {check.name, check.model} & set(arguments.only)]
-    return run_checks(checks, PublishedModels(warehouse), warehouse.check_results).failures
+    return run_checks(select_checks(arguments.checks), PublishedModels(warehouse), warehouse.check_results).failures
 
 
 def _daily(spark: SparkSession, arguments: argparse.Namespace) -> Failures:
     """Load, build and check."""
-    batch = Batch(arguments.folder, arguments.batch_id)
-    run = run_daily(Warehouse(spark, arguments.warehouse), [batch], intermediates=arguments.intermediates)
+    run = run_daily(
+        Warehouse(spark, arguments.warehouse),
+        [Batch(arguments.folder, arguments.batch_id)],
+        intermediates=arguments.intermediates,
+        checks=select_checks(arguments.checks),
+    )
     return [*run.load.failures, *run.quality.failures]
 
 
@@ -116,16 +138,29 @@ def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a report, audit or model by name."""
-    rows = named_queries()[arguments.name](spark, arguments.data_dir)
-    if arguments.output:
-        rows.write.parquet(arguments.output)
+    _deliver(named_queries()[arguments.name](spark, arguments.data_dir), arguments.output)
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run Spark SQL over the raw tables, models and audit tables."""
+    open_models(spark, arguments.data_dir).create_views()
+    warehouse = Warehouse(spark, arguments.data_dir)
+    for table in (warehouse.run_log, warehouse.quarantine, warehouse.check_results):
+        if table.exists():
+            table.read().createOrReplaceTempView(table.name)
+    _deliver(spark.sql(arguments.statement), arguments.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         rows.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright", description="Turn retail CSV feeds into a tested star schema.")
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *positionals: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -139,10 +174,13 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, "warehouse")
     build.add_argument("--full-refresh", action="store_true", help="rebuild the facts instead of merging")
     build.add_argument("--partition-by", choices=PARTITIONINGS, help="how a full build divides the facts")
+    build.add_argument(
+        "--calendar", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help="new bounds of the calendar"
+    )
     check = command("check", _check, "warehouse")
-    selectors = sorted({label for declared in ALL_CHECKS for label in (declared.name, declared.model)})
-    check.add_argument("--only", nargs="+", choices=selectors, metavar="NAME", help="models or kinds of check")
     daily = command("daily", _daily, "warehouse", "folder")
+    for options in (check, daily):
+        options.add_argument("--checks", nargs="+", choices=SELECTORS, metavar="NAME", help="groups, models or kinds")
     for options in (load, daily):
         options.add_argument("--batch-id", default=fresh_batch_id(), help="give the same id again to resume")
     for options in (build, daily):
@@ -151,10 +189,12 @@ def _parser() -> argparse.ArgumentParser:
     late = command("catch-up", _catch_up, "warehouse")
     late.add_argument("--since", required=True, type=datetime.fromisoformat, help="earliest load time to look at")
     watch = command("watch", _watch, "warehouse", "landing")
+    watch.add_argument("--job", choices=STREAMING_JOBS, default=FeedLoader.name)
     watch.add_argument("--every", help="such as '1 minute' (default: load what is there, then stop)")
     command("adopt", _adopt, "warehouse", "folder")
     query = command("query", _query)
     query.add_argument("name", choices=named_queries())
     query.add_argument("data_dir", help="a warehouse, or a folder of Parquet tables")
-    query.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
+    for options in (query, command("sql", _sql, "data_dir", "statement")):
+        options.add_argument("--output", help="a new folder for the result as Parquet (default: show the first rows)")
     return parser

@@ -21,6 +21,10 @@ class TableNotFoundError(MartwrightError, LookupError):
     """Nothing has been published at a table's location yet."""
 
 
+class SchemaMismatchError(MartwrightError, TypeError):
+    """New rows give a column another type than the stored rows beside them have."""
+
+
 class ConcurrentWriteError(MartwrightError):
     """Another writer published to the table first."""
 

@@ -20,7 +20,7 @@ LEVEL_HALF_LIFE = 21
 SHARE_HALF_LIFE = 120
 
 
-def demand_forecast(
+def daily_units(
     sales: DataFrame,
     dim_product: DataFrame,
     dim_store: DataFrame,

@@ -16,7 +16,7 @@ from martwright.reports.customers import customer_activity
 def demand_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2026, 7, 4)) -> DataFrame:
     """Four weeks of forecast units per store and category, beside what was sold."""
     models = open_models(spark, data_dir)
-    return forecast.demand_forecast(models.sales, models.dim_product, models.dim_store, first_day)
+    return forecast.daily_units(models.sales, models.dim_product, models.dim_store, first_day, calendar=models.calendar)
 
 
 def stockout_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 7, 1)) -> DataFrame:
@@ -26,21 +26,23 @@ def stockout_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(
 
 def customer_churn_model(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 5, 1)) -> DataFrame:
     """The chance that each customer places no order in the next 90 days."""
-    return risks.churn_risk(open_models(spark, data_dir).orders, cutoff)
+    models = open_models(spark, data_dir)
+    return risks.churn_risk(models.orders, cutoff, calendar=models.calendar)
 
 
 def refund_risk_model(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 5, 1)) -> DataFrame:
     """The chance, at the time of sale, that each order will be refunded."""
     models = open_models(spark, data_dir)
-    return risks.refund_risk(models.order_lines, models.dim_product, models.dim_store, cutoff)
+    return risks.refund_risk(models.order_lines, models.dim_product, models.dim_store, cutoff, models.calendar)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buying customer in one of five segments of like recency, frequency and spend."""
-    return segment_customers(customer_activity(open_models(spark, data_dir).sales))
+    models = open_models(spark, data_dir)
+    return segment_customers(customer_activity(models.sales, models.calendar))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 6, 1)) -> DataFrame:
     """For each customer, ten active products that they have not bought yet, best first."""
     models = open_models(spark, data_dir)
-    return recommend(models.sales, models.dim_product, cutoff)
+    return recommend(models.sales, models.dim_product, cutoff, calendar=models.calendar)

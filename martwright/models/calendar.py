@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +17,20 @@ class Calendar:
     """The days that the warehouse knows, both ends included.
 
     Facts keep rows dated outside it, but such dates are taken for typing errors: they move no
-    high-water mark and stretch no time series.
+    high-water mark and stretch no time series. `fallback_mark` is the mark of a fact that exists but
+    holds none of these days.
     """
 
     first_day: date = date(2024, 1, 1)
     last_day: date = date(2027, 12, 30)
+    fallback_mark: date = date(2026, 1, 1)
+
+    def to_json(self) -> dict[str, str]:
+        return {name: day.isoformat() for name, day in asdict(self).items()}
+
+    @classmethod
+    def from_json(cls, days: dict[str, str]) -> Calendar:
+        return cls(**{name: date.fromisoformat(day) for name, day in days.items()})
 
     def covers(self, moment: ColumnOrName) -> Column:
         return day_of(moment).between(self.first_day, self.last_day)
@@ -34,6 +43,9 @@ class Calendar:
 
 CALENDAR = Calendar()
 
+# The note on the stored date dimension by which a warehouse remembers its calendar.
+CALENDAR_NOTE = "calendar"
+
 
 def date_dimension(days: DataFrame) -> DataFrame:
     """Describe each `calendar_date` in the terms that reports group by."""

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import wall_clock
 from martwright.models import dimensions, facts, intermediate, staging
-from martwright.models.calendar import CALENDAR, Calendar, date_dimension
+from martwright.models.calendar import CALENDAR, CALENDAR_NOTE, Calendar, date_dimension
 from martwright.operators.history import apply_extracts, list_extracts
 from martwright.sources import feeds
 from martwright.sources.raw import RawTables
@@ -43,6 +44,11 @@ class Models:
             return getattr(self, name)
         raise KeyError(name)
 
+    def create_views(self) -> None:
+        """Make every raw table and model available to `spark.sql` under its name."""
+        for name in chain((feed.raw_table for feed in feeds.FEEDS), *LAYERS.values()):
+            self[name].createOrReplaceTempView(name)
+
     def newest(self, feed: feeds.Feed) -> DataFrame:
         return staging.newest(self.raw[feed], feed)
 
@@ -132,7 +138,8 @@ class Models:
 class PublishedModels(Models):
     """The models as a warehouse holds them. New fact rows take their keys from its dimensions."""
 
-    def __init__(self, warehouse: Warehouse, calendar: Calendar = CALENDAR):
+    def __init__(self, warehouse: Warehouse):
+        calendar = Calendar.from_json(warehouse.dim_date.note(CALENDAR_NOTE, {}))
         super().__init__(warehouse.spark, warehouse.raw(), calendar)
         self.warehouse = warehouse
 

@@ -27,6 +27,9 @@ def lookup(
     the key columns of `rows` only. `where` is an extra join condition.
     """
     keys = {name: f"_other_{name}" for name in ([on] if isinstance(on, str) else on)}
+    if not nulls_match:
+        # Null keys match nothing, and would all land in one task on the side that cannot be split.
+        other = other.dropna(subset=list(keys))
     conditions = [] if where is None else [where]
     for own_name, other_name in keys.items():
         own, others = F.greatest(own_name, own_name), F.greatest(other_name, other_name)

@@ -18,7 +18,9 @@ def fill_days(daily: DataFrame, series: str, day: str, all_series: DataFrame | N
     daily = materialize(daily)
     first, last = daily.agg(F.min(day), F.max(day)).first()
     days = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    grid = (daily if all_series is None else all_series).select(series).distinct().withColumn(day, F.explode(days))
+    names = (daily if all_series is None else all_series).select(series).distinct()
+    # The names alone are so small that Spark would leave the whole grid to one task.
+    grid = names.repartition(daily.sparkSession.sparkContext.defaultParallelism).withColumn(day, F.explode(days))
     return grid.join(daily, [series, day], "left")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.models import dimensions, facts, staging
-from martwright.models.calendar import CALENDAR, Calendar, date_dimension
+from martwright.models.calendar import CALENDAR_NOTE, Calendar, date_dimension
 from martwright.models.catalog import LAYERS, Models, PublishedModels
 from martwright.operators.history import update_history
 from martwright.operators.merge import merge_into
@@ -47,11 +47,14 @@ def build_dim_store(warehouse: Warehouse) -> None:
     warehouse.dim_store.replace(_derived(warehouse).dim_store)
 
 
-def build_dim_date(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> None:
-    warehouse.dim_date.replace(date_dimension(calendar.spine(warehouse.spark)))
+def build_dim_date(warehouse: Warehouse, calendar: Calendar | None = None) -> None:
+    """A `calendar` given here becomes the warehouse's own, for all later jobs and reports."""
+    calendar = calendar or PublishedModels(warehouse).calendar
+    days = date_dimension(calendar.spine(warehouse.spark))
+    warehouse.dim_date.replace(days, notes={CALENDAR_NOTE: calendar.to_json()})
 
 
-def build_dimensions(warehouse: Warehouse, calendar: Calendar = CALENDAR) -> None:
+def build_dimensions(warehouse: Warehouse, calendar: Calendar | None = None) -> None:
     """Update the customer history and replace all four dimensions."""
     steps = [build_dim_customer, build_dim_product, build_dim_store, partial(build_dim_date, calendar=calendar)]
     run_concurrently(warehouse.spark, [partial(step, warehouse) for step in steps])
@@ -71,7 +74,7 @@ def build_star_schema(
     full_refresh: bool = False,
     intermediates: bool = True,
     partition_by: str | None = None,
-    calendar: Calendar = CALENDAR,
+    calendar: Calendar | None = None,
     run_id: str | None = None,
 ) -> PublishedModels:
     """Bring every model up to date with the raw tables.
@@ -85,8 +88,10 @@ def build_star_schema(
         publish_staging_view(warehouse.raw(), feed)
     build_dimensions(warehouse, calendar)
 
-    models = PublishedModels(warehouse, calendar)
-    load = partial(load_fact, full_refresh=full_refresh, partition_by=partition_by, calendar=calendar, run_id=run_id)
+    models = PublishedModels(warehouse)
+    load = partial(
+        load_fact, full_refresh=full_refresh, partition_by=partition_by, calendar=models.calendar, run_id=run_id
+    )
     steps = [
         partial(load, warehouse.fct_sales, facts.SALES_KEY, models.sales_after),
         partial(load, warehouse.fct_inventory_daily, facts.INVENTORY_KEY, models.inventory_after),
@@ -97,14 +102,14 @@ def build_star_schema(
     return models
 
 
-def catch_up(warehouse: Warehouse, since: date | datetime, calendar: Calendar = CALENDAR) -> None:
+def catch_up(warehouse: Warehouse, since: date | datetime) -> None:
     """Merge everything delivered since a time into both facts, and fill keys that can now be found.
 
     This brings in the late lines, status changes and recounts that the high-water mark skips.
     Stock rows are matched on `inventory_key`, so those with an unknown store or product are not doubled.
     """
-    build_dimensions(warehouse, calendar)
-    changes = PublishedModels(warehouse.over(changed_since(warehouse.raw(), since)), calendar)
+    build_dimensions(warehouse)
+    changes = PublishedModels(warehouse.over(changed_since(warehouse.raw(), since)))
     sales, stock = warehouse.fct_sales, warehouse.fct_inventory_daily
     merge_into(sales, changes.sales_after(None), facts.SALES_KEY, partitioning_of(sales))
     merge_into(stock, changes.inventory_after(None), ["date_key", "inventory_key"], partitioning_of(stock))

@@ -12,6 +12,7 @@ from martwright.functions.money import sum_money
 from martwright.ingest.deliveries import Batch
 from martwright.ingest.loader import LoadResult, load_batches
 from martwright.models.catalog import Models
+from martwright.operators.checks import Check
 from martwright.plans.build import build_star_schema
 from martwright.quality.gate import QualityReport, run_checks
 from martwright.quality.suite import ALL_CHECKS
@@ -28,8 +29,10 @@ class DailyRun:
         return self.load.succeeded and self.quality.passed
 
 
-def run_daily(warehouse: Warehouse, batches: Sequence[Batch], *, intermediates: bool = True) -> DailyRun:
-    """Load the batches, update history, dimensions and facts, then run and store all checks.
+def run_daily(
+    warehouse: Warehouse, batches: Sequence[Batch], *, intermediates: bool = True, checks: Sequence[Check] = ALL_CHECKS
+) -> DailyRun:
+    """Load the batches, update history, dimensions and facts, then run and store the checks.
 
     A failed file or check does not stop the run; look at the result. Every step recognises work
     that it has done for these batches, so after a stop the same call finishes the job.
@@ -37,7 +40,7 @@ def run_daily(warehouse: Warehouse, batches: Sequence[Batch], *, intermediates:
     run_id = ",".join(sorted(batch.batch_id for batch in batches)) or None
     load = load_batches(warehouse, batches)
     models = build_star_schema(warehouse, intermediates=intermediates, run_id=run_id)
-    return DailyRun(load, run_checks(ALL_CHECKS, models, warehouse.check_results, run_id))
+    return DailyRun(load, run_checks(checks, models, warehouse.check_results, run_id))
 
 
 def facts_by_day(models: Models) -> DataFrame:

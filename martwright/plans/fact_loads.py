@@ -29,13 +29,11 @@ BY_MONTH = Partitioning("date_key", lambda key: key - key % 100)
 BY_DAY = Partitioning("date_key", lambda key: key)
 PARTITIONINGS = {"month": BY_MONTH, "day": BY_DAY}
 
-# The mark of a fact that exists but holds no day of the calendar.
-FALLBACK_MARK = date(2026, 1, 1)
 RUN_NOTE = "last_run"
 PARTITIONING_NOTE = "partitioned_by"
 
 
-def high_water_mark(fact: Table, calendar: Calendar = CALENDAR, fallback: date = FALLBACK_MARK) -> date:
+def high_water_mark(fact: Table, calendar: Calendar = CALENDAR) -> date:
     """The latest calendar day that the fact holds.
 
     Only two partitions are read: the last may lie wholly beyond a calendar that ends in mid-month.
@@ -44,7 +42,7 @@ def high_water_mark(fact: Table, calendar: Calendar = CALENDAR, fallback: date =
     begun = sorted((name for name in fact.partitions() if name.isdigit() and int(name) <= last_key), key=int)
     in_calendar = fact.read(begun[-2:]).where(F.col("date_key").between(first_key, last_key))
     (latest,) = in_calendar.agg(F.max("date_key")).first()
-    return fallback if latest is None else from_date_key(latest)
+    return calendar.fallback_mark if latest is None else from_date_key(latest)
 
 
 def partitioning_of(fact: Table) -> Partitioning:

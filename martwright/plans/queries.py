@@ -5,7 +5,7 @@ The incremental jobs replay history: each of their runs sees only the rows loade
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -25,9 +25,10 @@ from martwright.sources import feeds
 from martwright.sources.table import Table
 from martwright.sources.warehouse import Warehouse, open_raw
 
-# When the first two replayed runs start. A third run sees everything.
+# When the replayed runs start, unless told otherwise. A last run sees everything.
 FIRST_RUN = date(2026, 7, 2)
 SECOND_RUN = date(2026, 7, 17)
+EARLIER_RUNS = (FIRST_RUN, SECOND_RUN)
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,79 +125,79 @@ def feeds_to_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts_by_day(PublishedModels(warehouse))
 
 
-def fct_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_sales_incremental(spark: SparkSession, data_dir: str, starts: Sequence[date] = EARLIER_RUNS) -> DataFrame:
     """The sales fact after three runs, the later two merging only the lines past the mark."""
     fact = Warehouse.scratch(spark).fct_sales
-    for run in _runs(spark, data_dir, FIRST_RUN, SECOND_RUN):
+    for run in _runs(spark, data_dir, *starts):
         load_fact(fact, SALES_KEY, run.sales_after)
     return fact.read().select(*SALES_COLUMNS)
 
 
-def fct_inventory_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_inventory_incremental(spark: SparkSession, data_dir: str, starts: Sequence[date] = EARLIER_RUNS) -> DataFrame:
     """The stock fact after three runs, the later two merging only the days past the mark."""
     fact = Warehouse.scratch(spark).fct_inventory_daily
-    for run in _runs(spark, data_dir, FIRST_RUN, SECOND_RUN):
+    for run in _runs(spark, data_dir, *starts):
         load_fact(fact, INVENTORY_KEY, run.inventory_after)
     return fact.read()
 
 
-def fct_sales_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def fct_sales_schema_change(spark: SparkSession, data_dir: str, built_on: date = FIRST_RUN) -> DataFrame:
     """A sales fact whose model swapped `payment_method` for `currency` between two runs."""
     fact = Warehouse.scratch(spark).fct_sales
-    before, after = _runs(spark, data_dir, FIRST_RUN)
+    before, after = _runs(spark, data_dir, built_on)
     load_fact(fact, SALES_KEY, partial(_slim_sales, before, ["line_total", "payment_method"]))
     load_fact(fact, SALES_KEY, partial(_slim_sales, after, ["line_total", "currency"]))
     return fact.read()
 
 
-def watermark_missed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def watermark_missed_sales(spark: SparkSession, data_dir: str, starts: Sequence[date] = EARLIER_RUNS) -> DataFrame:
     """By day, the lines and revenue that three incremental runs lack against a full build."""
     fact = Warehouse.scratch(spark).fct_sales
     measures = ["order_status", "quantity", "line_total"]
-    runs = _runs(spark, data_dir, FIRST_RUN, SECOND_RUN)
+    runs = _runs(spark, data_dir, *starts)
     for run in runs:
         load_fact(fact, SALES_KEY, partial(_slim_sales, run, measures))
     return missed_by_day(_slim_sales(runs[-1], measures), fact.read())
 
 
-def merge_sales_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_sales_changes(spark: SparkSession, data_dir: str, built_on: date = FIRST_RUN) -> DataFrame:
     """Merge late lines, corrections and status changes of any date, labelling what each row went through."""
     fact = Warehouse.scratch(spark).fct_sales
     columns = ["order_id", "order_status", "quantity", "line_total"]
-    before, now = _runs(spark, data_dir, FIRST_RUN)
+    before, now = _runs(spark, data_dir, built_on)
     load_fact(fact, SALES_KEY, partial(_slim_sales, before, columns))
-    changes = _slim_sales(Models(spark, changed_since(now.raw, FIRST_RUN)), columns)
+    changes = _slim_sales(Models(spark, changed_since(now.raw, built_on)), columns)
     merged = _merge_with_labels(fact, changes, SALES_KEY)
     return merged.select("order_item_id", "order_id", "date_key", *columns[1:], "merge_action")
 
 
-def merge_inventory_recounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_inventory_recounts(spark: SparkSession, data_dir: str, built_on: date = FIRST_RUN) -> DataFrame:
     """Merge late counts and recounts on date, store and product, labelling what each row went through."""
     fact = Warehouse.scratch(spark).fct_inventory_daily
     raw = open_raw(spark, data_dir)
     early, late = (
         Models(spark, raw.replacing(feeds.INVENTORY_SNAPSHOTS, part.inventory_snapshots))
-        for part in (raw.loaded_before(FIRST_RUN), raw.loaded_since(FIRST_RUN))
+        for part in (raw.loaded_before(built_on), raw.loaded_since(built_on))
     )
     load_fact(fact, INVENTORY_KEY, early.inventory_after)
     return _merge_with_labels(fact, late.fct_inventory_daily, INVENTORY_KEY)
 
 
-def repair_late_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_late_dimension_keys(spark: SparkSession, data_dir: str, built_on: date = SECOND_RUN) -> DataFrame:
     """The stored sales rows that gain keys once their customer, product or store has arrived."""
     fact = Warehouse.scratch(spark).fct_sales
-    before, now = _runs(spark, data_dir, SECOND_RUN)
+    before, now = _runs(spark, data_dir, built_on)
     load_fact(fact, SALES_KEY, before.sales_after)
     keys = ["order_item_id", "date_key", "customer_key", "product_key", "store_key"]
     margins = ["unit_cost", "gross_margin_amount", "gross_margin_pct"]
     return repair_sales_keys(fact, now).select(*keys, *margins, "keys_filled")
 
 
-def catch_up_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def catch_up_late_rows(spark: SparkSession, data_dir: str, built_on: date = SECOND_RUN) -> DataFrame:
     """Both facts by day after a catch-up has merged all that arrived since they were built."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    build.build_star_schema(warehouse.over(warehouse.raw().loaded_before(SECOND_RUN)), intermediates=False)
-    build.catch_up(warehouse, SECOND_RUN)
+    build.build_star_schema(warehouse.over(warehouse.raw().loaded_before(built_on)), intermediates=False)
+    build.catch_up(warehouse, built_on)
     return facts_by_day(PublishedModels(warehouse))
 
 

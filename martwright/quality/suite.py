@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from decimal import Decimal
 
 from martwright.models.staging import LOYALTY_TIERS, ORDER_STATUSES, STORE_TYPES, view_name
@@ -67,3 +68,16 @@ REVENUE_MATCHES = RevenueMatches(
 )
 
 ALL_CHECKS = (*STAGING_CHECKS, *MART_CHECKS, ONE_CURRENT_VERSION, ROW_COUNTS_MATCH, REVENUE_MATCHES)
+
+GROUPS = {"staging": STAGING_CHECKS, "marts": MART_CHECKS}
+SELECTORS = (*GROUPS, *sorted({label for check in ALL_CHECKS for label in (check.model, check.name)}))
+
+
+def select_checks(selectors: Collection[str] | None) -> list[Check]:
+    """The checks that belong to any of the named groups, models or kinds; all if none is named."""
+    if not selectors:
+        return list(ALL_CHECKS)
+    if unknown := set(selectors).difference(SELECTORS):
+        raise ValueError(f"no checks are known by the names {sorted(unknown)}")
+    grouped = [check for selector in selectors for check in GROUPS.get(selector, ())]
+    return [check for check in ALL_CHECKS if check in grouped or check.model in selectors or check.name in selectors]

@@ -26,7 +26,7 @@ def sales_product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily revenue without gaps, with weekly, quarter-to-date and prior-year figures."""
     models = open_models(spark, data_dir)
-    return sales.store_trend(models.sales, models.dim_store)
+    return sales.store_trend(models.sales, models.dim_store, models.calendar)
 
 
 def top_products_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +66,14 @@ def dim_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buying customer's scores for recency, frequency and spend."""
-    return customers.rfm_scores(customers.customer_activity(open_models(spark, data_dir).sales))
+    models = open_models(spark, data_dir)
+    return customers.rfm_scores(customers.customer_activity(models.sales, models.calendar))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-purchase month keep buying, and what they spend."""
-    return customers.cohort_retention(open_models(spark, data_dir).sales)
+    models = open_models(spark, data_dir)
+    return customers.cohort_retention(models.sales, models.calendar)
 
 
 def sales_by_tier_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +106,8 @@ def inventory_days_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inventory_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily stock series with the last known count carried over missing days."""
-    return inventory.fill_gaps(open_models(spark, data_dir).stock_counts)
+    models = open_models(spark, data_dir)
+    return inventory.fill_gaps(models.stock_counts, models.calendar)
 
 
 def month_end_inventory_value(spark: SparkSession, data_dir: str) -> DataFrame:

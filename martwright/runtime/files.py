@@ -47,6 +47,9 @@ class Files:
         listed = ((status.getPath().toString(), status) for status in system.listStatus(target))
         return sorted(Entry(found.rpartition("/")[2], found, status.isDirectory()) for found, status in listed)
 
+    def folders(self, path: str) -> list[Entry]:
+        return [entry for entry in self.entries(path) if entry.is_folder]
+
     def data_files(self, path: str) -> list[str]:
         """List the files at or below a path in name order, without markers such as `_SUCCESS`."""
         found = []

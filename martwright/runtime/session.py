@@ -23,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "4",
     # Recording the Python call site of every column expression takes longer than many of the jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A nightly run or a micro-batch has more than the 100 generated classes that Spark keeps by default,
+    # and with no session jars to look for they compile faster.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

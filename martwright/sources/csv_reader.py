@@ -113,7 +113,9 @@ def _read_lines(spark: SparkSession, parts: dict[int, list[str]]) -> tuple[DataF
 def _scan_lines(spark: SparkSession, parts: dict[int, list[str]]) -> DataFrame:
     files = Files(spark)
     numbered = [(file_no, part_no, path) for file_no, paths in parts.items() for part_no, path in enumerate(paths)]
-    lines = spark.read.text([without_globbing(path) for *_, path in numbered], lineSep="\n").select(
+    # Whatever the session says, a file that cannot be read must not pass for a shorter one.
+    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+    lines = reader.text([without_globbing(path) for *_, path in numbered], lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_no"),
@@ -129,7 +131,9 @@ def _with_both_cases(lines: DataFrame) -> DataFrame:
     """Describe each line twice: for a split that begins outside quotes, and one that begins inside.
 
     A line keeps the quote state, flips it, or sets it whatever it was. So the state at any point is
-    the one last set (or the split's first), flipped once for every flipping line since.
+    the one last set (or the split's first), flipped once for every flipping line since. Each case
+    says whether the line `continues` a record, whether it `ends_inside` quotes, and how many records
+    the split has `begun` so far.
     """
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
     flips = from_outside & ~from_inside
@@ -161,22 +165,18 @@ def _with_both_cases(lines: DataFrame) -> DataFrame:
 
 def _settle_splits(lines: DataFrame) -> tuple[DataFrame, dict[int, str]]:
     """Find each split's true case and the records before it, from one summary row per split."""
-    summaries = lines.groupBy(*_SPLIT).agg(
-        F.bool_and("is_text").alias("is_text"),
-        *(
-            F.struct(
-                F.max_by(f"{case}.ends_inside", "line_no").alias("ends_inside"), F.max(f"{case}.begun").alias("begun")
-            ).alias(case)
-            for case in _CASES.values()
-        ),
-    )
+    endings = [
+        F.struct(F.max_by(f"{case}.ends_inside", "line_no"), F.max(f"{case}.begun")).alias(case)
+        for case in _CASES.values()
+    ]
+    summaries = lines.groupBy(*_SPLIT).agg(F.bool_and("is_text").alias("is_text"), *endings)
     settled, problems, in_earlier_parts = [], {}, {}
     for (file_no, _), splits in groupby(sorted(summaries.collect()), key=lambda split: split[:2]):
         inside, begun = False, 0
         for split in splits:
             settled.append((*split[:3], inside, begun, in_earlier_parts.get(file_no, 0)))
-            case: Row = split[_CASES[inside]]
-            inside, begun = case.ends_inside, begun + case.begun
+            inside, begun_here = split[_CASES[inside]]
+            begun += begun_here
             if not split.is_text:
                 problems[file_no] = "the file is not UTF-8 text"
         if inside:

@@ -14,6 +14,7 @@ Nothing is ever deleted; `Table.superseded_folders` says what a retention job ma
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
@@ -24,9 +25,11 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from martwright.errors import ConcurrentWriteError, TableNotFoundError
+from martwright.errors import ConcurrentWriteError, SchemaMismatchError, TableNotFoundError
 from martwright.runtime.files import Files, without_globbing
 
+log = logging.getLogger(__name__)
+
 DATA = "data"
 PARTITION = "_partition"
 
@@ -42,6 +45,10 @@ class Version:
     folders: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson({"fields": self.columns})
+
 
 class Table:
     """A Parquet table that changes all at once or not at all. It expects one writer at a time.
@@ -53,6 +60,7 @@ class Table:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.name = path.rpartition("/")[2]
         self._files = Files(spark)
 
     def exists(self) -> bool:
@@ -69,10 +77,9 @@ class Table:
         version = self._latest()
         if not version.number:
             raise TableNotFoundError(f"no table has been published at {self.path}")
-        schema = StructType.fromJson({"fields": version.columns})
         wanted = [name for name in version.folders if partitions is None or name in partitions]
         folders = [without_globbing(self._locate(version.folders[name])) for name in wanted]
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(version.schema).parquet(*folders)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """Scan the table; before its first write, give no rows of `schema`."""
@@ -111,9 +118,13 @@ class Table:
         self._publish(self._latest(), StructType.fromDDL(schema), {location: location}, None)
 
     def superseded_folders(self) -> list[str]:
-        """The table's own write folders of which the latest version uses nothing."""
-        in_use = {step for folder in self._latest().folders.values() for step in folder.split("/")}
-        return [entry.path for entry in self._files.entries(f"{self.path}/{DATA}") if entry.name not in in_use]
+        """The table's own folders that its latest version does not use. Ask only between writes."""
+        in_use = set(self._latest().folders.values())
+        own = []
+        for write in self._files.entries(f"{self.path}/{DATA}"):
+            partitions = [f"{DATA}/{write.name}/{part.name}" for part in self._files.folders(write.path)]
+            own += partitions if in_use.intersection(partitions) else [f"{DATA}/{write.name}"]
+        return [self._locate(folder) for folder in own if folder not in in_use]
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010}.json"
@@ -144,7 +155,7 @@ class Table:
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         balanced = rows.withColumn(PARTITION, partition_by).hint("rebalance", PARTITION)
         balanced.write.parquet(self._locate(folder), partitionBy=PARTITION)
-        names = [entry.name for entry in self._files.entries(self._locate(folder)) if entry.is_folder]
+        names = [entry.name for entry in self._files.folders(self._locate(folder))]
         return {unquote(name.removeprefix(f"{PARTITION}=")): f"{folder}/{name}" for name in names}
 
     def _publish(
@@ -155,7 +166,10 @@ class Table:
         notes: Notes | None,
         cleared: Collection[str] = (),
     ) -> None:
-        known = {column["name"] for column in base.columns}
+        known = {column.name: column.dataType.simpleString() for column in base.schema}
+        for column in schema:
+            if column.name in known and known[column.name] != column.dataType.simpleString():
+                raise SchemaMismatchError(f"{self.path} stores {column.name} as {known[column.name]}")
         kept = {name: folder for name, folder in base.folders.items() if name not in cleared}
         version = Version(
             number=base.number + 1,
@@ -167,3 +181,4 @@ class Table:
             self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed while this write was running") from error
+        log.info("published version %d of %s", version.number, self.path)

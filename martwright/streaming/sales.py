@@ -54,7 +54,8 @@ class SalesLines(OrderLineJob):
     name = "sales_lines"
 
     def update(self, received: RawTables, arrived: RawTables, epoch: int) -> None:
-        affected = affected_by(received, arrived)
+        # The first epoch is often the whole backlog, and has nothing earlier to look up.
+        affected = affected_by(received, arrived) if epoch else arrived
         items, orders = (newest(affected[feed].drop("_epoch"), feed) for feed in self.feeds)
         lines = join_orders(items, orders, "left").select(
             "order_item_id",
@@ -82,9 +83,11 @@ class StoreDailyRevenue(OrderLineJob):
     def update(self, received: RawTables, arrived: RawTables, epoch: int) -> None:
         if has_applied(self.output, epoch):
             return
-        touched_lines = matching(received.order_items, arrived.order_items, "order_item_id")
-        affected = touched_lines.select("order_id").union(arrived.orders.select("order_id"))
-        items, orders = narrow_to_orders(received.order_items, received.orders, affected)
+        items, orders = received.order_items, received.orders
+        if epoch:
+            touched_lines = matching(items, arrived.order_items, "order_item_id")
+            affected = touched_lines.select("order_id").union(arrived.orders.select("order_id"))
+            items, orders = narrow_to_orders(items, orders, affected)
 
         now, before = (self._contribution(items, orders, through) for through in (epoch, epoch - 1))
         taken_back = before.withColumns({name: -F.col(name) for name in ("order_count", "line_count", "revenue")})

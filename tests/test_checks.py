@@ -81,3 +81,10 @@ def test_the_suite_has_its_52_checks():
         "reconcile_row_count": 1,
         "reconcile_revenue": 1,
     }
+
+
+def test_checks_are_selected_by_group_model_or_kind():
+    choices = (None, ["staging"], ["marts", "reconcile_revenue"], ["dim_date"])
+    assert [len(suite.select_checks(names)) for names in choices] == [52, 24, 26, 2]
+    with pytest.raises(ValueError, match="mart"):
+        suite.select_checks(["mart"])

@@ -41,7 +41,7 @@ def test_two_nights_from_files_to_a_report(spark, tmp_path):
         main(second_night)
     # Staging now holds the customer twice, so one check fails.
     assert main(second_night) == 1
-    assert main(["check", root, "--only", "fct_sales", "one_current_version"]) == 0
+    assert main(["check", root, "--checks", "fct_sales", "one_current_version"]) == 0
 
     models = PublishedModels(warehouse)
     keyed = models.fct_sales.join(models.dim_customer, "customer_key")
@@ -54,6 +54,10 @@ def test_two_nights_from_files_to_a_report(spark, tmp_path):
     report = spark.read.parquet(str(tmp_path / "report"))
     assert tuples(report) == [("FY2026-Q3", "North", "Toys", 2, 2, 2, Decimal("20.00"), Decimal("12.00"), 0.6)]
 
+    statement = "SELECT count(*) AS files, (SELECT sum(line_total) FROM fct_sales) AS revenue FROM ingestion_run_log"
+    assert main(["sql", root, statement, "--output", str(tmp_path / "answer")]) == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "answer"))) == [(12, 20)]
+
 
 def test_a_missing_file_fails_the_load(spark, tmp_path):
     assert main(["load", str(tmp_path / "warehouse"), str(tmp_path), "--only", "stores.csv"]) == 1

@@ -7,11 +7,12 @@ from decimal import Decimal
 
 import pytest
 
+from martwright.models.calendar import Calendar
 from martwright.models.catalog import Models, PublishedModels
 from martwright.models.facts import INVENTORY_KEY, SALES_KEY
 from martwright.models.intermediate import enrich_lines
-from martwright.plans.build import build_star_schema, catch_up
-from martwright.plans.fact_loads import BY_MONTH, FALLBACK_MARK, high_water_mark, load_fact, repair_sales_keys
+from martwright.plans.build import build_dim_date, build_star_schema, catch_up
+from martwright.plans.fact_loads import BY_MONTH, high_water_mark, load_fact, repair_sales_keys
 from martwright.runtime.frames import local_table
 from martwright.sources.warehouse import Warehouse
 from tests.builders import raw_tables
@@ -30,8 +31,8 @@ def sold_at(spark, *times: str) -> Models:
     [
         ([20260630, 20260701], date(2026, 7, 1)),
         ([20240229, 20271231, 20610505], date(2024, 2, 29)),
-        ([20000101, 20271231], FALLBACK_MARK),
-        ([], FALLBACK_MARK),
+        ([20000101, 20271231], date(2026, 1, 1)),
+        ([], date(2026, 1, 1)),
     ],
 )
 def test_only_calendar_days_move_the_mark(spark, warehouse, stored, mark):
@@ -52,6 +53,14 @@ def test_the_last_day_is_read_again_except_at_midnight_until_a_full_refresh(spar
     assert warehouse.fct_sales.partitions() == partitions
 
 
+def test_a_warehouse_remembers_its_calendar(warehouse):
+    calendar = Calendar(date(2030, 1, 1), date(2030, 1, 31), fallback_mark=date(2029, 12, 31))
+    build_dim_date(warehouse, calendar)
+    build_dim_date(warehouse)
+    assert PublishedModels(warehouse).calendar == calendar
+    assert warehouse.dim_date.read().count() == 31
+
+
 def test_a_named_run_is_applied_once(spark, warehouse):
     models = Models(spark, raw_tables(spark, inventory_snapshots=[{"snapshot_date": "2061-01-01"}]))
     for _ in range(2):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.errors import ConcurrentWriteError, DuplicateKeyError, TableNotFoundError
+from martwright.errors import ConcurrentWriteError, DuplicateKeyError, SchemaMismatchError, TableNotFoundError
 from martwright.operators.merge import Partitioning, merge_into, upsert
 from martwright.runtime.frames import local_table
 from martwright.sources.table import Table
@@ -58,6 +58,26 @@ def test_appending_under_a_name_is_repeatable(table, rows):
     assert table.read().where("id = 'd'").count() == 3
 
 
+def test_only_a_full_replacement_may_change_a_type(table, rows):
+    retyped = rows(("d", "4", "five"), schema="id string, part string, amount string")
+    with pytest.raises(SchemaMismatchError, match="amount as int"):
+        table.append(retyped)
+    table.replace(retyped)
+    assert tuples(table.read()) == [("d", "4", "five")]
+
+
+def test_adopted_data_is_read_in_place_and_never_offered_for_removal(table, rows, tmp_path):
+    outside = str(tmp_path / "outside")
+    with pytest.raises(TableNotFoundError):
+        table.adopt(outside, "id string")
+    rows(("d", "4", 5)).write.parquet(outside)
+    for _ in range(2):
+        table.adopt(outside, "id string")
+    assert table.read().count() == 5
+    table.replace(rows())
+    assert all(folder.startswith(table.path) for folder in table.superseded_folders())
+
+
 def test_the_slower_of_two_writers_is_refused(table, rows, monkeypatch):
     write = table._write
 
@@ -77,6 +97,7 @@ def test_a_moved_row_leaves_its_partition_and_others_are_not_rewritten(table, ro
     assert tuples(table.read()) == [(None, "3", 4), ("a", "2", 10), ("b", "2", 2), ("c", "3", 3), ("d", None, 5)]
     assert table.partitions() == ["2", "3", "other"]
     assert table.read(["3"]).inputFiles() == untouched
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["_partition=1%2Fx", "_partition=2"]
 
 
 @pytest.mark.parametrize(("nulls_match", "amounts"), [(False, [(4,), (40,)]), (True, [(40,)])])
@@ -100,7 +121,7 @@ def test_a_change_can_withdraw_a_row(table, rows):
 
 def test_a_stopped_merge_changes_nothing_and_can_be_repeated(table, rows):
     before, changes = tuples(table.read()), rows(("a", "2", 10), ("d", "2", 5))
-    with stopping_before_publishing(Path(table.path).name), pytest.raises(Stopped):
+    with stopping_before_publishing(table.name), pytest.raises(Stopped):
         merge_into(table, changes, ["id"], BY_PART)
     assert tuples(table.read()) == before
     for _ in range(2):
