@@ -9,6 +9,7 @@ from martwright.functions.dates import month_start
 from martwright.functions.text import is_blank, json_field
 from martwright.operators.joins import lookup
 from martwright.runtime.frames import union_all
+from martwright.runtime.scratch import materialize
 from martwright.sources.feeds import FEEDS
 from martwright.sources.raw import RawTables
 
@@ -39,9 +40,9 @@ def recovery(quarantine: DataFrame, raw: RawTables) -> DataFrame:
     """For each rejected record of a keyed feed: did a row with its id reach raw, and when?"""
     keyed = [feed for feed in FEEDS if feed.key]
     key_name = F.coalesce(*(F.when(F.col("source_file") == feed.file_name, feed.key) for feed in keyed))
-    rejects = quarantine.where(F.col("source_file").isin([feed.file_name for feed in keyed])).withColumn(
-        "record_key", json_field("raw_record", key_name)
-    )
+    record_key = json_field("raw_record", key_name).alias("record_key")
+    of_keyed_feeds = quarantine.where(F.col("source_file").isin([feed.file_name for feed in keyed]))
+    rejects = materialize(of_keyed_feeds.select("rejected_id", "source_file", record_key, "batch_id", "rejected_at"))
     deliveries = union_all(
         raw[feed].select(
             F.lit(feed.file_name).alias("source_file"), F.col(feed.key).alias("record_key"), "_batch_id", "_ingested_at"
@@ -56,8 +57,11 @@ def recovery(quarantine: DataFrame, raw: RawTables) -> DataFrame:
         .when(F.count("_batch_id") > 0, "LOADED_EARLIER")
         .otherwise("MISSING")
     )
-    return (
-        lookup(rejects, deliveries, ["source_file", "record_key"])
-        .groupBy("rejected_id", "source_file", "record_key")
+    # A broken file may reject one id a million times; those copies all ask the same question.
+    question = ["source_file", "record_key", "batch_id", "rejected_at"]
+    answers = (
+        lookup(rejects.select(*question).distinct(), deliveries, ["source_file", "record_key"])
+        .groupBy(*question)
         .agg(outcome.alias("outcome"), F.when(outcome == "LOADED_LATER", first_later_load).alias("recovered_at"))
     )
+    return lookup(rejects, answers, question, "inner", nulls_match=True).drop("batch_id", "rejected_at")

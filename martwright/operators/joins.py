@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.runtime.scratch import materialize
+
 
 def lookup(
     rows: DataFrame,
@@ -47,14 +49,41 @@ def not_matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) ->
     return lookup(rows, _keys_of(other, on), on, "left_anti")
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, at: str) -> DataFrame:
+def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, at: str, few_versions: int = 16) -> DataFrame:
     """Left-join each row to the versions of its key with `valid_from <= at < valid_to`.
 
-    A null `valid_to` never ends and a null `valid_from` covers nothing. A row is compared with its
-    own key's versions only, of which there is at most one per load.
+    A null `valid_to` never ends and a null `valid_from` covers nothing. A best seller may also be
+    repriced daily, and comparing each of its rows with each version would multiply the two. So a key
+    with more than `few_versions` is joined on the week as well, within the weeks in which it changed.
     """
     moment, start, end = F.col(at), F.col("valid_from"), F.col("valid_to")
-    return lookup(rows, versions, on, where=(start <= moment) & (end.isNull() | (moment < end)))
+    versions = materialize(versions.where(start.isNotNull() & (end.isNull() | (start < end))))
+    busy_keys = materialize(
+        versions.groupBy(on)
+        .agg(
+            F.min(_week(start)).alias("_first"),
+            F.max(_week(F.coalesce(end, start))).alias("_last"),
+            F.count("*").alias("_versions"),
+        )
+        .where(F.col("_versions") > few_versions)
+        .drop("_versions")
+    )
+
+    def with_weeks(side: DataFrame, week: Column) -> DataFrame:
+        bounded = lookup(side, busy_keys, on).fillna(0, ["_first", "_last"])
+        return bounded.withColumn("_week", week).drop("_first", "_last")
+
+    def bounded_week(time: Column) -> Column:
+        """Week 0 for the other keys. A null time is taken for the end."""
+        return F.greatest("_first", F.least("_last", _week(time)))
+
+    weekly_versions = with_weeks(versions, F.explode(F.sequence(bounded_week(start), bounded_week(end))))
+    covers = (start <= moment) & (end.isNull() | (moment < end))
+    return lookup(with_weeks(rows, bounded_week(moment)), weekly_versions, [on, "_week"], where=covers).drop("_week")
+
+
+def _week(time: Column) -> Column:
+    return F.floor(F.unix_date(time.cast("date")) / 7)
 
 
 def _keys_of(rows: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -16,6 +16,7 @@ from martwright.models.staging import SHELF
 from martwright.operators.dedupe import greatest_per_key
 from martwright.operators.joins import lookup, matching
 from martwright.operators.series import carry_forward
+from martwright.runtime.scratch import materialize
 
 
 def reorder_alerts(counts: DataFrame, dim_product: DataFrame) -> DataFrame:
@@ -68,8 +69,11 @@ def stockout_episodes(counts: DataFrame) -> DataFrame:
 def days_of_supply(counts: DataFrame, sales: DataFrame) -> DataFrame:
     """How long the latest available stock lasts at the rate of sale of the 28 days up to its count."""
     period = 28
-    latest = greatest_per_key(counts, SHELF, ["snapshot_date"])
-    daily = sales.groupBy(*SHELF, day_of("order_date").alias("sold_on")).agg(sum_units("quantity").alias("units"))
+    levels = counts.select(*SHELF, "snapshot_date", "quantity_available")
+    latest = materialize(greatest_per_key(levels, SHELF, ["snapshot_date"]))
+    (earliest,) = latest.agg(F.min("snapshot_date")).first()
+    recent = sales.where(F.datediff(F.lit(earliest).cast("date"), day_of("order_date")) < period)
+    daily = recent.groupBy(*SHELF, day_of("order_date").alias("sold_on")).agg(sum_units("quantity").alias("units"))
     units = F.col("units_28d")
     return (
         lookup(latest, daily, SHELF, where=F.datediff("snapshot_date", "sold_on").between(0, period - 1))

@@ -162,8 +162,7 @@ def margin_at_historical_cost(enriched_lines: DataFrame, raw_products: DataFrame
         F.col("updated_at").alias("valid_from"),
         F.lead("updated_at").over(changes).alias("valid_to"),
     )
-    in_force = costs.where(~F.col("valid_from").eqNullSafe(F.col("valid_to")))
-    return lookup_as_of(enriched_lines, in_force, "product_id", at="order_date").select(
+    return lookup_as_of(enriched_lines, costs, "product_id", at="order_date").select(
         "order_item_id",
         "product_id",
         "order_date",

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 from martwright.errors import MartwrightError
 from martwright.models.catalog import open_models
 from martwright.operators.dedupe import greatest_per_key
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, lookup_as_of
 from martwright.operators.ranking import with_running_totals
 from martwright.reports import queries
+from martwright.runtime.frames import local_table
 from martwright.runtime.scratch import materialize, scratch_scope, shared_folder
 from tests.support import sample_data, settings, tuples
 
@@ -55,6 +57,29 @@ def test_a_lookup_splits_a_hot_key_between_two_steps_on_that_key(spark, skewed,
         assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize("few_versions", [0, 16, 1000])
+def test_as_of_lookups_are_exact_whichever_keys_are_joined_by_week(spark, few_versions):
+    def day(number: int | None) -> datetime | None:
+        return None if number is None else datetime(1969, 12, 1) + timedelta(number)
+
+    spans = {
+        "repriced often": [*((start, start + 2) for start in range(0, 60, 2)), (60, 100), (100, None)],
+        "deleted": [(10, 40)],
+        "odd": [(None, 50), (20, 20), (30, 25), (5, 70), (5, None)],
+    }
+    versions = [(key, day(start), day(end)) for key, own in spans.items() for start, end in own]
+    moments = [(key, day(number)) for key in (*spans, "unknown", None) for number in (-900, *range(-9, 120), 9000)]
+    rows = local_table(spark, moments, "key string, moment timestamp_ntz")
+    history = local_table(spark, versions, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+
+    expected = []
+    for key, moment in moments:
+        own = [(start, end) for owner, start, end in versions if owner == key and start]
+        covering = [(start, end) for start, end in own if start <= moment < (end or datetime.max)]
+        expected += [(key, moment, *span) for span in covering or [(None, None)]]
+    assert Counter(tuples(lookup_as_of(rows, history, "key", "moment", few_versions))) == Counter(expected)
+
+
 def test_deduplication_reduces_a_hot_key_before_the_shuffle(skewed):
     assert re.search(r"row_number\(\), 1, Partial", plan_of(greatest_per_key(skewed, ["key"], ["id"])))
 
