@@ -84,6 +84,7 @@ def load_deliveries(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> lis
     outcomes = logged_outcomes(warehouse, {delivery.batch.batch_id for delivery in deliveries})
     unfinished = {delivery.identity: delivery for delivery in deliveries if delivery.identity not in outcomes}
     if unfinished:
+        log.info("loading %s", ", ".join(sorted({batch_id for batch_id, _ in unfinished})))
         with scratch_scope(warehouse.spark):
             stored = store_deliveries(warehouse, list(unfinished.values()))
         log_outcomes(warehouse, stored, started_at)

@@ -108,7 +108,8 @@ def catch_up(warehouse: Warehouse, since: date | datetime) -> None:
     This brings in the late lines, status changes and recounts that the high-water mark skips.
     Stock rows are matched on `inventory_key`, so those with an unknown store or product are not doubled.
     """
-    build_dimensions(warehouse)
+    # Merging moves the marks, so the regular load must first take all that lies past them.
+    build_star_schema(warehouse, intermediates=False)
     changes = PublishedModels(warehouse.over(changed_since(warehouse.raw(), since)))
     sales, stock = warehouse.fct_sales, warehouse.fct_inventory_daily
     merge_into(sales, changes.sales_after(None), facts.SALES_KEY, partitioning_of(sales))

@@ -34,7 +34,8 @@ DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with skew handling on and streaming state kept off the heap.
 
-    Leave `master` unset under `spark-submit`. Every job also accepts a session made elsewhere.
+    Leave `master` unset under `spark-submit`. The defaults above win over the cluster's, and `settings`
+    win over both. Every job also accepts a session made elsewhere.
     """
     builder = SparkSession.builder.appName("martwright").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -104,6 +104,12 @@ def test_catching_up_gives_what_a_full_build_would(spark, tmp_path):
     assert repair_sales_keys(warehouse.fct_sales, published).isEmpty()
 
 
+def test_catching_up_before_any_build_leaves_no_partial_fact(spark, warehouse):
+    items = [{}, {"order_item_id": "L2", "_ingested_at": "2026-07-20"}]
+    catch_up(warehouse.over(raw_tables(spark, orders=[{}], order_items=items)), date(2026, 7, 10))
+    assert tuples(warehouse.fct_sales.read(), "order_item_id") == [("L1",), ("L2",)]
+
+
 @pytest.mark.parametrize(("formula", "share"), [("ratio", 0.6), ("as_written", 9.6)])
 def test_either_margin_formula_can_be_chosen(spark, formula, share):
     raw = raw_tables(spark, products=[{"unit_cost": "2.00"}], orders=[{}], order_items=[{"quantity": 2}])
