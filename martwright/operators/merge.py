@@ -51,8 +51,9 @@ def upsert(
     """
     kept = lookup(stored, changes.select(*key), key, "left_anti", nulls_match=nulls_match)
 
-    shared = [column for column in stored.schema if column.name in changes.columns]
-    changes = changes.withColumns({column.name: F.col(column.name).cast(column.dataType) for column in shared})
+    stored_types = dict(stored.dtypes)
+    retyped = [name for name, kind in changes.dtypes if stored_types.get(name, kind) != kind]
+    changes = changes.withColumns({name: F.col(name).cast(stored_types[name]) for name in retyped})
     retired = [name for name in stored.columns if name not in changes.columns and name != action_column]
     if retired or action_column:
         replaced = stored.select(*key, *retired, F.lit("UPDATED").alias("_action"))
