@@ -109,12 +109,15 @@ class Files:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish_bytes(path, text.encode())
+
+    def publish_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         system, target = self._resolve(draft)
         stream = system.create(target, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
