@@ -35,3 +35,7 @@ class LoadFailedError(MartwrightError):
 
 class ChecksFailedError(MartwrightError):
     """At least one data-quality check found violations."""
+
+
+class StaleExtractError(MartwrightError, ValueError):
+    """A full extract is older than one that the history has already taken in."""

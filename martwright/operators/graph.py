@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize(links.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)), replacing=links)
     roots = links.select("low", "low").distinct()
     return links.union(roots).toDF("node", "component")
 
@@ -81,7 +81,7 @@ def basket_pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: fl
         returned = lookup(shared, pooled, "basket", "inner").groupBy("item").agg(F.sum("flow").alias("flow"))
         updated = free_share + damping * (F.col("flow") - F.col("baskets") * per_link)
         step = {"score": updated, "move": F.abs(updated - F.col("score"))}
-        scores = materialize(scores.join(returned, "item").withColumns(step).drop("flow"))
+        scores = materialize(scores.join(returned, "item").withColumns(step).drop("flow"), replacing=scores)
         if scores.agg(F.max("move")).first()[0] <= tolerance * free_share:
             return scores.select("item", "score")
     raise MartwrightError(f"scores did not settle within {MAX_PAGERANK_STEPS} steps")

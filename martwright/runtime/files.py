@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has created. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 class Entry(NamedTuple):
     """A file or folder in a listing."""
@@ -28,9 +32,14 @@ class Files:
     """The few Hadoop file system calls that PySpark has no API for."""
 
     def __init__(self, spark: SparkSession):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
 
+    @cached_property
+    def _codecs(self):
+        return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._configuration)
+
     def _resolve(self, path: str):
         target = self._new_path(path)
         return target.getFileSystem(self._configuration), target
@@ -58,11 +67,10 @@ class Files:
                 found += self.data_files(entry.path) if entry.is_folder else [entry.path]
         return found
 
-    def empty_files(self, pattern: str) -> list[str]:
-        """The files that match a glob pattern and hold no bytes."""
-        system, target = self._resolve(pattern)
-        matches = system.globStatus(target) or []
-        return [status.getPath().toString() for status in matches if status.isFile() and not status.getLen()]
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below a path."""
+        system, target = self._resolve(path)
+        return system.getContentSummary(target).getLength()
 
     def qualified(self, path: str) -> str:
         """Spell a path in full, the way listings do."""
@@ -79,8 +87,23 @@ class Files:
         system.mkdirs(target)
         if remove_at_exit:
             system.deleteOnExit(target)
+        self.record_as_own([self.qualified(target.toString())])
         return target.toString()
 
+    def record_as_own(self, folders: Iterable[str]) -> None:
+        """Record, by their full paths, folders that a Spark job of this process has just created."""
+        _own_folders.update(folders)
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder if this process created it, and say whether it is gone."""
+        folder = self.qualified(folder)
+        if folder not in _own_folders:
+            return False
+        system, target = self._resolve(folder)
+        system.delete(target, True)
+        _own_folders.difference_update([own for own in list(_own_folders) if f"{own}/".startswith(f"{folder}/")])
+        return not system.exists(target)
+
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Create a uniquely named folder, and remove that same folder after the block."""
@@ -88,8 +111,7 @@ class Files:
         try:
             yield folder
         finally:
-            system, target = self._resolve(folder)
-            system.delete(target, True)
+            self.remove_if_own(folder)
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a name that must still be free."""
@@ -100,6 +122,17 @@ class Files:
         if not system.rename(self._new_path(source), target):
             raise OSError(f"could not move {source} to {destination}")
 
+    def head(self, path: str, size: int) -> bytes:
+        """The first bytes of a file's content, decompressed if its name says so."""
+        system, target = self._resolve(path)
+        codec = self._codecs.getCodec(target)
+        stream = system.open(target)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def read_text(self, path: str) -> str:
         system, target = self._resolve(path)
         stream = system.open(target)

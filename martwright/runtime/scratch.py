@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from martwright.runtime.files import Files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_materialized_in: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,13 +51,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute `rows` once into scratch Parquet and return a scan of that.
 
     This cuts the lineage like a checkpoint. Unlike one, it lets later steps prune columns and
     tells the optimizer the true size, so a small result is broadcast and a large one is not.
+    A loop passes its previous result as `replacing`; its space is released and it must not be used again.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    if replacing is not None and replacing in _materialized_in:
+        Files(spark).remove_if_own(_materialized_in.pop(replacing))
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _materialized_in[stored] = folder
+    return stored
