@@ -46,6 +46,13 @@ def is_empty_line(line: Column) -> Column:
     return line.rlike(r"\A[ \t]*+\r?\z")
 
 
+def ended_lines(text: Column, cut_at: str) -> Column:
+    """The lines, each with its last character, of text that a reader cut at CR or LF but may hold the other."""
+    ended = F.concat(text, F.lit(cut_at))
+    has_other = text.contains("\n") if cut_at == "\r" else text.contains("\r") & (F.instr(text, "\r") < F.length(text))
+    return F.when(has_other, F.split(ended, r"(?<=[\r\n])(?!\z)")).otherwise(F.array(ended))
+
+
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     """Whether a quoted field is still open at the end of a line."""
     text = F.concat(F.lit('"'), line) if starts_inside else line

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.csv import values_under
-from martwright.functions.dates import utc_now
 from martwright.functions.text import record_to_json
 from martwright.ingest.deliveries import ReceivedFile
 from martwright.operators.joins import lookup
@@ -31,7 +30,7 @@ LAST_ID_NOTE = "last_id"
 
 
 class Outcome(NamedTuple):
-    """What became of one file, as the run log records it."""
+    """What became of one file, as the run log records it. The times are those of the work on its feed."""
 
     batch_id: str
     source_file: str
@@ -41,6 +40,8 @@ class Outcome(NamedTuple):
     rows_loaded: int
     rows_rejected: int
     error_message: str | None
+    started_at: datetime | None = None
+    finished_at: datetime | None = None
 
 
 def quarantine(warehouse: Warehouse, files: Sequence[ReceivedFile], rejected: Sequence[DataFrame]) -> None:
@@ -74,11 +75,10 @@ def quarantine(warehouse: Warehouse, files: Sequence[ReceivedFile], rejected: Se
     )
 
 
-def log_outcomes(warehouse: Warehouse, outcomes: Sequence[Outcome], started_at: datetime) -> None:
+def log_outcomes(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> None:
     """Append one run-log row per file. From then on the file counts as finished."""
     last_id = warehouse.run_log.note(LAST_ID_NOTE, 0)
-    finished_at = utc_now()
-    rows = [(row_id, *outcome, started_at, finished_at) for row_id, outcome in enumerate(outcomes, last_id + 1)]
+    rows = [(row_id, *outcome) for row_id, outcome in enumerate(outcomes, last_id + 1)]
     log = local_table(warehouse.spark, rows, RUN_LOG_SCHEMA).hint("rebalance")
     warehouse.run_log.append(log, notes={LAST_ID_NOTE: last_id + len(rows)})
 

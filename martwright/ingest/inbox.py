@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -16,13 +17,12 @@ from martwright.functions import csv
 from martwright.ingest.deliveries import Batch
 from martwright.operators.joins import lookup, matching
 from martwright.runtime.files import Files
-from martwright.runtime.scratch import scratch_folder
+from martwright.runtime.scratch import materialize, scratch_folder
 
 FILES_SCHEMA = "file_id bigint, batch_id string, source_file string, received_at timestamp_ntz, header_line string"
 LINES_SCHEMA = "line_id bigint, file_id bigint, line_text string"
 
-# Line ids are unique, so a part that covers 2**20 ids holds at most about a million lines.
-PART_BITS = 20
+LINES_PER_PART = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,9 @@ class Inbox:
         header = csv.without_byte_order_mark(F.col("header_line"))
         return self.files.withColumn("header", F.when(~csv.is_empty_line(header), header))
 
-    def unpack(self, only: Collection[str] | None = None, part_bits: int = PART_BITS) -> list[Batch]:
+    def unpack(
+        self, only: Collection[str] | None = None, lines_per_part: int = LINES_PER_PART, line_end: str = "\n"
+    ) -> list[Batch]:
         """Write the files out as `<batch id>/<file name>` in scratch space, oldest batch first.
 
         Each becomes a folder of headered parts, so that no task writes a large file alone. A file
@@ -52,7 +54,7 @@ class Inbox:
         storage, root = Files(spark), scratch_folder(spark, "inbox")
         listing = self.files.select("file_id", "batch_id", "source_file", "received_at").collect()
         wanted = [file for file in listing if only is None or file.source_file in only]
-        self._write_parts([file.file_id for file in wanted], f"{root}/parts", part_bits)
+        self._write_parts([file.file_id for file in wanted], f"{root}/parts", lines_per_part, line_end)
 
         batches: dict[str, Batch] = {}
         for file in sorted(listing, key=lambda file: file.received_at):
@@ -67,13 +69,15 @@ class Inbox:
                 storage.publish_text(destination, "")
         return sorted(batches.values(), key=lambda batch: (batch.loaded_at, batch.batch_id))
 
-    def _write_parts(self, file_ids: list[int], folder: str, part_bits: int) -> None:
+    def _write_parts(self, file_ids: list[int], folder: str, lines_per_part: int, line_end: str) -> None:
         files = self.headers().where(F.col("file_id").isin(file_ids) & F.col("header").isNotNull())
-        # Shifted to be positive and padded, so that part names sort as the line ids do.
-        part_no = F.shiftright("line_id", part_bits) + (1 << (63 - part_bits))
-        lines = matching(self.lines.where(F.col("file_id").isin(file_ids)), files, "file_id").withColumn(
-            "part", F.lpad(part_no.cast("string"), 19, "0")
-        )
+        lines = matching(self.lines.where(F.col("file_id").isin(file_ids)), files, "file_id")
+        if (parts := math.ceil(self.lines.count() / lines_per_part)) > 1:
+            # Range boundaries are sampled, so the parts are stored to keep lines and headers in agreement.
+            sortable_name = F.lpad(F.spark_partition_id().cast("string"), 10, "0")
+            lines = materialize(lines.repartitionByRange(parts, "file_id", "line_id").withColumn("part", sortable_name))
+        else:
+            lines = lines.withColumn("part", F.lit("0"))
         headers = lookup(files, lines.select("file_id", "part").distinct(), "file_id").select(
             "file_id", F.coalesce("part", F.lit("0")).alias("part"), F.col("header_line").alias("line_text")
         )
@@ -83,5 +87,5 @@ class Inbox:
             .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_id"))
             .drop("line_id")
             .write.partitionBy("file_id", "part")
-            .text(folder)
+            .text(folder, lineSep=line_end)
         )

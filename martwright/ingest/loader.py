@@ -5,6 +5,7 @@ A file of n records, r of them rejected, ends in the first of these ways that ap
     missing or unreadable                        FAILED   read 0, loaded 0,   rejected 0
     a required column is not in the header       FAILED   read n, loaded 0,   rejected n
     a valid record does not fit the raw table    FAILED   read n, loaded 0,   rejected r
+    its valid records could not be written       FAILED   read n, loaded 0,   rejected r
     some or all records are rejected             PARTIAL  read n, loaded n-r, rejected r
     otherwise                                    SUCCESS  read n, loaded n,   rejected 0
 
@@ -19,14 +20,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from martwright.errors import LoadFailedError
+from martwright.errors import LoadFailedError, MartwrightError
 from martwright.functions.dates import utc_now
 from martwright.ingest.audit_trail import FAILED, PARTIAL, SUCCESS, Outcome, log_outcomes, logged_outcomes, quarantine
 from martwright.ingest.deliveries import Batch, Delivery, ReceivedFile, ReceivedFiles, fresh_batch_id, to_raw_rows
-from martwright.operators.validation import is_rejected
+from martwright.operators.validation import Validated, is_rejected
 from martwright.runtime.scratch import scratch_scope
 from martwright.runtime.session import run_concurrently
 from martwright.sources.feeds import FEED_BY_FILE_NAME, FEEDS, Feed
@@ -80,14 +83,13 @@ def load_batches(warehouse: Warehouse, batches: Sequence[Batch], only: Sequence[
 
 def load_deliveries(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> list[Outcome]:
     """Load the deliveries that are not in the run log yet, and return the outcomes of all."""
-    started_at = utc_now()
     outcomes = logged_outcomes(warehouse, {delivery.batch.batch_id for delivery in deliveries})
     unfinished = {delivery.identity: delivery for delivery in deliveries if delivery.identity not in outcomes}
     if unfinished:
         log.info("loading %s", ", ".join(sorted({batch_id for batch_id, _ in unfinished})))
         with scratch_scope(warehouse.spark):
             stored = store_deliveries(warehouse, list(unfinished.values()))
-        log_outcomes(warehouse, stored, started_at)
+        log_outcomes(warehouse, stored)
         for outcome in stored:
             log.info("%s", outcome)
             outcomes[outcome.batch_id, outcome.source_file] = outcome
@@ -104,23 +106,36 @@ def store_deliveries(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> li
     return [outcome for outcomes, _ in per_feed for outcome in outcomes]
 
 
-def _store_feed(warehouse: Warehouse, received: ReceivedFiles, feed: Feed) -> tuple[list[Outcome], DataFrame]:
-    """Judge a feed's files in one pass, write the sound ones, and hand back the rejected records."""
+def judge_feed(received: ReceivedFiles, feed: Feed) -> tuple[dict[int, Outcome], Validated]:
+    """How each of a feed's files will end if storage holds, by file number, and their validated records."""
     validated = received.validated(feed)
     valid_record_no = F.when(~is_rejected(), F.col("record_no"))
     first_unfit = [
         F.min(F.when(kind.refuses(F.col(name)), valid_record_no)).alias(name) for name, kind in feed.columns.items()
     ]
     counts = {row.file_no: row for row in validated.counts(by=["file_no"], also=first_unfit).collect()}
-    outcomes = {file.file_no: _judge(file, counts.get(file.file_no)) for file in received.of(feed)}
+    return {file.file_no: _judge(file, counts.get(file.file_no)) for file in received.of(feed)}, validated
 
-    sound = [file_no for file_no, outcome in outcomes.items() if outcome.status != FAILED]
-    warehouse.raw_table(feed).replace_partitions(
-        to_raw_rows(validated.valid.where(F.col("file_no").isin(sound)), feed),
-        partition_by=F.col("_batch_id"),
-        cleared=[outcome.batch_id for outcome in outcomes.values()],
-    )
-    return list(outcomes.values()), validated.rejected
+
+def _store_feed(warehouse: Warehouse, received: ReceivedFiles, feed: Feed) -> tuple[list[Outcome], DataFrame]:
+    """Judge a feed's files in one pass, write the sound ones, and hand back the rejected records."""
+    started_at = utc_now()
+    outcomes, validated = judge_feed(received, feed)
+    sound = [file_no for file_no, outcome in outcomes.items() if outcome.rows_loaded]
+    try:
+        warehouse.raw_table(feed).replace_partitions(
+            to_raw_rows(validated.valid.where(F.col("file_no").isin(sound)), feed),
+            partition_by=F.col("_batch_id"),
+            cleared=[outcome.batch_id for outcome in outcomes.values()],
+        )
+    except (Py4JJavaError, PySparkException, OSError, MartwrightError) as error:
+        log.exception("could not write %s", feed.target_table)
+        cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else repr(error)
+        message = f"could not write {feed.target_table}: {cause.splitlines()[0]}"
+        for file_no in sound:
+            outcomes[file_no] = outcomes[file_no]._replace(status=FAILED, rows_loaded=0, error_message=message)
+    times = {"started_at": started_at, "finished_at": utc_now()}
+    return [outcome._replace(**times) for outcome in outcomes.values()], validated.rejected
 
 
 def _judge(file: ReceivedFile, counts: Row | None) -> Outcome:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from martwright.functions.csv import split_fields
 from martwright.ingest.deliveries import ReceivedFiles
 from martwright.ingest.inbox import Inbox
+from martwright.ingest.loader import judge_feed
 from martwright.operators.joins import lookup
 from martwright.runtime.frames import local_table, union_all
 from martwright.runtime.session import run_concurrently
+from martwright.sources.csv_reader import NOT_FOUND
 from martwright.sources.feeds import FEEDS, Feed
 
 
@@ -51,6 +53,28 @@ def check_headers(inbox: Inbox) -> DataFrame:
     )
 
 
+def dry_run(received: ReceivedFiles) -> DataFrame:
+    """How the loader would judge each file that is there, unreadable and empty ones included."""
+    judged = run_concurrently(received.spark, [partial(judge_feed, received, feed) for feed in FEEDS])
+    rows = [
+        (
+            file.batch_id,
+            file.source_file,
+            file.rows_read,
+            file.rows_read - file.rows_rejected,
+            file.rows_rejected,
+            file.status,
+            file.error_message or (f"{file.rows_rejected} of {file.rows_read} rejected" if file.rows_rejected else None),
+        )
+        for outcomes, _ in judged
+        for file in outcomes.values()
+        if file.error_message != NOT_FOUND
+    ]
+    counts = "rows_read bigint, rows_valid bigint, rows_rejected bigint"
+    schema = f"batch_id string, source_file string, {counts}, status string, message string"
+    return local_table(received.spark, rows, schema)
+
+
 def find_type_errors(received: ReceivedFiles) -> DataFrame:
     """List each value of a valid record that its raw column refuses. One is enough to fail a file."""
 

@@ -3,21 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.csv import values_under
-from martwright.functions.dates import utc_now
 from martwright.ingest import preflight
-from martwright.ingest.audit_trail import RUN_LOG_SCHEMA, Outcome, log_outcomes, stored_rows_by_file
+from martwright.ingest.audit_trail import RUN_LOG_SCHEMA, log_outcomes, stored_rows_by_file
 from martwright.ingest.deliveries import Delivery, ReceivedFiles
 from martwright.ingest.inbox import Inbox
 from martwright.ingest.loader import load_batches, store_deliveries
-from martwright.runtime.frames import union_all
 from martwright.runtime.scratch import scratch_scope
-from martwright.runtime.session import run_concurrently
 from martwright.sources import feeds
 from martwright.sources.feeds import FEED_BY_FILE_NAME, FEEDS, Feed
 from martwright.sources.warehouse import QUARANTINE_SCHEMA, Warehouse
@@ -25,7 +21,8 @@ from martwright.sources.warehouse import QUARANTINE_SCHEMA, Warehouse
 
 def ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every waiting batch and return the run log: a row per batch and feed, sent or not."""
-    return _load_inbox(spark, data_dir).run_log.read_or_empty(RUN_LOG_SCHEMA).select(*Outcome._fields)
+    run_log = _load_inbox(spark, data_dir).run_log.read_or_empty(RUN_LOG_SCHEMA)
+    return run_log.drop("run_log_id", "started_at", "finished_at")
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,10 +70,9 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope(spark):
         batches = Inbox.from_folder(spark, data_dir).unpack(FEED_BY_FILE_NAME)
         if batches:
-            started_at = utc_now()
             reached = FEEDS[: FEEDS.index(feeds.ORDER_ITEMS) + 1]
             *finished, _ = store_deliveries(warehouse, [Delivery(batches[0], feed) for feed in reached])
-            log_outcomes(warehouse, finished, started_at)
+            log_outcomes(warehouse, finished)
         load_batches(warehouse, batches)
         load_batches(warehouse, batches)
     return stored_rows_by_file(warehouse).drop("rows_read")
@@ -90,10 +86,8 @@ def csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of validation: per file with records to check, how many are valid and rejected."""
-    received = _read_inbox(spark, data_dir)
-    validated = run_concurrently(spark, [partial(received.validated, feed) for feed in FEEDS])
-    return union_all(rows.counts(by=["batch_id", "source_file"]) for rows in validated)
+    """A dry run of the load: every waiting file's records read, valid and rejected, its status and the reason."""
+    return preflight.dry_run(_read_inbox(spark, data_dir))
 
 
 def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: validation_counts, feed_type_errors
+-- uses: checked_records, feed_type_errors
 -- The run log without its free-text error message.
 WITH unloadable AS (
     SELECT batch_id, source_file FROM feed_type_errors
@@ -20,5 +20,5 @@ FROM expected
 JOIN (SELECT DISTINCT source_file, target_table FROM feed_columns) USING (source_file)
 LEFT JOIN readable_files USING (batch_id, source_file)
 LEFT JOIN sizes USING (batch_id, source_file)
-LEFT JOIN validation_counts v USING (batch_id, source_file)
+LEFT JOIN checked_records v USING (batch_id, source_file)
 LEFT JOIN unloadable USING (batch_id, source_file)

@@ -5,11 +5,12 @@ file to one task as soon as fields may hold line breaks. The feeds need the oppo
 so files are read as ordinary splittable text instead:
 
 1. A split cannot know whether it begins inside a quoted field, so it numbers its records for both
-   cases.
+   cases, in the task that scans it.
 2. One summary row per split, taken in file order, tells which case is true and how many records
    came before.
-3. The few records that span lines are put together again; the others are not shuffled twice.
+3. The few records that span lines are put together again; no other line is shuffled.
 
+Outside quotes, LF, CRLF and a lone CR all end a record.
 A path may also be a folder of parts that each start with the header. It counts as one file, in the
 order of the part names.
 """
@@ -19,23 +20,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
-from typing import NamedTuple
+from typing import Iterator, NamedTuple
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.errors import UnreadableFileError
 from martwright.functions import csv
 from martwright.operators.joins import lookup
 from martwright.runtime.files import Files, without_globbing
-from martwright.runtime.frames import local_table
+from martwright.runtime.frames import local_table, union_all
 from martwright.runtime.scratch import materialize
 
 NOT_FOUND = "source file not found"
 NO_HEADER = "the file has no header"
+TOO_LONG = "a record is too long; a quote may be out of place"
+MAX_RECORD_BYTES = 16 << 20
+SNIFFED_BYTES = 8192
 
 _SPLIT = ["file_no", "part_no", "split_start"]
 _CASES = {False: "if_outside", True: "if_inside"}
@@ -61,15 +67,19 @@ class CsvScan(NamedTuple):
     records: DataFrame
 
 
-def scan_csv(spark: SparkSession, paths: Sequence[str]) -> CsvScan:
-    """Read all the files together. An unreadable file is reported and never stops the others."""
+def scan_csv(spark: SparkSession, paths: Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES) -> CsvScan:
+    """Read all the files together. An unreadable file is reported and never stops the others.
+
+    A record of more than `max_record_bytes` is never put together or cut short; it makes its file unreadable.
+    """
     files = Files(spark)
-    problems = {file_no: NOT_FOUND for file_no, path in enumerate(paths) if not files.exists(path)}
-    lines, read_problems = _read_lines(spark, {file_no: files.data_files(path) for file_no, path in enumerate(paths)})
+    parts = {file_no: files.data_files(path) for file_no, path in enumerate(paths)}
+    problems = {file_no: NOT_FOUND for file_no, path in enumerate(paths) if not (parts[file_no] or files.exists(path))}
+    lines, read_problems = _read_lines(spark, parts)
     splits, text_problems = _settle_splits(lines)
     problems |= read_problems | text_problems
 
-    records = materialize(_assemble_records(lines.where(~F.col("file_no").isin(*problems)), splits))
+    records = materialize(_assemble_records(lines.where(~F.col("file_no").isin(*problems)), splits, max_record_bytes))
     described = _describe_files(records) | {file_no: CsvFile(problem=text) for file_no, text in problems.items()}
     found = [described.get(file_no, CsvFile(problem=NO_HEADER)) for file_no in range(len(paths))]
     readable = F.col("file_no").isin([file_no for file_no, file in enumerate(found) if not file.problem])
@@ -96,7 +106,7 @@ def _read_lines(spark: SparkSession, parts: dict[int, list[str]]) -> tuple[DataF
     while True:
         remaining = {file_no: paths for file_no, paths in parts.items() if file_no not in problems}
         try:
-            return materialize(_with_both_cases(_scan_lines(spark, remaining))), problems
+            return materialize(_scan_lines(spark, remaining)), problems
         except (Py4JJavaError, PySparkException) as error:
             complaints = "\n".join(line for line in str(error).splitlines() if "FAILED_READ_FILE" in line)
             damaged = {
@@ -111,56 +121,88 @@ def _read_lines(spark: SparkSession, parts: dict[int, list[str]]) -> tuple[DataF
 
 
 def _scan_lines(spark: SparkSession, parts: dict[int, list[str]]) -> DataFrame:
+    """Every `line` in file order with its `ending`, CR or LF. Of a CRLF, the CR may stay on the line."""
     files = Files(spark)
-    numbered = [(file_no, part_no, path) for file_no, paths in parts.items() for part_no, path in enumerate(paths)]
-    # Whatever the session says, a file that cannot be read must not pass for a shorter one.
-    reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-    lines = reader.text([without_globbing(path) for *_, path in numbered], lineSep="\n").select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
+    usual_endings = {file_no: _usual_ending(files, paths[0]) for file_no, paths in parts.items() if paths}
+
+    def scan(ending: str) -> DataFrame:
+        paths = [path for file_no, usual in usual_endings.items() if usual == ending for path in parts[file_no]]
+        # Whatever the session says, a file that cannot be read must not pass for a shorter one.
+        reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        return reader.text(list(map(without_globbing, paths)), lineSep=ending).select(
+            F.col("_metadata.file_path").alias("uri"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.is_valid_utf8("value").alias("is_text"),
+            F.explode(csv.ended_lines(F.col("value"), ending)).alias("ended"),
+        )
+
+    lines = union_all(map(scan, {"\n", *usual_endings.values()})).withColumns(
+        {"line": F.left("ended", F.length("ended") - 1), "ending": F.right("ended", F.lit(1))}
     )
-    places = [(file_no, part_no, files.uri(path)) for file_no, part_no, path in numbered]
-    placed = lookup(lines, local_table(spark, places, "file_no int, part_no int, uri string"), "uri")
+    places = [(file_no, part_no, files.uri(path)) for file_no in parts for part_no, path in enumerate(parts[file_no])]
+    listed = local_table(spark, places, "file_no int, part_no int, uri string")
     stray = F.raise_error(F.concat(F.lit("the scan returned a file that was not listed: "), "uri"))
-    return placed.withColumn("file_no", F.coalesce("file_no", stray)).drop("uri")
+    return lookup(_with_both_cases(lines), listed, "uri").withColumn("file_no", F.coalesce("file_no", stray)).drop("uri")
+
+
+def _usual_ending(files: Files, path: str) -> str:
+    """Where Spark should cut the file. Either answer gives the same records, but the wrong one no parallelism."""
+    try:
+        start = files.head(path, SNIFFED_BYTES).replace(b"\r\n", b"\n")
+    except Py4JJavaError:
+        return "\n"
+    return "\r" if start.count(b"\r") > start.count(b"\n") else "\n"
 
 
 def _with_both_cases(lines: DataFrame) -> DataFrame:
     """Describe each line twice: for a split that begins outside quotes, and one that begins inside.
 
-    A line keeps the quote state, flips it, or sets it whatever it was. So the state at any point is
-    the one last set (or the split's first), flipped once for every flipping line since. Each case
-    says whether the line `continues` a record, whether it `ends_inside` quotes, and how many records
-    the split has `begun` so far.
+    Each case says whether the line `continues` a record, whether it `ends_inside` quotes, and how many
+    records the split has `begun` so far. The lines must come straight from the scan.
     """
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    flips = from_outside & ~from_inside
-    split = Window.partitionBy(*_SPLIT).orderBy("line_no")
-    so_far = split.rowsBetween(Window.unboundedPreceding, 0)
-    before = split.rowsBetween(Window.unboundedPreceding, -1)
-    sets = F.when(from_outside == from_inside, from_outside != F.col("flipped"))
-    traced = (
-        lines.withColumns(
-            {
-                "from_outside": csv.ends_inside_quotes(F.col("line"), starts_inside=False),
-                "from_inside": csv.ends_inside_quotes(F.col("line"), starts_inside=True),
-                "is_empty": csv.is_empty_line(F.col("line")),
-            }
-        )
-        .withColumn("flipped", F.count_if(flips).over(so_far) % 2 == 1)
-        .withColumns({"set_before": F.last(sets, True).over(before), "set_so_far": F.last(sets, True).over(so_far)})
+    line = F.col("line")
+    effects = F.struct(
+        F.xxhash64("uri", "split_start").alias("split"),
+        csv.ends_inside_quotes(line, starts_inside=False).alias("from_outside"),
+        csv.ends_inside_quotes(line, starts_inside=True).alias("from_inside"),
+        "is_empty",
     )
+    numbered = lines.withColumns({"line_no": F.monotonically_increasing_id(), "is_empty": csv.is_empty_line(line)})
+    traced = numbered.withColumn("cases", _trace_quotes(effects))
+    return traced.select("uri", "split_start", "line_no", "line", "ending", "is_empty", "is_text", "cases.*")
+
 
-    cases = []
-    for begins_inside, name in _CASES.items():
-        continues = F.coalesce("set_before", F.lit(begins_inside)) != (F.col("flipped") != flips)
-        ends_inside = F.coalesce("set_so_far", F.lit(begins_inside)) != F.col("flipped")
-        begun = F.count_if(~continues & ~F.col("is_empty")).over(so_far)
-        case = F.struct(continues.alias("continues"), ends_inside.alias("ends_inside"), begun.alias("begun"))
-        cases.append(case.alias(name))
-    return traced.select(*_SPLIT, "line_no", "line", "is_empty", F.is_valid_utf8("line").alias("is_text"), *cases)
+def _trace_quotes(effects: Column) -> Column:
+    """Carry the quote state along a task's lines. A window could too, but would shuffle and sort all the text.
+
+    A line keeps the state, flips it, or sets it whatever it was. So the state at any point is the one last
+    set (or the split's first), flipped once for every flipping line since. Only flags go to Python.
+    """
+    names, fields = list(_CASES.values()), ["continues", "ends_inside", "begun"]
+
+    def trace(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_split, states = None, []
+        for batch in batches:
+            split, *flags = (column.to_numpy(zero_copy_only=False) for column in batch.flatten())
+            traced = []
+            for run in np.split(np.arange(len(split)), np.flatnonzero(split[1:] != split[:-1]) + 1):
+                if split[run[0]] != last_split:
+                    last_split, states = split[run[0]], [(False, 0), (True, 0)]
+                from_outside, from_inside, is_empty = (flag[run] for flag in flags)
+                flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+                last_set = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(run)), -1))
+                cases = []
+                for inside, begun in states:
+                    ends_inside = np.where(last_set < 0, inside, (from_outside ^ flipped)[last_set]) ^ flipped
+                    continues = np.append(inside, ends_inside[:-1])
+                    cases.append([continues, ends_inside, begun + np.cumsum(~continues & ~is_empty)])
+                states = [(ends_inside[-1], begun[-1]) for _, ends_inside, begun in cases]
+                structs = [pa.StructArray.from_arrays(case, fields) for case in cases]
+                traced.append(pa.StructArray.from_arrays(structs, names))
+            yield pa.concat_arrays(traced)
+
+    result = ", ".join(f"{name} struct<continues boolean, ends_inside boolean, begun long>" for name in names)
+    return F.arrow_udf(trace, result).asNondeterministic()(effects)
 
 
 def _settle_splits(lines: DataFrame) -> tuple[DataFrame, dict[int, str]]:
@@ -186,7 +228,8 @@ def _settle_splits(lines: DataFrame) -> tuple[DataFrame, dict[int, str]]:
     return local_table(lines.sparkSession, settled, schema), problems
 
 
-def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+def _assemble_records(lines: DataFrame, splits: DataFrame, max_bytes: int) -> DataFrame:
+    """Every record with its `fields`, which are null if it is too long."""
     case = F.when(F.col("inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
     place_in_part = F.col("begun_before") + case["begun"] - 1
     placed = lookup(lines, splits, _SPLIT, "inner").withColumns(
@@ -197,9 +240,18 @@ def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
         }
     )
     identity = ["file_no", "part_no", "is_header", "record_no"]
-    whole = placed.where(~F.col("is_fragment") & ~F.col("is_empty")).select(*identity, "line")
-    fragments = F.sort_array(F.collect_list(F.struct("split_start", "line_no", "line")))
-    rejoined = placed.where("is_fragment").groupBy(*identity).agg(F.array_join(fragments["line"], "\n").alias("line"))
+    size = F.octet_length("line") + 1
+    whole = placed.where(~F.col("is_fragment") & ~F.col("is_empty"))
+    whole = whole.select(*identity, F.when(size <= max_bytes, F.col("line")).alias("line"))
+
+    # Sizes are summed first, so that the lines between two stray quotes never meet in one row.
+    fragments = placed.where("is_fragment")
+    too_long = fragments.groupBy(*identity).agg(F.sum(size).alias("bytes")).where(F.col("bytes") > max_bytes)
+    text = F.concat_ws("", "line", F.when(case["ends_inside"], F.col("ending")))
+    fragment = F.struct("split_start", "line_no", text.alias("text"))
+    ordered = F.sort_array(F.collect_list(F.when(F.col("bytes").isNull(), fragment)))
+    rejoined = lookup(fragments, too_long, identity).groupBy(*identity)
+    rejoined = rejoined.agg(F.nullif(F.array_join(ordered["text"], ""), F.lit("")).alias("line"))
     records = whole.unionByName(rejoined).select(*identity, csv.split_fields(F.col("line")).alias("fields"))
     fields = F.col("fields")
     values = F.when(F.col("is_header"), fields).otherwise(csv.without_null_words(fields))
@@ -207,16 +259,19 @@ def _assemble_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def _describe_files(records: DataFrame) -> dict[int, CsvFile]:
-    headers = records.where("is_header").groupBy("file_no").agg(F.collect_set("fields").alias("headers"))
-    sizes = records.groupBy("file_no").agg(
+    files = records.groupBy("file_no").agg(
+        F.collect_set(F.when(F.col("is_header"), F.col("fields"))).alias("headers"),
+        F.bool_or(F.col("fields").isNull()).alias("has_long_record"),
         F.max("record_no").alias("record_count"),
         F.max("width").alias("width"),
         F.max_by("record_no", "width").alias("widest_record"),
     )
-    return {file.file_no: _describe(file) for file in headers.join(sizes, "file_no").collect()}
+    return {file.file_no: _describe(file) for file in files.collect()}
 
 
 def _describe(file: Row) -> CsvFile:
+    if file.has_long_record:
+        return CsvFile(problem=TOO_LONG)
     header, *other_headers = file.headers
     if other_headers:
         return CsvFile(problem="the parts of the file have different headers")

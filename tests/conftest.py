@@ -22,6 +22,8 @@ def spark() -> SparkSession:
             # The jobs are tiny, so thorough JIT compilation would cost more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
+            # Some tests add up the metrics of their stages, which Spark would otherwise start to forget.
+            "spark.ui.retainedStages": "100000",
             # No result may depend on the zone, so the tests run in one with daylight saving.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.runtime.files import Files
@@ -21,6 +24,8 @@ INPUT_TABLES = (*(feed.raw_table for feed in FEEDS), "rejected_records", "feed_f
 
 
 def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -92,6 +97,31 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@dataclass
+class Movement:
+    read: int = 0
+    shuffled: int = 0
+    written: int = 0
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Movement]:
+    """Count, from Spark's task metrics, the rows that the jobs of a block move. Known once it has ended."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Movement()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage_id in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = store.lastStageAttempt(stage_id)
+        moved.read += stage.inputRecords()
+        moved.shuffled += stage.shuffleWriteRecords()
+        moved.written += stage.outputRecords()
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

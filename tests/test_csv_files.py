@@ -12,9 +12,9 @@ import pytest
 from martwright.errors import UnreadableFileError
 from martwright.functions.csv import NULL_WORDS
 from martwright.runtime.frames import local_table
-from martwright.sources.csv_reader import NO_HEADER, NOT_FOUND, read_csv, scan_csv
+from martwright.sources.csv_reader import NO_HEADER, NOT_FOUND, TOO_LONG, read_csv, scan_csv
 from martwright.sources.csv_writer import read_exported_csv, write_csv
-from tests.support import settings, tuples
+from tests.support import rows_moved, settings, tuples
 
 FIELDS = ["", "a", " b ", "NA", "x,y", '"', '""', 'say "hi"', "\\", '\\"', "\n", "\n\n \n", "a\r\nb", '",\n"', "å😀"]
 
@@ -27,7 +27,7 @@ def scan(spark, folder, contents: dict[str, bytes], paths=None):
     return files, tuples(records)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_splits_may_fall_anywhere_even_inside_quotes(spark, tmp_path, line_end):
     random = Random(7)
     records = [random.choices(FIELDS, k=3) for _ in range(300)]
@@ -35,13 +35,37 @@ def test_splits_may_fall_anywhere_even_inside_quotes(spark, tmp_path, line_end):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows([["a", "b", "c"], *records])
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "3"}):
         (file,), found = scan(spark, tmp_path, {"big.csv": text.getvalue().encode()})
     assert (file.header, file.record_count) == (("a", "b", "c"), 300)
     expected = [[None if field in NULL_WORDS else field for field in record] for record in records]
     assert found == [(0, number, record) for number, record in enumerate(expected, start=1)]
 
 
+@pytest.mark.parametrize("usual", [b"\n", b"\r"])
+def test_line_ends_may_be_mixed_and_stay_data_inside_quotes(spark, tmp_path, usual):
+    content = b"a" + usual * 9 + b'1\r2\n3\r\n"4\r5\n6\r\n7\r"\r"\r\r\n\n"\n\r8'
+    _, found = scan(spark, tmp_path, {"plain.csv": content, "packed.csv.gz": gzip.compress(content)})
+    assert [fields for _, _, fields in found] == [["1"], ["2"], ["3"], ["4\r5\n6\r\n7\r"], ["\r\r\n\n"], ["8"]] * 2
+
+
+def test_an_overlong_record_fails_only_its_own_file(spark, tmp_path):
+    contents = {"stray": b'a\n"1\n' + b"2\n" * 600 + b'3"\n', "wide": b"a" * 1200, "sound": b'a\n"1\n2"\n'}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    files, records = scan_csv(spark, [str(tmp_path / name) for name in contents], max_record_bytes=1000)
+    assert [file.problem for file in files] == [TOO_LONG, TOO_LONG, None]
+    assert tuples(records) == [(2, 1, ["1\n2"])]
+
+
+def test_only_records_that_span_lines_are_shuffled(spark, tmp_path):
+    (tmp_path / "large.csv").write_bytes(b"a,b\n" + (b'1,"x,y"\n\n' * 4999 + b'2,"two\nlines"\n') * 4)
+    with rows_moved(spark) as moved:
+        (file,), _ = scan_csv(spark, [str(tmp_path / "large.csv")])
+    assert file.record_count == 20_000
+    assert 0 < moved.shuffled < 100
+
+
 def test_lenient_cases_are_read(spark, tmp_path):
     content = '\ufeff\n \nid,size\n1,12" wide\n\t\n2\n3,"N/A",,""\n4,a"b"c\n5,"x"y'.encode()
     path = tmp_path / "a b [1] 100%.csv"

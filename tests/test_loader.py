@@ -13,7 +13,11 @@ from martwright.errors import LoadFailedError
 from martwright.ingest import queries
 from martwright.ingest.audit_trail import stored_rows_by_file
 from martwright.ingest.deliveries import Batch
+from martwright.ingest.inbox import FILES_SCHEMA, LINES_SCHEMA, Inbox
 from martwright.ingest.loader import load_batches, load_folder
+from martwright.runtime.files import Files
+from martwright.runtime.frames import local_table
+from martwright.sources.csv_reader import read_csv
 from martwright.sources.warehouse import Warehouse
 from tests.support import Stopped, assert_same_rows, specified, stopping_before_publishing, tuples
 
@@ -29,6 +33,7 @@ CASES = {
     "unknown column": (f"{HEADER},colour\nL1,O1,P1,1,red\n", ("FAILED", 1, 0, 0), 0),
     "unknown column, nothing valid": (f"{HEADER},colour\n,O1,P1,1,red\n", ("PARTIAL", 1, 0, 1), 1),
     "unfit value in a reject": (f"{HEADER}\nL1,O1,P1,1\nL1,O1,NULL,two\n", ("PARTIAL", 2, 1, 1), 1),
+    "carriage returns": (f"{HEADER}\rL1,O1,P1,1\rL2,O1,P1,1\r", ("SUCCESS", 2, 2, 0), 0),
     "header only": (f"{HEADER}\n", ("SUCCESS", 0, 0, 0), 0),
     "clean": (f"Line_Total,{HEADER}\n-1.005, L1 ,O1,P1,2.5\n", ("SUCCESS", 1, 1, 0), 0),
 }
@@ -108,3 +113,31 @@ def test_a_load_may_stop_before_any_of_its_writes(warehouse, tmp_path):
 
 def test_the_whole_inbox_is_logged(spark, data_dir):
     assert_same_rows(queries.ingest_batch(spark, data_dir).drop("error_message"), specified("load_outcomes", data_dir))
+
+
+def test_the_dry_run_shows_every_waiting_file_as_the_loader_judges_it(spark, data_dir):
+    counts = queries.validation_counts(spark, data_dir)
+    assert_same_rows(counts.drop("message"), specified("dry_run_counts", data_dir))
+    assert all((row.message is None) == (row.status == "SUCCESS") for row in counts.collect())
+
+
+def test_a_failed_write_is_logged_and_spares_the_other_feeds(warehouse, tmp_path):
+    (tmp_path / ITEMS).write_text(f"{HEADER}\nL1,O1,P1,1\nL1,O1,P1,1\n")
+    (tmp_path / "stores.csv").write_text("store_id,store_name\nS1,Quay\n")
+    (tmp_path / "warehouse/raw/order_items").mkdir(parents=True)
+    (tmp_path / "warehouse/raw/order_items/data").write_text("a file where the table needs a folder")
+
+    result = load_folder(warehouse, str(tmp_path), [ITEMS, "stores.csv"])
+    assert "could not write RAW.ORDER_ITEMS" in result.failures[0]
+    stored = tuples(stored_rows_by_file(warehouse), "source_file", "status", "rows_read", "raw_rows", "quarantine_rows")
+    assert stored == [(ITEMS, "FAILED", 2, 0, 1), ("stores.csv", "SUCCESS", 1, 1, 0)]
+    assert len(set(tuples(warehouse.run_log.read(), "finished_at"))) == 2
+
+
+def test_gaps_between_line_ids_make_no_more_parts(spark):
+    files = local_table(spark, [(1, "b", "stores.csv", datetime(2026, 8, 1), "store_id")], FILES_SCHEMA)
+    lines = local_table(spark, [(number << 40, 1, f"S{number}") for number in range(-50, 50)], LINES_SCHEMA)
+    (batch,) = Inbox(files, lines).unpack(lines_per_part=25)
+    assert len(Files(spark).data_files(batch.folder)) == 4
+    records = tuples(read_csv(spark, f"{batch.folder}/stores.csv"), "record_no", "store_id")
+    assert records == [(number + 51, f"S{number}") for number in range(-50, 50)]
