@@ -23,10 +23,6 @@ def strip_padding(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(" \t"))
 
 
-def normalize_email(email: ColumnOrName) -> Column:
-    return F.lower(F.trim(email))
-
-
 def fold_letters(text: ColumnOrName) -> Column:
     """Only the letters and digits, in lower case and without Latin accents; null if there are none."""
     accented = "".join(map(chr, range(0xE0, 0x250)))
@@ -41,21 +37,44 @@ def one_deletion_variants(text: Column) -> Column:
     return F.array_distinct(F.transform(places, lambda place: F.overlay(text, F.lit(""), place, F.lit(1))))
 
 
+def segment_keys(text: Column, min_similarity: float) -> Column:
+    """Hashes of which any two texts with at least that `similarity` share one (Li et al., "Pass-Join", 2011).
+
+    Cut the longer text into one more segment than the edits allowed. Some segment survives, shifted by no
+    more than the number of segments on either side of it. A text lists these for every length it may meet.
+    """
+    own = F.length(text)
+
+    def keys_for(length: Column) -> Column:
+        edits = F.floor(length * (1 - min_similarity) + 1e-9).cast("int")
+
+        def keys_of(segment: Column) -> Column:
+            start, end = (F.floor(length * cut / (edits + 1)).cast("int") for cut in (segment, segment + 1))
+            slack = edits - segment
+            shifts = F.sequence(F.greatest(-segment, own - length - slack), F.least(segment, own - length + slack))
+            return F.transform(shifts, lambda by: F.xxhash64(length, segment, text.substr(start + by + 1, end - start)))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), edits), keys_of))
+
+    longest = F.floor(own / min_similarity + 1e-9).cast("int")
+    return F.array_distinct(F.flatten(F.transform(F.sequence(own, longest), keys_for)))
+
+
 def similarity(one: ColumnOrName, other: ColumnOrName) -> Column:
     """One minus the edit distance over the longer length: 1 for equal texts, null if either is null."""
     return 1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other), F.lit(1))
 
 
-def parse_flag(text: ColumnOrName) -> Column:
-    """True only for the word `true` in any case. `1`, `yes` and padded text are false."""
-    return F.upper(text) == "TRUE"
-
-
 def record_to_json(names: ColumnOrName, values: ColumnOrName) -> Column:
     """Pack two parallel arrays into a JSON object that spells out its nulls."""
     return F.to_json(F.map_from_arrays(names, values))
 
 
+def json_fields(document: ColumnOrName) -> Column:
+    """The top-level fields of a JSON object as a map of texts; null if the JSON is broken."""
+    return F.from_json(document, "map<string,string>", {"allowSingleQuotes": "false"})
+
+
 def json_field(document: ColumnOrName, name: Column) -> Column:
     """A top-level field of a JSON object as text; null if it is absent or the JSON is broken."""
-    return F.try_element_at(F.from_json(document, "map<string,string>", {"allowSingleQuotes": "false"}), name)
+    return F.try_element_at(json_fields(document), name)

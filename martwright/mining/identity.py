@@ -1,7 +1,8 @@
 """Find the accounts that belong to one person.
 
-Accounts are never compared two by two. Each derives a few keys, and is linked to the lowest account
-with the same key. A key that a million accounts share thus costs a million links, not their square.
+Each account derives a few keys. An equal email or phone settles the matter, so there it is enough to link
+each account to the lowest with that key. A likeness must be scored, so there all accounts that share a
+key are compared. Those keys always combine two details: no name or address is a key by itself.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.text import fold_letters, one_deletion_variants, similarity, strip_padding
+from martwright.functions.text import fold_letters, one_deletion_variants, segment_keys, similarity, strip_padding
 from martwright.operators.dedupe import repeated_keys
 from martwright.operators.graph import connected_components
 from martwright.operators.joins import lookup
@@ -22,6 +23,11 @@ MIN_PHONE_DIGITS = 7
 # The odds, before any evidence, that an account has a twin; and that twins spell their name differently.
 TWIN_ODDS = 0.05
 MISSPELLING_ODDS = 0.1
+# A surname is all that some accounts give, and at one address it mostly belongs to a relative.
+SURNAME_ONLY_ODDS = 0.01
+
+# The accounts of a larger key are compared in tiles of about this many by this many.
+TILE_ACCOUNTS = 256
 
 
 class Clue(NamedTuple):
@@ -62,53 +68,64 @@ def identity_clusters(accounts: DataFrame) -> DataFrame:
     )
 
 
-def probable_matches(accounts: DataFrame, min_probability: float = 0.5) -> DataFrame:
-    """Links between accounts that look like one person although they share no email or phone.
+def probable_matches(accounts: DataFrame, min_probability: float = 0.5, tile: int = TILE_ACCOUNTS) -> DataFrame:
+    """Pairs of accounts that look like one person although they share no email or phone.
 
-    A candidate needs a like name and one more like detail, with a typing error allowed in one of the
-    two; `evidence` names the rules that found it. It is weighed after Fellegi and Sunter (1969): a
-    rare name counts for much and a common one for little, and each further field shifts the odds.
+    A candidate needs a like name and one more like detail; `evidence` names the rules that found it. It is
+    weighed after Fellegi and Sunter (1969): a rare name counts for much and a common one for little, and
+    each further field shifts the odds. Of accounts that agree in every field, the lowest stands for all.
     """
-    profiles = materialize(
-        accounts.select(
-            "customer_id",
-            *(fold_letters(part).alias(part) for part in ("first_name", "last_name")),
-            fold_letters(F.concat("address_line1", F.coalesce("postal_code", F.lit("")))).alias("address"),
-            comparable_email().alias("email"),
-            comparable_phone().alias("phone"),
-            F.regexp_replace(comparable_email(), r"[+@].*|\.", "").alias("mailbox"),
-        ).withColumn("name", F.concat("first_name", "last_name"))
-    )
-    candidates = (
-        _link_to_lowest(profiles.select("customer_id", F.inline(_match_keys())))
-        .groupBy("customer_id", "matched_customer_id")
-        .agg(F.sort_array(F.collect_set("rule")).alias("evidence"))
-    )
-    own = _with_namesakes(profiles)
-    others = own.toDF(*(f"matched_{name}" for name in own.columns))
-    pairs = lookup(lookup(candidates, own, "customer_id", "inner"), others, "matched_customer_id", "inner")
-    shares_contact = (F.col("email") == F.col("matched_email")) | (F.col("phone") == F.col("matched_phone"))
-    likeness = {f"{field}_similarity": similarity(field, f"matched_{field}") for field in ("name", *CLUES)}
-    return (
-        pairs.where(~shares_contact.eqNullSafe(True))
-        .withColumns(likeness)
-        .select(*candidates.columns, *likeness, _match_probability().alias("probability"))
-        .where(F.col("probability") >= min_probability)
-    )
+    profiles = materialize(account_profiles(accounts))
+    keys = profiles.select("customer_id", F.inline(_match_keys()))
+    candidates = _pairs_sharing_a_key(keys, tile).groupBy("customer_id", "matched_customer_id")
+    candidates = candidates.agg(F.sort_array(F.collect_set("rule")).alias("evidence"))
+    return score_pairs(candidates, profiles).where(F.col("probability") >= min_probability)
 
 
-def _with_namesakes(profiles: DataFrame) -> DataFrame:
-    """Add how many strangers would bear each full name if first and last names paired by chance."""
-    counted = profiles
+def account_profiles(accounts: DataFrame) -> DataFrame:
+    """The distinct comparable details under their lowest id, with how common the name is.
+
+    `namesakes` is how many strangers would bear it if first and last names paired by chance, and
+    `local_namesakes` how many profiles do bear it in the same postal code.
+    """
+    details = accounts.select(
+        "customer_id",
+        *(fold_letters(part).alias(part) for part in ("first_name", "last_name")),
+        fold_letters("address_line1").alias("street"),
+        F.coalesce(fold_letters("postal_code"), F.lit("")).alias("postal_code"),
+        comparable_email().alias("email"),
+        comparable_phone().alias("phone"),
+    )
+    profiles = materialize(details.groupBy(*details.columns[1:]).agg(F.min("customer_id").alias("customer_id")))
+    total, counted = profiles.count(), profiles
     for part in ("first_name", "last_name"):
         bearers = profiles.groupBy(part).agg(F.greatest(F.count("*") - 1, F.lit(1)).alias(f"same_{part}"))
-        counted = lookup(counted, bearers, part, "inner")
-    return counted.withColumn("namesakes", F.col("same_first_name") / profiles.count() * F.col("same_last_name"))
+        counted = lookup(counted, bearers, part).fillna(total, f"same_{part}")
+    place = ["first_name", "last_name", "postal_code"]
+    return lookup(counted, profiles.groupBy(*place).agg(F.count("*").alias("local_namesakes")), place).withColumns(
+        {
+            "name": F.concat("first_name", "last_name"),
+            "address": F.concat("street", "postal_code"),
+            "mailbox": F.nullif(F.regexp_replace("email", r"[+@].*|\.", ""), F.lit("")),
+            "namesakes": F.try_divide(F.col("same_first_name"), F.lit(total)) * F.col("same_last_name"),
+        }
+    )
+
+
+def score_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add similarities and a `probability` to pairs of ids, leaving out those that share a contact."""
+    others = profiles.toDF(*(f"matched_{name}" for name in profiles.columns))
+    both = lookup(lookup(pairs, profiles, "customer_id", "inner"), others, "matched_customer_id", "inner")
+    shares_contact = (F.col("email") == F.col("matched_email")) | (F.col("phone") == F.col("matched_phone"))
+    likeness = {f"{field}_similarity": similarity(field, f"matched_{field}") for field in ("name", *CLUES)}
+    scored = both.where(~shares_contact.eqNullSafe(True)).withColumns(likeness)
+    return scored.select(*pairs.columns, *likeness, _match_probability().alias("probability"))
 
 
 def _match_probability() -> Column:
     odds = TWIN_ODDS / F.greatest("namesakes", "matched_namesakes")
     odds *= F.when(F.col("name_similarity") < 1, MISSPELLING_ODDS).otherwise(1)
+    odds *= F.when(F.isnull("first_name") | F.isnull("matched_first_name"), SURNAME_ONLY_ODDS).otherwise(1)
     for field, clue in CLUES.items():
         is_alike = F.col(f"{field}_similarity") >= clue.min_similarity
         odds *= F.when(is_alike, clue.if_alike).when(~is_alike, clue.if_unlike).otherwise(1)
@@ -116,27 +133,50 @@ def _match_probability() -> Column:
 
 
 def _match_keys() -> Column:
-    """For each rule, a key per way of leaving out one character of its loose field.
+    """For each rule, the hashes of its exact fields with each variant of its loose one.
 
-    Two texts that are one insertion, deletion, substitution or swap apart share such a key.
+    Texts one insertion, deletion, substitution or swap apart share a one-deletion variant. Two accounts are
+    compared if they share a key and at least one of them `seeks` by it.
     """
-    mailbox = F.nullif(F.regexp_replace("mailbox", r"\P{L}", ""), F.lit(""))
-    name, address, phone = F.col("name"), F.col("address"), F.col("phone")
-    exact_and_loose = {
-        "SAME_ADDRESS_LIKE_NAME": (address, name),
-        "SAME_MAILBOX_LIKE_NAME": (mailbox, name),
-        "SAME_NAME_LIKE_ADDRESS": (name, address),
-        "SAME_NAME_LIKE_PHONE": (name, phone),
-    }
-
-    def keys_of(rule: str, exact: Column, loose: Column) -> Column:
-        keys = F.transform(
-            one_deletion_variants(loose),
-            lambda variant: F.struct(F.lit(rule).alias("rule"), F.xxhash64(exact, variant).alias("key")),
-        )
-        return F.when(exact.isNotNull() & loose.isNotNull(), keys).otherwise(F.array())
-
-    return F.concat(*(keys_of(rule, *fields) for rule, fields in exact_and_loose.items()))
+    name, address, mailbox = F.col("name"), F.col("address"), F.col("mailbox")
+    # Digits are all that tells the mailboxes of a common name apart, so only a rare name may ignore them.
+    mailbox_letters = F.nullif(F.regexp_replace(mailbox, r"\P{L}", ""), F.lit(""))
+    is_rare = F.col("namesakes") < TWIN_ODDS * CLUES["mailbox"].if_alike
+    locality = F.when(F.col("local_namesakes") > 1, F.concat_ws(" ", name, "postal_code"))
+    like_streets = segment_keys(F.col("street"), CLUES["address"].min_similarity)
+    name_parts = F.array_compact(F.array(F.concat("first_name", F.lit(" ")), F.concat(F.lit(" "), "last_name")))
+    rules = [
+        ("SAME_ADDRESS_LIKE_NAME", address, one_deletion_variants(name), True),
+        ("SAME_ADDRESS_PART_OF_NAME", address, name_parts, name.isNull()),
+        ("SAME_MAILBOX_LIKE_NAME", F.concat(mailbox, F.lit("@")), one_deletion_variants(name), True),
+        ("SAME_MAILBOX_LIKE_NAME", mailbox_letters, F.array(name), is_rare & name.isNotNull()),
+        ("SAME_NAME_LIKE_ADDRESS", name, one_deletion_variants(address), True),
+        ("SAME_NAME_LIKE_ADDRESS", locality, like_streets, True),
+        ("SAME_NAME_LIKE_PHONE", name, one_deletion_variants(F.col("phone")), True),
+    ]
+
+    def keys_of(rule: str, exact: Column, variants: Column, seeks: Column | bool) -> Column:
+        def key(variant: Column) -> Column:
+            hashed = F.xxhash64(exact, variant)
+            return F.struct(F.lit(rule).alias("rule"), hashed.alias("key"), F.lit(seeks).alias("seeks"))
+
+        return F.coalesce(F.when(exact.isNotNull(), F.transform(variants, key)), F.array())
+
+    return F.concat(*(keys_of(*rule) for rule in rules))
+
+
+def _pairs_sharing_a_key(keys: DataFrame, tile: int) -> DataFrame:
+    """Each such pair, higher id first. A large key is dealt into blocks, and each pair of blocks joins apart."""
+    scope, account = ["rule", "key"], F.col("customer_id")
+    sizes = keys.groupBy(*scope).agg(F.count("*").alias("accounts"), F.bool_or("seeks").alias("is_sought"))
+    shared = materialize(lookup(keys, sizes.where((F.col("accounts") > 1) & F.col("is_sought")), scope, "inner"))
+    blocks = F.ceil(F.col("accounts") / tile)
+    own_block, every_block = F.pmod(F.xxhash64(account), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    seekers = shared.where("seeks").select(*scope, account.alias("one"), own_block.alias("row"), every_block.alias("col"))
+    holders = shared.select(*scope, account.alias("other"), "seeks", every_block.alias("row"), own_block.alias("col"))
+    met = seekers.join(holders, [*scope, "row", "col"]).where((F.col("one") > F.col("other")) | ~F.col("seeks"))
+    ends = F.greatest("one", "other").alias("customer_id"), F.least("one", "other").alias("matched_customer_id")
+    return met.select("rule", *ends)
 
 
 def _link_to_lowest(keys: DataFrame) -> DataFrame:

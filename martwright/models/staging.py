@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.text import normalize_email, parse_flag
 from martwright.operators.dedupe import greatest_per_key
 from martwright.sources import feeds
 from martwright.sources.feeds import LINEAGE, Feed
 
-# What staging does to which column. Codes are upper-cased but not trimmed, so that padded ones
-# still show up in the checks. `trim` removes spaces only.
+# What staging does to which column, as SQL, so that it can also be stored in a view. Codes are upper-cased
+# but not trimmed, so that padded ones still show up in the checks. `trim` removes spaces only. A flag is
+# true only for the word `true` in any case; `1`, `yes` and padded text are false.
+NAME, EMAIL, CODE, FLAG = "trim({})", "lower(trim({}))", "upper({})", "upper({}) = 'TRUE'"
 CLEANING = {
-    feeds.CUSTOMERS: {"first_name": F.trim, "last_name": F.trim, "email": normalize_email, "loyalty_tier": F.upper},
-    feeds.PRODUCTS: {"product_name": F.trim, "is_active": parse_flag},
-    feeds.STORES: {"store_name": F.trim, "store_type": F.upper},
-    feeds.ORDERS: {"order_status": F.upper, "payment_method": F.upper, "currency": F.upper},
+    feeds.CUSTOMERS: {"first_name": NAME, "last_name": NAME, "email": EMAIL, "loyalty_tier": CODE},
+    feeds.PRODUCTS: {"product_name": NAME, "is_active": FLAG},
+    feeds.STORES: {"store_name": NAME, "store_type": CODE},
+    feeds.ORDERS: {"order_status": CODE, "payment_method": CODE, "currency": CODE},
     feeds.ORDER_ITEMS: {},
     feeds.INVENTORY_SNAPSHOTS: {},
 }
@@ -42,7 +43,7 @@ def view_name(feed: Feed) -> str:
 
 def cleaned(raw_rows: DataFrame, feed: Feed) -> DataFrame:
     """Tidy a feed's raw rows, keeping their lineage."""
-    return raw_rows.withColumns({name: clean(name) for name, clean in CLEANING[feed].items()})
+    return raw_rows.withColumns({name: F.expr(rule.format(name)) for name, rule in CLEANING[feed].items()})
 
 
 def staged(raw_rows: DataFrame, feed: Feed) -> DataFrame:
@@ -50,6 +51,12 @@ def staged(raw_rows: DataFrame, feed: Feed) -> DataFrame:
     return cleaned(raw_rows, feed).drop(*LINEAGE)
 
 
+def staging_sql(raw_name: str, feed: Feed) -> str:
+    """The staging model as a statement over the raw table of that name."""
+    columns = (CLEANING[feed].get(name, "{}").format(name) + f" AS {name}" for name in feed.columns)
+    return f"SELECT {', '.join(columns)} FROM {raw_name}"
+
+
 def newest_deliveries(raw_rows: DataFrame, feed: Feed) -> DataFrame:
     """One raw row per record. Loads only append, so corrections and copies pile up in raw."""
     grain, recency = ([feed.key], RECENCY) if feed.key else (COUNT_GRAIN, COUNT_RECENCY)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martwright.functions import casts, dates, money, text
 from martwright.functions.keys import NULL_PART, surrogate_key
 from martwright.models.calendar import CALENDAR, Calendar, date_dimension
+from martwright.models.staging import EMAIL, FLAG
 from martwright.runtime.frames import local_table
 from tests.support import assert_same_rows, sample_data, specified
 
@@ -30,6 +31,10 @@ def evaluate(spark):
     return over
 
 
+def staging_rule(rule: str):
+    return lambda _: F.expr(rule.format("value"))
+
+
 def test_blank_means_what_python_strips(evaluate):
     spaces = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
     assert all(evaluate(text.is_blank, "string", [None, "", *spaces, "".join(spaces)]))
@@ -37,12 +42,12 @@ def test_blank_means_what_python_strips(evaluate):
 
 
 def test_only_the_word_true_is_a_true_flag(evaluate):
-    flags = evaluate(text.parse_flag, "string", ["TRUE", "tRue", " TRUE", "1", "yes", None])
+    flags = evaluate(staging_rule(FLAG), "string", ["TRUE", "tRue", " TRUE", "1", "yes", None])
     assert flags == [True, True, False, False, False, None]
 
 
 def test_emails_lose_spaces_but_not_tabs(evaluate):
-    assert evaluate(text.normalize_email, "string", [" A@B ", "\tÅ@B"]) == ["a@b", "\tå@b"]
+    assert evaluate(staging_rule(EMAIL), "string", [" A@B ", "\tÅ@B"]) == ["a@b", "\tå@b"]
 
 
 def test_letters_are_folded_for_matching(evaluate):

@@ -11,14 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.mining import queries
-from martwright.mining.identity import probable_matches
+from martwright.mining.identity import account_profiles, probable_matches, score_pairs
 from martwright.models.catalog import open_models
 from martwright.operators.cooccurrence import frequent_itemsets, neighbour_counts
 from martwright.operators.graph import basket_pagerank, connected_components
 from martwright.runtime.frames import local_table
 from martwright.sources.feeds import CUSTOMERS
 from tests.builders import raw_frame
-from tests.support import sample_data, specified, tuples
+from tests.support import assert_same_rows, sample_data, specified, tuples
 
 
 def random_baskets() -> list[list[int]]:
@@ -94,6 +94,46 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert tuples(components) == [(node, node // 1000 * 1000) for node in [*range(1000), *range(2000, 3003)]]
 
 
+def account_table(spark, accounts):
+    names = ("customer_id", "first_name", "last_name", "email", "phone", "address_line1", "postal_code")
+    return raw_frame(spark, CUSTOMERS, *(dict(zip(names, account)) for account in accounts))
+
+
+@pytest.mark.parametrize("strangers", [[], [("A0", "Ivo", "Brandt", "ivo.brandt77@three.example", None, "9 Elm Way")]])
+def test_twins_match_whoever_else_shares_their_name_and_even_with_half_a_name(spark, strangers):
+    accounts = [
+        ("A1", "Ivo", "Brandt", "ivo.brandt@one.example", None, "1200 North Harbour Street"),
+        ("A2", "Ivo", "Brandt", "ivobrandt@two.example", None, "1200 Nrth Harbor Street"),
+        ("B1", "Marta", "Quill", "mq@one.example", None, "12 Fen Lane"),
+        ("B2", "Marta", "-", "marta@two.example", None, "12 Fen Lane"),
+    ]
+    matches = probable_matches(account_table(spark, accounts + strangers))
+    assert tuples(matches, "customer_id", "matched_customer_id") == [("A2", "A1"), ("B2", "B1")]
+
+
+def test_probable_matches_equal_scoring_every_pair_of_namesakes(spark):
+    random = Random(2)
+
+    def mistyped(text: str) -> str:
+        return "".join(letter if random.random() < 0.93 else random.choice(["", "x", letter + "q"]) for letter in text)
+
+    streets = ["1200 North Harbour Street", "7 Old Mill Row", "45 Lower Cathedral Gardens East, Flat 12"] * 30
+    accounts = [(f"A{n:02}", "Ivo", "Brandt", f"{n}@one.example", None, mistyped(at)) for n, at in enumerate(streets)]
+    table = account_table(spark, accounts)
+    ids = [(high[0], low[0]) for low, high in combinations(accounts, 2)]
+    every_pair = local_table(spark, ids, "customer_id string, matched_customer_id string")
+    expected = score_pairs(every_pair, account_profiles(table)).where("probability >= 0.5").toArrow()
+    assert 200 < expected.num_rows < len(ids) / 3
+    assert_same_rows(probable_matches(table, tile=4).drop("evidence"), expected)
+
+
+def test_a_very_common_name_is_not_compared_pair_by_pair(spark):
+    random = Random(4)
+    homes = [(f"{random.randrange(9999)} High Street", str(random.randrange(10**5))) for _ in range(1500)]
+    accounts = [(f"A{n}", "Jo", "Smith", f"jo.smith{n}@one.example", None, *home) for n, home in enumerate(homes)]
+    assert probable_matches(account_table(spark, accounts), min_probability=0).count() < len(accounts) / 10
+
+
 def test_probable_matches_survive_typing_errors_but_not_coincidence(spark):
     accounts = [
         ("A1", "Märta", "Quill", "marta.quill@one.example", "555-010-1111", "12 Fen Lane"),
@@ -106,11 +146,13 @@ def test_probable_matches_survive_typing_errors_but_not_coincidence(spark):
         ("C1", None, None, "x@one.example", None, "3 Mill Row"),
         ("C2", None, None, "y@one.example", None, "3 Mill Row"),
     ]
-    names = ("customer_id", "first_name", "last_name", "email", "phone", "address_line1")
-    matches = probable_matches(raw_frame(spark, CUSTOMERS, *(dict(zip(names, account)) for account in accounts)))
+    matches = probable_matches(account_table(spark, accounts))
     assert tuples(matches, "customer_id", "matched_customer_id", "evidence") == [
         ("A2", "A1", ["SAME_ADDRESS_LIKE_NAME"]),
+        ("A3", "A2", ["SAME_ADDRESS_LIKE_NAME"]),
         ("B2", "B1", ["SAME_MAILBOX_LIKE_NAME", "SAME_NAME_LIKE_PHONE"]),
+        # B3's other address speaks against B1, but B2 gives none.
+        ("B3", "B2", ["SAME_MAILBOX_LIKE_NAME"]),
     ]
 
 
