@@ -35,6 +35,8 @@ SALES_COLUMNS = (
 )
 SALES_KEY = ("order_item_id",)
 INVENTORY_KEY = ("date_key", "store_key", "product_key")
+# Tells stock rows apart even where the store or product is unknown and its key is null.
+STOCK_ROW_KEY = ("date_key", "inventory_key")
 
 # Where a lookup fails, a sales row remembers the id that it was looking for, for a later repair.
 UNMATCHED_IDS = {subject: f"_unmatched_{subject}_id" for subject in ("customer", "product", "store")}

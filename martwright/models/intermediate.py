@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import gross_margin, margin_ratio, safe_divide
-from martwright.operators.joins import lookup, matching
+from martwright.operators.joins import lookup
+from martwright.operators.sieve import Sieve, matching_few
 from martwright.runtime.scratch import materialize
 
 MarginFormula = Literal["ratio", "as_written"]
@@ -42,11 +43,16 @@ def narrow_to_orders(raw_items: DataFrame, raw_orders: DataFrame, wanted: DataFr
 
     A filter cannot be pushed below the choice of the newest row, as a correction may change the
     very value filtered on. So this keeps every delivery of the wanted orders, and every delivery of
-    each line that ever named one. Deduplication then sorts a day's rows rather than all history.
+    each line that ever named one. The rest of history is dropped at the scans and is never shuffled.
     """
     order_ids = materialize(wanted.select("order_id").distinct())
-    item_ids = materialize(matching(raw_items, order_ids, "order_id").select("order_item_id"))
-    return matching(raw_items, item_ids, "order_item_id"), matching(raw_orders, order_ids, "order_id")
+    item_ids = materialize(matching_few(raw_items, order_ids, "order_id").select("order_item_id"))
+    return _deliveries_of(raw_items, item_ids), _deliveries_of(raw_orders, order_ids)
+
+
+def _deliveries_of(raw_rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """An id comes once a batch and is never hot, so a plain join will do and deduplication reuses its shuffle."""
+    return Sieve(ids, ids.columns).passed(raw_rows).join(ids, ids.columns, "left_semi")
 
 
 def margin_as_written() -> Column:

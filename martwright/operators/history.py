@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martwright.errors import StaleExtractError
 from martwright.operators.joins import lookup
 from martwright.operators.merge import require_unique
 from martwright.runtime.frames import local_table
@@ -30,6 +31,7 @@ from martwright.sources.table import Table
 VERSION_COLUMNS = ("valid_from", "valid_to", "opened_batch_id", "opened_at")
 OPEN_PARTITION = "open"
 APPLIED_NOTE = "applied_batches"
+LATEST_NOTE = "latest_extract_at"
 
 
 class Extract(NamedTuple):
@@ -96,12 +98,17 @@ def apply_extracts(
     )
 
 
+def restart_history(history: Table) -> None:
+    """Forget all versions and applied extracts. Only safe while the source still holds every extract."""
+    history.replace(history.read([]), F.lit(OPEN_PARTITION))
+
+
 def update_history(history: Table, rows: DataFrame, key: str, updated_at: str = "updated_at") -> None:
     """Apply the extracts in `rows` that the stored history has not seen yet.
 
     Only the open versions are read and rewritten; closed ones never change again. The applied
     batch ids are published with the rows, so a stopped or repeated run neither loses nor doubles
-    a version.
+    a version. An extract older than one already applied is refused: it would delete whoever joined since.
     """
     applied = history.note(APPLIED_NOTE, [])
     pending = rows.where(~F.col("_batch_id").isin(applied))
@@ -111,11 +118,17 @@ def update_history(history: Table, rows: DataFrame, key: str, updated_at: str =
     started = history.exists()
     if started and not extracts:
         return
+    latest = datetime.fromisoformat(history.note(LATEST_NOTE, datetime.min.isoformat()))
+    if extracts and extracts[0].run_time < latest:
+        raise StaleExtractError(
+            f"extract {extracts[0].batch_id} of {extracts[0].run_time} is older than the one of {latest} "
+            f"that {history.name} already holds; withdraw that batch"
+        )
     open_versions = history.read([OPEN_PARTITION]) if started else None
     applied = applied + [extract.batch_id for extract in extracts]
     history.replace_partitions(
         apply_extracts(pending, key, extracts, open_versions, updated_at),
         partition_by=F.when(F.col("valid_to").isNull(), OPEN_PARTITION).otherwise(f"closed-{len(applied)}"),
         cleared=[OPEN_PARTITION],
-        notes={APPLIED_NOTE: applied},
+        notes={APPLIED_NOTE: applied, LATEST_NOTE: (extracts[-1].run_time if extracts else latest).isoformat()},
     )

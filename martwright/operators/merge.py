@@ -11,20 +11,27 @@ from pyspark.sql import functions as F
 from martwright.errors import DuplicateKeyError
 from martwright.operators.dedupe import repeated_keys
 from martwright.operators.joins import lookup
+from martwright.operators.sieve import Sieve
 from martwright.runtime.scratch import materialize, scratch_scope
 from martwright.runtime.session import run_concurrently
-from martwright.sources.table import Notes, Table
+from martwright.sources.table import NULL_PARTITION, PARTITION_COLUMN_NOTE, Notes, Table
 
 
 class Partitioning(NamedTuple):
-    """How a table is divided: `naming` turns the values of `column` into a few partition names."""
+    """How a table is divided: by the values of `column`, or by the names that `naming` turns them into."""
 
     column: str
-    naming: Callable[[Column], Column]
+    naming: Callable[[Column], Column] | None = None
 
     @property
     def expression(self) -> Column:
-        return F.coalesce(self.naming(F.col(self.column)).cast("string"), F.lit("other"))
+        name = self.naming(F.col(self.column)) if self.naming else F.col(self.column)
+        return F.coalesce(name.cast("string"), F.lit(NULL_PARTITION))
+
+    @property
+    def notes(self) -> Notes:
+        """What a table that is wholly divided this way should remember."""
+        return {PARTITION_COLUMN_NOTE: None if self.naming else self.column}
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], nulls_match: bool = False) -> None:
@@ -71,28 +78,36 @@ def merge_into(
     *,
     nulls_match: bool = False,
     keep: Column | None = None,
+    withdrawn: DataFrame | None = None,
     action_column: str | None = None,
     notes: Notes | None = None,
 ) -> None:
     """Upsert `changes` into a stored table, rewriting only the partitions that they touch.
 
     The table is created if need be. Merged rows that fail `keep` are left out, which lets a change
-    withdraw a row. The result is published in one step, so a merge that stops can be run again.
+    withdraw a row. So are stored rows with a key in `withdrawn`, unless a change brings it back. The result
+    is published in one step, so a merge that stops can be run again.
     """
     with scratch_scope(table.spark):
         changes = materialize(changes)
-        stored = table.read_or_empty(changes.schema)
-        places = changes.select(partitioning.expression)
-        if partitioning.column not in key:
+        exists = table.exists()
+        keys = changes.select(*key) if withdrawn is None else changes.select(*key).union(withdrawn.select(*key))
+        places = (keys if partitioning.column in key else changes).select(partitioning.expression)
+        if exists and partitioning.column not in key:
             # A change may move its row, so the partition that the row is leaving is rewritten too.
-            replaced = lookup(stored, changes.select(*key), key, "left_semi", nulls_match=nulls_match)
+            stored = table.read()
+            sieve = Sieve(keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in key)), key)
+            replaced = lookup(sieve.passed(stored), keys, key, "left_semi", nulls_match=nulls_match)
             places = places.union(replaced.select(partitioning.expression))
         _, found = run_concurrently(
             table.spark, [lambda: require_unique(changes, key, nulls_match), places.distinct().collect]
         )
         touched = {name for (name,) in found}
 
-        affected = table.read(touched) if table.exists() else stored
+        affected = table.read(touched) if exists else table.read_or_empty(changes.schema)
+        if withdrawn is not None:
+            affected = lookup(affected, withdrawn.select(*key).distinct(), key, "left_anti", nulls_match=nulls_match)
         merged = upsert(affected, changes, key, nulls_match=nulls_match, action_column=action_column)
         remaining = merged if keep is None else merged.where(keep)
+        notes = notes if exists else {**partitioning.notes, **(notes or {})}
         table.replace_partitions(remaining, partitioning.expression, touched, notes)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import matching
+
 # The table has at most this many rows of two longs, however many keys there are. It stops about
 # 97% of other rows at eight keys a word, and fewer beyond that.
 WORDS = 1 << 21
@@ -40,3 +42,8 @@ class Sieve:
         places = (F.shiftright(hashed, 58 - 6 * bit).bitwiseAND(63).cast("int") for bit in range(BITS_PER_KEY))
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
         return F.pmod(hashed, self._words), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+
+def matching_few(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Like `matching`, where few of many rows match: the rest are dropped at the scan and never shuffled."""
+    return matching(Sieve(other, on).passed(rows), other, on)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
@@ -15,8 +16,10 @@ from martwright.operators.history import update_history
 from martwright.operators.merge import merge_into
 from martwright.plans.fact_loads import changed_since, load_fact, partitioning_of, repair_sales_keys
 from martwright.runtime.frames import union_all
+from martwright.runtime.scratch import scratch_scope
 from martwright.runtime.session import run_concurrently
 from martwright.sources import feeds
+from martwright.sources.names import create_namespace, is_named, name_table
 from martwright.sources.raw import RawTables
 from martwright.sources.warehouse import Warehouse
 
@@ -28,6 +31,27 @@ def publish_staging_view(raw: RawTables, feed: feeds.Feed) -> DataFrame:
     return raw[feed].sparkSession.table(name)
 
 
+def publish_names(warehouse: Warehouse) -> list[str]:
+    """Put each raw table and model in the session's catalog as `<layer>.<name>`, and return those names.
+
+    They follow every later write by a session with that catalog. Staging views follow the raw tables.
+    A catalog shows one warehouse at a time.
+    """
+    spark, layers = warehouse.spark, {"raw": [feed.name for feed in feeds.FEEDS], **LAYERS}
+    for layer in layers:
+        create_namespace(spark, layer, f"{warehouse.root}/{layer}")
+    for feed in feeds.FEEDS:
+        if not warehouse.raw_table(feed).exists():
+            warehouse.raw_table(feed).replace(warehouse.raw()[feed], F.col("_batch_id"))
+    tables = {f"{layer}.{name}": warehouse.table(layer, name) for layer, names in layers.items() for name in names}
+    unnamed = [(table, name) for name, table in tables.items() if table.exists() and not is_named(table, name)]
+    run_concurrently(spark, [partial(name_table, *pair) for pair in unnamed])
+    for feed in feeds.FEEDS:
+        statement = staging.staging_sql(f"raw.{feed.name}", feed)
+        spark.sql(f"CREATE OR REPLACE VIEW staging.{staging.view_name(feed)} AS {statement}")
+    return list(tables)
+
+
 def update_customer_history(warehouse: Warehouse) -> None:
     """Apply the new customer extracts. Old ones may be gone from raw, so history is never rebuilt."""
     extracts = staging.cleaned(warehouse.raw().customers, feeds.CUSTOMERS)
@@ -76,13 +100,16 @@ def build_star_schema(
     partition_by: str | None = None,
     calendar: Calendar | None = None,
     run_id: str | None = None,
+    stock_key: Sequence[str] = facts.INVENTORY_KEY,
+    names: bool = True,
 ) -> PublishedModels:
     """Bring every model up to date with the raw tables.
 
     Dimensions are replaced and facts are merged past their marks, or rebuilt on `full_refresh`.
     The intermediate tables serve analysts and reports, not the facts. They are rewritten in full,
     so a very large warehouse may prefer never to store them: pass `intermediates=False`. Once
-    stored they are always kept up to date, or reports would go stale.
+    stored they are always kept up to date, or reports would go stale. A warehouse with raw tables of its own
+    is then published in the session's catalog, unless `names` is false.
     """
     for feed in feeds.FEEDS:
         publish_staging_view(warehouse.raw(), feed)
@@ -94,11 +121,13 @@ def build_star_schema(
     )
     steps = [
         partial(load, warehouse.fct_sales, facts.SALES_KEY, models.sales_after),
-        partial(load, warehouse.fct_inventory_daily, facts.INVENTORY_KEY, models.inventory_after),
+        partial(load, warehouse.fct_inventory_daily, stock_key, models.inventory_after),
     ]
     if intermediates or warehouse.int_order_items_enriched.exists():
         steps += [partial(build_enriched_lines, warehouse), partial(build_enriched_counts, warehouse)]
     run_concurrently(warehouse.spark, steps)
+    if names and warehouse.keeps_raw:
+        publish_names(warehouse)
     return models
 
 
@@ -109,12 +138,13 @@ def catch_up(warehouse: Warehouse, since: date | datetime) -> None:
     Stock rows are matched on `inventory_key`, so those with an unknown store or product are not doubled.
     """
     # Merging moves the marks, so the regular load must first take all that lies past them.
-    build_star_schema(warehouse, intermediates=False)
-    changes = PublishedModels(warehouse.over(changed_since(warehouse.raw(), since)))
-    sales, stock = warehouse.fct_sales, warehouse.fct_inventory_daily
-    merge_into(sales, changes.sales_after(None), facts.SALES_KEY, partitioning_of(sales))
-    merge_into(stock, changes.inventory_after(None), ["date_key", "inventory_key"], partitioning_of(stock))
-    repair_sales_keys(sales, changes)
+    build_star_schema(warehouse, intermediates=False, stock_key=facts.STOCK_ROW_KEY)
+    with scratch_scope(warehouse.spark):
+        changes = PublishedModels(warehouse.over(changed_since(warehouse.raw(), since)))
+        sales, stock = warehouse.fct_sales, warehouse.fct_inventory_daily
+        merge_into(sales, changes.sales_after(None), facts.SALES_KEY, partitioning_of(sales))
+        merge_into(stock, changes.inventory_after(None), facts.STOCK_ROW_KEY, partitioning_of(stock))
+        repair_sales_keys(sales, changes)
 
 
 def measure_models(models: Models) -> DataFrame:

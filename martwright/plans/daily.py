@@ -30,7 +30,12 @@ class DailyRun:
 
 
 def run_daily(
-    warehouse: Warehouse, batches: Sequence[Batch], *, intermediates: bool = True, checks: Sequence[Check] = ALL_CHECKS
+    warehouse: Warehouse,
+    batches: Sequence[Batch],
+    *,
+    intermediates: bool = True,
+    names: bool = True,
+    checks: Sequence[Check] = ALL_CHECKS,
 ) -> DailyRun:
     """Load the batches, update history, dimensions and facts, then run and store the checks.
 
@@ -39,7 +44,7 @@ def run_daily(
     """
     run_id = ",".join(sorted(batch.batch_id for batch in batches)) or None
     load = load_batches(warehouse, batches)
-    models = build_star_schema(warehouse, intermediates=intermediates, run_id=run_id)
+    models = build_star_schema(warehouse, intermediates=intermediates, run_id=run_id, names=names)
     return DailyRun(load, run_checks(checks, models, warehouse.check_results, run_id))
 
 

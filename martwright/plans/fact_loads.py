@@ -16,17 +16,18 @@ from martwright.functions.dates import from_date_key, to_date_key
 from martwright.models import facts, staging
 from martwright.models.calendar import CALENDAR, Calendar
 from martwright.models.catalog import Models
-from martwright.operators.joins import lookup, matching
+from martwright.operators.joins import lookup
 from martwright.operators.merge import Partitioning, merge_into
-from martwright.runtime.scratch import materialize
+from martwright.operators.sieve import Sieve, matching_few
+from martwright.runtime.scratch import materialize, scratch_scope
 from martwright.sources import feeds
 from martwright.sources.raw import RawTables
 from martwright.sources.table import Table
 
-# A merge rewrites whole partitions, so a fact of many terabytes a month is better divided by day.
+# A merge rewrites whole partitions, so facts are divided by day. Months suit a small or rarely loaded one.
 # Either way a partition is named by a date key: its own day, or day 0 of its month.
 BY_MONTH = Partitioning("date_key", lambda key: key - key % 100)
-BY_DAY = Partitioning("date_key", lambda key: key)
+BY_DAY = Partitioning("date_key")
 PARTITIONINGS = {"month": BY_MONTH, "day": BY_DAY}
 
 RUN_NOTE = "last_run"
@@ -67,11 +68,13 @@ def load_fact(
     null in their key, which every run takes again and none can match.
     """
     if full_refresh or not fact.exists():
-        period = partition_by or fact.note(PARTITIONING_NOTE, "month")
-        fact.replace(rows_after(None), PARTITIONINGS[period].expression, {RUN_NOTE: run_id, PARTITIONING_NOTE: period})
+        period = partition_by or fact.note(PARTITIONING_NOTE, "day")
+        notes = {**PARTITIONINGS[period].notes, RUN_NOTE: run_id, PARTITIONING_NOTE: period}
+        fact.replace(rows_after(None), PARTITIONINGS[period].expression, notes)
     elif run_id is None or run_id != fact.note(RUN_NOTE):
-        changes = rows_after(high_water_mark(fact, calendar))
-        merge_into(fact, changes, key, partitioning_of(fact), notes={RUN_NOTE: run_id})
+        with scratch_scope(fact.spark):
+            changes = rows_after(high_water_mark(fact, calendar))
+            merge_into(fact, changes, key, partitioning_of(fact), notes={RUN_NOTE: run_id})
 
 
 def affected_by(raw: RawTables, recent: RawTables) -> RawTables:
@@ -84,13 +87,13 @@ def affected_by(raw: RawTables, recent: RawTables) -> RawTables:
     def affected_items() -> DataFrame:
         recent_orders = recent.orders.select("order_id", F.lit(True).alias("order_is_recent")).distinct()
         suspects = materialize(
-            matching(raw.order_items, recent.orders, "order_id")
+            matching_few(raw.order_items, recent.orders, "order_id")
             .select("order_item_id", F.lit(False).alias("line_is_recent"))
             .union(recent.order_items.select("order_item_id", F.lit(True)))
             .groupBy("order_item_id")
             .agg(F.bool_or("line_is_recent").alias("line_is_recent"))
         )
-        deliveries = lookup(raw.order_items, suspects, "order_item_id", "inner")
+        deliveries = Sieve(suspects, "order_item_id").passed(raw.order_items).join(suspects, "order_item_id")
         standing = lookup(staging.newest_deliveries(deliveries, feeds.ORDER_ITEMS), recent_orders, "order_id")
         # A line may have moved from the recent order to one that has not changed.
         return standing.where(F.col("line_is_recent") | F.col("order_is_recent")).select(*raw.order_items.columns)
@@ -99,9 +102,9 @@ def affected_by(raw: RawTables, recent: RawTables) -> RawTables:
         if feed is feeds.ORDER_ITEMS:
             return materialize(affected_items())
         if feed is feeds.ORDERS:
-            return matching(raw.orders, narrowed.order_items, "order_id")
+            return matching_few(raw.orders, narrowed.order_items, "order_id")
         if feed is feeds.INVENTORY_SNAPSHOTS:
-            return matching(raw[feed], recent[feed], staging.COUNT_GRAIN)
+            return matching_few(raw[feed], recent[feed], staging.COUNT_GRAIN)
         return raw[feed]
 
     narrowed = RawTables(narrow)

@@ -8,7 +8,7 @@ names the folders now making up the table:
     <table>/versions/0000000007.json
 
 A job that stops before publishing has changed nothing, and readers keep the version they opened.
-Nothing is ever deleted; `Table.superseded_folders` says what a retention job may remove.
+No write deletes anything; `Table.clean_up` deals with the folders that are no longer read.
 """
 
 from __future__ import annotations
@@ -17,25 +17,47 @@ import json
 import logging
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
-from typing import Any
+from datetime import datetime
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.errors import ConcurrentWriteError, SchemaMismatchError, TableNotFoundError
+from martwright.functions.dates import utc_now
+from martwright.operators.joins import lookup
 from martwright.runtime.files import Files, without_globbing
+from martwright.runtime.frames import local_table
 
 log = logging.getLogger(__name__)
 
 DATA = "data"
 PARTITION = "_partition"
+NULL_PARTITION = "other"
+# Names the column, if any, whose values are the partition names. Filters on it then skip whole folders.
+PARTITION_COLUMN_NOTE = "partition_column"
 
 Notes = Mapping[str, Any]
 
 
+class Locations(NamedTuple):
+    """Where each partition lies, by its name."""
+
+    own: dict[str, str]
+    adopted: dict[str, str]
+
+
+class Cleanup(NamedTuple):
+    """`left` lists the expired folders that another run wrote, and that only the operator may remove."""
+
+    bytes_freed: int
+    left: list[str]
+
+
 @dataclass(frozen=True)
 class Version:
     """One published state of a table."""
@@ -44,6 +66,7 @@ class Version:
     columns: list[dict] = field(default_factory=list)
     folders: dict[str, str] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    published_at: str = datetime.min.isoformat()
 
     @property
     def schema(self) -> StructType:
@@ -54,14 +77,15 @@ class Table:
     """A Parquet table that changes all at once or not at all. It expects one writer at a time.
 
     Every write takes `notes`: small JSON values published together with the rows. Jobs record
-    their progress there, which is what makes repeating a stopped job safe.
+    their progress there, which is what makes repeating a stopped job safe. `on_publish` runs after each.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, on_publish: Callable[[Table], None] | None = None):
         self.spark = spark
         self.path = path
         self.name = path.rpartition("/")[2]
         self._files = Files(spark)
+        self._on_publish = on_publish
 
     def exists(self) -> bool:
         return self._latest().number > 0
@@ -72,14 +96,32 @@ class Table:
     def note(self, name: str, default: Any = None) -> Any:
         return self._latest().notes.get(name, default)
 
+    def schema(self) -> StructType:
+        return self._latest().schema
+
+    def locations(self) -> Locations:
+        root, folders = self._files.qualified(self.path), self._latest().folders
+        own = {name: f"{root}/{folder}" for name, folder in folders.items() if folder.startswith(f"{DATA}/")}
+        return Locations(own, {name: folder for name, folder in folders.items() if name not in own})
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """Scan the table, or just the named partitions of it."""
         version = self._latest()
         if not version.number:
             raise TableNotFoundError(f"no table has been published at {self.path}")
-        wanted = [name for name in version.folders if partitions is None or name in partitions]
-        folders = [without_globbing(self._locate(version.folders[name])) for name in wanted]
-        return self.spark.read.schema(version.schema).parquet(*folders)
+        if not (column := version.notes.get(PARTITION_COLUMN_NOTE)):
+            return self._scan(version, partitions)
+        # Partitions of different writes have different parent folders, which Spark accepts only when told to.
+        rows = self._scan(version, partitions, basePath=f"{self.path}/{DATA}", ignoreInvalidPartitionPaths="true")
+        if PARTITION not in rows.columns:
+            return rows
+        return rows.withColumn(column, F.col(PARTITION).try_cast(version.schema[column].dataType)).drop(PARTITION)
+
+    def read_all_files(self) -> DataFrame:
+        """Scan every data file in the table's own storage, live or not."""
+        return self.spark.read.schema(self.schema()).parquet(
+            without_globbing(f"{self.path}/{DATA}"), recursiveFileLookup=True
+        )
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """Scan the table; before its first write, give no rows of `schema`."""
@@ -99,6 +141,7 @@ class Table:
         """
         base = self._latest()
         ((write_id, folder),) = self._write(rows, None).items()
+        notes = {**(notes or {}), PARTITION_COLUMN_NOTE: None}
         self._publish(base, rows.schema, {partition or write_id: folder}, notes, cleared)
 
     def replace_partitions(
@@ -110,22 +153,69 @@ class Table:
         """
         self._publish(self._latest(), rows.schema, self._write(rows, partition_by), notes, cleared)
 
+    def rewrite(self, find: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the partitions in which `find` leaves a row through `change`. Both must keep all columns.
+
+        An adopted partition becomes the table's own; the data outside stays as it is.
+        """
+        version = self._latest()
+        if not version.folders:
+            return
+        touched = {name for (name,) in find(self._scan_labelled(version)).select(PARTITION).distinct().collect()}
+        if touched:
+            written = self._write(change(self._scan_labelled(version, touched)), F.col(PARTITION))
+            self._publish(version, version.schema, written, None, touched)
+
     def adopt(self, parquet_path: str, schema: str) -> None:
         """Add Parquet data kept elsewhere to the table, without copying or changing it."""
         if not self._files.exists(parquet_path):
             raise TableNotFoundError(f"there is nothing to adopt at {parquet_path}")
         location = self._files.qualified(parquet_path)
-        self._publish(self._latest(), StructType.fromDDL(schema), {location: location}, None)
+        self._publish(self._latest(), StructType.fromDDL(schema), {location: location}, {PARTITION_COLUMN_NOTE: None})
 
-    def superseded_folders(self) -> list[str]:
-        """The table's own folders that its latest version does not use. Ask only between writes."""
-        in_use = set(self._latest().folders.values())
+    def superseded_folders(self, before: datetime = datetime.max) -> list[str]:
+        """The table's own folders that it has not read since `before`. Ask only between writes."""
+        version = self._latest()
+        in_use = set(version.folders.values())
+        while version.number > 1 and datetime.fromisoformat(version.published_at) > before:
+            version = self._version(version.number - 1)
+            in_use.update(version.folders.values())
         own = []
         for write in self._files.entries(f"{self.path}/{DATA}"):
             partitions = [f"{DATA}/{write.name}/{part.name}" for part in self._files.folders(write.path)]
             own += partitions if in_use.intersection(partitions) else [f"{DATA}/{write.name}"]
         return [self._locate(folder) for folder in own if folder not in in_use]
 
+    def clean_up(self, before: datetime) -> Cleanup:
+        """Remove those of the `superseded_folders` that this process wrote itself, and list the others."""
+        freed, left = 0, []
+        for folder in self.superseded_folders(before):
+            size = self._files.size(folder)
+            if self._files.remove_if_own(folder):
+                freed += size
+            else:
+                left.append(folder)
+        return Cleanup(freed, left)
+
+    def _scan(self, version: Version, partitions: Collection[str] | None, **options: str) -> DataFrame:
+        wanted = [name for name in version.folders if partitions is None or name in partitions]
+        folders = [without_globbing(self._locate(version.folders[name])) for name in wanted]
+        return self.spark.read.schema(version.schema).options(**options).parquet(*folders)
+
+    def _scan_labelled(self, version: Version, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows with the name of their partition, which is told by the file that they come from."""
+        own, adopted = ({self._files.uri(path): name for name, path in part.items()} for part in self.locations())
+        file = F.col("_metadata.file_path")
+        outside = (F.when(F.concat(file, F.lit("/")).startswith(f"{uri}/"), uri) for uri in adopted)
+        folder = F.coalesce(*outside, F.regexp_replace(file, "/[^/]*$", ""))
+        names = local_table(self.spark, (own | adopted).items(), f"_folder string, {PARTITION} string")
+        labelled = lookup(self._scan(version, partitions).withColumn("_folder", folder), names, "_folder")
+        stray = F.raise_error(F.concat(F.lit("the scan returned a folder that is no partition: "), "_folder"))
+        return labelled.withColumn(PARTITION, F.coalesce(PARTITION, stray)).drop("_folder")
+
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self._files.read_text(self._version_file(number)))) if number else Version()
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010}.json"
 
@@ -138,8 +228,7 @@ class Table:
         beyond = 1
         while not is_free(beyond):
             beyond *= 2
-        number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
-        return Version(**json.loads(self._files.read_text(self._version_file(number)))) if number else Version()
+        return self._version(bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1)
 
     def _locate(self, folder: str) -> str:
         """The table's own folders are recorded relative to it, so that it can be moved or copied."""
@@ -151,12 +240,15 @@ class Table:
         folder = f"{DATA}/{write_id}"
         if partition_by is None:
             rows.write.parquet(self._locate(folder))
+        else:
+            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+            balanced = rows.withColumn(PARTITION, partition_by).hint("rebalance", PARTITION)
+            balanced.write.parquet(self._locate(folder), partitionBy=PARTITION)
+        parts = [] if partition_by is None else self._files.folders(self._locate(folder))
+        self._files.record_as_own([self._files.qualified(self._locate(folder)), *(part.path for part in parts)])
+        if partition_by is None:
             return {write_id: folder}
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        balanced = rows.withColumn(PARTITION, partition_by).hint("rebalance", PARTITION)
-        balanced.write.parquet(self._locate(folder), partitionBy=PARTITION)
-        names = [entry.name for entry in self._files.folders(self._locate(folder))]
-        return {unquote(name.removeprefix(f"{PARTITION}=")): f"{folder}/{name}" for name in names}
+        return {unquote(part.name.removeprefix(f"{PARTITION}=")): f"{folder}/{part.name}" for part in parts}
 
     def _publish(
         self,
@@ -176,9 +268,12 @@ class Table:
             columns=base.columns + [column.jsonValue() for column in schema if column.name not in known],
             folders={**kept, **folders},
             notes={**base.notes, **(notes or {})},
+            published_at=utc_now().isoformat(),
         )
         try:
             self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} changed while this write was running") from error
         log.info("published version %d of %s", version.number, self.path)
+        if self._on_publish:
+            self._on_publish(self)

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.runtime.files import Files
 from martwright.runtime.scratch import scratch_folder
 from martwright.sources.feeds import FEEDS, Feed
+from martwright.sources.names import is_named, name_table
 from martwright.sources.raw import RawTables
 from martwright.sources.table import Table
 
+DERIVED_LAYERS = ("intermediate", "snapshots", "analytics", "streaming", "streaming_state")
 QUARANTINE_SCHEMA = (
     "rejected_id bigint, batch_id string, source_file string, target_table string, "
     "raw_record string, validation_error string, rejected_at timestamp_ntz"
@@ -24,7 +26,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, outside_raw: RawTables | None = None):
         self.spark = spark
-        self.root = root
+        self.root = Files(spark).qualified(root)
         self._outside_raw = outside_raw
 
         self.run_log = self.table("audit", "ingestion_run_log")
@@ -53,7 +55,23 @@ class Warehouse:
         return Warehouse(self.spark, self.root, raw)
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}")
+        """The table of that layer and name. Once the catalog knows it as `layer.name`, every write shows there."""
+
+        def refresh_name(table: Table) -> None:
+            if is_named(table, f"{layer}.{name}"):
+                name_table(table, f"{layer}.{name}")
+
+        return Table(self.spark, f"{self.root}/{layer}/{name}", refresh_name)
+
+    def derived_tables(self) -> list[Table]:
+        """Every table that is built from others: all but the raw and audit layers."""
+        storage = Files(self.spark)
+        folders = ((layer, folder) for layer in DERIVED_LAYERS for folder in storage.folders(f"{self.root}/{layer}"))
+        return [self.table(layer, folder.name) for layer, folder in folders]
+
+    @property
+    def keeps_raw(self) -> bool:
+        return self._outside_raw is None
 
     def raw_table(self, feed: Feed) -> Table:
         return self.table("raw", feed.name)

@@ -7,6 +7,7 @@ between, the replay starts from the old state and replaces those same alerts.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from martwright.functions.dates import wall_clock
 from martwright.models.intermediate import with_availability
 from martwright.models.staging import COUNT_RECENCY, SHELF
 from martwright.operators.dedupe import greatest_per_key
-from martwright.operators.joins import lookup, matching
+from martwright.operators.joins import lookup
+from martwright.operators.sieve import matching_few
 from martwright.runtime.scratch import materialize
 from martwright.sources.feeds import INVENTORY_SNAPSHOTS, ORDER_ITEMS, ORDERS
 from martwright.streaming.job import EPOCH_NOTE, StreamingJob, append_epoch, has_applied, rows_of
@@ -24,19 +26,25 @@ CLOCK_NOTE = "clock"
 
 
 class ReorderAlerts(StreamingJob):
-    """Raise an alert when a store's stock of a product falls below its reorder point; clear it on recovery."""
+    """Raise an alert when a store's stock of a product falls below its reorder point; clear it on recovery.
+
+    Its state is a log of standing counts. An epoch looks up, and adds to it, only the shelves that it counts.
+    """
 
     name = "reorder_alerts"
     feeds = (INVENTORY_SNAPSHOTS,)
+    needs_whole_arrivals = True
+    epochs_per_compaction = 10
 
     def source(self) -> DataFrame:
         return self.arrivals(INVENTORY_SNAPSHOTS)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        shelves = self.state("shelves")
-        if has_applied(shelves, epoch):
-            return
-        timeline = materialize(shelf_timeline(batch, shelves.read() if shelves.exists() else None))
+        shelves, before = self.state("shelves"), None
+        newest = partial(greatest_per_key, key=SHELF, by=["_epoch"])
+        if shelves.exists():
+            before = newest(matching_few(shelves.read().where(F.col("_epoch") < epoch), batch, SHELF)).drop("_epoch")
+        timeline = materialize(shelf_timeline(batch, before))
         alerts = timeline.where("has_changed").select(
             *SHELF,
             F.col("_ingested_at").alias("changed_at"),
@@ -47,7 +55,8 @@ class ReorderAlerts(StreamingJob):
         )
         append_epoch(self.output, alerts, epoch)
         standing = timeline.where("is_latest").select(*SHELF, "snapshot_date", *COUNT_RECENCY, "is_alerted")
-        shelves.replace(standing, notes={EPOCH_NOTE: epoch})
+        stamped = standing.withColumn("_epoch", F.lit(epoch).cast("bigint"))
+        append_epoch(shelves, stamped, epoch, self.epochs_per_compaction, compact=newest)
 
 
 def shelf_timeline(counts: DataFrame, standing: DataFrame | None) -> DataFrame:
@@ -89,6 +98,7 @@ class OrphanLineAlerts(StreamingJob):
 
     name = "orphan_line_alerts"
     feeds = (ORDER_ITEMS, ORDERS)
+    needs_whole_arrivals = True
     grace_hours = 48
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
@@ -107,7 +117,7 @@ class OrphanLineAlerts(StreamingJob):
             "line_total",
         )
         lines = materialize(waiting.read_or_empty(arrived.schema).unionByName(arrived))
-        awaited = matching(orders.read(), lines, "order_id")
+        awaited = matching_few(orders.read(), lines, "order_id")
         first_seen = awaited.groupBy("order_id").agg(F.min("_ingested_at").alias("seen"))
         in_time = F.col("seen") <= F.col("deadline")
         unmatched = materialize(lookup(lines, first_seen, "order_id", "left_anti", where=in_time))

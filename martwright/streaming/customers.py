@@ -16,6 +16,7 @@ class CustomerHistory(StreamingJob):
 
     name = "customer_history"
     feeds = (CUSTOMERS,)
+    needs_whole_arrivals = True
 
     @property
     def output(self) -> Table:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import json
+from datetime import timedelta
+from functools import cached_property
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from martwright.functions.dates import utc_now
 from martwright.ingest.deliveries import Batch, Delivery
 from martwright.ingest.loader import load_deliveries
 from martwright.runtime.files import Files, without_globbing
-from martwright.sources.feeds import FEED_BY_FILE_NAME, FEEDS
+from martwright.sources.feeds import CUSTOMERS, FEED_BY_FILE_NAME, FEEDS
 from martwright.sources.table import Table
 from martwright.streaming.job import StreamingJob
 
@@ -20,7 +25,8 @@ class FeedLoader(StreamingJob):
     """Load each file that is moved into `<landing>/<batch id>/` exactly once; ignore other names.
 
     The stream carries only the names of new files. The batch loader reads them, because it needs
-    each file's own header and order, and its run log keeps a file from being loaded twice.
+    each file's own header and order, and its run log keeps a file from being loaded twice. Batches that
+    land together are stamped in the order of their customer extracts' modification times, which history follows.
     """
 
     name = "feed_loader"
@@ -35,15 +41,40 @@ class FeedLoader(StreamingJob):
         return f"{without_globbing(self.landing)}/*/{{{','.join(FEED_BY_FILE_NAME)}}}"
 
     def source(self) -> DataFrame:
-        files = self.spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", True)
-        # A moved file keeps its modification time, and by default one a week old would be skipped.
-        return files.option("maxFileAge", "36500d").load(self._pattern).select("path")
+        files = self.reader().format("binaryFile").schema(FILE_SCHEMA).option("recursiveFileLookup", True)
+        return files.load(self._pattern).select("path")
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        storage = Files(self.spark)
-        # An empty file starts a micro-batch but yields no row in it, and must still be logged.
-        paths = [path for (path,) in batch.collect()] + storage.empty_files(self._pattern)
-        landing = storage.qualified(self.landing)
-        landed = sorted({tuple(path.removeprefix(f"{landing}/").split("/")[:2]) for path in paths})
-        batches = {folder: Batch(f"{landing}/{folder}", batch_id=unquote(folder)) for folder, _ in landed}
+        landing, now = Files(self.spark).qualified(self.landing), utc_now()
+        landed = {
+            tuple(unquote(urlparse(uri).path).removeprefix(self._landing_path).split("/")[:2]): modified
+            for modified, uri in sorted(self._files_of(epoch))
+        }
+        times = {folder: landed.get((folder, CUSTOMERS.file_name), time) for (folder, _), time in landed.items()}
+        batches = {
+            folder: Batch(f"{landing}/{folder}", unquote(folder), now + timedelta(microseconds=place))
+            for place, folder in enumerate(sorted(times, key=lambda folder: (times[folder], folder)))
+        }
         load_deliveries(self.warehouse, [Delivery(batches[folder], FEED_BY_FILE_NAME[name]) for folder, name in landed])
+
+    @cached_property
+    def _landing_path(self) -> str:
+        storage = Files(self.spark)
+        return unquote(urlparse(storage.uri(storage.qualified(self.landing))).path) + "/"
+
+    def _files_of(self, epoch: int) -> list[tuple[int, str]]:
+        """The modification time and URI of each file of a micro-batch, as its checkpoint lists them.
+
+        The batch's own rows would miss empty files, which must be logged too.
+        """
+        storage, checkpoint = Files(self.spark), self.warehouse.checkpoint_location(self.name)
+
+        def offset(number: int) -> int:
+            if number < 0:
+                return -1
+            return json.loads(storage.read_text(f"{checkpoint}/offsets/{number}").splitlines()[-1])["logOffset"]
+
+        new = range(offset(epoch - 1) + 1, offset(epoch) + 1)
+        logs = [f"{without_globbing(checkpoint)}/sources/0/{{{number},{number}.compact}}" for number in new]
+        entries = self.spark.read.schema("timestamp long, path string, batchId long").json(logs)
+        return [tuple(entry) for entry in entries.where(F.col("batchId").isin(*new)).drop("batchId").collect()]

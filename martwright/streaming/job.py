@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from martwright.errors import MartwrightError
+from martwright.functions.dates import utc_now
 from martwright.runtime.files import without_globbing
 from martwright.runtime.frames import union_all
 from martwright.runtime.scratch import scratch_scope
@@ -18,22 +22,33 @@ from martwright.sources.warehouse import Warehouse
 
 EPOCH_NOTE = "last_epoch"
 EPOCHS_PER_FOLD = 100
+EPOCHS_PER_CLEANUP = 100
 
 
 class StreamingJob(ABC):
     """A job that follows a landing folder and keeps tables of a warehouse current.
 
     Raw rows arrive as Parquet in `<landing>/<feed>/<arrival>/`; each arrival is moved in whole.
+    `max_bytes_per_trigger` works a backlog off in micro-batches of about that size. With a `grace` period,
+    the job now and then removes what it wrote to its tables and they stopped reading that long ago.
     """
 
     name: ClassVar[str]
     feeds: ClassVar[tuple[Feed, ...]]
     output_mode: ClassVar[str] = "append"
-
-    def __init__(self, warehouse: Warehouse, landing: str):
+    # Whether the result would be wrong if a micro-batch took only some of an arrival's files.
+    needs_whole_arrivals: ClassVar[bool] = False
+
+    def __init__(
+        self, warehouse: Warehouse, landing: str, max_bytes_per_trigger: int | None = None, grace: timedelta | None = None
+    ):
+        if max_bytes_per_trigger and self.needs_whole_arrivals:
+            raise MartwrightError(f"{self.name} needs whole arrivals; land a backlog in steps instead")
         self.spark = warehouse.spark
         self.warehouse = warehouse
         self.landing = landing
+        self.max_bytes_per_trigger = max_bytes_per_trigger
+        self.grace = grace
 
     def source(self) -> DataFrame:
         """The job's feeds as one stream. `rows_of` takes a micro-batch of it apart again."""
@@ -50,6 +65,8 @@ class StreamingJob(ABC):
         def apply_and_tidy(batch: DataFrame, epoch: int) -> None:
             with scratch_scope(self.spark):
                 self.apply(batch, epoch)
+            if self.grace is not None and (epoch + 1) % EPOCHS_PER_CLEANUP == 0:
+                self.clean_up(self.grace)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
@@ -61,8 +78,18 @@ class StreamingJob(ABC):
             .start()
         )
 
+    def clean_up(self, grace: timedelta) -> None:
+        for table in self.warehouse.derived_tables():
+            if table.path == self.output.path or table.path.startswith(self.state("").path):
+                table.clean_up(utc_now() - grace)
+
+    def reader(self) -> DataStreamReader:
+        limit = {"maxBytesPerTrigger": self.max_bytes_per_trigger} if self.max_bytes_per_trigger else {}
+        # A moved file keeps its modification time, and by default one a week old would be skipped.
+        return self.spark.readStream.options(maxFileAge="36500d", **limit)
+
     def arrivals(self, feed: Feed) -> DataFrame:
-        return self.spark.readStream.schema(feed.raw_schema).parquet(f"{without_globbing(self.landing)}/{feed.name}/*")
+        return self.reader().schema(feed.raw_schema).parquet(f"{without_globbing(self.landing)}/{feed.name}/*")
 
     @property
     def output(self) -> Table:
@@ -78,14 +105,24 @@ def rows_of(batch: DataFrame, feed: Feed) -> DataFrame:
     return batch.where(F.col(feed.name).isNotNull()).select(f"{feed.name}.*")
 
 
-def append_epoch(table: Table, rows: DataFrame, epoch: int, fold_every: int = EPOCHS_PER_FOLD) -> None:
+def append_epoch(
+    table: Table,
+    rows: DataFrame,
+    epoch: int,
+    fold_every: int = EPOCHS_PER_FOLD,
+    compact: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
     """Append an epoch's rows under its number, so that a replay replaces them.
 
     Earlier epochs are never sent again, so now and then their small files are folded into large ones.
+    With `compact`, the earlier folds are taken along and only the rows that it keeps remain.
     """
-    settled = [name for name in table.partitions() if name.isdigit() and int(name) < epoch]
+    names = table.partitions()
+    settled = [name for name in names if name.isdigit() and int(name) < epoch]
     if len(settled) >= fold_every:
-        table.append(table.read(settled).hint("rebalance"), partition=f"before-{epoch}", cleared=settled)
+        settled += [name for name in names if compact and not name.isdigit()]
+        folded = compact(table.read(settled)) if compact else table.read(settled).hint("rebalance")
+        table.append(folded, partition=f"before-{epoch}", cleared=settled)
     table.append(rows, partition=str(epoch))
 
 

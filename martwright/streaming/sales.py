@@ -2,7 +2,7 @@
 
 A line may wait for its order for ever and an order may change months later. A stream-stream join
 would have to hold both whole feeds in its state store, so the joining jobs keep them in Parquet
-instead and look up only the ids that a micro-batch touches.
+instead. A micro-batch scans those logs through a Bloom filter, and shuffles and rewrites only what it touches.
 """
 
 from __future__ import annotations
@@ -18,15 +18,18 @@ from martwright.functions.money import sum_money
 from martwright.models.facts import SALES_KEY
 from martwright.models.intermediate import join_orders, narrow_to_orders
 from martwright.models.staging import newest
-from martwright.operators.joins import matching
+from martwright.operators.joins import lookup
 from martwright.operators.merge import Partitioning, merge_into
-from martwright.plans.fact_loads import BY_MONTH, affected_by
-from martwright.runtime.frames import union_all
+from martwright.operators.sieve import Sieve, matching_few
+from martwright.plans.fact_loads import BY_DAY, affected_by
+from martwright.runtime.scratch import materialize
 from martwright.runtime.session import run_concurrently
 from martwright.sources.feeds import ORDER_ITEMS, ORDERS, Feed
 from martwright.sources.raw import RawTables
 from martwright.streaming.job import EPOCH_NOTE, StreamingJob, append_epoch, has_applied, rows_of
 
+STORE_DAY = ("store_id", "order_day")
+
 
 class OrderLineJob(StreamingJob):
     """A job that logs every order and line it receives, with its `_epoch`, before acting on it."""
@@ -69,7 +72,7 @@ class SalesLines(OrderLineJob):
             "line_total",
         )
         # A correction can move a stored line to an order that is still to come. It then waits again.
-        merge_into(self.output, lines, SALES_KEY, BY_MONTH, keep=F.col("date_key").isNotNull())
+        merge_into(self.output, lines, SALES_KEY, BY_DAY, keep=F.col("date_key").isNotNull())
 
 
 class StoreDailyRevenue(OrderLineJob):
@@ -85,22 +88,31 @@ class StoreDailyRevenue(OrderLineJob):
             return
         items, orders = received.order_items, received.orders
         if epoch:
-            touched_lines = matching(items, arrived.order_items, "order_item_id")
+            touched_lines = matching_few(items, arrived.order_items, "order_item_id")
             affected = touched_lines.select("order_id").union(arrived.orders.select("order_id"))
             items, orders = narrow_to_orders(items, orders, affected)
 
         now, before = (self._contribution(items, orders, through) for through in (epoch, epoch - 1))
         taken_back = before.withColumns({name: -F.col(name) for name in ("order_count", "line_count", "revenue")})
-        totals = (
-            union_all([self.output.read_or_empty(now.schema), now, taken_back])
-            .groupBy("store_id", "order_day")
-            .agg(
-                F.sum("order_count").alias("order_count"),
-                F.sum("line_count").alias("line_count"),
-                sum_money("revenue").alias("revenue"),
-            )
+        totals = materialize(self._summed(now.unionByName(taken_back)))
+        if self.output.exists():
+            days = totals.select(*STORE_DAY)
+            stored = lookup(Sieve(days, STORE_DAY).passed(self.output.read()), days, STORE_DAY, "semi", nulls_match=True)
+            totals = self._summed(stored.unionByName(totals))
+        merge_into(
+            self.output,
+            totals,
+            STORE_DAY,
+            Partitioning("order_day", month_start),
+            nulls_match=True,
+            keep=F.col("line_count") > 0,
+            notes={EPOCH_NOTE: epoch},
         )
-        self.output.replace(totals.where(F.col("line_count") > 0), notes={EPOCH_NOTE: epoch})
+
+    @staticmethod
+    def _summed(parts: DataFrame) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("order_count", "line_count"))
+        return parts.groupBy(*STORE_DAY).agg(*counts, sum_money("revenue").alias("revenue"))
 
     @staticmethod
     def _contribution(items: DataFrame, orders: DataFrame, through_epoch: int) -> DataFrame:

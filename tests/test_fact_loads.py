@@ -88,6 +88,7 @@ def test_catching_up_gives_what_a_full_build_would(spark, tmp_path):
         ],
         inventory_snapshots=[
             {"quantity_on_hand": 5},
+            {"store_id": "unknown", "snapshot_date": "2062-01-01"},
             {"quantity_on_hand": 2, **late},
             {"store_id": "S2", "quantity_on_hand": 7},
             {"store_id": "S2", "quantity_on_hand": 99, "_ingested_at": "2026-07-20", "updated_at": "2026-01-01"},
@@ -97,10 +98,11 @@ def test_catching_up_gives_what_a_full_build_would(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), raw)
     assert build_star_schema(warehouse, intermediates=False).fct_sales.count() == 2
 
-    catch_up(warehouse, date(2026, 7, 10))
     published, in_full = PublishedModels(warehouse), Models(spark, raw)
-    assert_same_rows(published.fct_sales, in_full.fct_sales)
-    assert_same_rows(published.fct_inventory_daily, in_full.fct_inventory_daily)
+    for _ in range(2):
+        catch_up(warehouse, date(2026, 7, 10))
+        assert_same_rows(published.fct_sales, in_full.fct_sales)
+        assert_same_rows(published.fct_inventory_daily, in_full.fct_inventory_daily)
     assert repair_sales_keys(warehouse.fct_sales, published).isEmpty()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from martwright.errors import DuplicateKeyError
+from martwright.errors import DuplicateKeyError, StaleExtractError
 from martwright.operators.history import update_history
 from martwright.sources.feeds import CUSTOMERS
 from tests.builders import raw_frame
@@ -73,3 +73,12 @@ def test_a_stopped_run_leaves_the_history_intact(spark, warehouse):
 def test_a_key_may_not_repeat_within_an_extract(spark, warehouse):
     with pytest.raises(DuplicateKeyError):
         update_history(warehouse.customers_snapshot, extracts(spark, 0, 0), "customer_id")
+
+
+def test_an_extract_older_than_the_history_is_refused(spark, warehouse):
+    history = warehouse.customers_snapshot
+    update_history(history, extracts(spark, 2), "customer_id")
+    before = tuples(history.read())
+    with pytest.raises(StaleExtractError, match="batch 2026-01-20"):
+        update_history(history, extracts(spark, 1, 2), "customer_id")
+    assert tuples(history.read()) == before

@@ -9,7 +9,7 @@ from decimal import Decimal
 from martwright.plans import queries
 from martwright.sources.feeds import FEEDS
 from martwright.sql_specs import spec_sql
-from tests.support import assert_same_rows, duckdb_over, rewritten_copy, sample_data, specified
+from tests.support import assert_same_rows, duckdb_over, rewritten_copy, specified
 
 FIRST_RUN, SECOND_RUN, NOW = "2026-07-02", "2026-07-17", "9999-01-01"
 STOCK_KEY = ("date_key", "store_key", "product_key")
@@ -91,12 +91,15 @@ def test_what_the_mark_missed_is_reported_by_day(spark, data_dir):
     assert_same_rows(queries.watermark_missed_sales(spark, data_dir), expected)
 
 
-def test_changes_of_any_date_are_merged(spark, data_dir):
-    def recent(table: str, column: str) -> set[str]:
-        rows = duckdb_over(data_dir).sql(f"SELECT {column} FROM {table} WHERE _ingested_at >= '{FIRST_RUN}'")
-        return {value for (value,) in rows.fetchall()}
+def delivered_since(data_dir: str, time: str) -> list[set[str]]:
+    """The ids of the lines, and those of the orders."""
+    selections = ("order_item_id FROM raw_order_items", "order_id FROM raw_orders")
+    results = (duckdb_over(data_dir).sql(f"SELECT {ids} WHERE _ingested_at >= '{time}'").fetchall() for ids in selections)
+    return [{value for (value,) in rows} for rows in results]
+
 
-    recent_lines, recent_orders = recent("raw_order_items", "order_item_id"), recent("raw_orders", "order_id")
+def test_changes_of_any_date_are_merged(spark, data_dir):
+    recent_lines, recent_orders = delivered_since(data_dir, FIRST_RUN)
     stored = by_line([line | {"merge_action": "KEPT"} for line in seen("order_lines", data_dir, FIRST_RUN)])
     for line_id, line in by_line(seen("order_lines", data_dir)).items():
         if line_id in recent_lines or line["order_id"] in recent_orders:
@@ -112,7 +115,7 @@ def test_recounts_are_merged_and_null_keys_never_match(spark, data_dir):
     assert_same_rows(queries.merge_inventory_recounts(spark, data_dir), merge_stock(stored, changes))
 
 
-def test_late_dimension_rows_fill_null_keys(spark, data_dir):
+def repaired_after_second_run(data_dir: str) -> list[dict]:
     dimensions = {
         subject: {row[f"{subject}_id"]: row for row in seen(f"dim_{subject}", data_dir) if row.get("is_current", True)}
         for subject in ("customer", "product", "store")
@@ -133,6 +136,11 @@ def test_late_dimension_rows_fill_null_keys(spark, data_dir):
                 row["gross_margin_pct"] = float(margin / row["line_total"]) if row["line_total"] else None
         if found:
             expected.append(row | {"keys_filled": len(found)})
+    return expected
+
+
+def test_late_dimension_rows_fill_null_keys(spark, data_dir):
+    expected = repaired_after_second_run(data_dir)
     assert expected
     assert_same_rows(queries.repair_late_dimension_keys(spark, data_dir), expected)
 
@@ -147,11 +155,14 @@ def test_the_daily_job_takes_waiting_files_into_both_facts(spark, data_dir, tmp_
     assert_same_rows(queries.feeds_to_star_schema(spark, data_dir), by_day(sales, stock))
 
 
-def test_a_catch_up_misses_no_line_and_no_count(spark):
-    data_dir = sample_data("sf0.001")
-    in_full = by_day(seen("fct_sales", data_dir), seen("fct_inventory_daily", data_dir))
+def test_a_catch_up_misses_no_line_and_no_count(spark, data_dir):
+    built, now = by_line(seen("fct_sales", data_dir, SECOND_RUN)), by_line(seen("fct_sales", data_dir))
+    recent_lines, recent_orders = delivered_since(data_dir, SECOND_RUN)
+    changed = {key: row for key, row in now.items() if key in recent_lines or row["order_id"] in recent_orders}
     # Lines that have not changed keep the cost and the customer of the day they were loaded.
-    assert_same_rows(queries.catch_up_late_rows(spark, data_dir).drop("gross_margin", "unkeyed_sales_rows"), in_full)
+    sales = next_sales_run(built | by_line(repaired_after_second_run(data_dir)), data_dir) | changed
+    expected = by_day(sales.values(), seen("fct_inventory_daily", data_dir))
+    assert_same_rows(queries.catch_up_late_rows(spark, data_dir), expected)
 
 
 def by_day(sales, stock) -> list[dict]:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
+from functools import partial
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martwright.errors import MartwrightError
 from martwright.ingest.audit_trail import stored_rows_by_file
+from martwright.operators.dedupe import greatest_per_key
+from martwright.plans.build import update_customer_history
 from martwright.sources.raw import RawTables
 from martwright.streaming.alerts import OrphanLineAlerts, ReorderAlerts
 from martwright.streaming.backfill import backfill
@@ -146,3 +151,36 @@ def test_a_running_loader_picks_up_old_and_empty_files(warehouse, tmp_path):
         ("b2", "orders.csv", "FAILED", 1, 0),
         ("b2", "stores.csv", "SUCCESS", 1, 1),
     ]
+
+
+def test_extracts_that_land_together_are_applied_in_landing_order(warehouse, tmp_path):
+    landing = tmp_path / "landing 100%"
+    for modified, (batch_id, customers) in enumerate({"batch_f0": ["C1"], "batch_0a": ["C1", "C2"]}.items(), 10**9):
+        path = landing / batch_id / "customers.csv"
+        path.parent.mkdir(parents=True)
+        path.write_text("customer_id,email,signup_date" + "".join(f"\n{key},a@b.example,2025-01-01" for key in customers))
+        os.utime(path, (modified, modified))
+    FeedLoader(warehouse, str(landing)).start().awaitTermination()
+    update_customer_history(warehouse)
+    history = tuples(warehouse.customers_snapshot.read(), "customer_id", "opened_batch_id", "valid_to")
+    assert history == [("C1", "batch_f0", None), ("C2", "batch_0a", None)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_triggers(warehouse, tmp_path):
+    job = HourlyOrderCounts(warehouse, str(tmp_path / "landing"), max_bytes_per_trigger=1)
+    for number in range(3):
+        land(job, orders=[on(5, order_id=f"O{number}")])
+    query = job.start()
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 2
+    job.clean_up(timedelta(0))
+    assert tuples(job.output.read(), "order_count") == tuples(job.output.read_all_files(), "order_count") == [(3,)]
+    with pytest.raises(MartwrightError, match="whole arrivals"):
+        CustomerHistory(warehouse, job.landing, max_bytes_per_trigger=1)
+
+
+def test_compaction_keeps_only_the_newest_state(spark, warehouse):
+    table, newest = warehouse.table("streaming", "log"), partial(greatest_per_key, key=["id"], by=["epoch"])
+    for epoch in (0, 1, 2, 3, 4, 4):
+        append_epoch(table, spark.range(1).selectExpr("id", f"{epoch} AS epoch"), epoch, fold_every=2, compact=newest)
+    assert tuples(table.read(), "epoch") == [(3,), (4,)]
