@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
 from operator import or_
-from typing import ClassVar, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,19 @@ class Tables(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
+class Tally(NamedTuple):
+    """A check restated as counting, so that all such checks can share one scan per model and one shuffle.
+
+    Each non-null `value` is counted in each of `models`, and `failures` turns those counts into the value's
+    share of the result. Checks with the same `topic` count the same values.
+    """
+
+    topic: str
+    value: Column
+    models: tuple[str, ...]
+    failures: Callable[..., Column]
+
+
 @dataclass(frozen=True)
 class Check(ABC):
     """A rule about `model`. `column` is null for a rule about the model as a whole."""
@@ -45,6 +58,10 @@ class Check(ABC):
         """The aggregate over `violations` that a report shows."""
         return F.count("*")
 
+    def tally(self, tables: Tables) -> Tally | None:
+        """The same failures by counting values, if the rule allows that."""
+        return None
+
     def labels(self) -> list[Column]:
         return [F.lit(self.model).alias("model"), F.lit(self.column).cast("string").alias("column_name")]
 
@@ -65,6 +82,9 @@ class RowCheck(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return tables[self.model].where(self.fails())
 
+    def tally(self, tables: Tables) -> Tally:
+        return Tally(repr(self), F.when(self.fails(), ""), (self.model,), lambda rows: rows)
+
 
 class NotNull(RowCheck):
     name = "not_null"
@@ -104,6 +124,9 @@ class Unique(Check):
     def violations(self, tables: Tables) -> DataFrame:
         return repeated_keys(tables[self.model].select(F.col(self.column).alias("id_value")), ["id_value"])
 
+    def tally(self, tables: Tables) -> Tally:
+        return Tally(self.column, F.col(self.column), (self.model,), lambda rows: F.when(rows > 1, 1))
+
 
 @dataclass(frozen=True)
 class AcceptedValues(Check):
@@ -116,6 +139,10 @@ class AcceptedValues(Check):
         strays = tables[self.model].where(~F.col(self.column).isin(*self.values))
         return strays.groupBy(F.col(self.column).alias("bad_value")).agg(F.count("*").alias("occurrences"))
 
+    def tally(self, tables: Tables) -> Tally:
+        stray = F.when(~F.col(self.column).isin(*self.values), F.col(self.column))
+        return Tally(repr(self), stray, (self.model,), lambda rows: F.lit(1))
+
 
 @dataclass(frozen=True)
 class Relationships(Check):
@@ -134,6 +161,13 @@ class Relationships(Check):
     def failures(self) -> Column:
         return F.coalesce(F.sum("child_rows"), F.lit(0))
 
+    def tally(self, tables: Tables) -> Tally | None:
+        models = self.model, self.parent
+        # Values are counted as text, in which equal numbers of different types may differ.
+        if len({tables[model].schema[self.column].dataType for model in models}) > 1:
+            return None
+        return Tally(self.column, F.col(self.column), models, lambda rows, parents: F.when(parents == 0, rows))
+
 
 @dataclass(frozen=True)
 class OneCurrentVersion(Check):
@@ -176,23 +210,52 @@ class RevenueMatches(Check):
 
 
 def count_failures(checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """Evaluate the checks in one job and give a row for each. A model's row checks share a scan."""
-
-    def result(check: Check, failures: Column) -> Column:
-        return F.struct(*check.labels(), F.lit(check.name).alias("check_name"), failures.alias("failures"))
-
+    """Evaluate the checks in one job and give a row for each. Column checks share one scan of each model."""
+    tables = _Opened(tables)
+    tallies = [(check, check.tally(tables)) for check in checks]
     results = [
-        tables[model].agg(F.array(*(result(check, F.count_if(check.fails())) for check in shared)).alias("results"))
-        for model, shared in _row_checks_by_model(checks).items()
-    ]
-    results += [
-        check.violations(tables).agg(F.array(result(check, check.failures())).alias("results"))
-        for check in checks
-        if not isinstance(check, RowCheck)
+        check.violations(tables).agg(F.array(_result(check, check.failures())).alias("results"))
+        for check, tally in tallies
+        if tally is None
     ]
+    if tallied := [(check, tally) for check, tally in tallies if tally is not None]:
+        results.append(_count_together(tallied, tables))
     return union_all(results).select(F.inline("results")).withColumn("passed", F.col("failures") == 0)
 
 
+class _Opened(dict):
+    """Opens each table once, so that all checks see the same version of it."""
+
+    def __init__(self, tables: Tables):
+        self._tables = tables
+
+    def __missing__(self, name: str) -> DataFrame:
+        return self.setdefault(name, self._tables[name])
+
+
+def _result(check: Check, failures: Column) -> Column:
+    return F.struct(*check.labels(), F.lit(check.name).alias("check_name"), failures.alias("failures"))
+
+
+def _count_together(tallied: Sequence[tuple[Check, Tally]], tables: Tables) -> DataFrame:
+    topics = list(dict.fromkeys(tally.topic for _, tally in tallied))
+    models = list(dict.fromkeys(model for _, tally in tallied for model in tally.models))
+
+    def values_in(model: str) -> DataFrame:
+        wanted = {topics.index(tally.topic): tally.value for _, tally in tallied if model in tally.models}
+        entries = (part for topic, value in wanted.items() for part in (F.lit(topic), value.cast("string")))
+        values = F.stack(F.lit(len(wanted)), *entries).alias("topic", "value")
+        return tables[model].select(F.lit(models.index(model)).alias("model"), values).dropna(subset="value")
+
+    def failures(tally: Tally) -> Column:
+        share = tally.failures(*(F.col(f"rows_{models.index(model)}") for model in tally.models))
+        return F.coalesce(F.sum(F.when(F.col("topic") == topics.index(tally.topic), share)), F.lit(0))
+
+    rows = (F.count_if(F.col("model") == number).alias(f"rows_{number}") for number in range(len(models)))
+    counts = union_all(map(values_in, models)).groupBy("topic", "value").agg(*rows)
+    return counts.agg(F.array(*(_result(check, failures(tally)) for check, tally in tallied)).alias("results"))
+
+
 def list_violations(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """Stack the violations of checks of one kind, each with its model and column."""
     return union_all(check.violations(tables).select(*check.labels(), "*") for check in checks)

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from martwright.errors import MartwrightError
 from martwright.models.catalog import open_models
+from martwright.operators.checks import count_failures
 from martwright.operators.dedupe import greatest_per_key
 from martwright.operators.joins import lookup, lookup_as_of
 from martwright.operators.ranking import with_running_totals
+from martwright.quality.suite import STAGING_CHECKS
 from martwright.reports import queries
 from martwright.runtime.frames import local_table
 from martwright.runtime.scratch import materialize, scratch_scope, shared_folder
@@ -126,6 +128,18 @@ def test_scratch_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
     assert not stored.exists()
 
 
+def test_a_loop_releases_the_step_before(spark):
+    first = materialize(spark.range(3))
+    stored = Path(urlparse(first.inputFiles()[0]).path)
+    assert materialize(first.where("id > 0"), replacing=first).count() == 2
+    assert not stored.exists()
+
+
+def test_column_checks_share_one_scan_per_model_and_one_shuffle(spark):
+    plan = plan_of(count_failures(STAGING_CHECKS, open_models(spark, sample_data("sf0.001"))))
+    assert (plan.count("ReadSchema"), plan.count("hashpartitioning")) == (6, 1)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MartwrightError, match="spark.checkpoint.dir"):
