@@ -9,7 +9,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,15 +22,17 @@ from martwright.ml import queries as ml_queries
 from martwright.models.calendar import Calendar
 from martwright.models.catalog import PublishedModels, open_models
 from martwright.plans import queries as plan_queries
-from martwright.plans.build import build_star_schema, catch_up
+from martwright.plans.build import build_star_schema, catch_up, publish_names
 from martwright.plans.daily import run_daily
 from martwright.plans.fact_loads import PARTITIONINGS
+from martwright.plans.maintenance import clean_up, erase_departed, roll_back, withdraw_batches
 from martwright.quality import queries as quality_queries
 from martwright.quality.gate import run_checks
 from martwright.quality.suite import SELECTORS, select_checks
 from martwright.reports import queries as report_queries
 from martwright.runtime.session import build_session
-from martwright.sources.warehouse import Warehouse
+from martwright.sources.feeds import FEED_BY_FILE_NAME
+from martwright.sources.warehouse import Warehouse, is_warehouse
 from martwright.streaming import queries as streaming_queries
 from martwright.streaming.alerts import OrphanLineAlerts, ReorderAlerts
 from martwright.streaming.customers import CustomerHistory
@@ -94,7 +96,8 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> Failures:
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Follow a landing folder with a streaming job; by default, load the CSV feeds that land in it."""
-    job = STREAMING_JOBS[arguments.job](Warehouse(spark, arguments.warehouse), arguments.landing)
+    warehouse = Warehouse(spark, arguments.warehouse)
+    job = STREAMING_JOBS[arguments.job](warehouse, arguments.landing, arguments.max_bytes, arguments.grace_days)
     job.start(arguments.every).awaitTermination()
 
 
@@ -136,6 +139,29 @@ def _catch_up(spark: SparkSession, arguments: argparse.Namespace) -> None:
     catch_up(Warehouse(spark, arguments.warehouse), arguments.since)
 
 
+def _roll_back(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Withdraw batches of orders, lines and stock counts, and restate the facts."""
+    roll_back(Warehouse(spark, arguments.warehouse), arguments.batch_ids)
+
+
+def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Take batches out of one raw table only, such as a customer extract that the history refused."""
+    withdraw_batches(Warehouse(spark, arguments.warehouse), FEED_BY_FILE_NAME[arguments.file], arguments.batch_ids)
+
+
+def _erase(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Erase departed customers' personal values, and print the places where earlier copies remain."""
+    for place in erase_departed(Warehouse(spark, arguments.warehouse)):
+        print(place)
+
+
+def _expired(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Print the folders that no model has read for the grace period, and that may be deleted."""
+    for cleanup in clean_up(Warehouse(spark, arguments.warehouse), arguments.grace_days).values():
+        for folder in cleanup.left:
+            print(folder)
+
+
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a report, audit or model by name."""
     _deliver(named_queries()[arguments.name](spark, arguments.data_dir), arguments.output)
@@ -145,6 +171,8 @@ def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run Spark SQL over the raw tables, models and audit tables."""
     open_models(spark, arguments.data_dir).create_views()
     warehouse = Warehouse(spark, arguments.data_dir)
+    if is_warehouse(spark, arguments.data_dir) and warehouse.fct_sales.exists():
+        publish_names(warehouse)
     for table in (warehouse.run_log, warehouse.quarantine, warehouse.check_results):
         if table.exists():
             table.read().createOrReplaceTempView(table.name)
@@ -191,6 +219,14 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, "warehouse", "landing")
     watch.add_argument("--job", choices=STREAMING_JOBS, default=FeedLoader.name)
     watch.add_argument("--every", help="such as '1 minute' (default: load what is there, then stop)")
+    watch.add_argument("--max-bytes", type=int, help="the size of a micro-batch (default: all that has landed)")
+    for options in (watch, command("expired", _expired, "warehouse")):
+        options.add_argument("--grace-days", type=lambda days: timedelta(float(days)), default=timedelta(7))
+    command("roll-back", _roll_back, "warehouse").add_argument("batch_ids", nargs="+")
+    withdraw = command("withdraw", _withdraw, "warehouse")
+    withdraw.add_argument("file", choices=FEED_BY_FILE_NAME)
+    withdraw.add_argument("batch_ids", nargs="+")
+    command("erase-departed", _erase, "warehouse")
     command("adopt", _adopt, "warehouse", "folder")
     query = command("query", _query)
     query.add_argument("name", choices=named_queries())

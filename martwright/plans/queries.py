@@ -1,34 +1,43 @@
 """Build models from the raw tables in `data_dir` into a scratch warehouse, and return what was published.
 
-The incremental jobs replay history: each of their runs sees only the rows loaded before it.
+The incremental jobs replay history: each of their runs sees only the rows loaded before it. Those runs
+are weeks apart, so their facts are divided by month, where a nightly warehouse divides them by day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_key
+from martwright.functions.dates import date_key, day_of
 from martwright.ingest.inbox import Inbox
 from martwright.models.catalog import Models, PublishedModels
 from martwright.models.facts import INVENTORY_KEY, SALES_COLUMNS, SALES_KEY
+from martwright.operators.history import restart_history
 from martwright.operators.merge import merge_into
-from martwright.plans import build
+from martwright.plans import build, maintenance
 from martwright.plans.daily import facts_by_day, run_daily
 from martwright.plans.fact_loads import changed_since, load_fact, partitioning_of, repair_sales_keys
 from martwright.quality.reconciliation import missed_by_day
+from martwright.runtime.frames import local_table, union_all
 from martwright.runtime.session import run_concurrently
 from martwright.sources import feeds
+from martwright.sources.raw import RawTables
 from martwright.sources.table import Table
-from martwright.sources.warehouse import Warehouse, open_raw
+from martwright.sources.warehouse import Warehouse, open_quarantine, open_raw
 
 # When the replayed runs start, unless told otherwise. A last run sees everything.
 FIRST_RUN = date(2026, 7, 2)
 SECOND_RUN = date(2026, 7, 17)
 EARLIER_RUNS = (FIRST_RUN, SECOND_RUN)
+BAD_DAYS = (date(2026, 7, 10), date(2026, 7, 12))
+
+_load_fact = partial(load_fact, partition_by="month")
+_build_all = partial(build.build_star_schema, partition_by="month", names=False)
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,20 +103,20 @@ def int_inventory_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact built in full, after the history and dimensions that key it."""
     models = _built(spark, data_dir, build.build_dim_customer, build.build_dim_product, build.build_dim_store)
-    load_fact(models.warehouse.fct_sales, SALES_KEY, models.sales_after, full_refresh=True)
+    _load_fact(models.warehouse.fct_sales, SALES_KEY, models.sales_after, full_refresh=True)
     return models.fct_sales
 
 
 def fct_inventory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock fact built in full, after the dimensions that key it."""
     models = _built(spark, data_dir, build.build_dim_product, build.build_dim_store)
-    load_fact(models.warehouse.fct_inventory_daily, INVENTORY_KEY, models.inventory_after, full_refresh=True)
+    _load_fact(models.warehouse.fct_inventory_daily, INVENTORY_KEY, models.inventory_after, full_refresh=True)
     return models.fct_inventory_daily
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all 15 models from nothing and return their control totals."""
-    return build.measure_models(build.build_star_schema(Warehouse.scratch(spark, data_dir)))
+    return build.measure_models(_build_all(Warehouse.scratch(spark, data_dir)))
 
 
 def feeds_to_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,10 +127,10 @@ def feeds_to_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             partial(Inbox.from_folder(spark, data_dir).unpack, feeds.FEED_BY_FILE_NAME),
-            partial(build.build_star_schema, warehouse, intermediates=False),
+            partial(_build_all, warehouse, intermediates=False),
         ],
     )
-    run_daily(warehouse, batches, intermediates=False)
+    run_daily(warehouse, batches, intermediates=False, names=False)
     return facts_by_day(PublishedModels(warehouse))
 
 
@@ -129,7 +138,7 @@ def fct_sales_incremental(spark: SparkSession, data_dir: str, starts: Sequence[d
     """The sales fact after three runs, the later two merging only the lines past the mark."""
     fact = Warehouse.scratch(spark).fct_sales
     for run in _runs(spark, data_dir, *starts):
-        load_fact(fact, SALES_KEY, run.sales_after)
+        _load_fact(fact, SALES_KEY, run.sales_after)
     return fact.read().select(*SALES_COLUMNS)
 
 
@@ -137,7 +146,7 @@ def fct_inventory_incremental(spark: SparkSession, data_dir: str, starts: Sequen
     """The stock fact after three runs, the later two merging only the days past the mark."""
     fact = Warehouse.scratch(spark).fct_inventory_daily
     for run in _runs(spark, data_dir, *starts):
-        load_fact(fact, INVENTORY_KEY, run.inventory_after)
+        _load_fact(fact, INVENTORY_KEY, run.inventory_after)
     return fact.read()
 
 
@@ -145,8 +154,8 @@ def fct_sales_schema_change(spark: SparkSession, data_dir: str, built_on: date =
     """A sales fact whose model swapped `payment_method` for `currency` between two runs."""
     fact = Warehouse.scratch(spark).fct_sales
     before, after = _runs(spark, data_dir, built_on)
-    load_fact(fact, SALES_KEY, partial(_slim_sales, before, ["line_total", "payment_method"]))
-    load_fact(fact, SALES_KEY, partial(_slim_sales, after, ["line_total", "currency"]))
+    _load_fact(fact, SALES_KEY, partial(_slim_sales, before, ["line_total", "payment_method"]))
+    _load_fact(fact, SALES_KEY, partial(_slim_sales, after, ["line_total", "currency"]))
     return fact.read()
 
 
@@ -156,7 +165,7 @@ def watermark_missed_sales(spark: SparkSession, data_dir: str, starts: Sequence[
     measures = ["order_status", "quantity", "line_total"]
     runs = _runs(spark, data_dir, *starts)
     for run in runs:
-        load_fact(fact, SALES_KEY, partial(_slim_sales, run, measures))
+        _load_fact(fact, SALES_KEY, partial(_slim_sales, run, measures))
     return missed_by_day(_slim_sales(runs[-1], measures), fact.read())
 
 
@@ -165,7 +174,7 @@ def merge_sales_changes(spark: SparkSession, data_dir: str, built_on: date = FIR
     fact = Warehouse.scratch(spark).fct_sales
     columns = ["order_id", "order_status", "quantity", "line_total"]
     before, now = _runs(spark, data_dir, built_on)
-    load_fact(fact, SALES_KEY, partial(_slim_sales, before, columns))
+    _load_fact(fact, SALES_KEY, partial(_slim_sales, before, columns))
     changes = _slim_sales(Models(spark, changed_since(now.raw, built_on)), columns)
     merged = _merge_with_labels(fact, changes, SALES_KEY)
     return merged.select("order_item_id", "order_id", "date_key", *columns[1:], "merge_action")
@@ -179,7 +188,7 @@ def merge_inventory_recounts(spark: SparkSession, data_dir: str, built_on: date
         Models(spark, raw.replacing(feeds.INVENTORY_SNAPSHOTS, part.inventory_snapshots))
         for part in (raw.loaded_before(built_on), raw.loaded_since(built_on))
     )
-    load_fact(fact, INVENTORY_KEY, early.inventory_after)
+    _load_fact(fact, INVENTORY_KEY, early.inventory_after)
     return _merge_with_labels(fact, late.fct_inventory_daily, INVENTORY_KEY)
 
 
@@ -187,7 +196,7 @@ def repair_late_dimension_keys(spark: SparkSession, data_dir: str, built_on: dat
     """The stored sales rows that gain keys once their customer, product or store has arrived."""
     fact = Warehouse.scratch(spark).fct_sales
     before, now = _runs(spark, data_dir, built_on)
-    load_fact(fact, SALES_KEY, before.sales_after)
+    _load_fact(fact, SALES_KEY, before.sales_after)
     keys = ["order_item_id", "date_key", "customer_key", "product_key", "store_key"]
     margins = ["unit_cost", "gross_margin_amount", "gross_margin_pct"]
     return repair_sales_keys(fact, now).select(*keys, *margins, "keys_filled")
@@ -196,11 +205,78 @@ def repair_late_dimension_keys(spark: SparkSession, data_dir: str, built_on: dat
 def catch_up_late_rows(spark: SparkSession, data_dir: str, built_on: date = SECOND_RUN) -> DataFrame:
     """Both facts by day after a catch-up has merged all that arrived since they were built."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    build.build_star_schema(warehouse.over(warehouse.raw().loaded_before(built_on)), intermediates=False)
+    _build_all(warehouse.over(warehouse.raw().loaded_before(built_on)), intermediates=False)
     build.catch_up(warehouse, built_on)
     return facts_by_day(PublishedModels(warehouse))
 
 
+def publish_model_catalog(spark: SparkSession, data_dir: str, built_on: date = SECOND_RUN) -> DataFrame:
+    """The rows that SQL finds under each catalog name after a build, after a further load, and after a rebuild."""
+    warehouse, raw = Warehouse.scratch(spark), open_raw(spark, data_dir)
+    _store_raw(warehouse, raw.loaded_before(built_on))
+    _build_all(warehouse)
+    names = build.publish_names(warehouse)
+    counting = " UNION ALL ".join(f"SELECT '{name}', count(*) FROM {name}" for name in names)
+    built = dict(spark.sql(counting).collect())
+    _store_raw(warehouse, raw.loaded_since(built_on))
+    loaded = dict(spark.sql(counting).collect())
+    restart_history(warehouse.customers_snapshot)
+    _build_all(warehouse, full_refresh=True)
+    rebuilt = dict(spark.sql(counting).collect())
+    schema = "qualified_name string, rows_after_build bigint, rows_after_load bigint, rows_after_rebuild bigint"
+    return local_table(spark, [(name, built[name], loaded[name], rebuilt[name]) for name in names], schema)
+
+
+def warehouse_retention(spark: SparkSession, data_dir: str, starts: Sequence[date] = EARLIER_RUNS) -> DataFrame:
+    """Each stored model after three builds and two clean-ups, one with a week's grace and one with none."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    for run in _runs(spark, data_dir, *starts):
+        _build_all(warehouse.over(run.raw))
+    in_grace, at_once = (maintenance.clean_up(warehouse, timedelta(days)) for days in (7, 0))
+    storage = [
+        (table.name, table.read_all_files().count(), in_grace[table.name].bytes_freed, at_once[table.name].bytes_freed)
+        for table in warehouse.derived_tables()
+    ]
+    schema = "model string, rows_in_storage bigint, bytes_freed_in_grace bigint, bytes_freed bigint"
+    totals = build.measure_models(PublishedModels(warehouse)).where(F.col("layer") != "staging").drop("layer")
+    return totals.join(local_table(spark, storage, schema), "model")
+
+
+def rollback_batches(spark: SparkSession, data_dir: str, days: tuple[date, date] = BAD_DAYS) -> DataFrame:
+    """The fact rows that go, come or change when all batches loaded on some days are withdrawn."""
+    warehouse, raw = Warehouse.scratch(spark), open_raw(spark, data_dir)
+    _store_raw(warehouse, raw)
+    models = _build_all(warehouse, intermediates=False)
+    measures = {
+        "fct_sales": (F.col("quantity"), F.col("line_total")),
+        "fct_inventory_daily": (F.col("quantity_on_hand"), F.lit(None).cast("decimal(12,2)")),
+    }
+    before = {name: models[name] for name in measures}
+    loads = union_all(raw[feed].select("_batch_id", "_ingested_at") for feed in maintenance.FACT_FEEDS)
+    bad = loads.where(day_of("_ingested_at").between(*days)).select("_batch_id").distinct().collect()
+    maintenance.roll_back(warehouse, [batch_id for (batch_id,) in bad])
+
+    def changes(name: str, key: str) -> DataFrame:
+        shown = dict(zip(("date_key", "quantity", "line_total"), (F.col("date_key"), *measures[name])))
+        return maintenance.changed_rows(before[name], models[name], key, shown).select(F.lit(name).alias("model"), "*")
+
+    return changes("fct_sales", "sales_key").union(changes("fct_inventory_daily", "inventory_key"))
+
+
+def erase_departed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal values left in raw, history, dimension and quarantine once departed customers are erased."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.raw_table(feeds.CUSTOMERS).replace(open_raw(spark, data_dir).customers, F.col("_batch_id"))
+    warehouse.quarantine.replace(open_quarantine(spark, data_dir), F.concat(F.lit("past-"), "source_file"))
+    build.build_dim_customer(warehouse)
+    maintenance.erase_departed(warehouse)
+    return maintenance.personal_values(warehouse)
+
+
+def _store_raw(warehouse: Warehouse, raw: RawTables) -> None:
+    run_concurrently(warehouse.spark, [partial(warehouse.raw_table(feed).append, raw[feed]) for feed in feeds.FEEDS])
+
+
 def _staging_view(spark: SparkSession, data_dir: str, feed: feeds.Feed) -> DataFrame:
     return build.publish_staging_view(open_raw(spark, data_dir), feed)
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import day_of, month_start
-from martwright.functions.money import safe_divide, sum_money, sum_units
+from martwright.functions.money import MONEY_TOTAL, safe_divide, sum_money, sum_units
 from martwright.models.calendar import CALENDAR, Calendar
-from martwright.models.staging import SHELF
+from martwright.models.staging import COUNT_GRAIN, SHELF
 from martwright.operators.dedupe import greatest_per_key
 from martwright.operators.joins import lookup, matching
 from martwright.operators.series import carry_forward
@@ -83,6 +83,30 @@ def days_of_supply(counts: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def shrinkage(counts: DataFrame, sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """By month, the stock that left unsold or came in, from days that were counted along with the day before."""
+    day, on_hand, gap = F.col("snapshot_date"), F.col("quantity_on_hand").cast("bigint"), F.col("gap")
+    days = Window.partitionBy(*SHELF).orderBy(day)
+    fall = F.when(F.datediff(day, F.lag(day).over(days)) == 1, F.lag(on_hand).over(days) - on_hand)
+    compared = materialize(counts.select(*SHELF, day, fall.alias("fall")).dropna(subset="fall"))
+    first, last = (F.lit(bound).cast("date") for bound in compared.agg(F.min(day), F.max(day)).first())
+    in_period = sales.withColumn("snapshot_date", day_of("order_date")).where(day.between(first, last))
+    sold = in_period.groupBy(*COUNT_GRAIN).agg(sum_units("quantity").alias("sold"))
+    months = (
+        compared.join(sold, list(COUNT_GRAIN), "left")
+        .withColumn("gap", F.col("fall") - F.coalesce("sold", F.lit(0)))
+        .groupBy(month_start(day).alias("month_start"), *SHELF)
+        .agg(
+            F.count("*").cast("int").alias("days_compared"),
+            sum_units("sold").alias("units_sold"),
+            sum_units(F.when(gap > 0, gap)).alias("units_lost"),
+            sum_units(F.when(gap < 0, -gap)).alias("units_received"),
+        )
+    )
+    costed = lookup(months, dim_product.select("product_id", "unit_cost"), "product_id")
+    return costed.select(*months.columns, (F.col("units_lost") * F.col("unit_cost")).cast(MONEY_TOTAL).alias("loss_value"))
+
+
 def fill_gaps(counts: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     """A complete daily series, with the last known count carried over the days that lack one."""
     known = counts.where(calendar.covers("snapshot_date") & F.col("quantity_on_hand").isNotNull()).select(

@@ -104,6 +104,12 @@ def inventory_days_of_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.days_of_supply(models.stock_counts, models.sales)
 
 
+def inventory_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month, store and product, the stock that left unsold and what it cost."""
+    models = open_models(spark, data_dir)
+    return inventory.shrinkage(models.stock_counts, models.sales, models.dim_product)
+
+
 def inventory_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily stock series with the last known count carried over missing days."""
     models = open_models(spark, data_dir)
