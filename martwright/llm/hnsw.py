@@ -96,8 +96,8 @@ def _insert(graph: Graph, nodes: np.ndarray, degree: int, beam: int) -> None:
     for done in range(0, counts.max(), degree):
         waiting = counts > done
         turn, owners = done + np.arange(degree), targets[waiting, None]
-        arriving = np.where(turn < counts[waiting, None], sources.take(firsts[waiting, None] + turn, mode="clip"), owners)
-        pooled = np.hstack([links[targets[waiting]], arriving])
+        arriving = sources.take(firsts[waiting, None] + turn, mode="clip")
+        pooled = np.hstack([links[targets[waiting]], np.where(turn < counts[waiting, None], arriving, owners)])
         pooled = np.take_along_axis(pooled, np.argsort(pooled == owners, axis=1, kind="stable"), axis=1)
         crowded = pooled[:, width] != owners[:, 0]
         pooled[crowded, :width] = _diverse(vectors, owners[crowded, 0], pooled[crowded], width)

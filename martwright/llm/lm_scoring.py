@@ -180,7 +180,7 @@ def _lexicon(word_counts: DataFrame, settings: ModelSettings) -> Lexicon:
 
 
 def _train_pass(texts: DataFrame, lexicon: Lexicon, weights: np.ndarray, rate: float) -> np.ndarray:
-    """The weights after one pass. Changes are shuffled in blocks of rows, so no task or driver gets them all."""
+    """The weights after one pass. Changes are shuffled in blocks of rows, so no one machine gets them all."""
     shared = texts.sparkSession.sparkContext.broadcast((lexicon, weights))
     fields = "block int, change binary, uses binary"
     changes = map_batches(texts, lambda batches: _descend(batches, *shared.value, rate), fields)
@@ -188,7 +188,8 @@ def _train_pass(texts: DataFrame, lexicon: Lexicon, weights: np.ndarray, rate: f
     shared.destroy()
     updated = weights.copy().reshape(-1, ROWS_PER_BLOCK * weights.shape[-1])
     for batch in mixed.to_batches():
-        updated[batch["block"].to_numpy()] += flat_bytes(batch["change"])[0].view(np.float32).reshape(-1, updated.shape[1])
+        data, _ = flat_bytes(batch["change"])
+        updated[batch["block"].to_numpy()] += data.view(np.float32).reshape(-1, updated.shape[1])
     return updated.reshape(weights.shape)
 
 

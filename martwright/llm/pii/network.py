@@ -126,7 +126,9 @@ def decode(tagger: Tagger, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return windows, tags.T, np.diff(totals.T, prepend=0)
 
 
-def loss_and_gradients(tagger: Tagger, symbols: np.ndarray, tags: np.ndarray, cells: np.ndarray) -> tuple[float, Tagger]:
+def loss_and_gradients(
+    tagger: Tagger, symbols: np.ndarray, tags: np.ndarray, cells: np.ndarray
+) -> tuple[float, Tagger]:
     """The negative log-likelihood per window and its gradients. `cells` are left as the windows end."""
     tapes: tuple[list, list] = ([], [])
     scores = tag_scores(tagger, symbols, cells, tapes)

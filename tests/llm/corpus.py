@@ -33,8 +33,8 @@ ODD_TEXTS = [
     "one",
     " two  words ",
     "12345 67.89 !?",
-    "no break   wide  　space \x85 \x1c \x00 it's they'll",
-    "émoji 🙂🙂 漢字かな Привет é İß",
+    "no\xa0break \u2003 wide\u2009 \u3000 space \x85 \x1c \x00 it's they'll",
+    "émoji 🙂🙂 漢字かな Привет e\u0301 İß",
     "same line\nsame line\n\n\n \n \nsame line\r\nsame line",
     "before  <|endoftext|>  after",
     "x" * 5000,

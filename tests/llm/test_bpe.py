@@ -29,7 +29,7 @@ def library(vocabulary) -> tiktoken.Encoding:
 
 def test_odd_rows_encode_as_the_library_does_and_decode_back(spark, vocabulary, library):
     random = Random(0)
-    noise = ["".join(random.choices("aaeth's 0 é漢🙂.\n\t  \x1d", k=300)) for _ in range(100)]
+    noise = ["".join(random.choices("aaeth's 0 é漢🙂.\n\t\xa0\u2003\x1d", k=300)) for _ in range(100)]
     long_words = [prose(size, size).replace(" ", "") for size in (90, 100, 110, 3000)]
     ties = [letter * size for letter in "a =" for size in (*range(1, 20), 511, 512, 513)]
     rows = [*ODD_ROWS, *enumerate([*noise, *long_words, *ties], 100)]
@@ -50,7 +50,7 @@ def test_query_digests(spark, library):
 
 def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark, vocabulary):
     ids = local_table(spark, [(None,), ([],), ([vocabulary.ranks[b"\xe6"]],), ([-1, None, 10**6],)], "ids array<int>")
-    assert tuples(ids.select(bpe.decode("ids", vocabulary))) == [(None,), (b"",), (b"\xe6",), ("�".encode() * 3,)]
+    assert tuples(ids.select(bpe.decode("ids", vocabulary))) == [(None,), (b"",), (b"\xe6",), ("\ufffd".encode() * 3,)]
 
 
 def test_empty_table_and_incomplete_vocabulary(spark, vocabulary):

@@ -37,7 +37,7 @@ def test_proportions_and_the_choice_of_languages(spark, profiles):
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, profiles):
-    texts = [*ODD_TEXTS, "́ ½", "привет мир как дела"]
+    texts = [*ODD_TEXTS, "\u0301 ½", "привет мир как дела"]
     predictions = apply_to_texts(spark, texts, identify_language("text", profiles))
     for text, found in zip(texts, predictions):
         assert (found.lang_pred in SYLLABLES) == any(map(str.isalpha, text or ""))

@@ -65,7 +65,7 @@ def test_plan_equals_the_piece_by_piece_method(histogram, window):
 
 def test_odd_rows_are_packed_whole_in_any_partitioning(spark):
     random = Random(0)
-    noise = ["".join(random.choices("ath's 0  é漢🙂.\n  ", k=random.randrange(200))) for _ in range(200)]
+    noise = ["".join(random.choices("ath's 0  é漢🙂.\n\xa0\u2003", k=random.randrange(200))) for _ in range(200)]
     rows = [*ODD_ROWS, *enumerate(noise + ["a common text"] * 150, 100)]
     docs, path = documents(spark, rows), tokenizer_file(PACKING_TOKENIZER)
     packed = pack_documents(docs, path, end_id=1, window=100)
