@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.csv import split_fields
+from martwright.ingest.audit_trail import Outcome
 from martwright.ingest.deliveries import ReceivedFiles
 from martwright.ingest.inbox import Inbox
 from martwright.ingest.loader import judge_feed
@@ -55,21 +56,14 @@ def check_headers(inbox: Inbox) -> DataFrame:
 
 def dry_run(received: ReceivedFiles) -> DataFrame:
     """How the loader would judge each file that is there, unreadable and empty ones included."""
+
+    def summary(file: Outcome) -> tuple:
+        read, rejected = file.rows_read, file.rows_rejected
+        message = file.error_message or (f"{rejected} of {read} records rejected" if rejected else None)
+        return file.batch_id, file.source_file, read, read - rejected, rejected, file.status, message
+
     judged = run_concurrently(received.spark, [partial(judge_feed, received, feed) for feed in FEEDS])
-    rows = [
-        (
-            file.batch_id,
-            file.source_file,
-            file.rows_read,
-            file.rows_read - file.rows_rejected,
-            file.rows_rejected,
-            file.status,
-            file.error_message or (f"{file.rows_rejected} of {file.rows_read} rejected" if file.rows_rejected else None),
-        )
-        for outcomes, _ in judged
-        for file in outcomes.values()
-        if file.error_message != NOT_FOUND
-    ]
+    rows = [summary(file) for outcomes, _ in judged for file in outcomes.values() if file.error_message != NOT_FOUND]
     counts = "rows_read bigint, rows_valid bigint, rows_rejected bigint"
     schema = f"batch_id string, source_file string, {counts}, status string, message string"
     return local_table(received.spark, rows, schema)

@@ -172,7 +172,8 @@ def _pairs_sharing_a_key(keys: DataFrame, tile: int) -> DataFrame:
     shared = materialize(lookup(keys, sizes.where((F.col("accounts") > 1) & F.col("is_sought")), scope, "inner"))
     blocks = F.ceil(F.col("accounts") / tile)
     own_block, every_block = F.pmod(F.xxhash64(account), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
-    seekers = shared.where("seeks").select(*scope, account.alias("one"), own_block.alias("row"), every_block.alias("col"))
+    seeking = shared.where("seeks")
+    seekers = seeking.select(*scope, account.alias("one"), own_block.alias("row"), every_block.alias("col"))
     holders = shared.select(*scope, account.alias("other"), "seeks", every_block.alias("row"), own_block.alias("col"))
     met = seekers.join(holders, [*scope, "row", "col"]).where((F.col("one") > F.col("other")) | ~F.col("seeks"))
     ends = F.greatest("one", "other").alias("customer_id"), F.least("one", "other").alias("matched_customer_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.money import gross_margin, margin_ratio, safe_divide
 from martwright.operators.joins import lookup
-from martwright.operators.sieve import Sieve, matching_few
+from martwright.operators.sieve import matching_few, thinned
 from martwright.runtime.scratch import materialize
 
 MarginFormula = Literal["ratio", "as_written"]
@@ -52,7 +52,7 @@ def narrow_to_orders(raw_items: DataFrame, raw_orders: DataFrame, wanted: DataFr
 
 def _deliveries_of(raw_rows: DataFrame, ids: DataFrame) -> DataFrame:
     """An id comes once a batch and is never hot, so a plain join will do and deduplication reuses its shuffle."""
-    return Sieve(ids, ids.columns).passed(raw_rows).join(ids, ids.columns, "left_semi")
+    return thinned(raw_rows, ids, ids.columns).join(ids, ids.columns, "left_semi")
 
 
 def margin_as_written() -> Column:

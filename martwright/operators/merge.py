@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martwright.errors import DuplicateKeyError
 from martwright.operators.dedupe import repeated_keys
 from martwright.operators.joins import lookup
-from martwright.operators.sieve import Sieve
+from martwright.operators.sieve import thinned
 from martwright.runtime.scratch import materialize, scratch_scope
 from martwright.runtime.session import run_concurrently
 from martwright.sources.table import NULL_PARTITION, PARTITION_COLUMN_NOTE, Notes, Table
@@ -96,8 +96,8 @@ def merge_into(
         if exists and partitioning.column not in key:
             # A change may move its row, so the partition that the row is leaving is rewritten too.
             stored = table.read()
-            sieve = Sieve(keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in key)), key)
-            replaced = lookup(sieve.passed(stored), keys, key, "left_semi", nulls_match=nulls_match)
+            keys = keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in key))
+            replaced = lookup(thinned(stored, keys, key), keys, key, "left_semi", nulls_match=nulls_match)
             places = places.union(replaced.select(partitioning.expression))
         _, found = run_concurrently(
             table.spark, [lambda: require_unique(changes, key, nulls_match), places.distinct().collect]

@@ -44,6 +44,16 @@ class Sieve:
         return F.pmod(hashed, self._words), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
+def thinned(rows: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Prepare `rows` for an inner or semi join with `keys`, so that few rows without a match are shuffled.
+
+    If Spark is going to broadcast the keys themselves, nothing is shuffled anyway and no filter is built.
+    """
+    limit = keys.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    is_broadcast = keys._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows if is_broadcast else Sieve(keys, on).passed(rows)
+
+
 def matching_few(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Like `matching`, where few of many rows match: the rest are dropped at the scan and never shuffled."""
-    return matching(Sieve(other, on).passed(rows), other, on)
+    return matching(thinned(rows, other, on), other, on)

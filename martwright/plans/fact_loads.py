@@ -18,7 +18,7 @@ from martwright.models.calendar import CALENDAR, Calendar
 from martwright.models.catalog import Models
 from martwright.operators.joins import lookup
 from martwright.operators.merge import Partitioning, merge_into
-from martwright.operators.sieve import Sieve, matching_few
+from martwright.operators.sieve import matching_few, thinned
 from martwright.runtime.scratch import materialize, scratch_scope
 from martwright.sources import feeds
 from martwright.sources.raw import RawTables
@@ -93,7 +93,7 @@ def affected_by(raw: RawTables, recent: RawTables) -> RawTables:
             .groupBy("order_item_id")
             .agg(F.bool_or("line_is_recent").alias("line_is_recent"))
         )
-        deliveries = Sieve(suspects, "order_item_id").passed(raw.order_items).join(suspects, "order_item_id")
+        deliveries = thinned(raw.order_items, suspects, "order_item_id").join(suspects, "order_item_id")
         standing = lookup(staging.newest_deliveries(deliveries, feeds.ORDER_ITEMS), recent_orders, "order_id")
         # A line may have moved from the recent order to one that has not changed.
         return standing.where(F.col("line_is_recent") | F.col("order_is_recent")).select(*raw.order_items.columns)

@@ -231,6 +231,9 @@ def warehouse_retention(spark: SparkSession, data_dir: str, starts: Sequence[dat
     """Each stored model after three builds and two clean-ups, one with a week's grace and one with none."""
     warehouse = Warehouse.scratch(spark, data_dir)
     for run in _runs(spark, data_dir, *starts):
+        # A replayed run may start in the middle of an extract, which the next must then see whole.
+        if warehouse.customers_snapshot.exists():
+            restart_history(warehouse.customers_snapshot)
         _build_all(warehouse.over(run.raw))
     in_grace, at_once = (maintenance.clean_up(warehouse, timedelta(days)) for days in (7, 0))
     storage = [

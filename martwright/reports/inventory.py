@@ -104,7 +104,8 @@ def shrinkage(counts: DataFrame, sales: DataFrame, dim_product: DataFrame) -> Da
         )
     )
     costed = lookup(months, dim_product.select("product_id", "unit_cost"), "product_id")
-    return costed.select(*months.columns, (F.col("units_lost") * F.col("unit_cost")).cast(MONEY_TOTAL).alias("loss_value"))
+    loss = (F.col("units_lost") * F.col("unit_cost")).cast(MONEY_TOTAL)
+    return costed.select(*months.columns, loss.alias("loss_value"))
 
 
 def fill_gaps(counts: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:

@@ -142,7 +142,8 @@ def _scan_lines(spark: SparkSession, parts: dict[int, list[str]]) -> DataFrame:
     places = [(file_no, part_no, files.uri(path)) for file_no in parts for part_no, path in enumerate(parts[file_no])]
     listed = local_table(spark, places, "file_no int, part_no int, uri string")
     stray = F.raise_error(F.concat(F.lit("the scan returned a file that was not listed: "), "uri"))
-    return lookup(_with_both_cases(lines), listed, "uri").withColumn("file_no", F.coalesce("file_no", stray)).drop("uri")
+    placed = lookup(_with_both_cases(lines), listed, "uri")
+    return placed.withColumn("file_no", F.coalesce("file_no", stray)).drop("uri")
 
 
 def _usual_ending(files: Files, path: str) -> str:

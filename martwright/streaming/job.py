@@ -40,7 +40,11 @@ class StreamingJob(ABC):
     needs_whole_arrivals: ClassVar[bool] = False
 
     def __init__(
-        self, warehouse: Warehouse, landing: str, max_bytes_per_trigger: int | None = None, grace: timedelta | None = None
+        self,
+        warehouse: Warehouse,
+        landing: str,
+        max_bytes_per_trigger: int | None = None,
+        grace: timedelta | None = None,
     ):
         if max_bytes_per_trigger and self.needs_whole_arrivals:
             raise MartwrightError(f"{self.name} needs whole arrivals; land a backlog in steps instead")

@@ -20,7 +20,7 @@ from martwright.models.intermediate import join_orders, narrow_to_orders
 from martwright.models.staging import newest
 from martwright.operators.joins import lookup
 from martwright.operators.merge import Partitioning, merge_into
-from martwright.operators.sieve import Sieve, matching_few
+from martwright.operators.sieve import matching_few, thinned
 from martwright.plans.fact_loads import BY_DAY, affected_by
 from martwright.runtime.scratch import materialize
 from martwright.runtime.session import run_concurrently
@@ -97,7 +97,8 @@ class StoreDailyRevenue(OrderLineJob):
         totals = materialize(self._summed(now.unionByName(taken_back)))
         if self.output.exists():
             days = totals.select(*STORE_DAY)
-            stored = lookup(Sieve(days, STORE_DAY).passed(self.output.read()), days, STORE_DAY, "semi", nulls_match=True)
+            likely = thinned(self.output.read(), days, STORE_DAY)
+            stored = lookup(likely, days, STORE_DAY, "left_semi", nulls_match=True)
             totals = self._summed(stored.unionByName(totals))
         merge_into(
             self.output,

@@ -94,8 +94,8 @@ def test_what_the_mark_missed_is_reported_by_day(spark, data_dir):
 def delivered_since(data_dir: str, time: str) -> list[set[str]]:
     """The ids of the lines, and those of the orders."""
     selections = ("order_item_id FROM raw_order_items", "order_id FROM raw_orders")
-    results = (duckdb_over(data_dir).sql(f"SELECT {ids} WHERE _ingested_at >= '{time}'").fetchall() for ids in selections)
-    return [{value for (value,) in rows} for rows in results]
+    results = (duckdb_over(data_dir).sql(f"SELECT {ids} WHERE _ingested_at >= '{time}'") for ids in selections)
+    return [{value for (value,) in rows.fetchall()} for rows in results]
 
 
 def test_changes_of_any_date_are_merged(spark, data_dir):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 import shutil
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -100,7 +100,7 @@ def test_a_stopped_rollback_can_be_repeated_and_ends_as_a_full_build(spark, adop
 
 def test_a_rollback_changes_what_two_full_builds_differ_in(spark, data_dir):
     loads = " UNION ALL ".join(f"SELECT _batch_id, _ingested_at FROM {feed.raw_table}" for feed in ROWS)
-    bad = f"SELECT DISTINCT _batch_id FROM ({loads}) WHERE _ingested_at::DATE BETWEEN '2026-07-10' AND '2026-07-12'"
+    bad = f"SELECT DISTINCT _batch_id FROM ({loads}) WHERE _ingested_at::DATE BETWEEN '2026-07-02' AND '2026-07-16'"
     kept = f"_batch_id NOT IN {[batch_id for (batch_id,) in duckdb_over(data_dir).sql(bad).fetchall()]}"
     expected = []
     for model, key in (("fct_sales", "sales_key"), ("fct_inventory_daily", "inventory_key")):
@@ -108,21 +108,23 @@ def test_a_rollback_changes_what_two_full_builds_differ_in(spark, data_dir):
         before, after = ({row[key]: row for row in build.to_pylist()} for build in builds)
         for row_key in before | after:
             old, new = before.get(row_key, {}), after.get(row_key, {})
-            change = {"model": model, "row_key": row_key, "action": ("RESTATED" if old else "ADDED") if new else "DELETED"}
+            action = ("RESTATED" if old else "ADDED") if new else "DELETED"
+            change = {"model": model, "row_key": row_key, "action": action}
             for side, row in (("before", old), ("after", new)):
                 change[f"quantity_{side}"] = row.get("quantity", row.get("quantity_on_hand"))
                 change |= {f"{name}_{side}": row.get(name) for name in ("date_key", "line_total")}
             expected += [change] * (old != new)
     assert expected
-    assert_same_rows(queries.rollback_batches(spark, data_dir), expected)
+    assert_same_rows(queries.rollback_batches(spark, data_dir, (date(2026, 7, 2), date(2026, 7, 16))), expected)
 
 
 def test_erasure_survives_a_stop_and_leaves_no_copy_in_storage(spark, warehouse, tmp_path):
     gone = {"customer_id": "C2", "first_name": "Ivo", "email": "ivo@shop.example", "city": "Quay"}
-    warehouse.raw_table(feeds.CUSTOMERS).append(raw_frame(spark, feeds.CUSTOMERS, {}, gone, {"_ingested_at": "2026-07-09"}))
+    extracts = raw_frame(spark, feeds.CUSTOMERS, {}, gone, {"_ingested_at": "2026-07-09"})
+    warehouse.raw_table(feeds.CUSTOMERS).append(extracts)
     records = [
         json.dumps({"customer_id": "C2", "first_name": "Ivo", "email": None}),
-        json.dumps({"customer_id": " ", "first_name": "Ivo", "email": "ivo@shop.example"}),
+        json.dumps({"customer_id": "\xa0", "first_name": "Ivo", "email": "ivo@shop.example"}),
         json.dumps({"customer_id": None, "first_name": "Ann", "email": "ann@shop.example"}),
         "{broken",
     ]
@@ -138,9 +140,10 @@ def test_erasure_survives_a_stop_and_leaves_no_copy_in_storage(spark, warehouse,
     assert maintenance.erase_departed(warehouse) == [] and sorted(Path(tmp_path).rglob("*.parquet")) == files
 
     people = [("C1", None, "ann@shop.example"), ("C2", "ERASED", "ERASED")]
-    quarantined = [(None, None, None), (None, "Ann", people[0][2]), ("C2", "ERASED", None), (" ", *people[1][1:])]
+    quarantined = [(None, None, None), (None, "Ann", people[0][2]), ("C2", "ERASED", None), ("\xa0", *people[1][1:])]
     expected = [(table, *row) for table in ("customers_snapshot", "dim_customer", "raw_customers") for row in people]
     stored = tuples(maintenance.personal_values(warehouse), "table_name", "customer_id", "first_name", "email")
-    assert stored == sorted([*expected, ("raw_customers", *people[0])]) + [("rejected_records", *row) for row in quarantined]
+    in_second_extract = ("raw_customers", *people[0])
+    assert stored == sorted([*expected, in_second_extract]) + [("rejected_records", *row) for row in quarantined]
     assert tuples(warehouse.dim_customer.read(), "customer_key", "city") == keys
     assert "Ivo" not in str(spark.read.parquet(*map(str, files), mergeSchema=True).collect())

@@ -158,7 +158,8 @@ def test_extracts_that_land_together_are_applied_in_landing_order(warehouse, tmp
     for modified, (batch_id, customers) in enumerate({"batch_f0": ["C1"], "batch_0a": ["C1", "C2"]}.items(), 10**9):
         path = landing / batch_id / "customers.csv"
         path.parent.mkdir(parents=True)
-        path.write_text("customer_id,email,signup_date" + "".join(f"\n{key},a@b.example,2025-01-01" for key in customers))
+        records = (f"{key},a@b.example,2025-01-01" for key in customers)
+        path.write_text("\n".join(["customer_id,email,signup_date", *records]))
         os.utime(path, (modified, modified))
     FeedLoader(warehouse, str(landing)).start().awaitTermination()
     update_customer_history(warehouse)
