@@ -20,6 +20,8 @@ from martwright.runtime.files import Files
 from martwright.sources.feeds import FEEDS
 from martwright.sql_specs import spec_sql
 
+# Makes a task see many batches, as it would on real data.
+TINY_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 INPUT_TABLES = (*(feed.raw_table for feed in FEEDS), "rejected_records", "feed_files", "feed_lines")
 
 

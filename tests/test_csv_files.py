@@ -14,7 +14,7 @@ from martwright.functions.csv import NULL_WORDS
 from martwright.runtime.frames import local_table
 from martwright.sources.csv_reader import NO_HEADER, NOT_FOUND, TOO_LONG, read_csv, scan_csv
 from martwright.sources.csv_writer import read_exported_csv, write_csv
-from tests.support import rows_moved, settings, tuples
+from tests.support import TINY_BATCHES, rows_moved, settings, tuples
 
 FIELDS = ["", "a", " b ", "NA", "x,y", '"', '""', 'say "hi"', "\\", '\\"', "\n", "\n\n \n", "a\r\nb", '",\n"', "å😀"]
 
@@ -35,7 +35,8 @@ def test_splits_may_fall_anywhere_even_inside_quotes(spark, tmp_path, line_end):
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows([["a", "b", "c"], *records])
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "3"}):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "97", "spark.sql.files.maxPartitionNum": "3"}
+    with settings(spark, tiny_splits | TINY_BATCHES):
         (file,), found = scan(spark, tmp_path, {"big.csv": text.getvalue().encode()})
     assert (file.header, file.record_count) == (("a", "b", "c"), 300)
     expected = [[None if field in NULL_WORDS else field for field in record] for record in records]
