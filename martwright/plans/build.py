@@ -39,7 +39,8 @@ def publish_names(warehouse: Warehouse) -> list[str]:
     """
     spark, layers = warehouse.spark, {"raw": [feed.name for feed in feeds.FEEDS], **LAYERS}
     for layer in layers:
-        create_namespace(spark, layer, f"{warehouse.root}/{layer}")
+        # Dropping a namespace deletes its folder, so that must not be the one with the layer's data.
+        create_namespace(spark, layer, f"{warehouse.root}/namespaces/{layer}")
     for feed in feeds.FEEDS:
         if not warehouse.raw_table(feed).exists():
             warehouse.raw_table(feed).replace(warehouse.raw()[feed], F.col("_batch_id"))
