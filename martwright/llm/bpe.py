@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from martwright.errors import MartwrightError
 from martwright.llm.arrays import bounds_of, flat_bytes, ranges
 from martwright.llm.expressions import constant, let
-from martwright.llm.words import Words, split_before_spaces
+from martwright.llm.words import Words, split_into_chunks
 from martwright.llm.workers import Columns, bounded_batches, map_batches, text_or_empty
 
 # The split pattern of GPT-2's family of vocabularies. Merges stay within one match, a word.
@@ -167,7 +167,7 @@ def _block(batch: pa.RecordBatch, ranks: dict[bytes, int]) -> Columns:
 
 
 def _pattern_words(texts: pa.Array) -> Words:
-    chunks = split_before_spaces(texts)
+    chunks = split_into_chunks(texts)
     matches = map(WORD_PATTERN.findall, chunks.vocabulary.to_numpy(zero_copy_only=False))
     split = pa.array(matches, pa.list_(pa.string()))
     encoded = split.flatten().dictionary_encode()

@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,7 +23,7 @@ from martwright.errors import MartwrightError
 from martwright.llm.arrays import binary_array, bounds_of, flat_bytes, ranges
 from martwright.llm.best_fit import plan_best_fit
 from martwright.llm.positions import with_positions
-from martwright.llm.words import split_before_spaces
+from martwright.llm.words import split_into_chunks
 from martwright.llm.workers import Columns, bounded_batches, map_batches, text_or_empty
 from martwright.runtime.frames import local_table
 from martwright.runtime.scratch import materialize
@@ -32,6 +33,8 @@ ID_TYPE = np.dtype("<u4")
 PIECE_FIELDS = "doc_id long, start long, length long, doc_tokens long, ids binary"
 TOKENIZE_BATCH_BYTES = 8 << 20
 CHUNKS_PER_CALL = 256
+# A task forgets the chunks that it has encoded once they take this much space.
+REMEMBERED_BYTES = 16 << 20
 
 
 def pack_documents(
@@ -116,8 +119,8 @@ def _read_byte_level_definition(path: str) -> str:
     settings = json.loads(definition)
     splitter = settings.get("pre_tokenizer") or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spans_spaces = any(" " in added["content"] or added["rstrip"] for added in settings.get("added_tokens", []))
-    if not is_plain or splitter["add_prefix_space"] or settings.get("normalizer") or spans_spaces:
+    spans_chunks = any({*" .,"} & {*added["content"]} or added["rstrip"] for added in settings.get("added_tokens", []))
+    if not is_plain or splitter["add_prefix_space"] or settings.get("normalizer") or spans_chunks:
         raise MartwrightError(f"{path} is not a plain byte-level tokenizer")
     return definition
 
@@ -135,14 +138,28 @@ class _ChunkTokenizer:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(added.content.encode())
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text in them."""
-        chunks = split_before_spaces(texts)
-        distinct = chunks.vocabulary.to_numpy(zero_copy_only=False).tolist()
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        chunks = split_into_chunks(texts)
+        places = pc.index_in(chunks.vocabulary, self._known).fill_null(-1).to_numpy().astype(np.int64)
+        is_new = places < 0
+        places[is_new] = len(self._known) + np.arange(is_new.sum())
+        self._learn(chunks.vocabulary.filter(is_new))
+        firsts, lengths = self._bounds[places][chunks.codes], np.diff(self._bounds)[places][chunks.codes]
+        return self._ids[ranges(firsts, lengths)], bounds_of(lengths)[chunks.bounds]
+
+    def _forget(self) -> None:
+        self._known, self._ids, self._bounds = pa.array([], pa.large_string()), np.zeros(0, ID_TYPE), bounds_of([])
+
+    def _learn(self, chunks: pa.Array) -> None:
+        distinct = chunks.to_numpy(zero_copy_only=False).tolist()
         calls = ([distinct[at : at + CHUNKS_PER_CALL]] for at in range(0, len(distinct), CHUNKS_PER_CALL))
         encoded = (self._tokenizer.encode_batch_fast(call, True, add_special_tokens=False)[0].ids for call in calls)
         ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
-        firsts = np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(chunks.vocabulary)[1])
-        lengths = np.diff(firsts)[chunks.codes]
-        return ids[ranges(firsts[chunks.codes], lengths)], bounds_of(lengths)[chunks.bounds]
+        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(chunks)[1][1:])
+        self._bounds = np.append(self._bounds, len(self._ids) + ends)
+        self._known, self._ids = pa.concat_arrays([self._known, chunks]), np.append(self._ids, ids)

@@ -51,8 +51,8 @@ def split_words(texts: pa.Array) -> Words:
     return Words(vocabulary, codes, bounds)
 
 
-def split_before_spaces(texts: pa.Array) -> Words:
-    """Cut texts, losing nothing, before spaces that follow something other than white space.
+def split_into_chunks(texts: pa.Array) -> Words:
+    """Cut texts, losing nothing, before a space that follows no white space and a stop or comma after a letter.
 
     The split pattern of byte-level tokenizers never matches across such a cut, so the chunks can be
     tokenized one by one.
@@ -61,8 +61,10 @@ def split_before_spaces(texts: pa.Array) -> Words:
     spaces = np.flatnonzero(data[2:] == 0x20) + 2
     last = data[spaces - 1]
     safe = (last > 0x20) & ((last < 0x80) | ~np.isin(data[spaces - 2], WIDE_SPACE_BYTES))
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    after_letter = data[stops - 1] - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[safe]] = is_cut[bounds] = True
+    is_cut[spaces[safe]] = is_cut[stops[after_letter]] = is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     encoded = binary_array(data, cuts).dictionary_encode()
     return Words(encoded.dictionary.cast(pa.large_string()), encoded.indices.to_numpy(), np.searchsorted(cuts, bounds))

@@ -18,7 +18,8 @@ from martwright.llm.packing import assemble_sequences, pack_documents, place_pie
 from martwright.llm.queries import PACKING_TOKENIZER, packed_pieces, tokenizer_file
 from martwright.runtime.frames import local_table
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows
-from tests.support import sample_data, tuples
+from tests.support import TINY_BATCHES, sample_data, tuples
+from tests.support import settings as session_settings
 
 
 def best_fit_fills(lengths: list[int], window: int) -> list[int]:
@@ -71,7 +72,8 @@ def test_odd_rows_are_packed_whole_in_any_partitioning(spark):
     packed = pack_documents(docs, path, end_id=1, window=100)
     pieces = packed.collect()
     assert_packed(pieces, rows, 100)
-    assert tuples(pack_documents(docs.repartition(3), path, end_id=1, window=100)) == tuples(packed)
+    with session_settings(spark, TINY_BATCHES):
+        assert tuples(pack_documents(docs.repartition(3), path, end_id=1, window=100)) == tuples(packed)
 
     sequences = {row.sequence_id: row for row in assemble_sequences(packed, pad_id=7, window=100).collect()}
     assert all(sequences[row.sequence_id].ids[4 * row.offset :].startswith(row.ids) for row in pieces)
