@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from martwright.functions import csv
 from martwright.ingest.deliveries import Batch
-from martwright.operators.joins import lookup, matching
+from martwright.operators.joins import lookup
 from martwright.runtime.files import Files
+from martwright.runtime.frames import local_table
 from martwright.runtime.scratch import materialize, scratch_folder
 
 FILES_SCHEMA = "file_id bigint, batch_id string, source_file string, received_at timestamp_ntz, header_line string"
@@ -52,9 +53,10 @@ class Inbox:
         """
         spark = self.files.sparkSession
         storage, root = Files(spark), scratch_folder(spark, "inbox")
-        listing = self.files.select("file_id", "batch_id", "source_file", "received_at").collect()
+        listing = self.headers().collect()
         wanted = [file for file in listing if only is None or file.source_file in only]
-        self._write_parts([file.file_id for file in wanted], f"{root}/parts", lines_per_part, line_end)
+        headers = {file.file_id: file.header_line for file in wanted if file.header is not None}
+        self._write_parts(headers, f"{root}/parts", lines_per_part, line_end)
 
         batches: dict[str, Batch] = {}
         for file in sorted(listing, key=lambda file: file.received_at):
@@ -69,23 +71,20 @@ class Inbox:
                 storage.publish_text(destination, "")
         return sorted(batches.values(), key=lambda batch: (batch.loaded_at, batch.batch_id))
 
-    def _write_parts(self, file_ids: list[int], folder: str, lines_per_part: int, line_end: str) -> None:
-        files = self.headers().where(F.col("file_id").isin(file_ids) & F.col("header").isNotNull())
-        lines = matching(self.lines.where(F.col("file_id").isin(file_ids)), files, "file_id")
-        if (parts := math.ceil(self.lines.count() / lines_per_part)) > 1:
+    def _write_parts(self, header_lines: dict[int, str], folder: str, lines_per_part: int, line_end: str) -> None:
+        headers = local_table(self.files.sparkSession, header_lines.items(), "file_id bigint, line_text string")
+        lines, part = self.lines.where(F.col("file_id").isin(*header_lines)), ["file_id"]
+        if (ranges := math.ceil(self.lines.count() / lines_per_part)) > 1:
             # Range boundaries are sampled, so the parts are stored to keep lines and headers in agreement.
-            sortable_name = F.lpad(F.spark_partition_id().cast("string"), 10, "0")
-            lines = materialize(lines.repartitionByRange(parts, "file_id", "line_id").withColumn("part", sortable_name))
-        else:
-            lines = lines.withColumn("part", F.lit("0"))
-        headers = lookup(files, lines.select("file_id", "part").distinct(), "file_id").select(
-            "file_id", F.coalesce("part", F.lit("0")).alias("part"), F.col("header_line").alias("line_text")
-        )
+            name = F.lpad(F.spark_partition_id().cast("string"), 10, "0")
+            lines = materialize(lines.repartitionByRange(ranges, "file_id", "line_id").withColumn("range", name))
+            part.append("range")
+            headers = lookup(headers, lines.select(*part).distinct(), "file_id").fillna({"range": "0"})
         (
             lines.unionByName(headers, allowMissingColumns=True)
-            .repartition("file_id", "part")
-            .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_id"))
+            .repartition(*part)
+            .sortWithinPartitions(*part, F.asc_nulls_first("line_id"))
             .drop("line_id")
-            .write.partitionBy("file_id", "part")
+            .write.partitionBy(*part)
             .text(folder, lineSep=line_end)
         )

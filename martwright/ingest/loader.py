@@ -17,8 +17,11 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -63,6 +66,15 @@ class LoadResult:
             raise LoadFailedError("; ".join(self.failures))
 
 
+class JudgedFeed(NamedTuple):
+    """How each of a feed's files will end if storage holds, by file number."""
+
+    feed: Feed
+    outcomes: dict[int, Outcome]
+    records: Validated
+    started_at: datetime
+
+
 def load_folder(
     warehouse: Warehouse, folder: str, only: Sequence[str] | None = None, batch_id: str | None = None
 ) -> LoadResult:
@@ -99,28 +111,40 @@ def load_deliveries(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> lis
 def store_deliveries(warehouse: Warehouse, deliveries: Sequence[Delivery]) -> list[Outcome]:
     """Write the raw and quarantine rows of the deliveries, but not yet their log rows."""
     received = ReceivedFiles(warehouse.spark, deliveries)
-    per_feed = run_concurrently(
-        warehouse.spark, [partial(_store_feed, warehouse, received, feed) for feed in FEEDS if received.of(feed)]
-    )
-    quarantine(warehouse, received.files, [rejected for _, rejected in per_feed])
-    return [outcome for outcomes, _ in per_feed for outcome in outcomes]
+    # No feed waits for another, and the quarantine is written as soon as all are judged.
+    rejected: dict[Feed, Future[DataFrame]] = {feed: Future() for feed in FEEDS if received.of(feed)}
+
+    def load(feed: Feed) -> list[Outcome]:
+        try:
+            judged = judge_feed(received, feed)
+            rejected[feed].set_result(judged.records.rejected)
+        finally:
+            rejected[feed].cancel()
+        return _store(warehouse, judged)
 
+    def store_rejects() -> None:
+        quarantine(warehouse, received.files, [records.result() for records in rejected.values()])
 
-def judge_feed(received: ReceivedFiles, feed: Feed) -> tuple[dict[int, Outcome], Validated]:
-    """How each of a feed's files will end if storage holds, by file number, and their validated records."""
+    *stored, _ = run_concurrently(warehouse.spark, [*(partial(load, feed) for feed in rejected), store_rejects])
+    return [outcome for outcomes in stored for outcome in outcomes]
+
+
+def judge_feed(received: ReceivedFiles, feed: Feed) -> JudgedFeed:
+    """Validate all of a feed's files and judge them in one pass."""
+    started_at = utc_now()
     validated = received.validated(feed)
     valid_record_no = F.when(~is_rejected(), F.col("record_no"))
     first_unfit = [
         F.min(F.when(kind.refuses(F.col(name)), valid_record_no)).alias(name) for name, kind in feed.columns.items()
     ]
     counts = {row.file_no: row for row in validated.counts(by=["file_no"], also=first_unfit).collect()}
-    return {file.file_no: _judge(file, counts.get(file.file_no)) for file in received.of(feed)}, validated
+    outcomes = {file.file_no: _judge(file, counts.get(file.file_no)) for file in received.of(feed)}
+    return JudgedFeed(feed, outcomes, validated, started_at)
 
 
-def _store_feed(warehouse: Warehouse, received: ReceivedFiles, feed: Feed) -> tuple[list[Outcome], DataFrame]:
-    """Judge a feed's files in one pass, write the sound ones, and hand back the rejected records."""
-    started_at = utc_now()
-    outcomes, validated = judge_feed(received, feed)
+def _store(warehouse: Warehouse, judged: JudgedFeed) -> list[Outcome]:
+    """Write a feed's sound files to its raw table. If that fails, so do they, and nothing else."""
+    feed, outcomes, validated, started_at = judged
     sound = [file_no for file_no, outcome in outcomes.items() if outcome.rows_loaded]
     try:
         warehouse.raw_table(feed).replace_partitions(
@@ -135,7 +159,7 @@ def _store_feed(warehouse: Warehouse, received: ReceivedFiles, feed: Feed) -> tu
         for file_no in sound:
             outcomes[file_no] = outcomes[file_no]._replace(status=FAILED, rows_loaded=0, error_message=message)
     times = {"started_at": started_at, "finished_at": utc_now()}
-    return [outcome._replace(**times) for outcome in outcomes.values()], validated.rejected
+    return [outcome._replace(**times) for outcome in outcomes.values()]
 
 
 def _judge(file: ReceivedFile, counts: Row | None) -> Outcome:

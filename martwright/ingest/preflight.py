@@ -63,7 +63,7 @@ def dry_run(received: ReceivedFiles) -> DataFrame:
         return file.batch_id, file.source_file, read, read - rejected, rejected, file.status, message
 
     judged = run_concurrently(received.spark, [partial(judge_feed, received, feed) for feed in FEEDS])
-    rows = [summary(file) for outcomes, _ in judged for file in outcomes.values() if file.error_message != NOT_FOUND]
+    rows = [summary(file) for feed in judged for file in feed.outcomes.values() if file.error_message != NOT_FOUND]
     counts = "rows_read bigint, rows_valid bigint, rows_rejected bigint"
     schema = f"batch_id string, source_file string, {counts}, status string, message string"
     return local_table(received.spark, rows, schema)
