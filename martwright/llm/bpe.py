@@ -28,8 +28,12 @@ from martwright.llm.workers import Columns, bounded_batches, map_batches, text_o
 
 # The split pattern of GPT-2's family of vocabularies. Merges stay within one match, a word.
 WORD_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-BLOCK_BYTES = 8 << 20
-BLOCK_FIELDS = "words array<array<int>>, docs array<struct<doc_id long, codes array<int>>>"
+# A block closes once it has this many words. The larger it is, the fewer of them are distinct.
+BLOCK_WORDS = 6_000_000
+BLOCK_DISTINCT_BYTES = 16 << 20
+BLOCK_FIELDS = """
+    words array<array<int>>, long_words array<array<int>>, docs array<struct<doc_id long, codes array<int>>>
+"""
 # The fold copies a word at every merge, so its cost is quadratic in the length.
 LONGEST_FOLDED_WORD = 512
 # Spark searches a map from its start, so the rank map is cut into this prime number of small ones.
@@ -40,6 +44,9 @@ RANK_BUCKETS = 32_749
 ID_BITS, PLACE_BITS = 20, 10
 RANK_SHIFT = ID_BITS + PLACE_BITS
 NO_TOKEN = (1 << ID_BITS) - 1
+NO_MERGE = NO_TOKEN << RANK_SHIFT
+# A word travels as its bytes, each with the one after it or this mark, so one lookup gives its first cell.
+WORD_END = 256
 
 
 @dataclass(frozen=True)
@@ -75,7 +82,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text
     ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_block(batch, ranks.value) for batch in bounded_batches(batches, BLOCK_BYTES))
+        return (_block_row(doc_ids, words, ranks.value) for doc_ids, words in _blocks(batches))
+
+    def merge_words(rank_map: Column) -> Column:
+        first_cells = _first_cells(vocabulary)
+        return F.concat(F.transform("words", lambda word: _fold(word, first_cells, rank_map)), "long_words")
 
     def spell_documents(merged: Column) -> Column:
         def spell(doc: Column) -> Column:
@@ -85,8 +96,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text
         return F.transform("docs", spell)
 
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
-    merged_words = let(_rank_map(vocabulary), lambda table: F.transform("words", lambda word: _fold(word, table)))
-    return map_batches(texts, gather, BLOCK_FIELDS).select(F.inline(let(merged_words, spell_documents)))
+    blocks = map_batches(texts, gather, BLOCK_FIELDS)
+    return blocks.select(F.inline(let(let(_rank_map(vocabulary), merge_words), spell_documents)))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -96,74 +107,96 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
         tokens[rank] = base64.b64encode(token).decode()
     # Casts between binary and string keep the bytes, and only strings can be joined in linear time.
     pieces = constant(tokens, "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "", "�").cast("binary")
+    return F.array_join(F.transform(ids, lambda token: F.get(pieces, token)), "", "\ufffd").cast("binary")
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
     buckets: list[dict[int, int]] = [{} for _ in range(RANK_BUCKETS)]
     for left, right, merged in vocabulary.merges():
         pair = (left << ID_BITS) + right
-        buckets[pair % RANK_BUCKETS][pair] = merged
+        buckets[pair % RANK_BUCKETS][pair] = merged << RANK_SHIFT
     return constant(buckets, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>")
 
 
-def _fold(byte_ids: Column, rank_map: Column) -> Column:
-    """Merge the best pair of a word, once for each of its bytes or until no pair has a rank."""
+def _first_cells(vocabulary: Vocabulary) -> Column:
+    """The cell of each byte before each byte or `WORD_END`, without its place."""
+    ranks, singles = vocabulary.ranks, [bytes([byte]) for byte in range(256)]
+    merges = ([*(ranks.get(own + following, NO_TOKEN) for following in singles), NO_TOKEN] for own in singles)
+    cells = [(rank << RANK_SHIFT) + ranks[own] for own, row in zip(singles, merges) for rank in row]
+    return constant(cells, "array<bigint>")
 
-    def id_of(cell: Column) -> Column:
-        return cell.bitwiseAND(NO_TOKEN)
 
-    def part_of(cell: Column) -> Column:
-        return cell.bitwiseAND((1 << RANK_SHIFT) - 1)
+def _fold(word: Column, first_cells: Column, rank_map: Column) -> Column:
+    """Merge the best pair of a word, once for each of its bytes or until no pair has a rank.
 
-    def ranked(part: Column, left_id: Column, right_id: Column) -> Column:
-        pair = F.shiftleft(left_id, ID_BITS) + right_id
-        rank = F.coalesce(rank_map[(pair % RANK_BUCKETS).cast("int")][pair], F.lit(NO_TOKEN))
-        return F.shiftleft(rank, RANK_SHIFT) + part
+    Spark interprets lambdas node by node, so every repeated value is bound once.
+    """
+    ids, parts = NO_TOKEN, (1 << RANK_SHIFT) - 1
 
-    def first_cell(byte_id: Column, place: Column) -> Column:
-        return ranked(F.shiftleft(place, ID_BITS) + byte_id, byte_id.cast("long"), F.get(byte_ids, place + 1))
+    def rank(left_id: Column, right_id: Column) -> Column:
+        found = let(F.shiftleft(left_id, ID_BITS) + right_id, lambda pair: rank_map[pair % RANK_BUCKETS][pair])
+        return F.coalesce(found, F.lit(NO_MERGE))
 
     def merge(cells: Column, best: Column, at: Column) -> Column:
-        """Replace the cells at `at` and after it, counted from 1, and rank the two pairs that this makes."""
-        merged, before = F.shiftright(best, RANK_SHIFT), cells[at - 2]
-        place = best.bitwiseAND((1 << RANK_SHIFT) - (1 << ID_BITS))
-        own = ranked(place + merged, merged, id_of(F.get(cells, at + 1)))
-        previous = ranked(part_of(before), id_of(before), merged)
-        rest = F.slice(cells, at + 2, LONGEST_FOLDED_WORD)
-        inside = F.concat(F.slice(cells, 1, at - 2), F.array(previous, own), rest)
-        return F.when(at > 1, inside).otherwise(F.concat(F.array(own), rest))
+        """Replace the cells at index `at` and after it, and rank the two pairs that this makes."""
+        merged, before = F.shiftright(best, RANK_SHIFT), cells[at - 1]
+        own = rank(merged, F.get(cells, at + 2).bitwiseAND(ids)) + best.bitwiseAND(parts - ids) + merged
+        previous = rank(before.bitwiseAND(ids), merged) + before.bitwiseAND(parts)
+        rest = F.slice(cells, at + 3, LONGEST_FOLDED_WORD)
+        inside = F.array(F.slice(cells, 1, at - 1), F.array(previous, own), rest)
+        return F.flatten(F.when(at > 0, inside).otherwise(F.array(F.array(own), rest)))
 
     def step(cells: Column, _: Column) -> Column:
-        def apply(best: Column) -> Column:
+        def index_of(part: Column) -> Column:
             # Counting is far cheaper than `array_position`, which inside a lambda ends by an exception.
-            position = F.size(F.filter(cells, lambda cell: part_of(cell) <= part_of(best)))
-            merged = let(position, lambda at: merge(cells, best, at))
-            return F.when(best < NO_TOKEN << RANK_SHIFT, merged).otherwise(cells)
+            return F.size(F.filter(cells, lambda cell: cell.bitwiseAND(parts) < part))
+
+        def apply(best: Column) -> Column:
+            merged = let(let(best.bitwiseAND(parts), index_of), lambda at: merge(cells, best, at))
+            return F.when(best < NO_MERGE, merged).otherwise(cells)
 
         return let(F.array_min(cells), apply)
 
     def finish(cells: Column) -> Column:
-        return F.transform(cells, lambda cell: id_of(cell).cast("int"))
-
-    folded = F.aggregate(byte_ids, F.transform(byte_ids, first_cell), step, finish)
-    return F.when(F.size(byte_ids) <= LONGEST_FOLDED_WORD, folded).otherwise(byte_ids)
-
-
-def _block(batch: pa.RecordBatch, ranks: dict[bytes, int]) -> Columns:
-    """One row: the distinct words as the ids of their bytes, and each document as places in that list."""
-    words = _pattern_words(batch["text"])
-    data, bounds = flat_bytes(words.vocabulary)
-    starts, lengths = bounds[:-1].copy(), np.diff(bounds)
-    parts = [np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)[data]]
-    end = len(data)
-    for word in np.flatnonzero(lengths > LONGEST_FOLDED_WORD):
-        parts.append(_merge_long_word(data[bounds[word] : bounds[word + 1]].tobytes(), ranks))
-        starts[word], lengths[word] = end, len(parts[-1])
-        end += len(parts[-1])
-    distinct = _lists(bounds_of(lengths), np.concatenate(parts)[ranges(starts, lengths)])
-    docs = pa.StructArray.from_arrays([batch["doc_id"], _lists(words.bounds, words.codes)], ["doc_id", "codes"])
-    return {"words": _lists([0, len(distinct)], distinct), "docs": _lists([0, len(docs)], docs)}
+        return F.transform(cells, lambda cell: cell.bitwiseAND(ids).cast("int"))
+
+    unmerged = F.transform(word, lambda byte, place: first_cells[byte] + F.shiftleft(place, ID_BITS))
+    return F.aggregate(word, unmerged, step, finish)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
+    """The ids and words of a task's texts, block by block. Texts are split in smaller batches to save memory."""
+    doc_ids, parts = [], []
+    for batch in bounded_batches(batches):
+        # A copy, so that the ids do not keep the batch's texts alive.
+        doc_ids.append(pa.concat_arrays([batch["doc_id"]]))
+        parts.append(_pattern_words(batch["text"]))
+        words = sum(len(part.codes) + len(part.bounds) for part in parts)
+        if words >= BLOCK_WORDS or sum(part.vocabulary.nbytes for part in parts) >= BLOCK_DISTINCT_BYTES:
+            yield pa.concat_arrays(doc_ids), _united(parts)
+            doc_ids, parts = [], []
+    if parts:
+        yield pa.concat_arrays(doc_ids), _united(parts)
+
+
+def _united(parts: list[Words]) -> Words:
+    encoded = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
+    recoded = np.split(encoded.indices.to_numpy(), np.cumsum([len(part.vocabulary) for part in parts]))
+    codes = np.concatenate([new_codes[part.codes] for new_codes, part in zip(recoded, parts)])
+    return Words(encoded.dictionary, codes, bounds_of(np.concatenate([part.counts for part in parts])))
+
+
+def _block_row(doc_ids: pa.Array, words: Words, ranks: dict[bytes, int]) -> Columns:
+    """The distinct words to fold, the ids of the overlong ones, and each document as places in those two lists."""
+    is_long = pc.binary_length(words.vocabulary).to_numpy() > LONGEST_FOLDED_WORD
+    long_words = [_merge_long_word(word.encode(), ranks) for word in words.vocabulary.filter(is_long).to_pylist()]
+    data, bounds = flat_bytes(words.vocabulary.filter(~is_long))
+    following = np.roll(data, -1).astype(np.int32)
+    following[bounds[1:] - 1] = WORD_END
+    folded = _lists(bounds, data * np.int32(WORD_END + 1) + following)
+    places = np.argsort(np.argsort(is_long, kind="stable")).astype(np.int32)
+    docs = pa.StructArray.from_arrays([doc_ids, _lists(words.bounds, places[words.codes])], ["doc_id", "codes"])
+    return {"words": _lists([0, len(folded)], folded), "long_words": [long_words], "docs": _lists([0, len(docs)], docs)}
 
 
 def _pattern_words(texts: pa.Array) -> Words:

@@ -13,7 +13,7 @@ from martwright.llm import bpe
 from martwright.llm.queries import MULTILINGUAL_RANKS, bpe_round_trip, tokenizer_file
 from martwright.runtime.frames import local_table
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
-from tests.support import sample_data, tuples
+from tests.support import TINY_BATCHES, sample_data, settings, tuples
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +34,8 @@ def test_odd_rows_encode_as_the_library_does_and_decode_back(spark, vocabulary,
     ties = [letter * size for letter in "a =" for size in (*range(1, 20), 511, 512, 513)]
     rows = [*ODD_ROWS, *enumerate([*noise, *long_words, *ties], 100)]
     encoded = bpe.encode(documents(spark, rows).coalesce(2), vocabulary)
-    found = encoded.withColumn("bytes", bpe.decode("ids", vocabulary)).collect()
+    with settings(spark, TINY_BATCHES):
+        found = encoded.withColumn("bytes", bpe.decode("ids", vocabulary)).collect()
     expected = [(key, library.encode_ordinary(text or ""), (text or "").encode()) for key, text in rows]
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
