@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Each task gathers its texts into blocks and lists a block's distinct words once. `aggregate` folds the
-ranked merges over the bytes of each such word, looking ranks up in a literal map, and `flatten` strings
-the results back into documents. No word or id is shuffled, so a frequent word is no hot key.
+`aggregate` folds the ranked merges over the bytes of each distinct word, looking ranks up in a literal map.
+Common words are folded once for the whole job and broadcast, up to a fixed number. Each task gathers its
+texts into blocks, folds every other distinct word of a block, and strings the results back into documents
+with `flatten`. No text or id is shuffled, so a frequent word is no hot key.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import base64
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -21,19 +23,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.errors import MartwrightError
-from martwright.llm.arrays import bounds_of, flat_bytes, ranges
+from martwright.llm.arrays import flat_bytes
 from martwright.llm.expressions import constant, let
 from martwright.llm.words import Words, split_into_chunks
 from martwright.llm.workers import Columns, bounded_batches, map_batches, text_or_empty
 
 # The split pattern of GPT-2's family of vocabularies. Merges stay within one match, a word.
 WORD_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# A block closes once it has this many words. The larger it is, the fewer of them are distinct.
-BLOCK_WORDS = 6_000_000
-BLOCK_DISTINCT_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 BLOCK_FIELDS = """
-    words array<array<int>>, long_words array<array<int>>, docs array<struct<doc_id long, codes array<int>>>
+    words array<array<int>>, merged_words array<array<int>>, docs array<struct<doc_id long, codes array<int>>>
 """
+# Common words are drawn from about so many texts. They only save work: no result depends on which they are.
+COMMON_WORD_TEXTS = 30_000
+MAX_COMMON_WORDS = 1 << 20
+LONGEST_COMMON_WORD = 24
 # The fold copies a word at every merge, so its cost is quadratic in the length.
 LONGEST_FOLDED_WORD = 512
 # Spark searches a map from its start, so the rank map is cut into this prime number of small ones.
@@ -79,14 +83,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text
     A null or empty text has no ids. There are no special tokens. Of equal pairs the leftmost merges first.
     A word of over `LONGEST_FOLDED_WORD` bytes gets the same merges from a heap while its block is made.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
+    fold = partial(_fold, first_cells=_first_cells(vocabulary))
+    merged_words = let(_rank_map(vocabulary), lambda ranks: F.transform("words", lambda word: fold(word, ranks)))
+    shared = docs.sparkSession.sparkContext.broadcast((_common_words(texts, merged_words), vocabulary.ranks))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return (_block_row(doc_ids, words, ranks.value) for doc_ids, words in _blocks(batches))
-
-    def merge_words(rank_map: Column) -> Column:
-        first_cells = _first_cells(vocabulary)
-        return F.concat(F.transform("words", lambda word: _fold(word, first_cells, rank_map)), "long_words")
+        return (_block(batch, *shared.value) for batch in bounded_batches(batches, BLOCK_BYTES))
 
     def spell_documents(merged: Column) -> Column:
         def spell(doc: Column) -> Column:
@@ -95,9 +98,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id", text
 
         return F.transform("docs", spell)
 
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
     blocks = map_batches(texts, gather, BLOCK_FIELDS)
-    return blocks.select(F.inline(let(let(_rank_map(vocabulary), merge_words), spell_documents)))
+    return blocks.select(F.inline(let(F.concat(merged_words, "merged_words"), spell_documents)))
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -126,7 +128,7 @@ def _first_cells(vocabulary: Vocabulary) -> Column:
     return constant(cells, "array<bigint>")
 
 
-def _fold(word: Column, first_cells: Column, rank_map: Column) -> Column:
+def _fold(word: Column, rank_map: Column, first_cells: Column) -> Column:
     """Merge the best pair of a word, once for each of its bytes or until no pair has a rank.
 
     Spark interprets lambdas node by node, so every repeated value is bound once.
@@ -164,49 +166,65 @@ def _fold(word: Column, first_cells: Column, rank_map: Column) -> Column:
     return F.aggregate(word, unmerged, step, finish)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Words]]:
-    """The ids and words of a task's texts, block by block. Texts are split in smaller batches to save memory."""
-    doc_ids, parts = [], []
-    for batch in bounded_batches(batches):
-        # A copy, so that the ids do not keep the batch's texts alive.
-        doc_ids.append(pa.concat_arrays([batch["doc_id"]]))
-        parts.append(_pattern_words(batch["text"]))
-        words = sum(len(part.codes) + len(part.bounds) for part in parts)
-        if words >= BLOCK_WORDS or sum(part.vocabulary.nbytes for part in parts) >= BLOCK_DISTINCT_BYTES:
-            yield pa.concat_arrays(doc_ids), _united(parts)
-            doc_ids, parts = [], []
-    if parts:
-        yield pa.concat_arrays(doc_ids), _united(parts)
-
-
-def _united(parts: list[Words]) -> Words:
-    encoded = pa.concat_arrays([part.vocabulary for part in parts]).dictionary_encode()
-    recoded = np.split(encoded.indices.to_numpy(), np.cumsum([len(part.vocabulary) for part in parts]))
-    codes = np.concatenate([new_codes[part.codes] for new_codes, part in zip(recoded, parts)])
-    return Words(encoded.dictionary, codes, bounds_of(np.concatenate([part.counts for part in parts])))
-
-
-def _block_row(doc_ids: pa.Array, words: Words, ranks: dict[bytes, int]) -> Columns:
-    """The distinct words to fold, the ids of the overlong ones, and each document as places in those two lists."""
-    is_long = pc.binary_length(words.vocabulary).to_numpy() > LONGEST_FOLDED_WORD
-    long_words = [_merge_long_word(word.encode(), ranks) for word in words.vocabulary.filter(is_long).to_pylist()]
-    data, bounds = flat_bytes(words.vocabulary.filter(~is_long))
-    following = np.roll(data, -1).astype(np.int32)
-    following[bounds[1:] - 1] = WORD_END
-    folded = _lists(bounds, data * np.int32(WORD_END + 1) + following)
-    places = np.argsort(np.argsort(is_long, kind="stable")).astype(np.int32)
-    docs = pa.StructArray.from_arrays([doc_ids, _lists(words.bounds, places[words.codes])], ["doc_id", "codes"])
-    return {"words": _lists([0, len(folded)], folded), "long_words": [long_words], "docs": _lists([0, len(docs)], docs)}
+def _common_words(texts: DataFrame, merged_words: Column) -> pa.Table:
+    """At most `MAX_COMMON_WORDS` short words, each as its `word` and its `ids`."""
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ({"word": _pattern_words(batch["text"]).vocabulary} for batch in bounded_batches(batches, BLOCK_BYTES))
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ({"word": _one_row(batch["word"]), "words": _one_row(_byte_pairs(batch["word"]))} for batch in batches)
+
+    drawn = texts.select("text").sample(min(1.0, COMMON_WORD_TEXTS / max(texts.count(), 1)), seed=0)
+    words = map_batches(drawn, list_words, "word string").where(F.octet_length("word") <= LONGEST_COMMON_WORD)
+    words = words.distinct().limit(MAX_COMMON_WORDS).repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    blocks = map_batches(words, gather, "word array<string>, words array<array<int>>")
+    merged = blocks.select("word", merged_words.alias("ids")).toArrow()
+    return pa.table({name: pc.list_flatten(merged[name]).combine_chunks() for name in merged.column_names})
+
+
+def _block(batch: pa.RecordBatch, common: pa.Table, ranks: dict[bytes, int]) -> Columns:
+    """One row: the distinct words to fold, the ids of the others, and each document as places in those lists."""
+    words = _pattern_words(batch["text"])
+    places = pc.index_in(common["word"], words.vocabulary)
+    known = places.drop_null().to_numpy()
+    long = np.flatnonzero(pc.binary_length(words.vocabulary).to_numpy() > LONGEST_FOLDED_WORD)
+    unmerged = np.delete(np.arange(len(words.vocabulary)), np.concatenate([known, long]))
+
+    ids = common["ids"].filter(places.is_valid()).combine_chunks()
+    long_ids = [_merge_long_word(word.encode(), ranks) for word in words.vocabulary.take(long).to_pylist()]
+    codes = np.argsort(np.concatenate([unmerged, known, long])).astype(np.int32)[words.codes]
+    docs = pa.StructArray.from_arrays([batch["doc_id"], _lists(words.bounds, codes)], ["doc_id", "codes"])
+    return {
+        "words": _one_row(_byte_pairs(words.vocabulary.take(unmerged))),
+        "merged_words": _one_row(pa.concat_arrays([ids, pa.array(long_ids, ids.type)])),
+        "docs": _one_row(docs),
+    }
 
 
 def _pattern_words(texts: pa.Array) -> Words:
+    """The matches of `WORD_PATTERN`. A chunk of ASCII letters after a space is one without being searched."""
     chunks = split_into_chunks(texts)
-    matches = map(WORD_PATTERN.findall, chunks.vocabulary.to_numpy(zero_copy_only=False))
-    split = pa.array(matches, pa.list_(pa.string()))
+    is_word = pc.match_substring_regex(chunks.vocabulary, r"\A [A-Za-z]+\z").to_numpy(zero_copy_only=False)
+    searched = chunks.vocabulary.filter(~is_word).to_numpy(zero_copy_only=False)
+    matches = pa.array(map(WORD_PATTERN.findall, searched), pa.list_(pa.string()))
+    single = _lists(np.arange(is_word.sum() + 1), chunks.vocabulary.filter(is_word).cast(pa.string()))
+    split = pa.concat_arrays([matches, single])
     encoded = split.flatten().dictionary_encode()
-    lengths = pc.list_value_length(split).to_numpy()[chunks.codes]
-    codes = encoded.indices.to_numpy()[ranges(split.offsets.to_numpy()[chunks.codes], lengths)]
-    return Words(encoded.dictionary, codes, bounds_of(lengths)[chunks.bounds])
+    places = np.argsort(np.argsort(is_word, kind="stable"))
+    spelled = _lists(split.offsets, encoded.indices).take(places[chunks.codes])
+    return Words(encoded.dictionary, spelled.values.to_numpy(), spelled.offsets.to_numpy()[chunks.bounds])
+
+
+def _byte_pairs(words: pa.Array) -> pa.Array:
+    data, bounds = flat_bytes(words)
+    following = np.roll(data, -1).astype(np.int32)
+    following[bounds[1:] - 1] = WORD_END
+    return _lists(bounds, data * np.int32(WORD_END + 1) + following)
+
+
+def _one_row(values: pa.Array) -> pa.Array:
+    return _lists([0, len(values)], values)
 
 
 def _lists(bounds, values) -> pa.Array:

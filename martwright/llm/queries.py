@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.errors import MartwrightError
 from martwright.llm import bpe
 from martwright.llm.embedding_dedup import near_duplicate_vectors
+from martwright.llm.expressions import let
 from martwright.llm.jaccard_join import similarity_classes
 from martwright.llm.language_id import identify_language, learn_languages
 from martwright.llm.licenses import scan_licenses
@@ -104,10 +105,12 @@ def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(MULTILINGUAL_RANKS))
+    # JSON spells the ids with commas between, and without making a string of each first.
+    listed = let(F.to_json("ids").cast("binary"), lambda json: F.substring(json, F.lit(2), F.length(json) - 2))
     return bpe.encode(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
     )
 

@@ -27,7 +27,8 @@ def library(vocabulary) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
 
 
-def test_odd_rows_encode_as_the_library_does_and_decode_back(spark, vocabulary, library):
+def test_odd_rows_encode_as_the_library_does_and_decode_back(spark, vocabulary, library, monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_COMMON_WORDS", 2000)
     random = Random(0)
     noise = ["".join(random.choices("aaeth's 0 é漢🙂.\n\t\xa0\u2003\x1d", k=300)) for _ in range(100)]
     long_words = [prose(size, size).replace(" ", "") for size in (90, 100, 110, 3000)]
