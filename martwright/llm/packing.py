@@ -91,7 +91,8 @@ def place_pieces(pieces: DataFrame, identity: list[str], window: int = WINDOW) -
     )
     steps = plan.groupBy("length").agg(F.collect_list(F.struct(*plan.columns[1:])).alias("steps"))
     step = F.array_max(F.filter("steps", lambda step: step["first_piece"] <= F.col("position")))
-    planned = with_positions(pieces, "length", identity).join(F.broadcast(steps), "length").withColumn("step", step)
+    numbered = with_positions(pieces, "length", identity, few_groups=True)
+    planned = numbered.join(F.broadcast(steps), "length").withColumn("step", step)
     number, per_window = F.col("position") - F.col("step.first_piece"), F.col("step.per_window")
     return planned.select(
         *pieces.columns,

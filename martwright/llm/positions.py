@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import lookup
 
 
-def with_positions(rows: DataFrame, group: str, identity: Sequence[str]) -> DataFrame:
+def with_positions(rows: DataFrame, group: str, identity: Sequence[str], few_groups: bool = False) -> DataFrame:
     """Add `position`, gapless from 0 within each non-null `group`, in an order that `identity` fixes.
 
     A group of n rows is hashed into about sqrt(n) slices. One window numbers the rows of a slice and
     another adds up the slices, so neither holds much more than sqrt(n) rows of different identity.
+    If the caller has a bound on their number, `few_groups` broadcasts their sizes and saves a shuffle.
     """
     sizes = rows.groupBy(group).agg(F.ceil(F.sqrt(F.count("*"))).alias("slices"))
+    sizes = F.broadcast(sizes) if few_groups else sizes
     sliced = lookup(rows, sizes, group, "inner").withColumn("slice", F.pmod(F.xxhash64(*identity), F.col("slices")))
     before = F.sum("count").over(Window.partitionBy(group).orderBy("slice")) - F.col("count")
     offsets = sliced.groupBy(group, "slice").count().select(group, "slice", before.alias("before"))
