@@ -35,8 +35,8 @@ BLOCK_FIELDS = """
     words array<array<int>>, merged_words array<array<int>>, docs array<struct<doc_id long, codes array<int>>>
 """
 # Common words are drawn from about so many texts. They only save work: no result depends on which they are.
-COMMON_WORD_TEXTS = 30_000
-MAX_COMMON_WORDS = 1 << 20
+COMMON_WORD_TEXTS = 10_000
+MAX_COMMON_WORDS = 1 << 19
 LONGEST_COMMON_WORD = 24
 # The fold copies a word at every merge, so its cost is quadratic in the length.
 LONGEST_FOLDED_WORD = 512
