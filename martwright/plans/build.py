@@ -19,7 +19,7 @@ from martwright.runtime.frames import union_all
 from martwright.runtime.scratch import scratch_scope
 from martwright.runtime.session import run_concurrently
 from martwright.sources import feeds
-from martwright.sources.names import create_namespace, is_named, name_table
+from martwright.sources.names import create_namespace, name_table, named_version
 from martwright.sources.raw import RawTables
 from martwright.sources.warehouse import Warehouse
 
@@ -35,6 +35,7 @@ def publish_names(warehouse: Warehouse) -> list[str]:
     """Put each raw table and model in the session's catalog as `<layer>.<name>`, and return those names.
 
     They follow every later write by a session with that catalog. Staging views follow the raw tables.
+    A name that fell behind, through a stop or a write from elsewhere, is brought up to date here.
     A catalog shows one warehouse at a time.
     """
     spark, layers = warehouse.spark, {"raw": [feed.name for feed in feeds.FEEDS], **LAYERS}
@@ -45,8 +46,9 @@ def publish_names(warehouse: Warehouse) -> list[str]:
         if not warehouse.raw_table(feed).exists():
             warehouse.raw_table(feed).replace(warehouse.raw()[feed], F.col("_batch_id"))
     tables = {f"{layer}.{name}": warehouse.table(layer, name) for layer, names in layers.items() for name in names}
-    unnamed = [(table, name) for name, table in tables.items() if table.exists() and not is_named(table, name)]
-    run_concurrently(spark, [partial(name_table, *pair) for pair in unnamed])
+    latest = {name: table.version_number() for name, table in tables.items()}
+    behind = [name for name, table in tables.items() if latest[name] and named_version(table, name) != latest[name]]
+    run_concurrently(spark, [partial(name_table, tables[name], name) for name in behind])
     for feed in feeds.FEEDS:
         statement = staging.staging_sql(f"raw.{feed.name}", feed)
         spark.sql(f"CREATE OR REPLACE VIEW staging.{staging.view_name(feed)} AS {statement}")

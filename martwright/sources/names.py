@@ -1,13 +1,15 @@
 """Give published tables names in the session's catalog, so that plain SQL can read them.
 
 A name is a view over an external table whose partitions are the live folders. Dropping or replacing
-either removes no data.
+either removes no data. Each version gets new external tables, and the view turns to them only when they are
+complete, so a name never shows part of a table.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Mapping
-from itertools import count, takewhile
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField
@@ -17,26 +19,29 @@ from martwright.sources.table import NULL_PARTITION, PARTITION, PARTITION_COLUMN
 
 # Columns with this prefix are bookkeeping, and no part of a model.
 HIDDEN_PREFIX = "_unmatched_"
+# A view's comment is the path of its table, these words, and the number of the version that it shows.
+AT_VERSION = " at version "
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_quoted(location)}")
 
 
-def is_named(table: Table, name: str) -> bool:
-    """Whether the catalog has this name and it stands for this very table."""
+def named_version(table: Table, name: str) -> int | None:
+    """The version of this very table that the catalog shows under `name`, if any."""
     catalog = table.spark.catalog
-    return catalog.tableExists(name) and catalog.getTable(name).description == table.path
+    comment = catalog.getTable(name).description if catalog.tableExists(name) else None
+    shown = re.fullmatch(rf"{re.escape(table.path)}(?:{AT_VERSION}([0-9]+))?", comment or "")
+    return int(shown[1] or 0) if shown else None
 
 
 def name_table(table: Table, name: str) -> None:
     """Make `name` show the table's latest version. If partitions are named after a column, filters on it prune."""
+    comment = _quoted(f"{table.path}{AT_VERSION}{table.version_number()}")
     spark, schema, (own, adopted) = table.spark, table.schema(), table.locations()
     by = table.note(PARTITION_COLUMN_NOTE) or PARTITION
-    sources = [f"{name}__files", *(f"{name}__adopted_{number}" for number in range(len(adopted)))]
-    earlier = list(takewhile(spark.catalog.tableExists, (f"{name}__adopted_{number}" for number in count())))
-    for source in (sources[0], *earlier):
-        spark.sql(f"DROP TABLE IF EXISTS {source}")
+    earlier, generation = _sources_of(spark, name), uuid.uuid4().hex
+    sources = [f"{name}__files_{generation}_{number}" for number in range(1 + len(adopted))]
 
     columns = ", ".join(map(_declaration, schema))
     partitioned = columns if by in schema.names else f"{columns}, {PARTITION} string"
@@ -48,7 +53,16 @@ def name_table(table: Table, name: str) -> None:
 
     shown = ", ".join(f"`{column}`" for column in schema.names if not column.startswith(HIDDEN_PREFIX))
     rows = " UNION ALL ".join(f"SELECT {shown} FROM {source}" for source in sources)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {root} AS {rows}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {comment} AS {rows}")
+    for source in earlier:
+        spark.sql(f"DROP TABLE IF EXISTS {source}")
+
+
+def _sources_of(spark: SparkSession, name: str) -> list[str]:
+    """The external tables that `name_table` has made for a name, those of stopped attempts included."""
+    namespace, _, view = name.rpartition(".")
+    listed = (row.tableName for row in spark.sql(f"SHOW TABLES IN {namespace} LIKE '{view}__files_*'").collect())
+    return [f"{namespace}.{found}" for found in listed if re.fullmatch(rf"{view}__files_[0-9a-f]{{32}}_[0-9]+", found)]
 
 
 def _add_partitions(spark: SparkSession, table: str, column: str, locations: Mapping[str, str]) -> None:

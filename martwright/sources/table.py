@@ -88,7 +88,10 @@ class Table:
         self._on_publish = on_publish
 
     def exists(self) -> bool:
-        return self._latest().number > 0
+        return self.version_number() > 0
+
+    def version_number(self) -> int:
+        return self._latest().number
 
     def partitions(self) -> list[str]:
         return sorted(self._latest().folders)

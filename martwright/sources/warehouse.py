@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.runtime.files import Files
 from martwright.runtime.scratch import scratch_folder
 from martwright.sources.feeds import FEEDS, Feed
-from martwright.sources.names import is_named, name_table
+from martwright.sources.names import name_table, named_version
 from martwright.sources.raw import RawTables
 from martwright.sources.table import Table
 
@@ -58,7 +58,7 @@ class Warehouse:
         """The table of that layer and name. Once the catalog knows it as `layer.name`, every write shows there."""
 
         def refresh_name(table: Table) -> None:
-            if is_named(table, f"{layer}.{name}"):
+            if named_version(table, f"{layer}.{name}") is not None:
                 name_table(table, f"{layer}.{name}")
 
         return Table(self.spark, f"{self.root}/{layer}/{name}", refresh_name)

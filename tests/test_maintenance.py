@@ -7,12 +7,13 @@ import re
 import shutil
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from martwright.models.catalog import Models, PublishedModels
 from martwright.plans import maintenance, queries
-from martwright.plans.build import build_dim_customer, build_star_schema
+from martwright.plans.build import build_dim_customer, build_star_schema, publish_names
 from martwright.runtime.frames import local_table
 from martwright.sources import feeds
 from martwright.sources.warehouse import QUARANTINE_SCHEMA, Warehouse
@@ -46,6 +47,23 @@ def test_names_follow_loads_and_a_date_filter_reads_only_its_partition(spark, ad
         assert re.search(r"PartitionFilters: .*20260704", plan_of(day))
 
 
+def test_a_stopped_renaming_shows_the_earlier_rows_until_names_are_published_again(spark, warehouse):
+    def tables() -> int:
+        return spark.sql("SHOW TABLES IN analytics LIKE 'dim_store*'").count()
+
+    warehouse.dim_store.replace(spark.range(1))
+    publish_names(warehouse)
+    spark.sql("CREATE OR REPLACE VIEW analytics.dim_store__files_of_an_analyst AS SELECT 1")
+    before = tables()
+    with patch("martwright.sources.names._add_partitions", side_effect=Stopped), pytest.raises(Stopped):
+        warehouse.dim_store.replace(spark.range(2))
+    assert spark.table("analytics.dim_store").count() == 1
+    publish_names(warehouse)
+    assert spark.table("analytics.dim_store").count() == 2
+    assert tables() == before
+    spark.sql("DROP VIEW analytics.dim_store__files_of_an_analyst")
+
+
 def test_names_show_each_step_of_a_build_a_load_and_a_rebuild(spark, awkward_data):
     def counts(**conditions: str) -> dict[str, int]:
         rows = specified("build_star_schema", awkward_data, **conditions).to_pylist()
