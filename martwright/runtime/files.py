@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -11,6 +12,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# A longer reply leaves the JVM in two packets, and the second waits 40 ms for the first to be acknowledged.
+BYTES_PER_CALL = 4096
+
 # The folders that this process has created. Nothing else is ever removed.
 _own_folders: set[str] = set()
 
@@ -129,7 +133,7 @@ class Files:
         stream = system.open(target)
         try:
             stream = codec.createInputStream(stream) if codec else stream
-            return bytes(stream.readNBytes(size))
+            return _read(stream, size)
         finally:
             stream.close()
 
@@ -137,7 +141,7 @@ class Files:
         system, target = self._resolve(path)
         stream = system.open(target)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return _read(stream).decode()
         finally:
             stream.close()
 
@@ -154,3 +158,13 @@ class Files:
         finally:
             stream.close()
         self.move(draft, path)
+
+
+def _read(stream, limit: int = sys.maxsize) -> bytes:
+    """The rest of a Java stream, or its next `limit` bytes."""
+    parts = []
+    for done in range(0, limit, BYTES_PER_CALL):
+        parts.append(stream.readNBytes(min(BYTES_PER_CALL, limit - done)))
+        if len(parts[-1]) < BYTES_PER_CALL:
+            break
+    return b"".join(parts)

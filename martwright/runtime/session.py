@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     # One night's rows compress so well that by default they would be left to a task or two.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # By default, opening a table with a folder per day starts one listing task for each of them.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site of every column expression takes longer than many of the jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A nightly run or a micro-batch has more than the 100 generated classes that Spark keeps by default,

@@ -11,6 +11,7 @@ import pytest
 
 from martwright.errors import UnreadableFileError
 from martwright.functions.csv import NULL_WORDS
+from martwright.runtime.files import BYTES_PER_CALL, Files
 from martwright.runtime.frames import local_table
 from martwright.sources.csv_reader import NO_HEADER, NOT_FOUND, TOO_LONG, read_csv, scan_csv
 from martwright.sources.csv_writer import read_exported_csv, write_csv
@@ -67,6 +68,15 @@ def test_only_records_that_span_lines_are_shuffled(spark, tmp_path):
     assert 0 < moved.shuffled < 100
 
 
+@pytest.mark.parametrize("characters", [0, 1, BYTES_PER_CALL, BYTES_PER_CALL + 1])
+def test_small_files_come_back_whole_in_any_number_of_calls(spark, tmp_path, characters):
+    text, path = "漢" * characters, tmp_path / "small"
+    path.write_bytes(text.encode())
+    assert Files(spark).read_text(str(path)) == text
+    for size in (0, 2, BYTES_PER_CALL, BYTES_PER_CALL + 1, 10 * BYTES_PER_CALL):
+        assert Files(spark).head(str(path), size) == text.encode()[:size]
+
+
 def test_lenient_cases_are_read(spark, tmp_path):
     content = '\ufeff\n \nid,size\n1,12" wide\n\t\n2\n3,"N/A",,""\n4,a"b"c\n5,"x"y'.encode()
     path = tmp_path / "a b [1] 100%.csv"
