@@ -26,7 +26,7 @@ from martwright.runtime.session import build_session
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which no learned language makes up half. Without any `lang` label, none is learned."""
+    """Drop documents of which no learned language makes up half. With no `lang` label, only those without a letter."""
     return keep_identified(docs, learn_languages(docs))
 
 

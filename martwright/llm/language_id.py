@@ -87,7 +87,12 @@ def keep_identified(
     min_score: float = 0.5,
     languages: Sequence[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, of which one learned language, or one of `languages`, makes up `min_score`."""
+    """The rows, unchanged, of which one learned language, or one of `languages`, makes up `min_score`.
+
+    If no language was learned and none is asked for, only the texts without a letter can be rejected.
+    """
+    if languages is None and not profiles.languages:
+        return docs.where(text_or_empty(text).rlike(r"\p{L}"))
     wanted = list(profiles.languages if languages is None else languages)
     found = identify_language(text, profiles)
     return docs.where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))

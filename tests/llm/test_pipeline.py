@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -49,6 +50,12 @@ def test_every_stage_takes_effect(spark):
         assert (tokenizer.decode(ids), end) == (TEXTS[doc_id].replace("ana@mail.example", "[EMAIL]"), 1)
 
 
+def test_a_corpus_without_language_labels_loses_only_texts_without_a_letter(spark):
+    docs = table(spark, list(TEXTS.items())).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == [None, 1, 2, 3, 4, 5, 6]
+
+
 def test_run_on_an_empty_table(spark, tmp_path):
     table(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
