@@ -29,6 +29,9 @@ SURNAME_ONLY_ODDS = 0.01
 # The accounts of a larger key are compared in tiles of about this many by this many.
 TILE_ACCOUNTS = 256
 
+# This rule also finds much of what the stricter ones do, so it is named only where it is the sole evidence.
+LOOSEST_RULE = "LIKE_NAME_LIKE_ADDRESS"
+
 
 class Clue(NamedTuple):
     """By what factor the odds of a match change if a field is at least that similar, or is not."""
@@ -78,7 +81,9 @@ def probable_matches(accounts: DataFrame, min_probability: float = 0.5, tile: in
     profiles = materialize(account_profiles(accounts))
     keys = profiles.select("customer_id", F.inline(_match_keys()))
     candidates = _pairs_sharing_a_key(keys, tile).groupBy("customer_id", "matched_customer_id")
-    candidates = candidates.agg(F.sort_array(F.collect_set("rule")).alias("evidence"))
+    rules = F.sort_array(F.collect_set("rule"))
+    evidence = F.when(F.size(rules) > 1, F.array_remove(rules, LOOSEST_RULE)).otherwise(rules)
+    candidates = candidates.agg(evidence.alias("evidence"))
     return score_pairs(candidates, profiles).where(F.col("probability") >= min_probability)
 
 
@@ -153,6 +158,7 @@ def _match_keys() -> Column:
         ("SAME_NAME_LIKE_ADDRESS", name, one_deletion_variants(address), True),
         ("SAME_NAME_LIKE_ADDRESS", locality, like_streets, True),
         ("SAME_NAME_LIKE_PHONE", name, one_deletion_variants(F.col("phone")), True),
+        *((LOOSEST_RULE, remnant, one_deletion_variants(name), True) for remnant in _address_remnants()),
     ]
 
     def keys_of(rule: str, exact: Column, variants: Column, seeks: Column | bool) -> Column:
@@ -165,6 +171,17 @@ def _match_keys() -> Column:
     return F.concat(*(keys_of(*rule) for rule in rules))
 
 
+def _address_remnants() -> list[Column]:
+    """Parts of an address, one of which survives any misspelling of the street or one slip in the postal code."""
+    street, code = F.col("street"), F.nullif(F.col("postal_code"), F.lit(""))
+    numbers = F.nullif(F.regexp_replace(street, r"\P{N}", ""), F.lit(""))
+    return [
+        F.concat(numbers, F.lit(" in "), code),
+        F.concat(street, F.lit(" from "), F.left(code, F.lit(2))),
+        F.concat(street, F.lit(" to "), F.right(code, F.lit(2))),
+    ]
+
+
 def _pairs_sharing_a_key(keys: DataFrame, tile: int) -> DataFrame:
     """Each such pair, higher id first. A large key is dealt into blocks, and each pair of blocks joins apart."""
     scope, account = ["rule", "key"], F.col("customer_id")

@@ -127,6 +127,22 @@ def test_probable_matches_equal_scoring_every_pair_of_namesakes(spark):
     assert_same_rows(probable_matches(table, tile=4).drop("evidence"), expected)
 
 
+def test_twins_match_with_a_slip_in_both_name_and_address(spark):
+    accounts = [
+        ("A1", "Marta", "Quill", "a@one.example", None, "12 Fen Lane", "40213"),
+        ("A2", "Marta", "Qiull", "b@one.example", None, "12 Fenn Lane", "40213"),
+        ("A3", "Osric", "Quill", "c@one.example", None, "12 Fen Lame", "40213"),
+        ("A4", "Martha", "Quill", "d@one.example", None, "12 Cathedral Gardens", "40213"),
+        ("B1", "Ivo", "Brandt", "e@one.example", None, "3 Mill Row", "71305"),
+        ("B2", "Ivo", "Brant", "f@one.example", None, "3 Mill Row", "1305"),
+        ("C1", "Nell", "Ashby", "g@one.example", None, "Rose Cottage", "88120"),
+        ("C2", "Nel", "Ashby", "h@one.example", None, "Rose Cottage", "88102"),
+    ]
+    matches = probable_matches(account_table(spark, accounts))
+    expected = [(f"{person}2", f"{person}1", ["LIKE_NAME_LIKE_ADDRESS"]) for person in "ABC"]
+    assert tuples(matches, "customer_id", "matched_customer_id", "evidence") == expected
+
+
 def test_a_very_common_name_is_not_compared_pair_by_pair(spark):
     random = Random(4)
     homes = [(f"{random.randrange(9999)} High Street", str(random.randrange(10**5))) for _ in range(1500)]
