@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from martwright.errors import DuplicateKeyError
 from martwright.operators.dedupe import repeated_keys
 from martwright.operators.joins import lookup
-from martwright.operators.sieve import thinned
+from martwright.operators.sieve import Sieve, thinned
 from martwright.runtime.scratch import materialize, scratch_scope
 from martwright.runtime.session import run_concurrently
-from martwright.sources.table import NULL_PARTITION, PARTITION_COLUMN_NOTE, Notes, Table
+from martwright.runtime.sizes import is_large
+from martwright.sources.table import NULL_PARTITION, PARTITION, PARTITION_COLUMN_NOTE, Notes, Table, gathered
 
 
 class Partitioning(NamedTuple):
@@ -87,16 +88,19 @@ def merge_into(
     The table is created if need be. Merged rows that fail `keep` are left out, which lets a change
     withdraw a row. So are stored rows with a key in `withdrawn`, unless a change brings it back. The result
     is published in one step, so a merge that stops can be run again.
+
+    If the touched partitions are large, only the rows that a change may match are shuffled. The rest are copied.
     """
     with scratch_scope(table.spark):
         changes = materialize(changes)
         exists = table.exists()
         keys = changes.select(*key) if withdrawn is None else changes.select(*key).union(withdrawn.select(*key))
         places = (keys if partitioning.column in key else changes).select(partitioning.expression)
-        if exists and partitioning.column not in key:
-            # A change may move its row, so the partition that the row is leaving is rewritten too.
+        if exists:
             stored = table.read()
             keys = keys.select(*(F.col(name).cast(stored.schema[name].dataType) for name in key))
+        if exists and partitioning.column not in key:
+            # A change may move its row, so the partition that the row is leaving is rewritten too.
             replaced = lookup(thinned(stored, keys, key), keys, key, "left_semi", nulls_match=nulls_match)
             places = places.union(replaced.select(partitioning.expression))
         _, found = run_concurrently(
@@ -105,9 +109,16 @@ def merge_into(
         touched = {name for (name,) in found}
 
         affected = table.read(touched) if exists else table.read_or_empty(changes.schema)
+        copied = None
+        if exists and is_large(affected):
+            sieve = Sieve(keys, key)
+            affected, copied = sieve.passed(affected), sieve.stopped(affected)
         if withdrawn is not None:
             affected = lookup(affected, withdrawn.select(*key).distinct(), key, "left_anti", nulls_match=nulls_match)
         merged = upsert(affected, changes, key, nulls_match=nulls_match, action_column=action_column)
+        merged = gathered(merged, partitioning.expression)
+        if copied is not None:
+            merged = merged.unionByName(copied.withColumn(PARTITION, partitioning.expression), allowMissingColumns=True)
         remaining = merged if keep is None else merged.where(keep)
         notes = notes if exists else {**partitioning.notes, **(notes or {})}
         table.replace_partitions(remaining, partitioning.expression, touched, notes)

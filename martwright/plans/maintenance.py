@@ -91,6 +91,7 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str, shown: dict[str,
         values = (value.alias(f"{label}_{name}") for label, value in shown.items())
         return rows.select(F.col(key).alias("row_key"), F.struct(*before.columns).alias(name), *values)
 
+    before, after = _without_common_rows(before, after)
     old, new = F.col("before"), F.col("after")
     action = F.when(new.isNull(), "DELETED").when(old.isNull(), "ADDED").otherwise("RESTATED")
     pairs = side(before, "before").join(side(after, "after"), "row_key", "full").where(~old.eqNullSafe(new))
@@ -98,6 +99,17 @@ def changed_rows(before: DataFrame, after: DataFrame, key: str, shown: dict[str,
     return pairs.select("row_key", action.alias("action"), *columns)
 
 
+def _without_common_rows(before: DataFrame, after: DataFrame) -> list[DataFrame]:
+    """Each side less the rows that the other has too. Of those, only a 128-bit digest is shuffled."""
+    # The hash skips nulls, so it is also told which values are null.
+    values = [part for name in before.columns for part in (F.isnull(name), F.col(name))]
+    digest = {f"_digest_{seed}": F.xxhash64(F.lit(seed), *values) for seed in (1, 2)}
+    sides = [rows.withColumns(digest) for rows in (before, after)]
+    signed = union_all(rows.select(*digest, F.lit(sign).alias("sign")) for rows, sign in zip(sides, (-1, 1)))
+    unpaired = materialize(signed.groupBy(*digest).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0))
+    return [matching_few(rows, unpaired, list(digest)).drop(*digest) for rows in sides]
+
+
 def erase_departed(warehouse: Warehouse) -> Sequence[str]:
     """Overwrite the personal values of customers without a current version, wherever they are stored.
 

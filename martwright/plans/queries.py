@@ -255,13 +255,19 @@ def rollback_batches(spark: SparkSession, data_dir: str, days: tuple[date, date]
         "fct_inventory_daily": (F.col("quantity_on_hand"), F.lit(None).cast("decimal(12,2)")),
     }
     before = {name: models[name] for name in measures}
+    folders_before = {name: warehouse.table("analytics", name).locations().own for name in measures}
     loads = union_all(raw[feed].select("_batch_id", "_ingested_at") for feed in maintenance.FACT_FEEDS)
     bad = loads.where(day_of("_ingested_at").between(*days)).select("_batch_id").distinct().collect()
     maintenance.roll_back(warehouse, [batch_id for (batch_id,) in bad])
 
     def changes(name: str, key: str) -> DataFrame:
         shown = dict(zip(("date_key", "quantity", "line_total"), (F.col("date_key"), *measures[name])))
-        return maintenance.changed_rows(before[name], models[name], key, shown).select(F.lit(name).alias("model"), "*")
+        fact = warehouse.table("analytics", name)
+        # Published folders never change, so a partition that has kept its folder has kept its rows.
+        rewritten = {partition for partition, _ in folders_before[name].items() ^ fact.locations().own.items()}
+        is_rewritten = partitioning_of(fact).expression.isin(sorted(rewritten))
+        old, new = (rows.where(is_rewritten) for rows in (before[name], models[name]))
+        return maintenance.changed_rows(old, new, key, shown).select(F.lit(name).alias("model"), "*")
 
     return changes("fct_sales", "sales_key").union(changes("fct_inventory_daily", "inventory_key"))
 

@@ -32,6 +32,7 @@ from martwright.functions.dates import utc_now
 from martwright.operators.joins import lookup
 from martwright.runtime.files import Files, without_globbing
 from martwright.runtime.frames import local_table
+from martwright.runtime.sizes import is_large
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,8 @@ PARTITION = "_partition"
 NULL_PARTITION = "other"
 # Names the column, if any, whose values are the partition names. Filters on it then skip whole folders.
 PARTITION_COLUMN_NOTE = "partition_column"
+# Much of a fact is hexadecimal keys, which Spark's default codec hardly shrinks.
+COMPRESSION = "zstd"
 
 Notes = Mapping[str, Any]
 
@@ -73,11 +76,17 @@ class Version:
         return StructType.fromJson({"fields": self.columns})
 
 
+def gathered(rows: DataFrame, partition_by: Column) -> DataFrame:
+    """Label rows with their partition, gather a small one into one task, and spread a large one over many."""
+    return rows.withColumn(PARTITION, partition_by).hint("rebalance", PARTITION)
+
+
 class Table:
     """A Parquet table that changes all at once or not at all. It expects one writer at a time.
 
     Every write takes `notes`: small JSON values published together with the rows. Jobs record
     their progress there, which is what makes repeating a stopped job safe. `on_publish` runs after each.
+    A partitioned write has its rows `gathered`, unless they carry a `PARTITION` label already.
     """
 
     def __init__(self, spark: SparkSession, path: str, on_publish: Callable[[Table], None] | None = None):
@@ -133,7 +142,7 @@ class Table:
     def replace(self, rows: DataFrame, partition_by: Column | None = None, notes: Notes | None = None) -> None:
         """Make `rows` the whole table. Earlier columns and notes go with the earlier rows."""
         blank = Version(self._latest().number)
-        self._publish(blank, rows.schema, self._write(rows, partition_by), notes)
+        self._publish(blank, rows.drop(PARTITION).schema, self._write(rows, partition_by), notes)
 
     def append(
         self, rows: DataFrame, partition: str | None = None, cleared: Collection[str] = (), notes: Notes | None = None
@@ -154,7 +163,7 @@ class Table:
 
         Columns that are new to the table are added; untouched partitions read them as null.
         """
-        self._publish(self._latest(), rows.schema, self._write(rows, partition_by), notes, cleared)
+        self._publish(self._latest(), rows.drop(PARTITION).schema, self._write(rows, partition_by), notes, cleared)
 
     def rewrite(self, find: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]) -> None:
         """Pass the partitions in which `find` leaves a row through `change`. Both must keep all columns.
@@ -165,9 +174,20 @@ class Table:
         if not version.folders:
             return
         touched = {name for (name,) in find(self._scan_labelled(version)).select(PARTITION).distinct().collect()}
-        if touched:
-            written = self._write(change(self._scan_labelled(version, touched)), F.col(PARTITION))
-            self._publish(version, version.schema, written, None, touched)
+        if not touched:
+            return
+        # A large partition is rewritten by itself, which takes neither a shuffle nor a sort.
+        candidates = touched if is_large(self._scan(version, touched)) else ()
+        large = {name for name in candidates if is_large(self._scan(version, [name]))}
+        written = {}
+        for name in sorted(large):
+            (folder,) = self._write(change(self._scan(version, [name])), None).values()
+            if not self.spark.read.schema(version.schema).parquet(without_globbing(self._locate(folder))).isEmpty():
+                written[name] = folder
+        if small := touched - large:
+            label = F.col(PARTITION)
+            written |= self._write(gathered(change(self._scan_labelled(version, small)), label), label)
+        self._publish(version, version.schema, written, None, touched)
 
     def adopt(self, parquet_path: str, schema: str) -> None:
         """Add Parquet data kept elsewhere to the table, without copying or changing it."""
@@ -242,11 +262,10 @@ class Table:
         write_id = uuid.uuid4().hex
         folder = f"{DATA}/{write_id}"
         if partition_by is None:
-            rows.write.parquet(self._locate(folder))
+            rows.write.parquet(self._locate(folder), compression=COMPRESSION)
         else:
-            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-            balanced = rows.withColumn(PARTITION, partition_by).hint("rebalance", PARTITION)
-            balanced.write.parquet(self._locate(folder), partitionBy=PARTITION)
+            labelled = rows if PARTITION in rows.columns else gathered(rows, partition_by)
+            labelled.write.parquet(self._locate(folder), partitionBy=PARTITION, compression=COMPRESSION)
         parts = [] if partition_by is None else self._files.folders(self._locate(folder))
         self._files.record_as_own([self._files.qualified(self._locate(folder)), *(part.path for part in parts)])
         if partition_by is None:

@@ -104,6 +104,7 @@ class Movement:
     read: int = 0
     shuffled: int = 0
     written: int = 0
+    shuffled_bytes: int = 0
 
 
 @contextmanager
@@ -121,6 +122,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Movement]:
         stage = store.lastStageAttempt(stage_id)
         moved.read += stage.inputRecords()
         moved.shuffled += stage.shuffleWriteRecords()
+        moved.shuffled_bytes += stage.shuffleWriteBytes()
         moved.written += stage.outputRecords()
 
 
