@@ -1,10 +1,13 @@
-"""Iterative graph algorithms made of joins and aggregates. No node's neighbours are ever collected.
+"""Iterative graph algorithms made of joins and aggregates. No row grows with a node's neighbours.
 
 Each step is written to shared storage, which keeps plans short and survives the loss of executors.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,12 @@ from martwright.errors import MartwrightError
 from martwright.operators.joins import lookup
 from martwright.runtime.scratch import materialize
 
-# The error shrinks by the damping factor at least in each step, so real runs end long before this.
+# At the usual damping the bound on the error nearly halves in each step, so real runs end long before this.
 MAX_PAGERANK_STEPS = 300
+# The most links that are listed for one item in one basket. Larger baskets pool their items' scores instead.
+LISTED_LINKS = 16
+LINKS_PER_ROW = 1024
+LINKS_PER_TASK = 4_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -58,30 +65,84 @@ def _is_star_forest(links: DataFrame) -> bool:
 def basket_pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """The PageRank `score` of each `item`, with two items linked once for every `basket` they share.
 
-    The links are never listed. Score flows from items into their baskets and back, less each item's
-    own contribution, so a step costs as much as there are memberships even if one basket is huge.
+    The equations are symmetric once each is divided by its item's weight, so conjugate gradients solve them,
+    in far fewer steps than passing scores on until they settle. A step is linear in the memberships.
 
-    It stops when no score moves by more than `tolerance` times the share that every item gets for
+    It stops when no equation is off by more than `tolerance` times the share that every item gets for
     free. Each score is then within `tolerance` of its true value, relatively.
     """
     sizes = memberships.groupBy("basket").agg((F.count("*") - 1).alias("others")).where(F.col("others") > 0)
     shared = materialize(lookup(memberships, sizes, "basket", "inner"))
-    items = materialize(shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("baskets")))
+    weights = shared.groupBy("item").agg(F.sum("others").alias("weight"))
+    numbering = {"node": F.monotonically_increasing_id(), "chunks": F.ceil(F.col("weight") / LINKS_PER_ROW)}
+    items = materialize(weights.withColumns(numbering))
     item_count, total_weight = items.agg(F.count("*"), F.sum("weight")).first()
     if not item_count:
         return items.select("item", F.lit(0.0).alias("score"))
 
     free_share = (1 - damping) / item_count
-    # In an undirected graph, rank is close to proportional to weight.
-    scores = items.withColumn("score", free_share + damping * F.col("weight") / total_weight)
-    per_link = F.col("score") / F.col("weight")
-    for _ in range(MAX_PAGERANK_STEPS):
-        offered = lookup(shared, scores.select("item", per_link.alias("flow")), "item", "inner")
-        pooled = offered.groupBy("basket").agg(F.sum("flow").alias("flow"))
-        returned = lookup(shared, pooled, "basket", "inner").groupBy("item").agg(F.sum("flow").alias("flow"))
-        updated = free_share + damping * (F.col("flow") - F.col("baskets") * per_link)
-        step = {"score": updated, "move": F.abs(updated - F.col("score"))}
-        scores = materialize(scores.join(returned, "item").withColumns(step).drop("flow"), replacing=scores)
-        if scores.agg(F.max("move")).first()[0] <= tolerance * free_share:
-            return scores.select("item", "score")
+    weight, score, residual, direction, inflow = map(F.col, ("weight", "score", "residual", "direction", "inflow"))
+    effect = direction - damping * inflow
+    with _flow_along_links(shared, items, total_weight) as with_inflow:
+        # In an undirected graph, rank is close to proportional to weight.
+        guess = free_share + damping * weight / total_weight
+        stored = materialize(with_inflow(items.dropna(subset="item").withColumns({"score": guess, "direction": guess})))
+        state, earlier_norm = stored.withColumn("residual", free_share - effect), float("inf")
+        for _ in range(MAX_PAGERANK_STEPS):
+            norm, worst = state.agg(F.sum(residual * residual / weight), F.max(F.abs(residual))).first()
+            if worst <= tolerance * free_share:
+                return state.select("item", (score + residual).alias("score"))
+            turned = state.withColumn("direction", residual + norm / earlier_norm * direction).drop("inflow")
+            stored = materialize(with_inflow(turned), replacing=stored)
+            length = norm / stored.agg(F.sum(direction * effect / weight)).first()[0]
+            state = stored.withColumns({"score": score + length * direction, "residual": residual - length * effect})
+            earlier_norm = norm
     raise MartwrightError(f"scores did not settle within {MAX_PAGERANK_STEPS} steps")
+
+
+@contextmanager
+def _flow_along_links(
+    shared: DataFrame, items: DataFrame, total_weight: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that has each `node` share its `direction` among its links, and adds what it gets as `inflow`.
+
+    The links of small baskets are listed once, in chunks that stay where they are, so only the values travel.
+    In a larger basket values flow into a pool and back, less each item's own, so its pairs are never listed.
+    """
+    is_listed = F.col("others") <= LISTED_LINKS
+    members = lookup(shared, items.select("item", "node", "chunks"), "item", "inner")
+    pooling = materialize(members.where(~is_listed).select("basket", "node"))
+    has_pools = not pooling.isEmpty()
+    most_links = min(total_weight, shared.count() * LISTED_LINKS)
+    tasks = max(shared.sparkSession.sparkContext.defaultParallelism, most_links // LINKS_PER_TASK)
+    links = (
+        members.where(is_listed)
+        .groupBy("basket")
+        .agg(F.collect_list(F.struct("node", F.pmod(F.xxhash64("basket"), "chunks").alias("chunk"))).alias("members"))
+        .select(F.col("members.node").alias("nodes"), F.inline("members"))
+        .select("node", "chunk", F.array_remove("nodes", F.col("node")).alias("ends"))
+        .repartition(tasks, "node", "chunk")
+        .groupBy("node", "chunk")
+        .agg(F.flatten(F.collect_list("ends")).alias("ends"))
+        .persist()
+    )
+
+    def with_inflow(nodes: DataFrame) -> DataFrame:
+        chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
+        share = (F.col("direction") / F.col("weight")).alias("share")
+        offers = nodes.select("node", chunk, share).repartition(tasks, "node", "chunk").hint("shuffle_hash")
+        flows = links.join(offers, ["node", "chunk"]).select(F.explode("ends").alias("node"), "share")
+        if has_pools:
+            offered = lookup(pooling, nodes.select("node", share), "node", "inner")
+            pools = offered.groupBy("basket").agg(F.sum("share").alias("pool"))
+            returned = lookup(offered, pools, "basket", "inner")
+            flows = flows.union(returned.select("node", F.col("pool") - F.col("share")))
+        inflows = flows.groupBy("node").agg(F.sum("share").alias("inflow"))
+        return nodes.join(inflows, "node", "left").fillna(0.0, ["inflow"])
+
+    try:
+        # Spark relies on the layout of cached rows only once they have been computed.
+        links.count()
+        yield with_inflow
+    finally:
+        links.unpersist()

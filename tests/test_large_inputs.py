@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators.graph import basket_pagerank
 from martwright.operators.merge import Partitioning, merge_into
 from martwright.plans import maintenance
 from martwright.runtime import sizes
 from martwright.runtime.frames import local_table
 from martwright.sources import feeds
 from tests.support import rows_moved, settings, tuples
+from tests.test_mining import exact_pagerank, memberships
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -52,3 +54,12 @@ def test_comparing_two_versions_does_not_shuffle_their_common_rows(spark):
         changes = tuples(maintenance.changed_rows(before, after, "id", {"one": F.col("one")}))
     assert changes == [(1, "RESTATED", "a", None), (2, "DELETED", None, None), (3, "ADDED", None, "c")]
     assert moved.shuffled_bytes < 2000 * 128
+
+
+def test_pagerank_does_not_shuffle_the_baskets_in_every_step(spark):
+    baskets = [[0, 1, 2]] * 2000 + [[step, step + 1] for step in range(2, 6)] + [list(range(6, 30))]
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        scores = dict(basket_pagerank(memberships(spark, baskets)).collect())
+    assert scores == pytest.approx(exact_pagerank(baskets)[0], rel=0.001)
+    assert sum(scores.values()) == pytest.approx(1)
+    assert moved.shuffled < 8 * sum(map(len, baskets))
