@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.dedupe import greatest_per_key
+from martwright.operators.dedupe import greatest_of_few_repeats, greatest_per_key
 from martwright.sources import feeds
 from martwright.sources.feeds import LINEAGE, Feed
 
@@ -32,6 +32,9 @@ ORDER_STATUSES = ("COMPLETED", "CANCELLED", "REFUNDED", "PENDING")
 RECENCY = ("updated_at", "_ingested_at", "_batch_id")
 COUNT_RECENCY = ("updated_at", "_ingested_at", "quantity_on_hand", "quantity_reserved", "reorder_point")
 
+# The feeds in which most records are delivered only once.
+SELDOM_REPEATED = (feeds.ORDERS, feeds.ORDER_ITEMS)
+
 # A product in a store, and one day's count of it.
 SHELF = ("store_id", "product_id")
 COUNT_GRAIN = ("snapshot_date", *SHELF)
@@ -60,7 +63,8 @@ def staging_sql(raw_name: str, feed: Feed) -> str:
 def newest_deliveries(raw_rows: DataFrame, feed: Feed) -> DataFrame:
     """One raw row per record. Loads only append, so corrections and copies pile up in raw."""
     grain, recency = ([feed.key], RECENCY) if feed.key else (COUNT_GRAIN, COUNT_RECENCY)
-    return greatest_per_key(raw_rows, grain, recency)
+    choose = greatest_of_few_repeats if feed in SELDOM_REPEATED else greatest_per_key
+    return choose(raw_rows, grain, recency)
 
 
 def newest(raw_rows: DataFrame, feed: Feed) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.operators.sieve import Sieve
+from martwright.runtime.sizes import is_large, source_sizes
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int, rank_column: str
@@ -25,6 +28,17 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) ->
     return top_per_key(rows, key, [F.desc_nulls_last(name) for name in by], 1, "_rank").drop("_rank")
 
 
+def greatest_of_few_repeats(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Like `greatest_per_key`, where most keys occur once: their rows are neither sorted nor shuffled.
+
+    That takes three passes over `rows`, so it is done only for a plain scan of a large table.
+    """
+    if len(source_sizes(rows)) > 1 or not is_large(rows):
+        return greatest_per_key(rows, key, by)
+    repeated = Sieve(repeated_keys(rows, key, nulls_match=True), key)
+    return repeated.stopped(rows).unionByName(greatest_per_key(repeated.passed(rows), key, by))
+
+
 def least_per_key(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Keep each key's row with the least values of `by`; null is lowest."""
     return top_per_key(rows, key, [F.asc_nulls_first(name) for name in by], 1, "_rank").drop("_rank")

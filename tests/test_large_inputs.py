@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.models import staging
 from martwright.operators.graph import basket_pagerank
 from martwright.operators.merge import Partitioning, merge_into
 from martwright.plans import maintenance
@@ -63,3 +64,13 @@ def test_pagerank_does_not_shuffle_the_baskets_in_every_step(spark):
     assert scores == pytest.approx(exact_pagerank(baskets)[0], rel=0.001)
     assert sum(scores.values()) == pytest.approx(1)
     assert moved.shuffled < 8 * sum(map(len, baskets))
+
+
+def test_lines_that_were_delivered_once_are_not_shuffled_to_find_the_newest(spark):
+    line_id = F.when(F.col("id") % 2000 > 0, (F.col("id") % 2000).cast("string"))
+    text = F.concat(*(F.sha2(F.concat("id", F.lit(part)), 512) for part in "abcd"))
+    columns = {"order_item_id": line_id, "text": text, **dict.fromkeys(staging.RECENCY, F.col("id"))}
+    with rows_moved(spark) as moved:
+        newest = staging.newest_deliveries(spark.range(2010).withColumns(columns), feeds.ORDER_ITEMS).collect()
+    assert sorted(row.id for row in newest) == list(range(10, 2010))
+    assert moved.shuffled_bytes < 2000 * 128
