@@ -145,9 +145,8 @@ def catch_up(warehouse: Warehouse, since: date | datetime) -> None:
     with scratch_scope(warehouse.spark):
         changes = PublishedModels(warehouse.over(changed_since(warehouse.raw(), since)))
         sales, stock = warehouse.fct_sales, warehouse.fct_inventory_daily
-        merge_into(sales, changes.sales_after(None), facts.SALES_KEY, partitioning_of(sales))
+        repair_sales_keys(sales, changes, along_with=changes.sales_after(None))
         merge_into(stock, changes.inventory_after(None), facts.STOCK_ROW_KEY, partitioning_of(stock))
-        repair_sales_keys(sales, changes)
 
 
 def measure_models(models: Models) -> DataFrame:

@@ -16,7 +16,7 @@ from martwright.functions.dates import from_date_key, to_date_key
 from martwright.models import facts, staging
 from martwright.models.calendar import CALENDAR, Calendar
 from martwright.models.catalog import Models
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, not_matching
 from martwright.operators.merge import Partitioning, merge_into
 from martwright.operators.sieve import matching_few, thinned
 from martwright.runtime.scratch import materialize, scratch_scope
@@ -116,11 +116,22 @@ def changed_since(raw: RawTables, since: date | datetime) -> RawTables:
     return affected_by(raw, raw.loaded_since(since))
 
 
-def repair_sales_keys(fact: Table, models: Models) -> DataFrame:
+def repair_sales_keys(fact: Table, models: Models, along_with: DataFrame | None = None) -> DataFrame:
     """Fill the null keys of stored sales whose customer, product or store has arrived since.
 
-    Returns the repaired rows with `keys_filled`. A second repair finds nothing to do.
+    Returns the repaired rows with `keys_filled`. A second repair finds nothing to do. Sales rows given as
+    `along_with` go into the same merge, so no partition is rewritten twice; those they replace need no repair.
     """
-    repaired = materialize(facts.repaired_sales(fact.read(), models.dim_customer, models.dim_product, models.dim_store))
-    merge_into(fact, repaired.drop("keys_filled"), facts.SALES_KEY, partitioning_of(fact))
+    repaired = facts.repaired_sales(fact.read(), models.dim_customer, models.dim_product, models.dim_store)
+    if along_with is not None:
+        along_with = materialize(along_with)
+        repaired = not_matching(repaired, along_with, facts.SALES_KEY)
+    repaired = materialize(repaired)
+    changes = repaired.drop("keys_filled")
+    if along_with is not None and along_with.dtypes == changes.dtypes:
+        changes = changes.unionByName(along_with)
+    elif along_with is not None:
+        # Only a merge of their own lets rows keep the stored values of columns that the model has lost.
+        merge_into(fact, along_with, facts.SALES_KEY, partitioning_of(fact))
+    merge_into(fact, changes, facts.SALES_KEY, partitioning_of(fact))
     return repaired

@@ -6,12 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.models import staging
+from martwright.models.catalog import Models
+from martwright.models.facts import SALES_KEY
 from martwright.operators.graph import basket_pagerank
 from martwright.operators.merge import Partitioning, merge_into
 from martwright.plans import maintenance
+from martwright.plans.fact_loads import load_fact, repair_sales_keys
 from martwright.runtime import sizes
 from martwright.runtime.frames import local_table
 from martwright.sources import feeds
+from tests.builders import raw_tables
 from tests.support import rows_moved, settings, tuples
 from tests.test_mining import exact_pagerank, memberships
 
@@ -74,3 +78,15 @@ def test_lines_that_were_delivered_once_are_not_shuffled_to_find_the_newest(spar
         newest = staging.newest_deliveries(spark.range(2010).withColumns(columns), feeds.ORDER_ITEMS).collect()
     assert sorted(row.id for row in newest) == list(range(10, 2010))
     assert moved.shuffled_bytes < 2000 * 128
+
+
+def test_late_rows_and_repairs_rewrite_the_fact_once(spark, warehouse):
+    def models(items: list[dict], products: list[dict]) -> Models:
+        return Models(spark, raw_tables(spark, orders=[{}], order_items=items, products=products))
+
+    fact = warehouse.fct_sales
+    load_fact(fact, SALES_KEY, models([{}, {"order_item_id": "L2"}], []).sales_after)
+    late = models([{"order_item_id": "L2", "quantity": 2}], [{"unit_cost": "4.00"}])
+    assert tuples(repair_sales_keys(fact, late, along_with=late.sales_after(None)), "order_item_id") == [("L1",)]
+    assert tuples(fact.read(), "order_item_id", "gross_margin_amount") == [("L1", 6), ("L2", 2)]
+    assert fact.version_number() == 2
