@@ -115,12 +115,18 @@ class Models:
 
     def sales_after(self, mark: date | None) -> DataFrame:
         """The sales rows to store for the lines of `order_lines_after`."""
+        return facts.sales_fact(self.compact_sales_after(mark))
+
+    def compact_sales_after(self, mark: date | None) -> DataFrame:
         items, orders = self._items_and_orders_after(mark)
-        return facts.sales_fact(items, orders, self.dim_customer, self.dim_product, self.dim_store)
+        return facts.compact_sales(items, orders, self.dim_customer, self.dim_product, self.dim_store)
 
     def inventory_after(self, mark: date | None) -> DataFrame:
         """The stock rows to store for the days strictly after `mark`; all days without a mark."""
-        return facts.inventory_fact(self._stock_counts_after(mark), self.dim_product, self.dim_store)
+        return facts.inventory_fact(self.compact_inventory_after(mark))
+
+    def compact_inventory_after(self, mark: date | None) -> DataFrame:
+        return facts.compact_inventory(self._stock_counts_after(mark), self.dim_product, self.dim_store)
 
     def _items_and_orders_after(self, mark: date | None) -> tuple[DataFrame, DataFrame]:
         if mark is None:

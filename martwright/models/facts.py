@@ -1,12 +1,13 @@
 """The sales and stock facts.
 
-Keys are looked up rather than hashed from the fact's own ids, so that a missing dimension row
-shows as a null key.
+Every id is looked up in its dimension, so that a missing dimension row shows as a null key. Spelled out,
+the keys are most of a row and do not compress. So a fact is joined in a compact form, and completed
+only after its last shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key
@@ -14,6 +15,7 @@ from martwright.functions.keys import surrogate_key
 from martwright.models.intermediate import join_orders, with_margin
 from martwright.models.staging import COUNT_GRAIN
 from martwright.operators.joins import lookup
+from martwright.sources.table import PARTITION
 
 SALES_COLUMNS = (
     "sales_key",
@@ -46,24 +48,32 @@ def current_customer_keys(dim_customer: DataFrame) -> DataFrame:
     return dim_customer.where("is_current").select("customer_id", "customer_key")
 
 
-def sales_fact(
+def compact_sales(
     items: DataFrame, orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame
 ) -> DataFrame:
-    """A row per line of any status, keyed to the customer version and cost current at load time.
+    """A row per line of any status, with the customer version and cost current at load time.
 
-    Customer and store are looked up before orders fan out to lines, and one product lookup serves
-    both key and cost, which spares the lines two shuffles.
+    Customer and store are looked up before orders fan out to lines, and the product before lines
+    take on the columns of their order.
     """
-    orders = lookup(orders, current_customer_keys(dim_customer), "customer_id")
-    orders = lookup(orders, dim_store.select("store_id", "store_key"), "store_id")
-    products = dim_product.select("product_id", "product_key", "unit_cost")
-    lines = with_margin(lookup(join_orders(items, orders), products, "product_id"))
-    unmatched = [
-        F.when(F.col(f"{subject}_key").isNull(), F.col(f"{subject}_id")).alias(name)
-        for subject, name in UNMATCHED_IDS.items()
-    ]
-    keyed = lines.withColumns({"sales_key": surrogate_key(*SALES_KEY), "date_key": date_key("order_date")})
-    return keyed.select(*SALES_COLUMNS, *unmatched)
+    customers = current_customer_keys(dim_customer).withColumn("customer_key", F.unhex("customer_key"))
+    orders = orders.withColumn("date_key", date_key("order_date")).drop("order_date")
+    orders = _checked_against(lookup(orders, customers, "customer_id"), dim_store, "store")
+    orders = orders.withColumn("customer_id", _unmatched_id("customer"))
+    return join_orders(_checked_against(items, dim_product, "product", "unit_cost"), orders)
+
+
+def sales_fact(compact: DataFrame) -> DataFrame:
+    """Complete the rows of `compact_sales` with their keys and margin."""
+    keys = {
+        "sales_key": surrogate_key(*SALES_KEY),
+        "customer_key": F.lower(F.hex("customer_key")),
+        "product_key": _key_if_known("product"),
+        "store_key": _key_if_known("store"),
+    }
+    unmatched = (_unmatched_id(subject).alias(name) for subject, name in UNMATCHED_IDS.items())
+    label = [PARTITION] if PARTITION in compact.columns else []
+    return with_margin(compact).withColumns(keys).select(*SALES_COLUMNS, *unmatched, *label)
 
 
 def repaired_sales(
@@ -93,15 +103,32 @@ def repaired_sales(
     return with_margin(costed).drop("found_cost")
 
 
-def inventory_fact(counts: DataFrame, dim_product: DataFrame, dim_store: DataFrame) -> DataFrame:
+def compact_inventory(counts: DataFrame, dim_product: DataFrame, dim_store: DataFrame) -> DataFrame:
     """A row per day, store and product, from counts that are unique at that grain."""
-    keyed = lookup(counts, dim_store.select("store_id", "store_key"), "store_id")
-    keyed = lookup(keyed, dim_product.select("product_id", "product_key"), "product_id")
-    measures = [name for name in counts.columns if name not in COUNT_GRAIN]
-    return keyed.select(
+    checked = _checked_against(_checked_against(counts, dim_store, "store"), dim_product, "product")
+    return checked.withColumn("date_key", date_key("snapshot_date"))
+
+
+def inventory_fact(compact: DataFrame) -> DataFrame:
+    """Complete the rows of `compact_inventory` with their keys."""
+    return compact.select(
         surrogate_key(*COUNT_GRAIN).alias("inventory_key"),
-        date_key("snapshot_date").alias("date_key"),
-        "store_key",
-        "product_key",
-        *measures,
+        "date_key",
+        _key_if_known("store").alias("store_key"),
+        _key_if_known("product").alias("product_key"),
+        *compact.drop(*COUNT_GRAIN, "date_key", "store_is_known", "product_is_known").columns,
     )
+
+
+def _checked_against(rows: DataFrame, dimension: DataFrame, subject: str, *columns: str) -> DataFrame:
+    known = dimension.select(f"{subject}_id", F.lit(True).alias(f"{subject}_is_known"), *columns)
+    return lookup(rows, known, f"{subject}_id")
+
+
+def _key_if_known(subject: str) -> Column:
+    """The key of a Type-1 dimension, which follows from the id alone."""
+    return F.when(F.col(f"{subject}_is_known"), surrogate_key(f"{subject}_id"))
+
+
+def _unmatched_id(subject: str) -> Column:
+    return F.when(F.col(f"{subject}_key").isNull(), F.col(f"{subject}_id"))

@@ -14,7 +14,7 @@ from martwright.models.calendar import CALENDAR_NOTE, Calendar, date_dimension
 from martwright.models.catalog import LAYERS, Models, PublishedModels
 from martwright.operators.history import update_history
 from martwright.operators.merge import merge_into
-from martwright.plans.fact_loads import changed_since, load_fact, partitioning_of, repair_sales_keys
+from martwright.plans.fact_loads import changed_since, load_inventory, load_sales, partitioning_of, repair_sales_keys
 from martwright.runtime.frames import union_all
 from martwright.runtime.scratch import scratch_scope
 from martwright.runtime.session import run_concurrently
@@ -119,12 +119,10 @@ def build_star_schema(
     build_dimensions(warehouse, calendar)
 
     models = PublishedModels(warehouse)
-    load = partial(
-        load_fact, full_refresh=full_refresh, partition_by=partition_by, calendar=models.calendar, run_id=run_id
-    )
+    options = dict(full_refresh=full_refresh, partition_by=partition_by, calendar=models.calendar, run_id=run_id)
     steps = [
-        partial(load, warehouse.fct_sales, facts.SALES_KEY, models.sales_after),
-        partial(load, warehouse.fct_inventory_daily, stock_key, models.inventory_after),
+        partial(load_sales, warehouse.fct_sales, models, **options),
+        partial(load_inventory, warehouse.fct_inventory_daily, models, stock_key, **options),
     ]
     if intermediates or warehouse.int_order_items_enriched.exists():
         steps += [partial(build_enriched_lines, warehouse), partial(build_enriched_counts, warehouse)]

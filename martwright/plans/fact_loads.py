@@ -20,9 +20,10 @@ from martwright.operators.joins import lookup, not_matching
 from martwright.operators.merge import Partitioning, merge_into
 from martwright.operators.sieve import matching_few, thinned
 from martwright.runtime.scratch import materialize, scratch_scope
+from martwright.runtime.sizes import is_large
 from martwright.sources import feeds
 from martwright.sources.raw import RawTables
-from martwright.sources.table import Table
+from martwright.sources.table import PARTITION, Table, gathered
 
 # A merge rewrites whole partitions, so facts are divided by day. Months suit a small or rarely loaded one.
 # Either way a partition is named by a date key: its own day, or day 0 of its month.
@@ -60,23 +61,42 @@ def load_fact(
     partition_by: str | None = None,
     calendar: Calendar = CALENDAR,
     run_id: str | None = None,
+    complete: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Build a fact in full if it is new or that is asked for; else merge the rows past its mark.
 
     `partition_by`, "month" or "day", takes effect at a full build and is remembered from then on.
     A run that names itself is applied once. That matters for rows dated beyond the calendar with a
     null in their key, which every run takes again and none can match.
+    `complete` turns each row into the one to store after the last shuffle, and must keep its partition label.
     """
     if full_refresh or not fact.exists():
         period = partition_by or fact.note(PARTITIONING_NOTE, "day")
         notes = {**PARTITIONINGS[period].notes, RUN_NOTE: run_id, PARTITIONING_NOTE: period}
-        fact.replace(rows_after(None), PARTITIONINGS[period].expression, notes)
+        fact.replace(complete(_laid_out(rows_after(None), period)), PARTITIONINGS[period].expression, notes)
     elif run_id is None or run_id != fact.note(RUN_NOTE):
         with scratch_scope(fact.spark):
-            changes = rows_after(high_water_mark(fact, calendar))
+            changes = complete(rows_after(high_water_mark(fact, calendar)))
             merge_into(fact, changes, key, partitioning_of(fact), notes={RUN_NOTE: run_id})
 
 
+def load_sales(fact: Table, models: Models, **options) -> None:
+    """`load_fact` for the sales of `models`, which stay compact while they are shuffled."""
+    load_fact(fact, facts.SALES_KEY, models.compact_sales_after, complete=facts.sales_fact, **options)
+
+
+def load_inventory(fact: Table, models: Models, key: Sequence[str] = facts.INVENTORY_KEY, **options) -> None:
+    """`load_fact` for the stock of `models`, which stays compact while it is shuffled."""
+    load_fact(fact, key, models.compact_inventory_after, complete=facts.inventory_fact, **options)
+
+
+def _laid_out(rows: DataFrame, period: str) -> DataFrame:
+    """Months are few, so each task of a large build writes its own file for each, and saves a shuffle."""
+    if period == "month" and is_large(rows):
+        return rows.withColumn(PARTITION, BY_MONTH.expression).sortWithinPartitions(PARTITION)
+    return gathered(rows, PARTITIONINGS[period].expression)
+
+
 def affected_by(raw: RawTables, recent: RawTables) -> RawTables:
     """Narrow `raw` so that models built on it hold just what its `recent` rows change, of any date.
 

@@ -21,7 +21,14 @@ from martwright.operators.history import restart_history
 from martwright.operators.merge import merge_into
 from martwright.plans import build, maintenance
 from martwright.plans.daily import facts_by_day, run_daily
-from martwright.plans.fact_loads import changed_since, load_fact, partitioning_of, repair_sales_keys
+from martwright.plans.fact_loads import (
+    changed_since,
+    load_fact,
+    load_inventory,
+    load_sales,
+    partitioning_of,
+    repair_sales_keys,
+)
 from martwright.quality.reconciliation import missed_by_day
 from martwright.runtime.frames import local_table, union_all
 from martwright.runtime.session import run_concurrently
@@ -37,6 +44,8 @@ EARLIER_RUNS = (FIRST_RUN, SECOND_RUN)
 BAD_DAYS = (date(2026, 7, 10), date(2026, 7, 12))
 
 _load_fact = partial(load_fact, partition_by="month")
+_load_sales = partial(load_sales, partition_by="month")
+_load_inventory = partial(load_inventory, partition_by="month")
 _build_all = partial(build.build_star_schema, partition_by="month", names=False)
 
 
@@ -103,14 +112,14 @@ def int_inventory_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact built in full, after the history and dimensions that key it."""
     models = _built(spark, data_dir, build.build_dim_customer, build.build_dim_product, build.build_dim_store)
-    _load_fact(models.warehouse.fct_sales, SALES_KEY, models.sales_after, full_refresh=True)
+    _load_sales(models.warehouse.fct_sales, models, full_refresh=True)
     return models.fct_sales
 
 
 def fct_inventory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock fact built in full, after the dimensions that key it."""
     models = _built(spark, data_dir, build.build_dim_product, build.build_dim_store)
-    _load_fact(models.warehouse.fct_inventory_daily, INVENTORY_KEY, models.inventory_after, full_refresh=True)
+    _load_inventory(models.warehouse.fct_inventory_daily, models, full_refresh=True)
     return models.fct_inventory_daily
 
 
@@ -138,7 +147,7 @@ def fct_sales_incremental(spark: SparkSession, data_dir: str, starts: Sequence[d
     """The sales fact after three runs, the later two merging only the lines past the mark."""
     fact = Warehouse.scratch(spark).fct_sales
     for run in _runs(spark, data_dir, *starts):
-        _load_fact(fact, SALES_KEY, run.sales_after)
+        _load_sales(fact, run)
     return fact.read().select(*SALES_COLUMNS)
 
 
@@ -146,7 +155,7 @@ def fct_inventory_incremental(spark: SparkSession, data_dir: str, starts: Sequen
     """The stock fact after three runs, the later two merging only the days past the mark."""
     fact = Warehouse.scratch(spark).fct_inventory_daily
     for run in _runs(spark, data_dir, *starts):
-        _load_fact(fact, INVENTORY_KEY, run.inventory_after)
+        _load_inventory(fact, run)
     return fact.read()
 
 
@@ -188,7 +197,7 @@ def merge_inventory_recounts(spark: SparkSession, data_dir: str, built_on: date
         Models(spark, raw.replacing(feeds.INVENTORY_SNAPSHOTS, part.inventory_snapshots))
         for part in (raw.loaded_before(built_on), raw.loaded_since(built_on))
     )
-    _load_fact(fact, INVENTORY_KEY, early.inventory_after)
+    _load_inventory(fact, early)
     return _merge_with_labels(fact, late.fct_inventory_daily, INVENTORY_KEY)
 
 
@@ -196,7 +205,7 @@ def repair_late_dimension_keys(spark: SparkSession, data_dir: str, built_on: dat
     """The stored sales rows that gain keys once their customer, product or store has arrived."""
     fact = Warehouse.scratch(spark).fct_sales
     before, now = _runs(spark, data_dir, built_on)
-    _load_fact(fact, SALES_KEY, before.sales_after)
+    _load_sales(fact, before)
     keys = ["order_item_id", "date_key", "customer_key", "product_key", "store_key"]
     margins = ["unit_cost", "gross_margin_amount", "gross_margin_pct"]
     return repair_sales_keys(fact, now).select(*keys, *margins, "keys_filled")

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.models.catalog import PublishedModels, open_models
-from martwright.models.facts import SALES_KEY
 from martwright.operators import checks
 from martwright.plans import build
-from martwright.plans.fact_loads import load_fact
+from martwright.plans.fact_loads import load_sales
 from martwright.quality import reconciliation, suite
 from martwright.quality.gate import run_checks
 from martwright.runtime.frames import union_all
@@ -38,7 +37,7 @@ def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     build.build_dimensions(warehouse)
     models = PublishedModels(warehouse)
-    load_fact(warehouse.fct_sales, SALES_KEY, models.sales_after)
+    load_sales(warehouse.fct_sales, models)
     return run_checks(suite.MART_CHECKS, models, warehouse.check_results).results
 
 

@@ -11,13 +11,17 @@ from martwright.models.facts import SALES_KEY
 from martwright.operators.graph import basket_pagerank
 from martwright.operators.merge import Partitioning, merge_into
 from martwright.plans import maintenance
+from martwright.plans.build import build_star_schema
 from martwright.plans.fact_loads import load_fact, repair_sales_keys
 from martwright.runtime import sizes
 from martwright.runtime.frames import local_table
 from martwright.sources import feeds
+from martwright.sources.table import Table
+from martwright.sources.warehouse import Warehouse
 from tests.builders import raw_tables
-from tests.support import rows_moved, settings, tuples
+from tests.support import assert_same_rows, rows_moved, settings, specified, tuples
 from tests.test_mining import exact_pagerank, memberships
+from tests.test_scale import plan_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -90,3 +94,19 @@ def test_late_rows_and_repairs_rewrite_the_fact_once(spark, warehouse):
     assert tuples(repair_sales_keys(fact, late, along_with=late.sales_after(None)), "order_item_id") == [("L1",)]
     assert tuples(fact.read(), "order_item_id", "gross_margin_amount") == [("L1", 6), ("L2", 2)]
     assert fact.version_number() == 2
+
+
+@pytest.mark.parametrize("period", ["month", "day"])
+def test_a_full_build_spells_out_keys_only_after_its_last_shuffle(spark, awkward_data, monkeypatch, period):
+    plans, replace = {}, Table.replace
+
+    def recording(table: Table, rows, *arguments, **options) -> None:
+        plans[table.name] = plan_of(rows)
+        replace(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    models = build_star_schema(Warehouse.scratch(spark, awkward_data), intermediates=False, partition_by=period)
+    for name in ("fct_sales", "fct_inventory_daily"):
+        assert_same_rows(models[name], specified(name, awkward_data))
+        shuffles = "".join(step for step in plans[name].split("\n\n") if ") Exchange\n" in step)
+        assert shuffles and not any(f"{key}_key" in shuffles for key in ("sales", "inventory", "product", "store"))
