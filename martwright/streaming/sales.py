@@ -24,11 +24,14 @@ from martwright.operators.sieve import matching_few, thinned
 from martwright.plans.fact_loads import BY_DAY, affected_by
 from martwright.runtime.scratch import materialize
 from martwright.runtime.session import run_concurrently
+from martwright.runtime.sizes import input_bytes, is_large
 from martwright.sources.feeds import ORDER_ITEMS, ORDERS, Feed
 from martwright.sources.raw import RawTables
 from martwright.streaming.job import EPOCH_NOTE, StreamingJob, append_epoch, has_applied, rows_of
 
 STORE_DAY = ("store_id", "order_day")
+# From this share of the logs on, finding what a micro-batch touches costs more than joining the logs whole.
+BULK_SHARE = 0.4
 
 
 class OrderLineJob(StreamingJob):
@@ -50,6 +53,11 @@ class OrderLineJob(StreamingJob):
     def update(self, received: RawTables, arrived: RawTables, epoch: int) -> None:
         """Update the output, given all rows `received` so far and those that `arrived` in this epoch."""
 
+    def is_bulk(self, received: RawTables, arrived: RawTables) -> bool:
+        """Whether the arrivals are a backlog that makes up much of all that was ever received."""
+        new, total = (sum(input_bytes(rows[feed]) for feed in self.feeds) for rows in (arrived, received))
+        return new >= BULK_SHARE * total and any(is_large(arrived[feed]) for feed in self.feeds)
+
 
 class SalesLines(OrderLineJob):
     """A row per line whose order has arrived: the newest delivery of each, joined."""
@@ -58,7 +66,7 @@ class SalesLines(OrderLineJob):
 
     def update(self, received: RawTables, arrived: RawTables, epoch: int) -> None:
         # The first epoch is often the whole backlog, and has nothing earlier to look up.
-        affected = affected_by(received, arrived) if epoch else arrived
+        affected = affected_by(received, arrived) if epoch and not self.is_bulk(received, arrived) else received
         items, orders = (newest(affected[feed].drop("_epoch"), feed) for feed in self.feeds)
         lines = join_orders(items, orders, "left").select(
             "order_item_id",

@@ -18,6 +18,7 @@ from martwright.runtime.frames import local_table
 from martwright.sources import feeds
 from martwright.sources.table import Table
 from martwright.sources.warehouse import Warehouse
+from martwright.streaming.sales import OrderLineJob, SalesLines
 from tests.builders import raw_tables
 from tests.support import assert_same_rows, rows_moved, settings, specified, tuples
 from tests.test_mining import exact_pagerank, memberships
@@ -110,3 +111,23 @@ def test_a_full_build_spells_out_keys_only_after_its_last_shuffle(spark, awkward
         assert_same_rows(models[name], specified(name, awkward_data))
         shuffles = "".join(step for step in plans[name].split("\n\n") if ") Exchange\n" in step)
         assert shuffles and not any(f"{key}_key" in shuffles for key in ("sales", "inventory", "product", "store"))
+
+
+def land_a_backlog(job: OrderLineJob) -> None:
+    """Two orders, and then a larger arrival that refunds one, moves the other to another day and adds a third."""
+    late = {"updated_at": "2026-07-08", "_ingested_at": "2026-07-09"}
+    second = {"order_id": "O2", "order_item_id": "L2", "order_date": "2026-06-02"}
+    third = {"order_id": "O3", "order_item_id": "L3", "order_date": "2026-07-03", **late}
+    changed = [{"order_status": "refunded", **late}, {**third, "order_id": "O2"}, third]
+    for number, (orders, items) in enumerate([([{}, second], [{}, second]), (changed, [third, {**second, **late}])]):
+        raw = raw_tables(job.spark, orders=orders, order_items=items)
+        for feed in job.feeds:
+            raw[feed].coalesce(1).write.parquet(f"{job.landing}/{feed.name}/{number}")
+        job.start().awaitTermination()
+
+
+def test_a_backlog_of_lines_is_merged_without_searching_for_what_it_touches(warehouse, tmp_path, monkeypatch):
+    monkeypatch.delattr("martwright.streaming.sales.affected_by")
+    land_a_backlog(job := SalesLines(warehouse, str(tmp_path / "landing")))
+    expected = [("L1", 20260701, "REFUNDED"), ("L2", 20260703, "COMPLETED"), ("L3", 20260703, "COMPLETED")]
+    assert tuples(job.output.read(), "order_item_id", "date_key", "order_status") == expected
