@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import reduce
+from itertools import chain
 from operator import or_
 from typing import ClassVar, NamedTuple, Protocol
 
@@ -21,6 +22,7 @@ from martwright.errors import ChecksFailedError
 from martwright.functions.money import MONEY_TOTAL
 from martwright.operators.dedupe import repeated_keys
 from martwright.runtime.frames import union_all
+from martwright.runtime.sizes import is_large, task_count
 
 
 class Tables(Protocol):
@@ -33,13 +35,15 @@ class Tally(NamedTuple):
     """A check restated as counting, so that all such checks can share one scan per model and one shuffle.
 
     Each non-null `value` is counted in each of `models`, and `failures` turns those counts into the value's
-    share of the result. Checks with the same `topic` count the same values.
+    share of the result. Checks with the same `topic` count the same values. Values that are `identifying`
+    are expected to occur about once each.
     """
 
     topic: str
     value: Column
     models: tuple[str, ...]
     failures: Callable[..., Column]
+    identifying: bool = False
 
 
 @dataclass(frozen=True)
@@ -125,7 +129,7 @@ class Unique(Check):
         return repeated_keys(tables[self.model].select(F.col(self.column).alias("id_value")), ["id_value"])
 
     def tally(self, tables: Tables) -> Tally:
-        return Tally(self.column, F.col(self.column), (self.model,), lambda rows: F.when(rows > 1, 1))
+        return Tally(self.column, F.col(self.column), (self.model,), lambda rows: F.when(rows > 1, 1), True)
 
 
 @dataclass(frozen=True)
@@ -210,7 +214,10 @@ class RevenueMatches(Check):
 
 
 def count_failures(checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """Evaluate the checks in one job and give a row for each. Column checks share one scan of each model."""
+    """Evaluate the checks in one job and give a row for each.
+
+    Column checks share one scan of each model. If the models are large, their ids get a second one.
+    """
     tables = _Opened(tables)
     tallies = [(check, check.tally(tables)) for check in checks]
     results = [
@@ -238,22 +245,40 @@ def _result(check: Check, failures: Column) -> Column:
 
 
 def _count_together(tallied: Sequence[tuple[Check, Tally]], tables: Tables) -> DataFrame:
-    topics = list(dict.fromkeys(tally.topic for _, tally in tallied))
-    models = list(dict.fromkeys(model for _, tally in tallied for model in tally.models))
-
-    def values_in(model: str) -> DataFrame:
-        wanted = {topics.index(tally.topic): tally.value for _, tally in tallied if model in tally.models}
-        entries = (part for topic, value in wanted.items() for part in (F.lit(topic), value.cast("string")))
-        values = F.stack(F.lit(len(wanted)), *entries).alias("topic", "value")
-        return tables[model].select(F.lit(models.index(model)).alias("model"), values).dropna(subset="value")
+    values = {(tally.topic, model): tally.value for _, tally in tallied for model in tally.models}
+    ids = {(tally.topic, model) for _, tally in tallied for model in tally.models if tally.identifying}
+    # A value has a counter for each model of its own topic only.
+    models_of = {topic: [model for other, model in values if other == topic] for topic, _ in values}
+    topics = list(models_of)
+    counters = [f"rows_{slot}" for slot in range(max(map(len, models_of.values())))]
+
+    def sightings(wanted: set[tuple[str, str]]) -> DataFrame:
+        entries = defaultdict(list)
+        for topic, model in sorted(wanted):
+            place = F.lit(topics.index(topic)), F.lit(models_of[topic].index(model))
+            entries[model].append((*place, values[topic, model].cast("string")))
+        stacked = union_all(
+            tables[model].select(F.stack(F.lit(len(own)), *chain(*own)).alias("topic", "slot", "value"))
+            for model, own in entries.items()
+        )
+        ones = ((F.col("slot") == slot).cast("bigint").alias(name) for slot, name in enumerate(counters))
+        return stacked.dropna(subset="value").select("topic", "value", *ones)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("topic", "value").agg(*(F.sum(name).alias(name) for name in counters))
 
     def failures(tally: Tally) -> Column:
-        share = tally.failures(*(F.col(f"rows_{models.index(model)}") for model in tally.models))
+        share = tally.failures(*(F.col(counters[models_of[tally.topic].index(model)]) for model in tally.models))
         return F.coalesce(F.sum(F.when(F.col("topic") == topics.index(tally.topic), share)), F.lit(0))
 
-    rows = (F.count_if(F.col("model") == number).alias(f"rows_{number}") for number in range(len(models)))
-    counts = union_all(map(values_in, models)).groupBy("topic", "value").agg(*rows)
-    return counts.agg(F.array(*(_result(check, failures(tally)) for check, tally in tallied)).alias("results"))
+    rows = sightings(set(values))
+    if ids and is_large(rows):
+        # Counting ids before the shuffle would hold them all in memory and save nothing. They also compress
+        # so well that adaptive execution would give each task millions, so the number of tasks is fixed here.
+        others = values.keys() - ids
+        rows = sightings(ids).unionByName(counted(sightings(others))) if others else rows
+        rows = rows.repartition(task_count(rows), "topic", "value")
+    return counted(rows).agg(F.array(*(_result(check, failures(tally)) for check, tally in tallied)).alias("results"))
 
 
 def list_violations(checks: Sequence[Check], tables: Tables) -> DataFrame:

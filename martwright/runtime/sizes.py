@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 # Up to this many bytes of input, a shuffle costs less than the steps that would avoid it.
 SMALL_INPUT = 16 << 20
+INPUT_PER_TASK = 16 << 20
+# A source of unknown size claims to be endless.
+UNKNOWN_SIZE = 1 << 62
 
 
 def source_sizes(rows: DataFrame) -> list[int]:
@@ -18,6 +21,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(source_sizes(rows))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks it takes for each to hold a bounded share of `rows`."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size >= UNKNOWN_SIZE:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, size // INPUT_PER_TASK)
+
+
 def is_large(rows: DataFrame) -> bool:
     """Whether saving a shuffle of `rows` is worth further steps. No result may depend on the answer."""
     return input_bytes(rows) > SMALL_INPUT

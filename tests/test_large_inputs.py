@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.models import staging
-from martwright.models.catalog import Models
+from martwright.models.catalog import Models, open_models
 from martwright.models.facts import SALES_KEY
+from martwright.operators import checks
 from martwright.operators.graph import basket_pagerank
 from martwright.operators.merge import Partitioning, merge_into
 from martwright.plans import maintenance
 from martwright.plans.build import build_star_schema
 from martwright.plans.fact_loads import load_fact, repair_sales_keys
+from martwright.quality.suite import STAGING_CHECKS
 from martwright.runtime import sizes
 from martwright.runtime.frames import local_table
 from martwright.sources import feeds
@@ -131,3 +133,11 @@ def test_a_backlog_of_lines_is_merged_without_searching_for_what_it_touches(ware
     land_a_backlog(job := SalesLines(warehouse, str(tmp_path / "landing")))
     expected = [("L1", 20260701, "REFUNDED"), ("L2", 20260703, "COMPLETED"), ("L3", 20260703, "COMPLETED")]
     assert tuples(job.output.read(), "order_item_id", "date_key", "order_status") == expected
+
+
+def test_ids_are_counted_in_as_many_tasks_as_their_size_needs(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("martwright.operators.checks.task_count", lambda rows: 13)
+    results = checks.count_failures(STAGING_CHECKS, open_models(spark, awkward_data))
+    assert ", 13), REPARTITION_BY_NUM" in plan_of(results)
+    assert_same_rows(results, specified("staging_quality_report", awkward_data))
+    assert sizes.task_count(spark.range(1 << 34)) == 4 * sizes.task_count(spark.range(1 << 32))
