@@ -54,6 +54,7 @@ def product_rollup(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
 
     A distinct count under a rollup would shuffle every line once per level. Instead each order marks
     its first leaf within every node, which turns order counts into plain sums of the leaves.
+    Amounts are added up by leaf directly, so no task holds running sums for each order.
     """
     hierarchy = ["category", "subcategory", "brand"]
     levels = [["month_start", *hierarchy[:depth]] for depth in range(len(hierarchy) + 1)]
@@ -66,15 +67,14 @@ def product_rollup(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
         f"orders_{depth}": ~F.lag(F.struct(*level)).over(leaves_of_order).eqNullSafe(F.struct(*level))
         for depth, level in enumerate(levels)
     }
-    leaves = (
+    lines = materialize(
         _with_product(sales, dim_product, *hierarchy)
         .withColumnsRenamed({"quantity": "units", **amounts})
-        .groupBy("order_id", month_start("order_date").alias("month_start"), *hierarchy)
-        .agg(*(F.sum(name).alias(name) for name in ["units", *amounts.values()]))
-        .withColumns(enters)
-        .groupBy(*leaf)
-        .agg(*sums, *(F.count_if(name).alias(name) for name in enters))
+        .select("order_id", month_start("order_date").alias("month_start"), *hierarchy, "units", *amounts.values())
     )
+    visits = lines.select("order_id", *leaf).distinct().withColumns(enters)
+    order_counts = visits.groupBy(*leaf).agg(*(F.count_if(name).alias(name) for name in enters))
+    leaves = lines.groupBy(*leaf).agg(*sums).unionByName(order_counts, allowMissingColumns=True)
     depth = len(hierarchy) - F.bit_count(F.grouping_id())
     return (
         leaves.groupingSets(levels, *leaf)

@@ -15,6 +15,7 @@ from martwright.plans import maintenance
 from martwright.plans.build import build_star_schema
 from martwright.plans.fact_loads import load_fact, repair_sales_keys
 from martwright.quality.suite import STAGING_CHECKS
+from martwright.reports.sales import product_rollup
 from martwright.runtime import sizes
 from martwright.runtime.frames import local_table
 from martwright.sources import feeds
@@ -141,3 +142,11 @@ def test_ids_are_counted_in_as_many_tasks_as_their_size_needs(spark, awkward_dat
     assert ", 13), REPARTITION_BY_NUM" in plan_of(results)
     assert_same_rows(results, specified("staging_quality_report", awkward_data))
     assert sizes.task_count(spark.range(1 << 34)) == 4 * sizes.task_count(spark.range(1 << 32))
+
+
+def test_the_rollup_keeps_no_sums_per_order(spark, awkward_data):
+    models = open_models(spark, awkward_data)
+    rollup = product_rollup(models.sales, models.dim_product)
+    by_order = [step for step in plan_of(rollup).split("\n\n") if ") HashAggregate" in step and "order_id" in step]
+    assert by_order and not any("sum(" in step for step in by_order)
+    assert_same_rows(rollup, specified("sales_product_rollup", awkward_data))
