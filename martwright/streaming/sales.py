@@ -87,6 +87,7 @@ class StoreDailyRevenue(OrderLineJob):
     """Completed revenue per store and day, taking back what refunds and corrections undo.
 
     Each epoch subtracts what the affected orders used to contribute and adds what they do now.
+    A backlog that makes up much of the logs is cheaper to add up afresh.
     """
 
     name = "store_daily_revenue"
@@ -94,20 +95,10 @@ class StoreDailyRevenue(OrderLineJob):
     def update(self, received: RawTables, arrived: RawTables, epoch: int) -> None:
         if has_applied(self.output, epoch):
             return
-        items, orders = received.order_items, received.orders
-        if epoch:
-            touched_lines = matching_few(items, arrived.order_items, "order_item_id")
-            affected = touched_lines.select("order_id").union(arrived.orders.select("order_id"))
-            items, orders = narrow_to_orders(items, orders, affected)
-
-        now, before = (self._contribution(items, orders, through) for through in (epoch, epoch - 1))
-        taken_back = before.withColumns({name: -F.col(name) for name in ("order_count", "line_count", "revenue")})
-        totals = materialize(self._summed(now.unionByName(taken_back)))
-        if self.output.exists():
-            days = totals.select(*STORE_DAY)
-            likely = thinned(self.output.read(), days, STORE_DAY)
-            stored = lookup(likely, days, STORE_DAY, "left_semi", nulls_match=True)
-            totals = self._summed(stored.unionByName(totals))
+        if epoch and not self.is_bulk(received, arrived):
+            totals = self._adjusted_totals(received, arrived, epoch)
+        else:
+            totals = self._fresh_totals(received, epoch)
         merge_into(
             self.output,
             totals,
@@ -118,6 +109,30 @@ class StoreDailyRevenue(OrderLineJob):
             notes={EPOCH_NOTE: epoch},
         )
 
+    def _fresh_totals(self, received: RawTables, epoch: int) -> DataFrame:
+        """The totals of all days. A stored day without sales comes with zeros, which withdraws it."""
+        totals = self._contribution(received.order_items, received.orders, epoch)
+        if not self.output.exists():
+            return totals
+        zeros = dict.fromkeys(("order_count", "line_count", "revenue"), F.lit(0))
+        return self._summed(totals.unionByName(self.output.read().withColumns(zeros)))
+
+    def _adjusted_totals(self, received: RawTables, arrived: RawTables, epoch: int) -> DataFrame:
+        """The new totals of the days that the arrivals touch."""
+        touched_lines = matching_few(received.order_items, arrived.order_items, "order_item_id")
+        affected = touched_lines.select("order_id").union(arrived.orders.select("order_id"))
+        items, orders = narrow_to_orders(received.order_items, received.orders, affected)
+
+        now, before = (self._contribution(items, orders, through) for through in (epoch, epoch - 1))
+        taken_back = before.withColumns({name: -F.col(name) for name in ("order_count", "line_count", "revenue")})
+        totals = materialize(self._summed(now.unionByName(taken_back)))
+        if not self.output.exists():
+            return totals
+        days = totals.select(*STORE_DAY)
+        likely = thinned(self.output.read(), days, STORE_DAY)
+        stored = lookup(likely, days, STORE_DAY, "left_semi", nulls_match=True)
+        return self._summed(stored.unionByName(totals))
+
     @staticmethod
     def _summed(parts: DataFrame) -> DataFrame:
         counts = (F.sum(name).alias(name) for name in ("order_count", "line_count"))

@@ -21,7 +21,7 @@ from martwright.runtime.frames import local_table
 from martwright.sources import feeds
 from martwright.sources.table import Table
 from martwright.sources.warehouse import Warehouse
-from martwright.streaming.sales import OrderLineJob, SalesLines
+from martwright.streaming.sales import OrderLineJob, SalesLines, StoreDailyRevenue
 from tests.builders import raw_tables
 from tests.support import assert_same_rows, rows_moved, settings, specified, tuples
 from tests.test_mining import exact_pagerank, memberships
@@ -150,3 +150,10 @@ def test_the_rollup_keeps_no_sums_per_order(spark, awkward_data):
     by_order = [step for step in plan_of(rollup).split("\n\n") if ") HashAggregate" in step and "order_id" in step]
     assert by_order and not any("sum(" in step for step in by_order)
     assert_same_rows(rollup, specified("sales_product_rollup", awkward_data))
+
+
+def test_a_backlog_is_added_up_in_one_pass_and_empties_the_days_that_it_undoes(warehouse, tmp_path, monkeypatch):
+    monkeypatch.delattr("martwright.streaming.sales.narrow_to_orders")
+    land_a_backlog(job := StoreDailyRevenue(warehouse, str(tmp_path / "landing")))
+    totals = job.output.read().withColumn("order_day", F.col("order_day").cast("string"))
+    assert tuples(totals) == [("S1", "2026-07-03", 2, 2, 20)]
