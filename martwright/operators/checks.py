@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from martwright.errors import ChecksFailedError
 from martwright.functions.money import MONEY_TOTAL
 from martwright.operators.dedupe import repeated_keys
+from martwright.operators.joins import not_matching
 from martwright.runtime.frames import union_all
 from martwright.runtime.sizes import is_large, task_count
 
@@ -156,11 +157,20 @@ class Relationships(Check):
     parent: str
 
     def violations(self, tables: Tables) -> DataFrame:
-        # Both sides shrink to one row per id before they meet, so a hot id costs nothing.
-        children = tables[self.model].groupBy(self.column).agg(F.count("*").alias("child_rows"))
-        parents = tables[self.parent].select(self.column).distinct()
-        orphans = children.where(F.col(self.column).isNotNull()).join(parents, self.column, "left_anti")
-        return orphans.withColumnRenamed(self.column, "missing_id")
+        # Both sides shrink to one row per id before they meet, so a hot id costs nothing. An anti join would
+        # not do that: Spark moves it below the count, and then shuffles and sorts every child row.
+        children, parents = (
+            tables[model].select(F.col(self.column).alias("missing_id"), F.lit(is_child).alias("is_child"))
+            for model, is_child in ((self.model, True), (self.parent, False))
+        )
+        children = children.where(F.col("missing_id").isNotNull())
+        if children.dtypes == parents.dtypes:
+            ids = children.unionByName(parents)
+        else:
+            # Stacking ids of different types would change the type of the result.
+            ids = not_matching(children, parents, "missing_id")
+        counts = ids.groupBy("missing_id").agg(F.count("*").alias("child_rows"), F.bool_and("is_child").alias("alone"))
+        return counts.where("alone").drop("alone")
 
     def failures(self) -> Column:
         return F.coalesce(F.sum("child_rows"), F.lit(0))

@@ -157,3 +157,13 @@ def test_a_backlog_is_added_up_in_one_pass_and_empties_the_days_that_it_undoes(w
     land_a_backlog(job := StoreDailyRevenue(warehouse, str(tmp_path / "landing")))
     totals = job.output.read().withColumn("order_day", F.col("order_day").cast("string"))
     assert tuples(totals) == [("S1", "2026-07-03", 2, 2, 20)]
+
+
+def test_child_rows_are_counted_before_they_are_shuffled(spark):
+    children = spark.range(9000, numPartitions=2).select(F.nullif(F.col("id") % 3, F.lit(2)).alias("id"))
+    check = checks.Relationships("child", "id", parent="parent")
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        assert tuples(check.violations({"child": children, "parent": spark.range(-1, 1)})) == [(1, 3000)]
+    assert moved.shuffled < 100
+    retyped = check.violations({"child": children, "parent": spark.range(1).select(F.col("id").cast("double"))})
+    assert (retyped.dtypes[0], tuples(retyped)) == (("missing_id", "bigint"), [(1, 3000)])
