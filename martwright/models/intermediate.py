@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.money import gross_margin, margin_ratio, safe_divide
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, lookup_popular
 from martwright.operators.sieve import matching_few, thinned
 from martwright.runtime.scratch import materialize
 
@@ -73,6 +73,20 @@ def enrich_lines(lines: DataFrame, products: DataFrame, formula: MarginFormula =
     return with_margin(costed, formula).select(*ENRICHED_LINE_COLUMNS)
 
 
+def enrich_items(items: DataFrame, orders: DataFrame, products: DataFrame, usage: DataFrame | None = None) -> DataFrame:
+    """The rows of `enrich_lines`, costed before they take on the columns of their order. See `lookup_popular`."""
+    costed = lookup_popular(items, products.select("product_id", "unit_cost"), "product_id", usage)
+    return with_margin(join_orders(costed, orders)).select(*ENRICHED_LINE_COLUMNS)
+
+
+def recost_lines(enriched: DataFrame, products: DataFrame, usage: DataFrame | None = None) -> DataFrame:
+    """Give the enriched lines of these products their new cost and margin. Other lines stay as they are."""
+    costs = products.select("product_id", F.col("unit_cost").alias("new_cost"), F.lit(True).alias("is_recosted"))
+    cost = F.when(F.col("is_recosted"), F.col("new_cost")).otherwise(F.col("unit_cost"))
+    costed = lookup_popular(enriched, costs, "product_id", usage).withColumn("unit_cost", cost)
+    return with_margin(costed).select(*ENRICHED_LINE_COLUMNS)
+
+
 def with_availability(counts: DataFrame) -> DataFrame:
     """Add what is not reserved, which may be negative, and whether that is below the reorder point."""
     available = F.col("quantity_on_hand") - F.col("quantity_reserved")

@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from martwright.errors import StaleExtractError
 from martwright.operators.joins import lookup
 from martwright.operators.merge import require_unique
-from martwright.runtime.frames import local_table
+from martwright.operators.sieve import Sieve
+from martwright.runtime.frames import local_table, union_all
 from martwright.runtime.session import run_concurrently
+from martwright.runtime.sizes import is_large
 from martwright.sources.feeds import LINEAGE
-from martwright.sources.table import Table
+from martwright.sources.table import PARTITION, Table
 
 VERSION_COLUMNS = ("valid_from", "valid_to", "opened_batch_id", "opened_at")
 OPEN_PARTITION = "open"
@@ -126,9 +128,23 @@ def update_history(history: Table, rows: DataFrame, key: str, updated_at: str =
         )
     open_versions = history.read([OPEN_PARTITION]) if started else None
     applied = applied + [extract.batch_id for extract in extracts]
+    partition = F.when(F.col("valid_to").isNull(), OPEN_PARTITION).otherwise(f"closed-{len(applied)}")
+    versions = apply_extracts(pending, key, extracts, open_versions, updated_at)
+    if is_large(pending):
+        slim = _without_unused_values(pending, versions, key, updated_at)
+        # There are only two partitions, so each task writes its own file for both.
+        versions = apply_extracts(slim, key, extracts, open_versions, updated_at).withColumn(PARTITION, partition)
     history.replace_partitions(
-        apply_extracts(pending, key, extracts, open_versions, updated_at),
-        partition_by=F.when(F.col("valid_to").isNull(), OPEN_PARTITION).otherwise(f"closed-{len(applied)}"),
+        versions,
+        partition_by=partition,
         cleared=[OPEN_PARTITION],
         notes={APPLIED_NOTE: applied, LATEST_NOTE: (extracts[-1].run_time if extracts else latest).isoformat()},
     )
+
+
+def _without_unused_values(rows: DataFrame, versions: DataFrame, key: str, updated_at: str) -> DataFrame:
+    """Most rows open no version, and only their key and times need be shuffled. Those alone tell which rows do."""
+    openers = Sieve(versions.select(key, F.col("opened_batch_id").alias("_batch_id")), [key, "_batch_id"])
+    keyed, unkeyed = rows.where(F.isnotnull(key)), rows.where(F.isnull(key))
+    repeats = openers.stopped(keyed).select(key, updated_at, "_batch_id")
+    return union_all([openers.passed(keyed), unkeyed, repeats], allow_missing_columns=True)

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.runtime.scratch import materialize
+from martwright.runtime.sizes import is_large
+
+# At most this many rows of a dimension are sent to every executor, however large it is.
+POPULAR_ROWS = 1 << 18
 
 
 def lookup(
@@ -39,6 +44,31 @@ def lookup(
     return rows.join(other.withColumnsRenamed(keys), conditions, how).drop(*keys.values())
 
 
+def lookup_popular(rows: DataFrame, dimension: DataFrame, on: str, usage: DataFrame | None) -> DataFrame:
+    """A left `lookup` of a few short columns, which shuffles only the rows whose key is seldom used.
+
+    The most used rows of the dimension are broadcast. They are told by `usage`, a cheap scan with about the keys
+    of `rows`, which has no bearing on the result. If that is small or not given, this is a plain `lookup`.
+    """
+    if usage is None or not is_large(usage):
+        return lookup(rows, dimension, on)
+    dimension = materialize(dimension)
+    if dimension.count() <= POPULAR_ROWS:
+        return lookup(rows, F.broadcast(dimension), on)
+    popular = F.broadcast(_most_used(dimension, on, usage))
+    others = lookup(rows, popular, on, "left_anti")
+    return lookup(rows, popular, on, "inner").unionByName(lookup(others, dimension, on))
+
+
+def _most_used(dimension: DataFrame, on: str, usage: DataFrame) -> DataFrame:
+    """Up to `POPULAR_ROWS` rows. Among n uses, there are at most sqrt(2n) different counts to collect."""
+    used = materialize(lookup(dimension, usage.groupBy(on).agg(F.count("*").alias("_uses")), on, "inner"))
+    levels = sorted(used.groupBy("_uses").count().collect(), reverse=True)
+    totals = accumulate(rows for _, rows in levels)
+    too_few = next((uses for (uses, _), total in zip(levels, totals) if total > POPULAR_ROWS), 0)
+    return used.where(F.col("_uses") > too_few).drop("_uses")
+
+
 def matching(rows: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`."""
     return lookup(rows, _keys_of(other, on), on, "left_semi")

@@ -14,6 +14,7 @@ from martwright.models.calendar import CALENDAR_NOTE, Calendar, date_dimension
 from martwright.models.catalog import LAYERS, Models, PublishedModels
 from martwright.operators.history import update_history
 from martwright.operators.merge import merge_into
+from martwright.plans.enriched_lines import refresh_enriched_lines
 from martwright.plans.fact_loads import changed_since, load_inventory, load_sales, partitioning_of, repair_sales_keys
 from martwright.runtime.frames import union_all
 from martwright.runtime.scratch import scratch_scope
@@ -87,8 +88,8 @@ def build_dimensions(warehouse: Warehouse, calendar: Calendar | None = None) ->
     run_concurrently(warehouse.spark, [partial(step, warehouse) for step in steps])
 
 
-def build_enriched_lines(warehouse: Warehouse) -> None:
-    warehouse.int_order_items_enriched.replace(_derived(warehouse).int_order_items_enriched)
+def build_enriched_lines(warehouse: Warehouse, full_refresh: bool = False) -> None:
+    refresh_enriched_lines(warehouse.int_order_items_enriched, warehouse.raw(), full_refresh)
 
 
 def build_enriched_counts(warehouse: Warehouse) -> None:
@@ -125,7 +126,7 @@ def build_star_schema(
         partial(load_inventory, warehouse.fct_inventory_daily, models, stock_key, **options),
     ]
     if intermediates or warehouse.int_order_items_enriched.exists():
-        steps += [partial(build_enriched_lines, warehouse), partial(build_enriched_counts, warehouse)]
+        steps += [partial(build_enriched_lines, warehouse, full_refresh), partial(build_enriched_counts, warehouse)]
     run_concurrently(warehouse.spark, steps)
     if names and warehouse.keeps_raw:
         publish_names(warehouse)

@@ -43,6 +43,8 @@ NULL_PARTITION = "other"
 PARTITION_COLUMN_NOTE = "partition_column"
 # Much of a fact is hexadecimal keys, which Spark's default codec hardly shrinks.
 COMPRESSION = "zstd"
+# Parquet's newer encodings store only how an id or a time differs from the one before it.
+FILE_OPTIONS = {"compression": COMPRESSION, "parquet.writer.version": "v2"}
 
 Notes = Mapping[str, Any]
 
@@ -262,10 +264,10 @@ class Table:
         write_id = uuid.uuid4().hex
         folder = f"{DATA}/{write_id}"
         if partition_by is None:
-            rows.write.parquet(self._locate(folder), compression=COMPRESSION)
+            rows.write.options(**FILE_OPTIONS).parquet(self._locate(folder))
         else:
             labelled = rows if PARTITION in rows.columns else gathered(rows, partition_by)
-            labelled.write.parquet(self._locate(folder), partitionBy=PARTITION, compression=COMPRESSION)
+            labelled.write.options(**FILE_OPTIONS).parquet(self._locate(folder), partitionBy=PARTITION)
         parts = [] if partition_by is None else self._files.folders(self._locate(folder))
         self._files.record_as_own([self._files.qualified(self._locate(folder)), *(part.path for part in parts)])
         if partition_by is None:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.models import staging
 from martwright.models.catalog import Models, open_models
 from martwright.models.facts import SALES_KEY
-from martwright.operators import checks
+from martwright.operators import checks, joins
 from martwright.operators.graph import basket_pagerank
+from martwright.operators.history import apply_extracts, list_extracts, update_history
 from martwright.operators.merge import Partitioning, merge_into
 from martwright.plans import maintenance
-from martwright.plans.build import build_star_schema
+from martwright.plans.build import build_enriched_lines, build_star_schema
 from martwright.plans.fact_loads import load_fact, repair_sales_keys
 from martwright.quality.suite import STAGING_CHECKS
 from martwright.reports.sales import product_rollup
@@ -25,6 +28,7 @@ from martwright.streaming.sales import OrderLineJob, SalesLines, StoreDailyReven
 from tests.builders import raw_tables
 from tests.support import assert_same_rows, rows_moved, settings, specified, tuples
 from tests.test_mining import exact_pagerank, memberships
+from tests.test_nightly_cost import ROWS_PER_DAY, trade
 from tests.test_scale import plan_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -167,3 +171,56 @@ def test_child_rows_are_counted_before_they_are_shuffled(spark):
     assert moved.shuffled < 100
     retyped = check.violations({"child": children, "parent": spark.range(1).select(F.col("id").cast("double"))})
     assert (retyped.dtypes[0], tuples(retyped)) == (("missing_id", "bigint"), [(1, 3000)])
+
+
+def test_a_further_load_does_not_join_the_stored_enriched_lines_again(spark, warehouse):
+    build_enriched_lines(warehouse.over(trade(spark, -100, -1)))
+    with rows_moved(spark) as moved:
+        build_enriched_lines(warehouse.over(trade(spark, -100, 0)))
+    assert warehouse.int_order_items_enriched.read().count() == 101 * ROWS_PER_DAY
+    assert moved.shuffled < 25 * ROWS_PER_DAY
+
+
+def test_enriched_lines_follow_late_changes_and_withdrawn_rows(spark, warehouse):
+    late = {"_ingested_at": "2026-07-20", "updated_at": "2026-07-19"}
+    raw = raw_tables(
+        spark,
+        products=[{"unit_cost": "4.00"}, {"unit_cost": None, **late}, {"product_id": "P2", "unit_cost": "1", **late}],
+        orders=[{}, {"order_id": "O2"}, {"order_id": "O2", "order_status": "x", **late}, {"order_id": "O3", **late}],
+        order_items=[
+            *({"order_item_id": f"L{number}", "product_id": f"P{number % 3}"} for number in range(30)),
+            {"order_item_id": "changed with its order", "order_id": "O2"},
+            {"order_item_id": "ahead of its order", "order_id": "O3"},
+            {"order_item_id": "L1", "order_id": "unknown", **late},
+            {"order_item_id": "L2", "quantity": 7, **late},
+            {"order_item_id": "L3", "quantity": 9, **late, "updated_at": "2020-01-01"},
+        ],
+    )
+    withdrawn = raw.replacing(feeds.ORDER_ITEMS, raw.order_items.where("order_item_id != 'L4'"))
+    for seen in (raw.loaded_before(date(2026, 7, 10)), raw, withdrawn):
+        build_enriched_lines(warehouse.over(seen))
+        assert_same_rows(warehouse.int_order_items_enriched.read(), Models(spark, seen).int_order_items_enriched)
+
+
+def test_only_rows_with_seldom_used_keys_are_shuffled_for_a_lookup(spark, monkeypatch):
+    monkeypatch.setattr(joins, "POPULAR_ROWS", 6)
+    rows = spark.range(9000, numPartitions=2).withColumn("key", F.expr("nullif(if(id < 50, id, id % 3), 7)"))
+    dimension = spark.range(80).select((F.col("id") % 40).alias("key"), F.col("id").alias("value"))
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        found = tuples(joins.lookup_popular(rows, dimension, "key", rows))
+    assert found == tuples(joins.lookup(rows, dimension, "key"))
+    assert moved.shuffled < 500
+
+
+def test_history_does_not_shuffle_the_values_of_unchanged_rows(spark, warehouse):
+    rows = spark.range(4000).selectExpr(
+        "id % 500 AS key",
+        "concat(sha2(concat(id, 'a'), 512), sha2(concat(id, 'b'), 512)) AS text",
+        "timestamp_ntz'2026-01-01' + make_dt_interval(id div 3000) AS updated_at",
+        "timestamp_ntz'2026-02-01' + make_dt_interval(id div 500) AS _ingested_at",
+        "string(id div 500) AS _batch_id",
+    ).where("id % 97 > 0")
+    with rows_moved(spark) as moved:
+        update_history(warehouse.customers_snapshot, rows, "key")
+    assert_same_rows(warehouse.customers_snapshot.read(), apply_extracts(rows, "key", list_extracts(rows)))
+    assert moved.shuffled_bytes < 4000 * 160
