@@ -6,11 +6,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions import csv
@@ -18,7 +18,7 @@ from martwright.ingest.deliveries import Batch
 from martwright.operators.joins import lookup
 from martwright.runtime.files import Files
 from martwright.runtime.frames import local_table
-from martwright.runtime.scratch import materialize, scratch_folder
+from martwright.runtime.scratch import scratch_folder
 
 FILES_SCHEMA = "file_id bigint, batch_id string, source_file string, received_at timestamp_ntz, header_line string"
 LINES_SCHEMA = "line_id bigint, file_id bigint, line_text string"
@@ -75,9 +75,10 @@ class Inbox:
         headers = local_table(self.files.sparkSession, header_lines.items(), "file_id bigint, line_text string")
         lines, part = self.lines.where(F.col("file_id").isin(*header_lines)), ["file_id"]
         if (ranges := math.ceil(self.lines.count() / lines_per_part)) > 1:
-            # Range boundaries are sampled, so the parts are stored to keep lines and headers in agreement.
-            name = F.lpad(F.spark_partition_id().cast("string"), 10, "0")
-            lines = materialize(lines.repartitionByRange(ranges, "file_id", "line_id").withColumn("range", name))
+            # The boundaries are fixed first, so that lines and headers agree on the parts without storing them.
+            ends = lines.approxQuantile("line_id", [number / ranges for number in range(1, ranges)], 0.05 / ranges)
+            number = _range_number(F.col("line_id"), sorted(set(ends)))
+            lines = lines.withColumn("range", F.lpad(number.cast("string"), 10, "0"))
             part.append("range")
             headers = lookup(headers, lines.select(*part).distinct(), "file_id").fillna({"range": "0"})
         (
@@ -88,3 +89,12 @@ class Inbox:
             .write.partitionBy(*part)
             .text(folder, lineSep=line_end)
         )
+
+
+def _range_number(value: Column, ends: Sequence[float], first: int = 0) -> Column:
+    """How many of the sorted `ends` lie below the value, found by bisection. Null is lowest."""
+    if not ends:
+        return F.lit(first)
+    middle = len(ends) // 2
+    above = _range_number(value, ends[middle + 1 :], first + middle + 1)
+    return F.when(value > ends[middle], above).otherwise(_range_number(value, ends[:middle], first))

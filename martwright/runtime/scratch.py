@@ -51,7 +51,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into scratch Parquet and return a scan of that.
 
     This cuts the lineage like a checkpoint. Unlike one, it lets later steps prune columns and
@@ -60,7 +60,7 @@ def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFram
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder, mode="append")
+    rows.write.parquet(folder, mode="append", compression=compression)
     if replacing is not None and replacing in _materialized_in:
         Files(spark).remove_if_own(_materialized_in.pop(replacing))
     stored = spark.read.schema(rows.schema).parquet(folder)

@@ -42,6 +42,8 @@ NO_HEADER = "the file has no header"
 TOO_LONG = "a record is too long; a quote may be out of place"
 MAX_RECORD_BYTES = 16 << 20
 SNIFFED_BYTES = 8192
+# All the text is stored twice on the way, as lines and as records.
+TEXT_COMPRESSION = "zstd"
 
 _SPLIT = ["file_no", "part_no", "split_start"]
 _CASES = {False: "if_outside", True: "if_inside"}
@@ -79,7 +81,8 @@ def scan_csv(spark: SparkSession, paths: Sequence[str], max_record_bytes: int =
     splits, text_problems = _settle_splits(lines)
     problems |= read_problems | text_problems
 
-    records = materialize(_assemble_records(lines.where(~F.col("file_no").isin(*problems)), splits, max_record_bytes))
+    assembled = _assemble_records(lines.where(~F.col("file_no").isin(*problems)), splits, max_record_bytes)
+    records = materialize(assembled, compression=TEXT_COMPRESSION)
     described = _describe_files(records) | {file_no: CsvFile(problem=text) for file_no, text in problems.items()}
     found = [described.get(file_no, CsvFile(problem=NO_HEADER)) for file_no in range(len(paths))]
     readable = F.col("file_no").isin([file_no for file_no, file in enumerate(found) if not file.problem])
@@ -106,7 +109,7 @@ def _read_lines(spark: SparkSession, parts: dict[int, list[str]]) -> tuple[DataF
     while True:
         remaining = {file_no: paths for file_no, paths in parts.items() if file_no not in problems}
         try:
-            return materialize(_scan_lines(spark, remaining)), problems
+            return materialize(_scan_lines(spark, remaining), compression=TEXT_COMPRESSION), problems
         except (Py4JJavaError, PySparkException) as error:
             complaints = "\n".join(line for line in str(error).splitlines() if "FAILED_READ_FILE" in line)
             damaged = {

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.ingest.inbox import FILES_SCHEMA, Inbox
 from martwright.models import staging
 from martwright.models.catalog import Models, open_models
 from martwright.models.facts import SALES_KEY
@@ -22,6 +23,7 @@ from martwright.reports.sales import product_rollup
 from martwright.runtime import sizes
 from martwright.runtime.frames import local_table
 from martwright.sources import feeds
+from martwright.sources.csv_reader import read_csv
 from martwright.sources.table import Table
 from martwright.sources.warehouse import Warehouse
 from martwright.streaming.sales import OrderLineJob, SalesLines, StoreDailyRevenue
@@ -224,3 +226,13 @@ def test_history_does_not_shuffle_the_values_of_unchanged_rows(spark, warehouse)
         update_history(warehouse.customers_snapshot, rows, "key")
     assert_same_rows(warehouse.customers_snapshot.read(), apply_extracts(rows, "key", list_extracts(rows)))
     assert moved.shuffled_bytes < 4000 * 160
+
+
+def test_waiting_lines_are_shuffled_and_written_once_on_their_way_into_parts(spark):
+    files = local_table(spark, [(1, "batch", "numbers.csv", datetime(2026, 8, 1), "number")], FILES_SCHEMA)
+    lines = spark.range(3000, 0, -1).selectExpr("id * id AS line_id", "1L AS file_id", "string(id) AS line_text")
+    with rows_moved(spark) as moved:
+        (batch,) = Inbox(files, lines).unpack(lines_per_part=250)
+    records = read_csv(spark, f"{batch.folder}/numbers.csv")
+    assert tuples(records, "record_no", "number") == [(number, str(number)) for number in range(1, 3001)]
+    assert moved.written == 3000 + 12 and moved.shuffled < 3200
