@@ -123,10 +123,14 @@ class Models:
 
     def inventory_after(self, mark: date | None) -> DataFrame:
         """The stock rows to store for the days strictly after `mark`; all days without a mark."""
-        return facts.inventory_fact(self.compact_inventory_after(mark))
+        return facts.inventory_fact(self._compact_inventory_after(mark))
 
     def compact_inventory_after(self, mark: date | None) -> DataFrame:
-        return facts.compact_inventory(self._stock_counts_after(mark), self.dim_product, self.dim_store)
+        """The rows for a load. For a large one in full, this runs jobs to find the most counted products."""
+        return self._compact_inventory_after(mark, self.raw.inventory_snapshots if mark is None else None)
+
+    def _compact_inventory_after(self, mark: date | None, usage: DataFrame | None = None) -> DataFrame:
+        return facts.compact_inventory(self._stock_counts_after(mark), self.dim_product, self.dim_store, usage)
 
     def _items_and_orders_after(self, mark: date | None) -> tuple[DataFrame, DataFrame]:
         if mark is None:
@@ -193,6 +197,19 @@ class PublishedModels(Models):
         return self.warehouse.fct_inventory_daily.read()
 
 
+class EnrichedModels(PublishedModels):
+    """A warehouse whose dimensions and enriched lines were just built. Sales are loaded from those lines."""
+
+    def compact_sales_after(self, mark: date | None) -> DataFrame:
+        stored = self.warehouse.int_order_items_enriched
+        if mark is None:
+            lines = stored.read_in_slices()
+        else:
+            # No merge could match a line without an id, so each would add it again.
+            lines = stored.read().where(F.col("order_date") > wall_clock(mark)).dropna(subset=list(facts.SALES_KEY))
+        return facts.compact_sales_of_enriched(lines, self.dim_customer, self.dim_product, self.dim_store)
+
+
 def open_models(spark: SparkSession, location: str) -> Models:
     """The models of a built warehouse, or else those that follow from the raw tables at `location`."""
     warehouse = Warehouse(spark, location)

@@ -14,7 +14,7 @@ from martwright.functions.dates import date_key
 from martwright.functions.keys import surrogate_key
 from martwright.models.intermediate import join_orders, with_margin
 from martwright.models.staging import COUNT_GRAIN
-from martwright.operators.joins import lookup
+from martwright.operators.joins import lookup, lookup_popular
 from martwright.sources.table import PARTITION
 
 SALES_COLUMNS = (
@@ -56,13 +56,25 @@ def compact_sales(
     Customer and store are looked up before orders fan out to lines, and the product before lines
     take on the columns of their order.
     """
-    customers = current_customer_keys(dim_customer).withColumn("customer_key", F.unhex("customer_key"))
+    customers = _compact_customer_keys(dim_customer)
     orders = orders.withColumn("date_key", date_key("order_date")).drop("order_date")
     orders = _checked_against(lookup(orders, customers, "customer_id"), dim_store, "store")
     orders = orders.withColumn("customer_id", _unmatched_id("customer"))
     return join_orders(_checked_against(items, dim_product, "product", "unit_cost"), orders)
 
 
+def compact_sales_of_enriched(
+    lines: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame
+) -> DataFrame:
+    """The rows of `compact_sales`, from stored enriched lines that are as recent as the dimensions."""
+    lines = lines.withColumn("date_key", date_key("order_date"))
+    # Only a known product has a cost.
+    costed = lines.where(F.isnotnull("unit_cost")).withColumn("product_is_known", F.lit(True))
+    checked = costed.unionByName(_checked_against(lines.where(F.isnull("unit_cost")), dim_product, "product"))
+    keyed = lookup_popular(checked, _compact_customer_keys(dim_customer), "customer_id", lines)
+    return _checked_against(keyed, dim_store, "store").withColumn("customer_id", _unmatched_id("customer"))
+
+
 def sales_fact(compact: DataFrame) -> DataFrame:
     """Complete the rows of `compact_sales` with their keys and margin."""
     keys = {
@@ -103,9 +115,11 @@ def repaired_sales(
     return with_margin(costed).drop("found_cost")
 
 
-def compact_inventory(counts: DataFrame, dim_product: DataFrame, dim_store: DataFrame) -> DataFrame:
-    """A row per day, store and product, from counts that are unique at that grain."""
-    checked = _checked_against(_checked_against(counts, dim_store, "store"), dim_product, "product")
+def compact_inventory(
+    counts: DataFrame, dim_product: DataFrame, dim_store: DataFrame, usage: DataFrame | None = None
+) -> DataFrame:
+    """A row per day, store and product, from counts that are unique at that grain. See `lookup_popular`."""
+    checked = _checked_against(_checked_against(counts, dim_store, "store"), dim_product, "product", usage=usage)
     return checked.withColumn("date_key", date_key("snapshot_date"))
 
 
@@ -120,9 +134,15 @@ def inventory_fact(compact: DataFrame) -> DataFrame:
     )
 
 
-def _checked_against(rows: DataFrame, dimension: DataFrame, subject: str, *columns: str) -> DataFrame:
+def _compact_customer_keys(dim_customer: DataFrame) -> DataFrame:
+    return current_customer_keys(dim_customer).withColumn("customer_key", F.unhex("customer_key"))
+
+
+def _checked_against(
+    rows: DataFrame, dimension: DataFrame, subject: str, *columns: str, usage: DataFrame | None = None
+) -> DataFrame:
     known = dimension.select(f"{subject}_id", F.lit(True).alias(f"{subject}_is_known"), *columns)
-    return lookup(rows, known, f"{subject}_id")
+    return lookup_popular(rows, known, f"{subject}_id", usage)
 
 
 def _key_if_known(subject: str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.models import dimensions, facts, staging
 from martwright.models.calendar import CALENDAR_NOTE, Calendar, date_dimension
-from martwright.models.catalog import LAYERS, Models, PublishedModels
+from martwright.models.catalog import LAYERS, EnrichedModels, Models, PublishedModels
 from martwright.operators.history import update_history
 from martwright.operators.merge import merge_into
 from martwright.plans.enriched_lines import refresh_enriched_lines
@@ -110,8 +110,8 @@ def build_star_schema(
     """Bring every model up to date with the raw tables.
 
     Dimensions are replaced and facts are merged past their marks, or rebuilt on `full_refresh`.
-    The intermediate tables serve analysts and reports, not the facts. They are rewritten in full,
-    so a very large warehouse may prefer never to store them: pass `intermediates=False`. Once
+    The intermediate tables serve analysts and reports, and spare the sales fact its join. They are rewritten
+    in full, so a very large warehouse may prefer never to store them: pass `intermediates=False`. Once
     stored they are always kept up to date, or reports would go stale. A warehouse with raw tables of its own
     is then published in the session's catalog, unless `names` is false.
     """
@@ -121,12 +121,16 @@ def build_star_schema(
 
     models = PublishedModels(warehouse)
     options = dict(full_refresh=full_refresh, partition_by=partition_by, calendar=models.calendar, run_id=run_id)
-    steps = [
-        partial(load_sales, warehouse.fct_sales, models, **options),
-        partial(load_inventory, warehouse.fct_inventory_daily, models, stock_key, **options),
-    ]
+
+    def enrich_and_load_sales() -> None:
+        build_enriched_lines(warehouse, full_refresh)
+        load_sales(warehouse.fct_sales, EnrichedModels(warehouse), **options)
+
+    steps = [partial(load_inventory, warehouse.fct_inventory_daily, models, stock_key, **options)]
     if intermediates or warehouse.int_order_items_enriched.exists():
-        steps += [partial(build_enriched_lines, warehouse, full_refresh), partial(build_enriched_counts, warehouse)]
+        steps += [enrich_and_load_sales, partial(build_enriched_counts, warehouse)]
+    else:
+        steps.append(partial(load_sales, warehouse.fct_sales, models, **options))
     run_concurrently(warehouse.spark, steps)
     if names and warehouse.keeps_raw:
         publish_names(warehouse)

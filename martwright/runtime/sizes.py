@@ -29,6 +29,11 @@ def task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, size // INPUT_PER_TASK)
 
 
+def scan_count(rows: DataFrame) -> int:
+    """How many scans it takes to give each task a bounded share of `rows`, as Spark spreads one over all cores."""
+    return task_count(rows) // rows.sparkSession.sparkContext.defaultParallelism
+
+
 def is_large(rows: DataFrame) -> bool:
     """Whether saving a shuffle of `rows` is worth further steps. No result may depend on the answer."""
     return input_bytes(rows) > SMALL_INPUT

@@ -31,8 +31,8 @@ from martwright.errors import ConcurrentWriteError, SchemaMismatchError, TableNo
 from martwright.functions.dates import utc_now
 from martwright.operators.joins import lookup
 from martwright.runtime.files import Files, without_globbing
-from martwright.runtime.frames import local_table
-from martwright.runtime.sizes import is_large
+from martwright.runtime.frames import local_table, union_all
+from martwright.runtime.sizes import is_large, scan_count
 
 log = logging.getLogger(__name__)
 
@@ -131,6 +131,16 @@ class Table:
             return rows
         return rows.withColumn(column, F.col(PARTITION).try_cast(version.schema[column].dataType)).drop(PARTITION)
 
+    def read_in_slices(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, for rows that will be sorted. They compress so well that a usual task's share would spill."""
+        rows, version = self.read(partitions), self._latest()
+        if (scans := scan_count(rows)) <= 1:
+            return rows
+        folders = (folder for name, folder in version.folders.items() if partitions is None or name in partitions)
+        files = [without_globbing(file) for folder in folders for file in self._files.data_files(self._locate(folder))]
+        slices = (files[first::scans] for first in range(min(scans, len(files))))
+        return union_all(self.spark.read.schema(version.schema).parquet(*paths) for paths in slices)
+
     def read_all_files(self) -> DataFrame:
         """Scan every data file in the table's own storage, live or not."""
         return self.spark.read.schema(self.schema()).parquet(

@@ -236,3 +236,12 @@ def test_waiting_lines_are_shuffled_and_written_once_on_their_way_into_parts(spa
     records = read_csv(spark, f"{batch.folder}/numbers.csv")
     assert tuples(records, "record_no", "number") == [(number, str(number)) for number in range(1, 3001)]
     assert moved.written == 3000 + 12 and moved.shuffled < 3200
+
+
+def test_a_build_joins_lines_to_orders_once_for_the_enriched_lines_and_the_fact(spark, awkward_data, monkeypatch):
+    monkeypatch.delattr("martwright.models.facts.join_orders")
+    monkeypatch.setattr(joins, "POPULAR_ROWS", 2)
+    monkeypatch.setattr("martwright.sources.table.scan_count", lambda rows: 2)
+    models = build_star_schema(Warehouse.scratch(spark, awkward_data), partition_by="month")
+    for name in ("int_order_items_enriched", "fct_sales", "fct_inventory_daily"):
+        assert_same_rows(models[name], specified(name, awkward_data))
