@@ -91,10 +91,15 @@ def load_inventory(fact: Table, models: Models, key: Sequence[str] = facts.INVEN
 
 
 def _laid_out(rows: DataFrame, period: str) -> DataFrame:
-    """Months are few, so each task of a large build writes its own file for each, and saves a shuffle."""
-    if period == "month" and is_large(rows):
-        return rows.withColumn(PARTITION, BY_MONTH.expression).sortWithinPartitions(PARTITION)
-    return gathered(rows, PARTITIONINGS[period].expression)
+    """A large build is sorted here, while its rows are compact, and labelled only after its last shuffle.
+
+    Months are few, so each task writes its own file for each, and saves that shuffle.
+    """
+    partitioning = PARTITIONINGS[period]
+    if not is_large(rows):
+        return gathered(rows, partitioning.expression)
+    placed = rows if period == "month" else rows.hint("rebalance", partitioning.column)
+    return placed.withColumn(PARTITION, partitioning.expression).sortWithinPartitions(PARTITION)
 
 
 def affected_by(raw: RawTables, recent: RawTables) -> RawTables:

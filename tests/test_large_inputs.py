@@ -17,7 +17,7 @@ from martwright.operators.history import apply_extracts, list_extracts, update_h
 from martwright.operators.merge import Partitioning, merge_into
 from martwright.plans import maintenance
 from martwright.plans.build import build_enriched_lines, build_star_schema
-from martwright.plans.fact_loads import load_fact, repair_sales_keys
+from martwright.plans.fact_loads import load_fact, load_sales, repair_sales_keys
 from martwright.quality.suite import STAGING_CHECKS
 from martwright.reports.sales import product_rollup
 from martwright.runtime import sizes
@@ -245,3 +245,13 @@ def test_a_build_joins_lines_to_orders_once_for_the_enriched_lines_and_the_fact(
     models = build_star_schema(Warehouse.scratch(spark, awkward_data), partition_by="month")
     for name in ("int_order_items_enriched", "fct_sales", "fct_inventory_daily"):
         assert_same_rows(models[name], specified(name, awkward_data))
+
+
+def test_a_build_by_day_sorts_compact_rows_and_shuffles_no_labels(spark, warehouse, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Table, "replace", lambda table, rows, *arguments: plans.append(plan_of(rows)))
+    load_sales(warehouse.fct_sales, Models(spark, trade(spark, -3, 0)), partition_by="day")
+    steps = plans[0].split("\n\n")
+    (by_day,) = (step for step in steps if ") Sort\n" in step and "_partition#" in step)
+    assert "sales_key" not in by_day
+    assert not any("_partition#" in step for step in steps if ") Exchange\n" in step)
