@@ -22,9 +22,14 @@ from martwright.errors import ChecksFailedError
 from martwright.functions.money import MONEY_TOTAL
 from martwright.operators.dedupe import repeated_keys
 from martwright.operators.joins import not_matching
+from martwright.operators.sieve import Sieve
 from martwright.runtime.frames import union_all
 from martwright.runtime.sizes import is_large, task_count
 
+# Ids of more bytes than this are first compared by a short digest, and in full only where that repeats.
+SHORT_ID = 20
+DIGEST_BITS = 40
+
 
 class Tables(Protocol):
     """Anything that gives a DataFrame for a model's name, such as a dict."""
@@ -37,7 +42,7 @@ class Tally(NamedTuple):
 
     Each non-null `value` is counted in each of `models`, and `failures` turns those counts into the value's
     share of the result. Checks with the same `topic` count the same values. Values that are `identifying`
-    are expected to occur about once each.
+    are expected to occur about once each, and one that does so has no share.
     """
 
     topic: str
@@ -226,7 +231,7 @@ class RevenueMatches(Check):
 def count_failures(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """Evaluate the checks in one job and give a row for each.
 
-    Column checks share one scan of each model. If the models are large, their ids get a second one.
+    Column checks share one scan of each model. If the models are large, their ids get further ones.
     """
     tables = _Opened(tables)
     tallies = [(check, check.tally(tables)) for check in checks]
@@ -286,11 +291,24 @@ def _count_together(tallied: Sequence[tuple[Check, Tally]], tables: Tables) -> D
         # Counting ids before the shuffle would hold them all in memory and save nothing. They also compress
         # so well that adaptive execution would give each task millions, so the number of tasks is fixed here.
         others = values.keys() - ids
-        rows = sightings(ids).unionByName(counted(sightings(others))) if others else rows
-        rows = rows.repartition(task_count(rows), "topic", "value")
+        looked_up = {tally.topic for _, tally in tallied if not tally.identifying}
+        only_unique = {(topic, model) for topic, model in ids if topic not in looked_up}
+        tasks = task_count(union_all(sightings(part) for part in (ids, others) if part))
+        parts = (only_unique, _without_long_singles), (ids - only_unique, lambda seen: seen), (others, counted)
+        rows = union_all(shrink(sightings(part)) for part, shrink in parts if part).repartition(tasks, "topic", "value")
     return counted(rows).agg(F.array(*(_result(check, failures(tally)) for check, tally in tallied)).alias("results"))
 
 
+def _without_long_singles(sightings: DataFrame) -> DataFrame:
+    """Leave out most of the long values that occur once. Every sighting of a repeated value stays."""
+    is_long = F.octet_length("value") > SHORT_ID
+    digest = F.shiftrightunsigned(F.xxhash64("topic", "value"), 64 - DIGEST_BITS)
+    long = sightings.where(is_long).withColumn("digest", digest)
+    digests = long.select("digest").repartition(task_count(long), "digest")
+    suspects = Sieve(repeated_keys(digests, ["digest"], nulls_match=True), "digest").passed(long)
+    return sightings.where(~is_long).unionByName(suspects.drop("digest"))
+
+
 def list_violations(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """Stack the violations of checks of one kind, each with its model and column."""
     return union_all(check.violations(tables).select(*check.labels(), "*") for check in checks)

@@ -255,3 +255,12 @@ def test_a_build_by_day_sorts_compact_rows_and_shuffles_no_labels(spark, warehou
     (by_day,) = (step for step in steps if ") Sort\n" in step and "_partition#" in step)
     assert "sales_key" not in by_day
     assert not any("_partition#" in step for step in steps if ") Exchange\n" in step)
+
+
+def test_long_ids_are_shuffled_only_where_they_may_repeat(spark):
+    keys = spark.range(5010).selectExpr("sha2(string(nullif(id % 5000, 0)), 512) AS key")
+    with rows_moved(spark) as moved:
+        assert tuples(checks.count_failures([checks.Unique("fact", "key")], {"fact": keys}), "failures") == [(9,)]
+    assert moved.shuffled_bytes < 5000 * 32
+    both = [checks.Unique("fact", "key"), checks.Relationships("fact", "key", parent="empty")]
+    assert tuples(checks.count_failures(both, {"fact": keys, "empty": keys.limit(0)}), "failures") == [(9,), (5008,)]
