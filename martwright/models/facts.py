@@ -14,7 +14,8 @@ from martwright.functions.dates import date_key
 from martwright.functions.keys import surrogate_key
 from martwright.models.intermediate import join_orders, with_margin
 from martwright.models.staging import COUNT_GRAIN
-from martwright.operators.joins import lookup, lookup_popular
+from martwright.operators.joins import lookup, lookup_popular, matching
+from martwright.runtime.sizes import is_large
 from martwright.sources.table import PARTITION
 
 SALES_COLUMNS = (
@@ -100,17 +101,21 @@ def repaired_sales(
         "product": dim_product.select("product_id", "product_key", F.col("unit_cost").alias("found_cost")),
         "store": dim_store.select("store_id", "store_key"),
     }
-    rows = stored.dropna(how="all", subset=list(UNMATCHED_IDS.values())).withColumn("keys_filled", F.lit(0))
+    unkeyed = stored.dropna(how="all", subset=list(UNMATCHED_IDS.values()))
+    rows = unkeyed.withColumn("keys_filled", F.lit(0))
     for subject, unmatched_id in UNMATCHED_IDS.items():
         key = f"{subject}_key"
         dimension = found_in[subject].withColumnsRenamed({f"{subject}_id": unmatched_id, key: "found_key"})
+        if is_large(stored):
+            # Few of the missing ids have arrived, so they go to the stored rows, which are far wider.
+            dimension = matching(dimension, unkeyed, unmatched_id)
         found = F.col("found_key").isNotNull()
         repairs = {
             key: F.coalesce(key, "found_key"),
             unmatched_id: F.when(~found, F.col(unmatched_id)),
             "keys_filled": F.col("keys_filled") + found.cast("int"),
         }
-        rows = lookup(rows, dimension, unmatched_id).withColumns(repairs).drop("found_key")
+        rows = lookup_popular(rows, dimension, unmatched_id, unkeyed).withColumns(repairs).drop("found_key")
     costed = rows.where(F.col("keys_filled") > 0).withColumn("unit_cost", F.coalesce("found_cost", "unit_cost"))
     return with_margin(costed).drop("found_cost")
 

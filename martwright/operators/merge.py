@@ -112,7 +112,7 @@ def merge_into(
         copied = None
         if exists and is_large(affected):
             sieve = Sieve(keys, key)
-            affected, copied = sieve.passed(affected), sieve.stopped(affected)
+            affected, copied = sieve.passed(affected), sieve.stopped(table.read_in_slices(touched))
         if withdrawn is not None:
             affected = lookup(affected, withdrawn.select(*key).distinct(), key, "left_anti", nulls_match=nulls_match)
         merged = upsert(affected, changes, key, nulls_match=nulls_match, action_column=action_column)

@@ -264,3 +264,17 @@ def test_long_ids_are_shuffled_only_where_they_may_repeat(spark):
     assert moved.shuffled_bytes < 5000 * 32
     both = [checks.Unique("fact", "key"), checks.Relationships("fact", "key", parent="empty")]
     assert tuples(checks.count_failures(both, {"fact": keys, "empty": keys.limit(0)}), "failures") == [(9,), (5008,)]
+
+
+def test_a_repair_does_not_shuffle_the_rows_that_stay_without_a_key(spark, warehouse, monkeypatch):
+    raw, fact = trade(spark, -30, -1), warehouse.fct_sales
+    raw = raw.replacing(feeds.ORDER_ITEMS, raw.order_items.withColumn("product_id", F.expr("right(product_id, 2)")))
+    load_sales(fact, Models(spark, raw))
+    late = Models(spark, raw.replacing(feeds.PRODUCTS, raw_tables(spark, products=[{"product_id": "42"}]).products))
+    before = tuples(fact.read(), "order_item_id", "date_key")
+    monkeypatch.setattr("martwright.sources.table.scan_count", lambda rows: 3, raising=False)
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        assert repair_sales_keys(fact, late).count() == 60
+    assert tuples(fact.read(), "order_item_id", "date_key") == before
+    assert fact.read().where("product_key IS NOT NULL").count() == 60
+    assert moved.shuffled < len(before) / 2
