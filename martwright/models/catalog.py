@@ -115,11 +115,11 @@ class Models:
 
     def sales_after(self, mark: date | None) -> DataFrame:
         """The sales rows to store for the lines of `order_lines_after`."""
-        return facts.sales_fact(self.compact_sales_after(mark))
+        return facts.sales_fact(self._compact_sales_after(mark))
 
     def compact_sales_after(self, mark: date | None) -> DataFrame:
-        items, orders = self._items_and_orders_after(mark)
-        return facts.compact_sales(items, orders, self.dim_customer, self.dim_product, self.dim_store)
+        """The rows for a load. For a large one in full, this runs jobs to find the best products and customers."""
+        return self._compact_sales_after(mark, self.raw if mark is None else None)
 
     def inventory_after(self, mark: date | None) -> DataFrame:
         """The stock rows to store for the days strictly after `mark`; all days without a mark."""
@@ -129,6 +129,10 @@ class Models:
         """The rows for a load. For a large one in full, this runs jobs to find the most counted products."""
         return self._compact_inventory_after(mark, self.raw.inventory_snapshots if mark is None else None)
 
+    def _compact_sales_after(self, mark: date | None, usage: RawTables | None = None) -> DataFrame:
+        items, orders = self._items_and_orders_after(mark)
+        return facts.compact_sales(items, orders, self.dim_customer, self.dim_product, self.dim_store, usage)
+
     def _compact_inventory_after(self, mark: date | None, usage: DataFrame | None = None) -> DataFrame:
         return facts.compact_inventory(self._stock_counts_after(mark), self.dim_product, self.dim_store, usage)
 

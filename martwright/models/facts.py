@@ -14,8 +14,9 @@ from martwright.functions.dates import date_key
 from martwright.functions.keys import surrogate_key
 from martwright.models.intermediate import join_orders, with_margin
 from martwright.models.staging import COUNT_GRAIN
-from martwright.operators.joins import lookup, lookup_popular, matching
+from martwright.operators.joins import lookup_popular, matching
 from martwright.runtime.sizes import is_large
+from martwright.sources.raw import RawTables
 from martwright.sources.table import PARTITION
 
 SALES_COLUMNS = (
@@ -50,18 +51,23 @@ def current_customer_keys(dim_customer: DataFrame) -> DataFrame:
 
 
 def compact_sales(
-    items: DataFrame, orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_store: DataFrame
+    items: DataFrame,
+    orders: DataFrame,
+    dim_customer: DataFrame,
+    dim_product: DataFrame,
+    dim_store: DataFrame,
+    usage: RawTables | None = None,
 ) -> DataFrame:
     """A row per line of any status, with the customer version and cost current at load time.
 
     Customer and store are looked up before orders fan out to lines, and the product before lines
-    take on the columns of their order.
+    take on the columns of their order. For `usage`, see `lookup_popular`.
     """
-    customers = _compact_customer_keys(dim_customer)
+    sold, placed = (usage.order_items, usage.orders) if usage else (None, None)
     orders = orders.withColumn("date_key", date_key("order_date")).drop("order_date")
-    orders = _checked_against(lookup(orders, customers, "customer_id"), dim_store, "store")
-    orders = orders.withColumn("customer_id", _unmatched_id("customer"))
-    return join_orders(_checked_against(items, dim_product, "product", "unit_cost"), orders)
+    orders = lookup_popular(orders, _compact_customer_keys(dim_customer), "customer_id", placed)
+    orders = _checked_against(orders, dim_store, "store").withColumn("customer_id", _unmatched_id("customer"))
+    return join_orders(_checked_against(items, dim_product, "product", "unit_cost", usage=sold), orders)
 
 
 def compact_sales_of_enriched(

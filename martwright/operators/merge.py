@@ -17,6 +17,9 @@ from martwright.runtime.session import run_concurrently
 from martwright.runtime.sizes import is_large
 from martwright.sources.table import NULL_PARTITION, PARTITION, PARTITION_COLUMN_NOTE, Notes, Table, gathered
 
+# If a large merge touches no more partitions than this, each task writes its own file for each and saves a shuffle.
+FEW_PARTITIONS = 32
+
 
 class Partitioning(NamedTuple):
     """How a table is divided: by the values of `column`, or by the names that `naming` turns them into."""
@@ -116,7 +119,10 @@ def merge_into(
         if withdrawn is not None:
             affected = lookup(affected, withdrawn.select(*key).distinct(), key, "left_anti", nulls_match=nulls_match)
         merged = upsert(affected, changes, key, nulls_match=nulls_match, action_column=action_column)
-        merged = gathered(merged, partitioning.expression)
+        if copied is not None and len(touched) <= FEW_PARTITIONS:
+            merged = merged.withColumn(PARTITION, partitioning.expression)
+        else:
+            merged = gathered(merged, partitioning.expression)
         if copied is not None:
             merged = merged.unionByName(copied.withColumn(PARTITION, partitioning.expression), allowMissingColumns=True)
         remaining = merged if keep is None else merged.where(keep)

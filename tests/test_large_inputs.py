@@ -278,3 +278,26 @@ def test_a_repair_does_not_shuffle_the_rows_that_stay_without_a_key(spark, wareh
     assert tuples(fact.read(), "order_item_id", "date_key") == before
     assert fact.read().where("product_key IS NOT NULL").count() == 60
     assert moved.shuffled < len(before) / 2
+
+
+def test_a_first_load_does_not_shuffle_lines_and_orders_for_their_keys(spark, warehouse):
+    known = raw_tables(spark, customers=[{"customer_id": "1"}], products=[{"product_id": "-1"}], stores=[{}])
+    raw = trade(spark, -30, -1)
+    for feed in (feeds.CUSTOMERS, feeds.PRODUCTS, feeds.STORES):
+        raw = raw.replacing(feed, known[feed])
+    with settings(spark, NO_BROADCASTS), rows_moved(spark) as moved:
+        load_sales(warehouse.fct_sales, Models(spark, raw), partition_by="month")
+    assert_same_rows(warehouse.fct_sales.read(), Models(spark, raw).sales_after(None))
+    # The ids of lines and orders, both sides of their join, and the orders once more for their store.
+    assert moved.shuffled < 5.1 * 30 * ROWS_PER_DAY
+
+
+def test_a_merge_into_few_large_partitions_shuffles_only_the_keys_of_its_changes(spark, warehouse):
+    table, by_part = warehouse.table("analytics", "texts"), Partitioning("part")
+    text = F.concat(*(F.sha2(F.concat("id", F.lit(part)), 512) for part in "abcd"))
+    rows = spark.range(3000).select("id", (F.col("id") % 2).alias("part"), text.alias("text"))
+    table.replace(rows.where("id < 1000"), by_part.expression, by_part.notes)
+    with rows_moved(spark) as moved:
+        merge_into(table, rows.where("id >= 990"), ["id"], by_part)
+    assert tuples(table.read()) == tuples(rows)
+    assert moved.shuffled_bytes < 2000 * 128
