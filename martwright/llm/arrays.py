@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+CACHE_LINE_BYTES = 128
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by where the last one ends."""
@@ -34,6 +36,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def aligned_copy(values: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line, so that a row read at random touches as few lines as it can."""
+    room = np.empty(values.nbytes + CACHE_LINE_BYTES, np.uint8)
+    copy = np.ndarray(values.shape, values.dtype, room, -room.ctypes.data % CACHE_LINE_BYTES)
+    copy[...] = values
+    return copy
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, and the bounds of each value in them."""
     values = values.cast(pa.large_binary())

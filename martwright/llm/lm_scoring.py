@@ -13,19 +13,20 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.errors import MartwrightError
-from martwright.llm.arrays import binary_array, bounds_of, flat_bytes, run_sums
+from martwright.llm.arrays import aligned_copy, binary_array, bounds_of, flat_bytes, run_sums
 from martwright.llm.maxent import FEATURES, STEPS, WEIGHT_UNIT, MaxentModel, Tokens
-from martwright.llm.words import Words, split_words
+from martwright.llm.words import Words, list_words, split_words
 from martwright.llm.workers import Columns, bounded_batches, map_batches, text_or_empty
 from martwright.operators.joins import lookup
 from martwright.runtime.scratch import materialize
@@ -35,6 +36,7 @@ SMOOTHING = 0.1
 END = " "
 LONGEST_FREQUENT_WORD = 64
 COUNT_BATCH_BYTES = 16 << 20
+LOOKUP_BYTES = 16 << 20
 ROWS_PER_BLOCK = 64
 
 
@@ -81,11 +83,17 @@ class Lexicon:
         masses = np.append(self.counts + SMOOTHING, self.mass - (self.counts + SMOOTHING).sum())
         return np.bincount(self.outcomes(np.arange(len(masses))), masses, self.outcome_count) / self.mass
 
-    def read(self, words: Words) -> Tokens:
-        """A token's id is its rank, or the number of frequent words if it is none of them."""
-        found = pc.index_in(words.vocabulary, self.words.cast(words.vocabulary.type))
-        ranks = found.fill_null(len(self.words)).to_numpy().astype(np.int64)
-        return Tokens(ranks[words.codes], self.outcomes(ranks)[words.codes], words.counts)
+    def read(self, parts: list[Words]) -> Iterator[Tokens]:
+        """A token's id is its rank, or the number of frequent words if it is none of them.
+
+        Every lookup hashes all the frequent words anew, so the `parts` share one.
+        """
+        spellings = pa.chunked_array([words.vocabulary for words in parts])
+        ranks = pc.index_in(spellings, self.words.cast(spellings.type))
+        outcomes = self.outcomes(np.arange(len(self.words) + 1)).astype(np.int32)
+        for words, first in zip(parts, bounds_of([len(words.vocabulary) for words in parts])):
+            ids = ranks.slice(first, len(words.vocabulary)).fill_null(len(self.words)).to_numpy().take(words.codes)
+            yield Tokens(ids, outcomes.take(ids), words.counts)
 
 
 @dataclass(frozen=True)
@@ -131,10 +139,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", t
     # Storing the row numbers keeps them the same when a later task is retried.
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = lookup(scored.select("row", F.explode("rare").alias("word")), model.word_counts, "word")
-    # Decimals add up the same in any order.
-    log_count = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING).cast("decimal(18, 15)")
-    rare_totals = rare.groupBy("row").agg(F.count("count").alias("n_rare"), F.sum(log_count).alias("rare_score"))
+    rare_totals = _rare_totals(scored.select("row", F.explode("rare").alias("word")), model.word_counts)
     log_counts = F.col("frequent_score") + F.coalesce(F.col("rare_score").cast("double"), F.lit(0.0))
     base_score = log_counts - F.col("n_tokens") * math.log10(lexicon.mass)
     score = base_score + F.col("gain")
@@ -149,8 +154,25 @@ def score_texts(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", t
     )
 
 
-def _tokenize(texts: pa.Array) -> Words:
-    words = split_words(pc.ascii_lower(texts))
+def _rare_totals(words: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """For each `row`, how many of its words are known, and the sum of the log10 of their smoothed counts.
+
+    Decimals add up the same in any order, but slowly. So each distinct word's is made once, as a whole number,
+    whose high and low digits are added up apart; neither sum can overflow.
+    """
+
+    def digits(count: Column) -> Column:
+        return (F.log10(count + SMOOTHING).cast("decimal(18, 15)") * 10**15).cast("long")
+
+    found = lookup(words, word_counts.select("word", digits(F.col("count")).alias("digits")), "word")
+    log_count = F.coalesce("digits", digits(F.lit(0)))
+    high, low = F.sum(F.call_function("div", log_count, F.lit(10**8))), F.sum(log_count % 10**8)
+    total = high * Decimal("1e-7") + low * Decimal("1e-15")
+    return found.groupBy("row").agg(F.count("digits").alias("n_rare"), total.alias("rare_score"))
+
+
+def _tokenize(texts: pa.Array, split: Callable[[pa.Array], Words]) -> Words:
+    words = split(pc.ascii_lower(texts))
     return Words(
         pa.concat_arrays([words.vocabulary, pa.array([END], words.vocabulary.type)]),
         np.insert(words.codes, words.bounds[1:], len(words.vocabulary)),
@@ -160,10 +182,32 @@ def _tokenize(texts: pa.Array) -> Words:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in bounded_batches(batches, COUNT_BATCH_BYTES):
-        words = _tokenize(batch["text"])
+        words = _tokenize(batch["text"], split_words)
         yield {"word": words.vocabulary, "count": np.bincount(words.codes)}
 
 
+def _read(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[tuple[pa.RecordBatch, Words, Tokens]]:
+    """Each bounded batch with its words and tokens."""
+    for group in _lookup_groups(bounded_batches(batches)):
+        parts = [_tokenize(batch["text"], list_words) for batch in group]
+        yield from zip(group, parts, lexicon.read(parts))
+        # Let go of these words before the next group's are made.
+        del parts
+
+
+def _lookup_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of batches with at most `LOOKUP_BYTES` in all. A larger batch is a run of its own."""
+    group, size = [], 0
+    for batch in batches:
+        if group and size + batch.nbytes > LOOKUP_BYTES:
+            yield group
+            group, size = [], 0
+        group.append(batch)
+        size += batch.nbytes
+    if group:
+        yield group
+
+
 def _lexicon(word_counts: DataFrame, settings: ModelSettings) -> Lexicon:
     """Take whole frequency bands from the top while they fit `frequent_words`. There are under 512 bands."""
     band = F.when(F.octet_length("word") <= LONGEST_FREQUENT_WORD, F.floor(8 * F.log2("count")))
@@ -194,13 +238,16 @@ def _train_pass(texts: DataFrame, lexicon: Lexicon, weights: np.ndarray, rate: f
 
 
 def _descend(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, start: np.ndarray, rate: float) -> Iterator[Columns]:
-    model = MaxentModel(lexicon.unigram(), start.copy())
+    model = MaxentModel(lexicon.unigram(), aligned_copy(start))
     uses = np.zeros(len(model.table), np.int64)
-    for batch in bounded_batches(batches):
-        model.learn(lexicon.read(_tokenize(batch["text"])), uses, rate)
+    for _, _, tokens in _read(batches, lexicon):
+        model.learn(tokens, uses, rate)
     uses = uses.reshape(-1, ROWS_PER_BLOCK)
     # Whole numbers are smaller to shuffle, and add up the same in any order.
-    changes = np.rint((model.table.ravel() - start.ravel()) / WEIGHT_UNIT).astype(np.int16).reshape(len(uses), -1)
+    changes = model.table.reshape(len(uses), -1)
+    changes -= start.reshape(changes.shape)
+    changes /= WEIGHT_UNIT
+    changes = np.rint(changes, out=changes).astype(np.int16)
     blocks = np.flatnonzero(uses.any(axis=1))
     bounds = np.arange(len(blocks) + 1)
     yield {
@@ -224,11 +271,9 @@ def _mix(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _score_batches(batches: Iterator[pa.RecordBatch], lexicon: Lexicon, weights: np.ndarray) -> Iterator[Columns]:
     """All of each text's score but the counts of its rare words, which are listed instead."""
-    model = MaxentModel(lexicon.unigram(), weights)
+    model = MaxentModel(lexicon.unigram(), aligned_copy(weights))
     log_counts = np.append(np.log10(lexicon.counts + SMOOTHING), 0)
-    for batch in bounded_batches(batches):
-        words = _tokenize(batch["text"])
-        tokens = lexicon.read(words)
+    for batch, words, tokens in _read(batches, lexicon):
         is_rare = tokens.ids == len(lexicon.words)
         rare_counts = run_sums(is_rare, words.bounds, np.int64)
         rare_words = words.vocabulary.take(words.codes[is_rare])

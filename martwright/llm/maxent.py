@@ -7,7 +7,7 @@ found by hashing (Mikolov et al., 2011), so the model's size does not depend on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,47 +43,86 @@ class MaxentModel:
         classes = by_class.sum(axis=1, keepdims=True)
         # One row of prior probabilities within each class, and a last one over the classes.
         self._priors = np.vstack([by_class / classes, classes.T / classes.sum()]).astype(np.float32)
+        # Working arrays of `_add_steps`, made once.
+        self._first_places = np.empty(len(self.table), np.int32)
+        self._pair_cells = np.arange(len(FEATURES) * TOKENS_PER_BATCH * self._width // 2).reshape(-1, self._width // 2)
 
     def log10_gains(self, tokens: Tokens) -> np.ndarray:
         """For each token, log10 of its outcome's probability in context over its unigram probability."""
         gains = np.zeros(len(tokens.ids))
         for batch, rows, priors, targets in self._decisions(tokens):
-            factors = self._factors(rows)
-            gains[batch] += np.log10(factors[np.arange(len(targets)), targets] / np.einsum("tw,tw->t", factors, priors))
+            factors = _exp_of_sum(self._weights(rows[0]), map(self._weights, rows[1:]))
+            gains[batch] += np.log10(factors.take(targets) / np.einsum("tw,tw->t", factors, priors))
         return gains
 
     def learn(self, tokens: Tokens, uses: np.ndarray, rate: float) -> None:
         """Take gradient steps in place. A row's steps shrink with its `uses`, which are counted on."""
-        cells = np.arange(self._width // 2)
-        # Numpy scatters one element at a time, and a complex element moves two weights at once.
-        pairs = self.table.view(np.complex64).ravel()
         for _, rows, priors, targets in self._decisions(tokens):
-            errors = self._factors(rows) * priors
+            weights = self._weights(rows)
+            errors = _exp_of_sum(weights[0].copy(), weights[1:])
+            errors *= priors
             errors /= -np.einsum("tw->t", errors)[:, None]
-            errors[np.arange(len(targets)), targets] += 1
-            for feature in rows:
-                before = uses[feature]
-                np.add.at(uses, feature, 1)
-                # The tokens of a batch step together, so a row that many of them use must step less.
-                sizes = np.minimum(rate / np.sqrt(before + 1), 1 / (uses[feature] - before))
-                steps = errors * sizes.astype(np.float32)[:, None]
-                np.add.at(pairs, (feature[:, None] * len(cells) + cells).ravel(), steps.view(np.complex64).ravel())
+            errors.ravel()[targets] += 1
+            rows = rows.ravel()
+            before = uses.take(rows)
+            np.add.at(uses, rows, 1)
+            # The tokens of a batch step together, so a row that many of them use must step less.
+            sizes = np.minimum(rate / np.sqrt(before + 1), 1 / (uses.take(rows) - before))
+            steps = errors * sizes.astype(np.float32).reshape(len(FEATURES), -1, 1)
+            self._add_steps(rows, weights.reshape(len(rows), -1), steps.reshape(len(rows), -1))
         np.clip(self.table, -MAX_WEIGHT, MAX_WEIGHT, out=self.table)
 
-    def _factors(self, rows: np.ndarray) -> np.ndarray:
-        return np.exp(self.table.take(rows, axis=0).sum(axis=0))
+    def _weights(self, rows: np.ndarray) -> np.ndarray:
+        # All rows are in range, and clipping them is cheaper than checking them.
+        return self.table.take(rows, axis=0, mode="clip")
+
+    def _add_steps(self, rows: np.ndarray, weights: np.ndarray, steps: np.ndarray) -> None:
+        """Add `steps`, in their order, to the table's `rows`. `weights` is a copy of those, and is used up.
+
+        Numpy scatters sums one element at a time, so only a row's steps after its first are added that way.
+        """
+        places = np.arange(len(rows), dtype=np.int32)
+        # Written backwards, the first place of a row is the one that stays.
+        self._first_places.put(rows[::-1], places[::-1])
+        firsts = self._first_places.take(rows)
+        repeats = np.flatnonzero(firsts != places)
+        firsts = firsts.take(repeats)
+        weights += steps
+        # A complex element moves two weights at once.
+        cells, later = self._pair_cells.take(firsts, axis=0), steps.take(repeats, axis=0)
+        np.add.at(weights.view(np.complex64).ravel(), cells.ravel(), later.view(np.complex64).ravel())
+        updated = _whole_rows(weights)
+        updated.put(repeats, updated.take(firsts))
+        _whole_rows(self.table).put(rows, updated)
 
     def _decisions(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each batch and softmax step: the weight rows by feature, the priors and the right answers."""
+        """For each softmax step and batch: the weight rows by feature, the priors and the right answers' cells.
+
+        The steps share no weights, so one is finished before the next, and half as many need to stay in cache.
+        """
         contexts = _context_hashes(tokens)
         tables = np.arange(STEPS * len(FEATURES)).reshape(STEPS, -1, 1) * self._rows_per_table
-        for first in range(0, len(tokens.ids), TOKENS_PER_BATCH):
-            batch = slice(first, first + TOKENS_PER_BATCH)
-            classes, members = np.divmod(tokens.outcomes[batch], self._width)
-            for table, given, targets in zip(tables, (np.full_like(classes, self._width), classes), (classes, members)):
-                hashes = scramble(contexts[:, batch] + given) >> np.uint64(32)
+        first_cells = np.arange(TOKENS_PER_BATCH) * self._width
+        classes, members = np.divmod(tokens.outcomes, self._width)
+        for table, given, targets in zip(tables, (np.full_like(classes, self._width), classes), (classes, members)):
+            for first in range(0, len(tokens.ids), TOKENS_PER_BATCH):
+                batch = slice(first, first + TOKENS_PER_BATCH)
+                hashes = scramble(contexts[:, batch] + given[batch]) >> np.uint64(32)
                 rows = table + (hashes.view(np.int64) * self._rows_per_table >> 32)
-                yield batch, rows, self._priors.take(given, axis=0), targets
+                priors = self._priors.take(given[batch], axis=0)
+                yield batch, rows, priors, first_cells[: len(priors)] + targets[batch]
+
+
+def _exp_of_sum(total: np.ndarray, others: Iterable[np.ndarray]) -> np.ndarray:
+    """Add `others` to `total` and take the exponential, all in place."""
+    for other in others:
+        total += other
+    return np.exp(total, out=total)
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view in which each row is one element, and so is copied in one go."""
+    return matrix.view(f"V{matrix.shape[1] * matrix.itemsize}").ravel()
 
 
 def _context_hashes(tokens: Tokens) -> np.ndarray:

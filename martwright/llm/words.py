@@ -51,6 +51,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(vocabulary, codes, bounds)
 
 
+def list_words(texts: pa.Array) -> Words:
+    """The words of `split_words`, but none is hashed, so the vocabulary repeats them and may hold unused blanks."""
+    pieces = pc.ascii_split_whitespace(texts)
+    bounds = bounds_of(pc.list_value_length(pieces).to_numpy())
+    vocabulary = pieces.flatten()
+    codes = np.flatnonzero(pc.binary_length(vocabulary).to_numpy() > 0)
+    return Words(vocabulary, codes.astype(np.int32), np.searchsorted(codes, bounds))
+
+
 def split_into_chunks(texts: pa.Array) -> Words:
     """Cut texts, losing nothing, before a space that follows no white space and a stop or comma after a letter.
 

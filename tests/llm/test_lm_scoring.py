@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from dataclasses import replace
 from random import Random
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martwright.llm.lm_scoring import ModelSettings, score_texts, train_language_model
+from martwright.llm import lm_scoring, maxent
+from martwright.llm.lm_scoring import END, Lexicon, ModelSettings, score_texts, train_language_model
 from martwright.llm.maxent import MaxentModel, Tokens
 from martwright.llm.queries import is_held_out, language_model_scores, read_documents
+from martwright.runtime.frames import local_table
 from martwright.sql_specs import spec_sql
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, prose, words_of
 from tests.support import assert_same_rows, sample_data
 
 SMALL = ModelSettings(width=4, feature_rows=1024, frequent_words=40)
@@ -64,3 +71,60 @@ def test_empty_tables(spark):
     assert score_texts(documents(spark, []), model).collect() == []
     [row] = score_texts(documents(spark, [(1, "never seen")]), model).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (3, 0, 0, pytest.approx(0, abs=1e-6))
+
+
+def test_learning_scatters_only_the_steps_of_repeated_rows(monkeypatch):
+    random = np.random.default_rng(1)
+    tokens = Tokens(random.integers(50_000, size=5000), random.integers(1024, size=5000), np.array([5000]))
+    model = MaxentModel(np.full(1024, 1 / 1024), np.zeros((2, 3, 1 << 15, 32), np.float32))
+    uses, add = np.zeros(len(model.table), np.int64), Mock(wraps=np.add)
+    monkeypatch.setattr(maxent, "np", SimpleNamespace(**{**vars(np), "add": add}))
+    model.learn(tokens, uses, 0.1)
+    scattered = sum(steps.nbytes for (target, _, steps), _ in add.at.call_args_list if target is not uses)
+    assert uses.sum() == 2 * 3 * 5000 and np.array_equal(model.table.any(axis=1), uses > 0)
+    assert scattered < 0.1 * uses.sum() * model.table[0].nbytes
+
+
+@pytest.mark.parametrize("distinct_rows", [1, 50, 6000])
+def test_steps_add_up_as_if_taken_one_by_one(distinct_rows):
+    random = np.random.default_rng(2)
+    model = MaxentModel(np.full(16, 1 / 16), random.standard_normal((2, 3, 1024, 4), np.float32))
+    expected = model.table.copy()
+    for size in (3 * maxent.TOKENS_PER_BATCH, 3, 900):
+        rows, steps = random.integers(distinct_rows, size=size), random.standard_normal((size, 4), np.float32)
+        model._add_steps(rows, model.table[rows], steps)
+        for row, step in zip(rows, steps):
+            expected[row] += step
+    assert np.array_equal(model.table, expected)
+
+
+def test_batches_share_one_lookup_of_frequent_words_and_keep_their_own_scores(monkeypatch):
+    frequent = [END, "ka", "line", "one"]
+    lexicon = Lexicon(pa.array(frequent), np.array([9, 7, 5, 3]), 30, 8, 16)
+    weights = np.random.default_rng(3).standard_normal((2, 3, 1024, 4), np.float32)
+    batches = [pa.record_batch({"doc_id": [1, 2], "text": [text or "", " one "]}) for text in ODD_TEXTS]
+    monkeypatch.setattr(pc, "index_in", Mock(wraps=pc.index_in))
+
+    def scores(*given: pa.RecordBatch) -> list[dict]:
+        parts = lm_scoring._score_batches(iter(given), lexicon, weights)
+        return [row for part in parts for row in pa.table(part).to_pylist()]
+
+    together = scores(*batches)
+    assert pc.index_in.call_count == 1
+    assert together == [row for batch in batches for row in scores(batch)]
+    for row, text in zip(together[::2], ODD_TEXTS, strict=True):
+        assert row["n_tokens"] == len(words_of(text)) + 1
+        assert row["rare"] == [word for word in words_of(text) if word not in frequent]
+
+    monkeypatch.setattr(lm_scoring, "LOOKUP_BYTES", 1000)
+    pc.index_in.reset_mock()
+    assert scores(*batches) == together and pc.index_in.call_count == 3
+
+
+def test_rare_words_add_up_exactly_even_beyond_a_long(spark):
+    counts = local_table(spark, [("0", 1), ("1", 7), ("2", 10**17)], "word string, count long")
+    many = spark.range(20_000).select((F.col("id") % 3).alias("row"), (F.col("id") % 5).cast("string").alias("word"))
+    words = many.union(local_table(spark, [(3, "unknown")], "row long, word string"))
+    log_count = F.log10(F.coalesce("count", F.lit(0)) + 0.1).cast("decimal(18, 15)")
+    expected = words.join(counts, "word", "left").groupBy("row").agg(F.count("count"), F.sum(log_count))
+    assert sorted(lm_scoring._rare_totals(words, counts).collect()) == sorted(expected.collect())
